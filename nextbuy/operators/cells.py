@@ -1,16 +1,94 @@
 """Approximate top-k search by dot product, for catalogs too large to score in full.
 
-Each language's items are clustered into cells, and a query is sent only to the cells whose centres are nearest.
-How many cells that takes depends on the data, so it is measured on a sample of queries rather than guessed.
+Each language's ``n`` items are clustered into about ``sqrt(n)`` cells, and a query visits only the cells whose
+centres are nearest. How many cells that takes depends on the data, so it is measured rather than guessed.
 """
 
-from pyspark.sql import DataFrame
+import math
 
-from nextbuy.operators.nearest import topk_inner_product
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from nextbuy.functions.vectors import is_nonzero, l2_normalize, vector_sum
+from nextbuy.operators.joins import lookup, restrict_sessions
+from nextbuy.operators.nearest import merge_matches, topk_inner_product
+from nextbuy.operators.ordering import top_k
+from nextbuy.operators.statistics import quantiles
+from nextbuy.scratch import stage
 from nextbuy.settings import LIST_LENGTH
 
+# Up to this many items per language, scoring all of them is faster than clustering them.
+SMALL_CATALOG = 50_000
+
+_REFINEMENTS = 2
+_TRAINING_ITEMS_PER_CELL = 64
+_TRIAL_QUERIES = 512
+
+
+def _draw(key: str) -> Column:
+    """A repeatable random number between 0 and 1."""
+    return F.xxhash64(key) / 2.0**64 + 0.5
+
+
+def _nearest_cells(rows: DataFrame, key: str, centres: DataFrame, count: int) -> DataFrame:
+    """Each row with its vector, once for each of its ``count`` nearest cells and with that ``cell``'s ``nearness``."""
+    probes = rows.selectExpr(f"{key} AS owner", "lang", "vector", "vector AS own_vector")
+    found = topk_inner_product(probes, centres.withColumnRenamed("cell", "item_id"), ["lang"], count)
+    return found.selectExpr(f"owner AS {key}", "lang", "own_vector AS vector", "item_id AS cell", "rank AS nearness")
+
+
+def cell_centres(items: DataFrame, width: int) -> DataFrame:
+    """The ``lang``, ``cell`` and ``vector`` of each centre, by spherical k-means on a share of the items."""
+    sized = lookup(items.where(is_nonzero("vector")), items.groupBy("lang").count(), "lang")
+    ticket = _draw("item_id") * F.sqrt("count")
+    training = stage(sized.where(ticket < _TRAINING_ITEMS_PER_CELL))
+    centres = training.where(ticket < 1).selectExpr("lang", "item_id AS cell", "vector")
+    for _ in range(_REFINEMENTS):
+        members = _nearest_cells(training, "item_id", centres, 1).groupBy("lang", "cell")
+        centres = members.agg(vector_sum("vector", width).alias("vector")).withColumn("vector", l2_normalize("vector"))
+    return centres
+
+
+def _cells_to_visit(
+    queries: DataFrame, placed: DataFrame, centres: DataFrame, recall: float, k: int, decimals: int | None
+) -> int:
+    """How many of their nearest cells hold the share ``recall`` of some trial queries' true best items."""
+    trial = stage(queries.orderBy(_draw("seq")).limit(_TRIAL_QUERIES))
+    best = topk_inner_product(trial, placed, ["lang"], k, decimals).join(placed.select("item_id", "cell"), "item_id")
+    ranking = _nearest_cells(trial, "seq", centres, max(1, centres.count())).select("seq", "cell", "nearness")
+    (needed,) = quantiles(best.join(ranking, ["seq", "cell"]), "nearness", [recall])
+    return math.ceil(needed or 1)
+
 
 def approx_topk_inner_product(
-    queries: DataFrame, items: DataFrame, width: int, recall: float, k: int = LIST_LENGTH, decimals: int | None = None
+    queries: DataFrame,
+    items: DataFrame,
+    width: int,
+    recall: float,
+    k: int = LIST_LENGTH,
+    decimals: int | None = None,
+    small_catalog: int = SMALL_CATALOG,
 ) -> DataFrame:
-    return topk_inner_product(queries, items, ["lang"], k, decimals)
+    """About the share ``recall`` of each query's ``k`` best items of its language, completed by the next best found.
+
+    Queries have a ``seq``, ``lang`` and ``vector``. Scores are true dot products. A query whose cells hold fewer
+    than ``k`` items is searched exactly, so no list is shorter than it has to be.
+    """
+    items = stage(items.select("item_id", "lang", "vector"))
+    if items.groupBy("lang").count().where(F.col("count") > small_catalog).isEmpty():
+        return topk_inner_product(queries, items, ["lang"], k, decimals)
+
+    queries = stage(queries)
+    # Ties go to the smaller id, so copies of a vector beyond the first k are never listed and would only swell a cell.
+    items = stage(top_k(items, ["lang", "vector"], ["item_id"], k).drop("rank"))
+    centres = stage(cell_centres(items, width))
+    placed = stage(_nearest_cells(items, "item_id", centres, 1))
+    visits = _nearest_cells(queries, "seq", centres, _cells_to_visit(queries, placed, centres, recall, k, decimals))
+    per_cell = topk_inner_product(visits.drop("nearness"), placed, ["lang", "cell"], k, decimals)
+    lists = stage(merge_matches(per_cell, ["seq"], k, decimals).drop("cell"))
+
+    short = stage(restrict_sessions(queries, lists.where(F.col("rank") == k), exclude=True))
+    if short.isEmpty():
+        return lists
+    redone = topk_inner_product(short, items, ["lang"], k, decimals)
+    return restrict_sessions(lists, short, exclude=True).unionByName(redone)

@@ -21,7 +21,7 @@ from nextbuy.kernels.arrays import from_matrix, groups, sorted_vectors, to_matri
 from nextbuy.kernels.least_squares import gram, slice_sums, solve_rows, solve_sums
 from nextbuy.operators.joins import lookup
 from nextbuy.scratch import stage
-from nextbuy.settings import ALL_LANGUAGES, broadcast_bytes, task_bytes
+from nextbuy.settings import ALL_LANGUAGES, broadcast_bytes, task_bytes, task_count
 
 # A pair this certain is already fitted exactly. Going higher would only make its equations singular.
 MAX_CONFIDENCE = 1e12
@@ -67,7 +67,7 @@ class _BroadcastVectors:
         self.grams = {lang: gram(matrix) for lang, (_, matrix) in by_lang.items()}
         self._shared = vectors.sparkSession.sparkContext.broadcast(by_lang)
 
-    def apply(self, rows: DataFrame, blocks: int, kernel: RowKernel, schema: str) -> DataFrame:
+    def apply(self, rows: DataFrame, kernel: RowKernel, schema: str) -> DataFrame:
         shared = self._shared
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,14 +96,13 @@ class _ShuffledVectors:
         totals = _sum_arrays(self._vectors.mapInArrow(partial_grams, "lang string, sums array<double>"), ["lang"])
         self.grams = {lang: np.reshape(cells, (math.isqrt(len(cells)), -1)) for lang, cells in totals.collect()}
 
-    def apply(self, rows: DataFrame, blocks: int, kernel: RowKernel, schema: str) -> DataFrame:
+    def apply(self, rows: DataFrame, kernel: RowKernel, schema: str) -> DataFrame:
         def run(key: tuple, part: pa.Table, partners: pa.Table) -> pa.Table:
             return kernel(key[0].as_py(), part, *sorted_vectors(partners))
 
-        blocked = rows.withColumn("block", F.pmod(F.xxhash64("id", "slice"), blocks))
-        wanted = blocked.select("lang", "block", F.explode("partners").alias("id")).distinct()
+        wanted = rows.select("lang", "block", F.explode("partners").alias("id")).distinct()
         sent = self._vectors.join(wanted, ["lang", "id"])
-        return blocked.groupBy("lang", "block").cogroup(sent.groupBy("lang", "block")).applyInArrow(run, schema)
+        return rows.groupBy("lang", "block").cogroup(sent.groupBy("lang", "block")).applyInArrow(run, schema)
 
     def release(self) -> None:
         """Spark frees the checkpoint by itself once nothing refers to it."""
@@ -133,21 +132,17 @@ class _Side:
         degrees = pairs.groupBy("lang", "id").count()
         self.count, total, longest = (n or 0 for n in degrees.selectExpr("count(*)", "sum(count)", "max(count)").first())
         self._has_slices = longest > limit
+        keys = ["lang", "id"]
         if self._has_slices:
-            long_rows = degrees.where(F.col("count") > limit)
             piece = F.pmod(F.xxhash64("partner"), F.ceil(F.col("count") / limit))
-            pairs = lookup(pairs, long_rows, ["lang", "id"]).withColumn("slice", piece)
-        else:
-            pairs = pairs.withColumn("slice", F.lit(None).cast("long"))
-
-        busy_cores = min(spark.sparkContext.defaultParallelism, total // _MIN_PAIRS_PER_TASK)
-        self._blocks = max(1, busy_cores, math.ceil(total / limit))
-        entries = F.sort_array(F.collect_list(F.struct("partner", "confidence"))).alias("entries")
-        tasks = min(self._blocks, max(busy_cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-        rows = pairs.repartition(tasks, "lang", "id", "slice").groupBy("lang", "id", "slice").agg(entries)
-        self._rows = stage(
-            rows.selectExpr("lang", "id", "slice", "entries.partner AS partners", "entries.confidence AS confidences")
-        )
+            pairs = lookup(pairs, degrees.where(F.col("count") > limit), keys).withColumn("slice", piece)
+            keys.append("slice")
+
+        tasks = max(1, min(task_count(spark), total // _MIN_PAIRS_PER_TASK))
+        block = F.pmod(F.xxhash64(*keys), max(tasks, math.ceil(total / limit))).alias("block")
+        entries = F.sort_array(F.collect_list(F.struct("partner", "confidence")))
+        lists = [entries["partner"].alias("partners"), entries["confidence"].alias("confidences")]
+        self._rows = stage(pairs.repartition(tasks, *keys).groupBy(*keys).agg(block, *lists))
 
     def ids(self) -> DataFrame:
         """Each row's ``lang`` and ``id``."""
@@ -172,10 +167,9 @@ class _Side:
                     yield from solve_sums(rows, bases[lang], dtype).to_batches()
 
         if not self._has_slices:
-            return fixed.apply(self._rows, self._blocks, whole, schema)
-        short = fixed.apply(self._rows.where("slice IS NULL"), self._blocks, whole, schema)
-        slices = self._rows.where("slice IS NOT NULL")
-        parts = fixed.apply(slices, self._blocks, sliced, "lang string, id long, sums array<double>")
+            return fixed.apply(self._rows, whole, schema)
+        short = fixed.apply(self._rows.where("slice IS NULL"), whole, schema)
+        parts = fixed.apply(self._rows.where("slice IS NOT NULL"), sliced, "lang string, id long, sums array<double>")
         return short.union(_sum_arrays(parts, ["lang", "id"]).mapInArrow(summed, schema))
 
 

@@ -114,7 +114,7 @@ def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None =
             "domain_overlap": lambda: navigation.domain_overlap(train, catalog),
             "top_bought_domains": lambda: navigation.top_domain_sizes(train, catalog),
         }
-        side_by_side(lambda name: write_parquet(tables[name](), f"{report}/{name}"), tables)
+        side_by_side(spark, lambda name: write_parquet(tables[name](), f"{report}/{name}"), tables)
     figures = [
         read_parquet(spark, f"{report}/{table}").selectExpr(f"'{metric}' AS metric", f"CAST({figure} AS double) AS value")
         for metric, (table, figure) in HEADLINES.items()

@@ -69,7 +69,7 @@ def validate_session_files(
 ) -> DataFrame:
     """Number and check every line of a raw folder's session files, and store the valid sessions still nested."""
     work = Workspace(spark, out_dir, force)
-    parsed = side_by_side(lambda dataset: _store_sessions(work, f"{raw_dir}/{dataset}", dataset, numbered), DATASETS)
+    parsed = side_by_side(spark, lambda dataset: _store_sessions(work, f"{raw_dir}/{dataset}", dataset, numbered), DATASETS)
     return union_all(parsed).select("dataset", "seq", "status", "history_length", "item_bought")
 
 
@@ -133,6 +133,6 @@ def import_word_vectors(spark: SparkSession, raw_dir: str, out_dir: str) -> Data
     names = [name for name in list_names(spark, raw_dir) if not name.startswith(("_", "."))]
     if not names:
         raise FileNotFoundError(f"There are no word vectors in {raw_dir}.")
-    languages = side_by_side(lambda name: read_word_vectors(spark, f"{raw_dir}/{name}", name.split(".")[0]), names)
+    languages = side_by_side(spark, lambda name: read_word_vectors(spark, f"{raw_dir}/{name}", name.split(".")[0]), names)
     stored = store(union_all(languages), f"{out_dir}/word_vectors", ["lang"])
     return stored.withColumn("vector_length", l2_norm("vector"))

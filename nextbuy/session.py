@@ -33,8 +33,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-def side_by_side(run: Callable[[Task], Result], tasks: Iterable[Task], parallelism: int = 4) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, run: Callable[[Task], Result], tasks: Iterable[Task], parallelism: int = 4
+) -> list[Result]:
     """Submit independent Spark jobs at the same time, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(parallelism) as pool:
-        futures = [pool.submit(inheritable_thread_target(run), task) for task in tasks]
+        futures = [pool.submit(inheritable_thread_target(spark)(run), task) for task in tasks]
         return [future.result() for future in futures]

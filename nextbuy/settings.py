@@ -18,3 +18,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def task_bytes(spark: SparkSession) -> int:
     """The size of the blocks of vectors that one NumPy task holds at a time."""
     return int(spark.conf.get(TASK_BYTES, str(64 << 20)))
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks should share a step that computes much on little data, which Spark would size by its bytes."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
