@@ -35,3 +35,8 @@ def normalize_text(text: Column | str) -> Column:
 def tokens(text: Column | str) -> Column:
     """The lower-cased words of a whole text, in order, with repeats."""
     return F.regexp_extract_all(normalize_text(text), F.lit(TOKEN_PATTERN), 0)
+
+
+def digest(text: Column) -> Column:
+    """32 bytes that stand for a text of any length."""
+    return F.unhex(F.sha2(text, 256))

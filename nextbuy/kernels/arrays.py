@@ -32,10 +32,12 @@ def groups(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> Iterator[tup
     for key in keys:
         encoded = table[key].combine_chunks().dictionary_encode(null_encoding="encode")
         codes = codes * len(encoded.dictionary) + encoded.indices.to_numpy()
-    order = np.argsort(codes, kind="stable")
-    parts = np.split(order, np.flatnonzero(np.diff(codes[order])) + 1)
-    for part in parts:
-        yield tuple(table[key][part[0]].as_py() for key in keys), table if len(parts) == 1 else table.take(part)
+    if codes.any():
+        order = np.argsort(codes, kind="stable")
+        table, codes = table.take(order), codes[order]
+    edges = [0, *np.flatnonzero(np.diff(codes)) + 1, len(codes)]
+    for start, end in zip(edges, edges[1:]):
+        yield tuple(table[key][start].as_py() for key in keys), table.slice(start, end - start)
 
 
 def sorted_vectors(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:

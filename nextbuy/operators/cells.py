@@ -18,7 +18,7 @@ from nextbuy.scratch import stage
 from nextbuy.settings import LIST_LENGTH
 
 # Up to this many items per language, scoring all of them is faster than clustering them.
-SMALL_CATALOG = 50_000
+SMALL_CATALOG = 200_000
 
 _REFINEMENTS = 2
 _TRAINING_ITEMS_PER_CELL = 64

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.functions.events import is_search, repeats, session_keys
-from nextbuy.functions.text import normalize_text, tokens, vocabulary_language
+from nextbuy.functions.text import digest, normalize_text, tokens, vocabulary_language
 from nextbuy.functions.vectors import cosine_similarity, divide, l2_normalize, vector_sum
 from nextbuy.operators.catalog import with_item_language
 from nextbuy.operators.joins import lookup, map_distinct
 from nextbuy.operators.sessions import purchase_labels
 from nextbuy.scratch import stage
+from nextbuy.settings import task_count
+
+_POSITIONS_PER_PART = 4096
 
 
 @dataclass(frozen=True)
@@ -40,14 +43,18 @@ def _token_vectors(texts: DataFrame, keys: Sequence[str], text: str, words: Word
     return lookup(exploded, vocabulary, ["vocabulary", "word"])
 
 
-def embed_texts(texts: DataFrame, keys: Sequence[str], text: str, words: WordVectors) -> DataFrame:
+def embed_texts(
+    texts: DataFrame, keys: Sequence[str], text: str, words: WordVectors, keep: Sequence[str] = ()
+) -> DataFrame:
     """The unit-length sum of each text's known word vectors in its ``lang``, or zeros, with its ``known_tokens``.
 
-    The ``keys`` must identify a text, and are the only input columns that are kept.
+    Only ``keys`` and ``keep`` remain of the input's columns, and together they must identify a text. The texts are
+    spread over the cluster by ``keys`` first, which is far less data than shuffling their vectors afterwards.
     """
+    spread = texts.repartition(task_count(texts.sparkSession), *keys)
     sums = (
-        _token_vectors(texts, keys, text, words)
-        .groupBy(*keys)
+        _token_vectors(spread, [*keys, *keep], text, words)
+        .groupBy(*keys, *keep)
         .agg(F.count("vector").cast("int").alias("known_tokens"), vector_sum("vector", words.width).alias("vector"))
     )
     return sums.withColumn("vector", l2_normalize("vector"))
@@ -55,9 +62,7 @@ def embed_texts(texts: DataFrame, keys: Sequence[str], text: str, words: WordVec
 
 def embed_titles(catalog: DataFrame, words: WordVectors, keep: Sequence[str] = ()) -> DataFrame:
     """The ``vector`` of each item's title in the item's ``lang``, with the catalog columns in ``keep``."""
-    # Shuffling the titles spreads the work and is far less data than shuffling their vectors afterwards.
-    titles = with_item_language(catalog).repartition("item_id")
-    return embed_texts(titles, ["item_id", "lang", *keep], "title", words)
+    return embed_texts(with_item_language(catalog), ["item_id"], "title", words, ["lang", *keep])
 
 
 def _searches(events: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -92,7 +97,9 @@ def embed_sessions(events: DataFrame, sessions: DataFrame, words: WordVectors) -
     texts = events.where(is_search()).groupBy(*keys, "search_text")
     tallies = texts.agg(F.min("pos").alias("pos"), F.sum(repeats(events)).alias("repeats"))
     spoken = lookup(tallies, sessions.select(*keys, "lang"), keys, "inner")
-    vectors = embed_texts(spoken, [*keys, "lang", "pos", "repeats"], "search_text", words)
+    # An ordinary session stays in one task, which pools it at once. A very long one is spread by position.
+    parts = spoken.withColumn("part", F.floor(F.col("pos") / _POSITIONS_PER_PART))
+    vectors = embed_texts(parts, [*keys, "part"], "search_text", words, ["lang", "pos", "repeats"])
     return session_query_vector(vectors, words.width)
 
 
@@ -115,17 +122,22 @@ def oov_tokens(events: DataFrame, sessions: DataFrame, words: WordVectors) -> Da
 
 def query_title_similarity(events: DataFrame, catalog: DataFrame, words: WordVectors) -> DataFrame:
     """The cosine of each search and the title of the catalog item that its session bought, in that item's language."""
-    labels = stage(purchase_labels(events))
-    bought = catalog.join(labels.select(F.col("item_bought").alias("item_id")).distinct(), "item_id", "left_semi")
-    titles = stage(embed_titles(bought, words).selectExpr("item_id AS item_bought", "lang", "vector AS title_vector"))
-    sessions = lookup(labels, titles.drop("title_vector"), "item_bought", "inner")
-    pairs = lookup(embed_queries(events, sessions, words), titles.drop("lang"), "item_bought", "inner")
-    return pairs.select("seq", "pos", "item_bought", cosine_similarity("vector", "title_vector").alias("similarity"))
+    languages = with_item_language(catalog).select(F.col("item_id").alias("item_bought"), "lang")
+    buyers = stage(lookup(purchase_labels(events), languages, "item_bought", "inner"))
+    bought = catalog.join(buyers.select(F.col("item_bought").alias("item_id")).distinct(), "item_id", "left_semi")
+    titles = embed_titles(bought, words).selectExpr("item_id AS item_bought", "vector AS title_vector")
+
+    def compare(texts: DataFrame) -> DataFrame:
+        pairs = lookup(embed_texts(texts, ["digest"], "query_text", words, ["item_bought"]), titles, "item_bought")
+        return pairs.select("digest", cosine_similarity("vector", "title_vector").alias("similarity"))
+
+    searches = map_distinct(_searches(events, buyers), ["item_bought", "lang", "query_text"], compare)
+    return searches.select("seq", "pos", "item_bought", "similarity")
 
 
 def with_title_digest(catalog: DataFrame) -> DataFrame:
     """Add a digest of the lower-cased title, which tells later whether a stored vector is still valid."""
-    return catalog.withColumn("title_digest", F.unhex(F.sha2(normalize_text("title"), 256)))
+    return catalog.withColumn("title_digest", digest(normalize_text("title")))
 
 
 def refresh_title_vectors(stored: DataFrame, catalog: DataFrame, words: WordVectors) -> DataFrame:

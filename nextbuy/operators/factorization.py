@@ -58,6 +58,18 @@ def _element_type(vectors: DataFrame) -> str:
     return vectors.schema["vector"].dataType.elementType.simpleString()
 
 
+class _Rows:
+    """Rows to solve, each with its ``block`` and with arrays of its ``partners`` and ``confidences``."""
+
+    def __init__(self, table: DataFrame):
+        self.table = table
+
+    @cached_property
+    def wanted(self) -> DataFrame:
+        """Which partners each block needs. This stays the same through all iterations."""
+        return stage(self.table.select("lang", "block", F.explode("partners").alias("id")).distinct())
+
+
 class _BroadcastVectors:
     """Fixed vectors that are few enough to send to every executor. Solving against them needs no shuffle."""
 
@@ -67,7 +79,7 @@ class _BroadcastVectors:
         self.grams = {lang: gram(matrix) for lang, (_, matrix) in by_lang.items()}
         self._shared = vectors.sparkSession.sparkContext.broadcast(by_lang)
 
-    def apply(self, rows: DataFrame, kernel: RowKernel, schema: str) -> DataFrame:
+    def apply(self, rows: _Rows, kernel: RowKernel, schema: str) -> DataFrame:
         shared = self._shared
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +87,7 @@ class _BroadcastVectors:
                 for (lang,), part in groups(batch, ["lang"]):
                     yield from kernel(lang, part, *shared.value[lang]).to_batches()
 
-        return rows.mapInArrow(run, schema)
+        return rows.table.mapInArrow(run, schema)
 
     def release(self) -> None:
         self._shared.destroy()
@@ -96,13 +108,12 @@ class _ShuffledVectors:
         totals = _sum_arrays(self._vectors.mapInArrow(partial_grams, "lang string, sums array<double>"), ["lang"])
         self.grams = {lang: np.reshape(cells, (math.isqrt(len(cells)), -1)) for lang, cells in totals.collect()}
 
-    def apply(self, rows: DataFrame, kernel: RowKernel, schema: str) -> DataFrame:
+    def apply(self, rows: _Rows, kernel: RowKernel, schema: str) -> DataFrame:
         def run(key: tuple, part: pa.Table, partners: pa.Table) -> pa.Table:
             return kernel(key[0].as_py(), part, *sorted_vectors(partners))
 
-        wanted = rows.select("lang", "block", F.explode("partners").alias("id")).distinct()
-        sent = self._vectors.join(wanted, ["lang", "id"])
-        return rows.groupBy("lang", "block").cogroup(sent.groupBy("lang", "block")).applyInArrow(run, schema)
+        sent = self._vectors.join(rows.wanted, ["lang", "id"])
+        return rows.table.groupBy("lang", "block").cogroup(sent.groupBy("lang", "block")).applyInArrow(run, schema)
 
     def release(self) -> None:
         """Spark frees the checkpoint by itself once nothing refers to it."""
@@ -131,9 +142,8 @@ class _Side:
         pairs = pairs.selectExpr("lang", f"{row} AS id", f"{partner} AS partner", "confidence")
         degrees = pairs.groupBy("lang", "id").count()
         self.count, total, longest = (n or 0 for n in degrees.selectExpr("count(*)", "sum(count)", "max(count)").first())
-        self._has_slices = longest > limit
         keys = ["lang", "id"]
-        if self._has_slices:
+        if longest > limit:
             piece = F.pmod(F.xxhash64("partner"), F.ceil(F.col("count") / limit))
             pairs = lookup(pairs, degrees.where(F.col("count") > limit), keys).withColumn("slice", piece)
             keys.append("slice")
@@ -142,12 +152,12 @@ class _Side:
         block = F.pmod(F.xxhash64(*keys), max(tasks, math.ceil(total / limit))).alias("block")
         entries = F.sort_array(F.collect_list(F.struct("partner", "confidence")))
         lists = [entries["partner"].alias("partners"), entries["confidence"].alias("confidences")]
-        self._rows = stage(pairs.repartition(tasks, *keys).groupBy(*keys).agg(block, *lists))
-
-    def ids(self) -> DataFrame:
-        """Each row's ``lang`` and ``id``."""
-        ids = self._rows.select("lang", "id")
-        return ids.distinct() if self._has_slices else ids
+        rows = stage(pairs.repartition(tasks, *keys).groupBy(*keys).agg(block, *lists))
+        self.ids = rows.select("lang", "id")
+        self._whole, self._slices = _Rows(rows), None
+        if longest > limit:
+            self.ids = self.ids.distinct()
+            self._whole, self._slices = _Rows(rows.where("slice IS NULL")), _Rows(stage(rows.where("slice IS NOT NULL")))
 
     def solve(self, fixed: FixedVectors, regularization: float) -> DataFrame:
         """Each row's best ``vector`` given the other side, with its ``n_pairs`` and its part of the ``loss``."""
@@ -166,11 +176,11 @@ class _Side:
                 for (lang,), rows in groups(batch, ["lang"]):
                     yield from solve_sums(rows, bases[lang], dtype).to_batches()
 
-        if not self._has_slices:
-            return fixed.apply(self._rows, whole, schema)
-        short = fixed.apply(self._rows.where("slice IS NULL"), whole, schema)
-        parts = fixed.apply(self._rows.where("slice IS NOT NULL"), sliced, "lang string, id long, sums array<double>")
-        return short.union(_sum_arrays(parts, ["lang", "id"]).mapInArrow(summed, schema))
+        solved = fixed.apply(self._whole, whole, schema)
+        if self._slices is None:
+            return solved
+        parts = fixed.apply(self._slices, sliced, "lang string, id long, sums array<double>")
+        return solved.union(_sum_arrays(parts, ["lang", "id"]).mapInArrow(summed, schema))
 
 
 def _observed_pairs(interactions: DataFrame, alpha: float) -> DataFrame:

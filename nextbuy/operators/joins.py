@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.functions.events import session_keys
+from nextbuy.functions.text import digest
+from nextbuy.scratch import stage
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -37,7 +39,7 @@ def map_distinct(rows: DataFrame, columns: Sequence[str], compute: Callable[[Dat
     """Run a costly step once per distinct value of ``columns`` and put its result on every row.
 
     ``compute`` gets the distinct values with a fixed-size ``digest`` of each, and returns one row per digest
-    with the new columns. Grouping and joining by digest keeps long texts out of the keys.
+    with the new columns. It can thus explode a long text without repeating that text on every row.
     """
-    keyed = rows.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)))
-    return lookup(keyed, compute(keyed.select("digest", *columns).distinct()), "digest").drop("digest")
+    values = stage(rows.select(*columns).distinct().withColumn("digest", digest(F.to_json(F.struct(*columns)))))
+    return lookup(rows, values.join(compute(values), "digest").drop("digest"), columns)
