@@ -7,7 +7,7 @@ from nextbuy.functions.events import is_search, is_view, repeats, session_keys
 from nextbuy.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_between
 from nextbuy.operators.joins import lookup
 from nextbuy.operators.sessions import attach_language, purchase_labels, session_language
-from nextbuy.scratch import stage
+from nextbuy.scratch import spool
 
 # How many views a purchase is worth, and the share of its weight that a view loses per day or hour of age.
 BUY_WEIGHT = 200
@@ -107,7 +107,7 @@ def interaction_rows(events: DataFrame, buy_weight: float | None = None, with_se
 def dataset_shape(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The exact numbers of rows, sessions, items and matrix entries per language, and per dataset if there is one."""
     group = [*session_keys(events)[:-1], "lang"]
-    sessions = stage(session_language(events, catalog))
+    sessions = spool(session_language(events, catalog))
     sizes = sessions.groupBy(*group).agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_sessions"))
     pairs = attach_language(interaction_matrix(events, BUY_WEIGHT), sessions)
     entries = pairs.groupBy(*group).agg(F.count_distinct("item_id").alias("n_items"), F.count("*").alias("n_pairs"))

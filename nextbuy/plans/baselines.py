@@ -7,7 +7,7 @@ from nextbuy.operators import baselines, navigation, recommendations
 from nextbuy.operators.evaluation import ndcg, ndcg_summary
 from nextbuy.operators.joins import union_all
 from nextbuy.operators.sessions import purchase_labels, session_language
-from nextbuy.scratch import stage
+from nextbuy.scratch import spool
 from nextbuy.settings import LIST_LENGTH
 from nextbuy.sources.exports import write_submission
 from nextbuy.sources.outputs import output_folder, store
@@ -41,7 +41,7 @@ def baseline_repeat_first_submission(spark: SparkSession, data_dir: str, out_dir
 def baseline_ndcg_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score both most-viewed baselines on the training sessions, as the bar that any model must beat."""
     data = Tables(spark, data_dir)
-    lists = stage(baselines.viewed_lists(data.train))
+    lists = spool(baselines.viewed_lists(data.train))
     entries = []
     for name, pad in baselines.PADDINGS.items():
         recs, fallback = baselines.most_viewed_baseline(lists, pad)

@@ -8,7 +8,7 @@ from nextbuy.operators.events import order_events, union_datasets, union_with_of
 from nextbuy.operators.interactions import BUY_WEIGHT, DECAY
 from nextbuy.operators.joins import lookup
 from nextbuy.operators.ordering import dense_ids
-from nextbuy.scratch import stage
+from nextbuy.scratch import spool, stage
 from nextbuy.sources.outputs import output_folder, store
 from nextbuy.sources.tables import Tables
 
@@ -40,7 +40,7 @@ def encode_interactions(
     """Give the matrix of all sessions gap-free 32-bit codes, as sparse-matrix tools need, and store both maps."""
     data, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     combined, _ = union_with_offset(data.train, data.test)
-    coded = matrix = stage(interactions.interaction_matrix(combined, buy_weight))
+    coded = matrix = spool(interactions.interaction_matrix(combined, buy_weight))
     for key, code, name in (("seq", "seq_code", "session_map"), ("item_id", "item_code", "item_map")):
         codes = dense_ids(matrix, key, code).withColumn(code, F.col(code).cast("int"))
         coded = lookup(coded, store(codes, f"{out}/{name}"), key)

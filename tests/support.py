@@ -47,3 +47,32 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
     for got_row, wanted_row in zip(got, wanted):
         assert _same(got_row, wanted_row), f"{got_row} instead of {wanted_row}"
+
+
+def records(table: DataFrame | pa.Table) -> list[dict]:
+    """A result as one dictionary per row."""
+    return (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
+
+
+def lists_of(recs: DataFrame | pa.Table, column: str = "item_id") -> dict[int, list]:
+    """Each session's values of a column in rank order."""
+    lists: dict[int, list] = {}
+    for row in sorted(records(recs), key=lambda row: row["rank"]):
+        lists.setdefault(row["seq"], []).append(row[column])
+    return lists
+
+
+def file_lines(folder: str | Path) -> list[str]:
+    """The lines of a folder's part files, joined in name order."""
+    return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text().splitlines()]
+
+
+def file_times(folder: str | Path) -> dict[Path, int]:
+    """Every file below a folder with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as Spark ran it, after its adaptive changes."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
