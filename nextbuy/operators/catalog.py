@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.functions.text import site_code, site_language
 from nextbuy.operators.joins import lookup
-from nextbuy.operators.ordering import top_k
+from nextbuy.operators.ordering import latest_rows
 
 ITEM_FIELDS = ("title", "domain_id", "category_id", "price", "item_condition")
 
@@ -52,7 +52,7 @@ def duplicate_titles(catalog: DataFrame) -> DataFrame:
 def latest_items(catalog_lines: DataFrame) -> DataFrame:
     """One row per item of a parsed delivery, taken whole from its last accepted line."""
     accepted = catalog_lines.where(F.col("status") == "ok").select("line_no", "item_id", *ITEM_FIELDS)
-    return top_k(accepted, ["item_id"], [F.desc("line_no")], 1).select("item_id", *ITEM_FIELDS)
+    return latest_rows(accepted, ["item_id"], "line_no").drop("line_no")
 
 
 def upsert_items(stored: DataFrame, delivered: DataFrame) -> DataFrame:

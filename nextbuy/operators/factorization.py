@@ -112,8 +112,9 @@ class _ShuffledVectors:
         def run(key: tuple, part: pa.Table, partners: pa.Table) -> pa.Table:
             return kernel(key[0].as_py(), part, *sorted_vectors(partners))
 
-        sent = self._vectors.join(rows.wanted, ["lang", "id"])
-        return rows.table.groupBy("lang", "block").cogroup(sent.groupBy("lang", "block")).applyInArrow(run, schema)
+        sent = self._vectors.join(rows.wanted, ["lang", "id"]).toDF("to_lang", "id", "vector", "to_block")
+        blocks = rows.table.groupBy("lang", "block").cogroup(sent.groupBy("to_lang", "to_block"))
+        return blocks.applyInArrow(run, schema)
 
     def release(self) -> None:
         """Spark frees the checkpoint by itself once nothing refers to it."""
@@ -227,7 +228,7 @@ class _Alternation:
         self._settings = settings
         self._next = _Side(pairs, "seq", "item_id", settings.factors)
         self._last = _Side(pairs, "item_id", "seq", settings.factors)
-        self.fixed = _hold_fixed(self._last.ids().withColumn("vector", start), self._last.count, settings.factors)
+        self.fixed = _hold_fixed(self._last.ids.withColumn("vector", start), self._last.count, settings.factors)
 
     def step(self, keep: bool = False) -> DataFrame | None:
         """Solve the next side and hold it fixed. With ``keep``, also return it as a table that outlives the fit."""

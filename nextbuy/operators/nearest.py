@@ -92,8 +92,8 @@ class VectorIndex:
         tile, tasks = ["_group", "_row", "_column"], min(tiles or 1, 16 * spark.sparkContext.defaultParallelism)
         left = lookup(left, grid, "_group", "inner").withColumn("_row", F.pmod(F.xxhash64(*keys), "_rows"))
         right = lookup(right, grid, "_group", "inner").withColumn("_column", F.pmod(F.xxhash64("item_id"), "_columns"))
-        left = left.withColumn("_column", every("_columns")).repartition(tasks, *tile)
-        right = right.withColumn("_row", every("_rows")).repartition(tasks, *tile)
+        left = left.withColumn("_column", every("_columns")).select(*tile, *keys, "vector").repartition(tasks, *tile)
+        right = right.withColumn("_row", every("_rows")).select(*tile, "item_id", "vector").repartition(tasks, *tile)
         matches = left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(run, _match_schema(queries))
         return merge_matches(matches, keys, k, decimals)
 

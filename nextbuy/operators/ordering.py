@@ -12,15 +12,20 @@ from nextbuy.operators.joins import lookup
 from nextbuy.scratch import literal_table, spool, stage
 
 
-def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows of each group, or of the whole table, with a ``rank`` from 1.
+def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, name: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group, or of the whole table, with their rank from 1 in the column ``name``.
 
     Every task cuts its own rows to ``k`` per group before the shuffle, so a huge group costs no more than others.
     """
     if not by:
         rows = rows.orderBy(*order).limit(k)
     window = Window.partitionBy(*by).orderBy(*order)
-    return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
+    return rows.withColumn(name, F.row_number().over(window)).where(F.col(name) <= k)
+
+
+def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The row with the highest ``version`` of each key."""
+    return top_k(rows, keys, [F.desc(version)], 1, "_newness").drop("_newness")
 
 
 def number_pieces(

@@ -1,4 +1,4 @@
-"""One Spark session and three data folders for all tests."""
+"""One Spark session and the data folders for all tests."""
 
 import os
 from collections.abc import Callable, Iterator
@@ -11,7 +11,7 @@ from nextbuy.scratch import CHECKPOINT_DIR
 from nextbuy.session import build_session
 from nextbuy.settings import BROADCAST_BYTES, TASK_BYTES
 from nextbuy.sources.tables import SCHEMAS
-from tests.shop import odd_tables, write_tables
+from tests.shop import odd_tables, write_raw_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +44,12 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
+@pytest.fixture(scope="session")
+def raw_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The made-up shop's session and catalog lines as raw files."""
+    return write_raw_folder(tmp_path_factory.mktemp("raw"), odd_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """Every table without a single row."""

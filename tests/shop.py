@@ -1,5 +1,7 @@
 """A tiny marketplace that is made up for the tests, with every kind of odd row that the tables allow."""
 
+import gzip
+import itertools
 import json
 import random
 from datetime import datetime, timedelta
@@ -154,3 +156,16 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     for name, rows in tables.items():
         write_table(folder / f"{name}.parquet", name, rows)
     return str(folder)
+
+
+def write_raw_folder(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Write the raw lines as gzip files of five lines each, numbered without leading zeros."""
+    parts = {"catalog": [line for _, line in tables["catalog_lines"]]}
+    for _, dataset, line in tables["session_lines"]:
+        parts.setdefault(dataset, []).append(line)
+    for part, lines in parts.items():
+        (folder / part).mkdir(parents=True)
+        for number, batch in enumerate(itertools.batched(lines, 5)):
+            content = "".join(f"{line}\n" for line in batch)
+            (folder / part / f"part-{number}.jl.gz").write_bytes(gzip.compress(content.encode()))
+    return str(folder)
