@@ -13,7 +13,7 @@ from nextbuy.kernels.arrays import to_matrix
 ItemBlock = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _QUERIES_AT_ONCE = 256
-_ITEMS_AT_ONCE = 2048
+_ITEMS_AT_ONCE = 4096
 _CANDIDATES_AT_ONCE = 1 << 15
 
 

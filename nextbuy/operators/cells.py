@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.functions.vectors import is_nonzero, l2_normalize, vector_sum
 from nextbuy.operators.joins import lookup, restrict_sessions
-from nextbuy.operators.nearest import merge_matches, topk_inner_product
+from nextbuy.operators.nearest import VectorIndex, merge_matches, topk_inner_product
 from nextbuy.operators.ordering import top_k
 from nextbuy.operators.statistics import quantiles
 from nextbuy.scratch import stage
@@ -37,11 +37,12 @@ def _nearest_cells(rows: DataFrame, key: str, centres: DataFrame, count: int) ->
     return found.selectExpr(f"owner AS {key}", "lang", "own_vector AS vector", "item_id AS cell", "rank AS nearness")
 
 
-def cell_centres(items: DataFrame, width: int) -> DataFrame:
+def cell_centres(items: DataFrame) -> DataFrame:
     """The ``lang``, ``cell`` and ``vector`` of each centre, by spherical k-means on a share of the items."""
     sized = lookup(items.where(is_nonzero("vector")), items.groupBy("lang").count(), "lang")
     ticket = _draw("item_id") * F.sqrt("count")
     training = stage(sized.where(ticket < _TRAINING_ITEMS_PER_CELL))
+    (width,) = training.select(F.size("vector")).first() or (1,)
     centres = training.where(ticket < 1).selectExpr("lang", "item_id AS cell", "vector")
     for _ in range(_REFINEMENTS):
         members = _nearest_cells(training, "item_id", centres, 1).groupBy("lang", "cell")
@@ -49,46 +50,46 @@ def cell_centres(items: DataFrame, width: int) -> DataFrame:
     return centres
 
 
-def _cells_to_visit(
-    queries: DataFrame, placed: DataFrame, centres: DataFrame, recall: float, k: int, decimals: int | None
-) -> int:
-    """How many of their nearest cells hold the share ``recall`` of some trial queries' true best items."""
-    trial = stage(queries.orderBy(_draw("seq")).limit(_TRIAL_QUERIES))
-    best = topk_inner_product(trial, placed, ["lang"], k, decimals).join(placed.select("item_id", "cell"), "item_id")
-    ranking = _nearest_cells(trial, "seq", centres, max(1, centres.count())).select("seq", "cell", "nearness")
-    (needed,) = quantiles(best.join(ranking, ["seq", "cell"]), "nearness", [recall])
-    return math.ceil(needed or 1)
-
-
-def approx_topk_inner_product(
-    queries: DataFrame,
-    items: DataFrame,
-    width: int,
-    recall: float,
-    k: int = LIST_LENGTH,
-    decimals: int | None = None,
-    small_catalog: int = SMALL_CATALOG,
-) -> DataFrame:
-    """About the share ``recall`` of each query's ``k`` best items of its language, completed by the next best found.
-
-    Queries have a ``seq``, ``lang`` and ``vector``. Scores are true dot products. A query whose cells hold fewer
-    than ``k`` items is searched exactly, so no list is shorter than it has to be.
-    """
-    items = stage(items.select("item_id", "lang", "vector"))
-    if items.groupBy("lang").count().where(F.col("count") > small_catalog).isEmpty():
-        return topk_inner_product(queries, items, ["lang"], k, decimals)
-
-    queries = stage(queries)
-    # Ties go to the smaller id, so copies of a vector beyond the first k are never listed and would only swell a cell.
-    items = stage(top_k(items, ["lang", "vector"], ["item_id"], k).drop("rank"))
-    centres = stage(cell_centres(items, width))
-    placed = stage(_nearest_cells(items, "item_id", centres, 1))
-    visits = _nearest_cells(queries, "seq", centres, _cells_to_visit(queries, placed, centres, recall, k, decimals))
-    per_cell = topk_inner_product(visits.drop("nearness"), placed, ["lang", "cell"], k, decimals)
-    lists = stage(merge_matches(per_cell, ["seq"], k, decimals).drop("cell"))
-
-    short = stage(restrict_sessions(queries, lists.where(F.col("rank") == k), exclude=True))
-    if short.isEmpty():
-        return lists
-    redone = topk_inner_product(short, items, ["lang"], k, decimals)
-    return restrict_sessions(lists, short, exclude=True).unionByName(redone)
+class CellIndex:
+    """Items with an ``item_id``, ``lang`` and ``vector``, prepared for approximate searches within each language."""
+
+    def __init__(self, items: DataFrame, recall: float, k: int = LIST_LENGTH, decimals: int | None = None):
+        self._recall, self._k, self._decimals = recall, k, decimals
+        # Ties go to the smaller id, so a vector's copies beyond the first k are never listed and only swell a cell.
+        items = stage(top_k(items.select("item_id", "lang", "vector"), ["lang", "vector"], ["item_id"], k))
+        self.centres = stage(cell_centres(items))
+        self._placed = stage(_nearest_cells(items, "item_id", self.centres, 1))
+        self._by_cell = VectorIndex(self._placed, ["lang", "cell"], k, decimals)
+        self.exact = VectorIndex(items, ["lang"], k, decimals)
+
+    def cells_to_visit(self, queries: DataFrame) -> int:
+        """How many of their nearest cells hold the share ``recall`` of some trial queries' true best items."""
+        trial = stage(queries.orderBy(_draw("seq")).limit(_TRIAL_QUERIES))
+        best = self.exact.search(trial).join(self._placed.select("lang", "item_id", "cell"), ["lang", "item_id"])
+        ranking = _nearest_cells(trial, "seq", self.centres, max(1, self.centres.count()))
+        (needed,) = quantiles(best.join(ranking, ["seq", "lang", "cell"]), "nearness", [self._recall])
+        return math.ceil(needed or 1)
+
+    def search(self, queries: DataFrame, cells: int | None = None) -> DataFrame:
+        """The ``k`` best items in the nearest ``cells`` of each ``seq``, ``lang`` and ``vector``, with true scores.
+
+        A query whose cells hold fewer than ``k`` items is searched exactly, so no list is shorter than it must be.
+        """
+        queries = stage(queries)
+        visits = _nearest_cells(queries, "seq", self.centres, cells or self.cells_to_visit(queries)).drop("nearness")
+        lists = stage(merge_matches(self._by_cell.search(visits), ["seq"], self._k, self._decimals).drop("cell"))
+        short = stage(restrict_sessions(queries, lists.where(F.col("rank") == self._k), exclude=True))
+        if short.isEmpty():
+            return lists
+        return restrict_sessions(lists, short, exclude=True).unionByName(self.exact.search(short))
+
+
+def item_index(
+    items: DataFrame, k: int = LIST_LENGTH, decimals: int | None = None, recall: float | None = None
+) -> VectorIndex | CellIndex:
+    """An index of each language's items. It is exact, unless ``recall`` permits less and the catalog is large."""
+    if recall is not None:
+        items = stage(items)
+        if not items.groupBy("lang").count().where(F.col("count") > SMALL_CATALOG).isEmpty():
+            return CellIndex(items, recall, k, decimals)
+    return VectorIndex(items, ["lang"], k, decimals)

@@ -21,12 +21,13 @@ from nextbuy.kernels.arrays import from_matrix, groups, sorted_vectors, to_matri
 from nextbuy.kernels.least_squares import gram, slice_sums, solve_rows, solve_sums
 from nextbuy.operators.joins import lookup
 from nextbuy.scratch import stage
-from nextbuy.settings import ALL_LANGUAGES, broadcast_bytes, task_bytes, task_count
+from nextbuy.settings import ALL_LANGUAGES, broadcast_bytes, task_bytes
 
 # A pair this certain is already fitted exactly. Going higher would only make its equations singular.
 MAX_CONFIDENCE = 1e12
 
-_MIN_PAIRS_PER_TASK = 4000
+_MIN_PAIRS_PER_TASK = 2_000
+_MAX_PAIRS_PER_TASK = 2_000_000
 _DTYPES = {"float": np.dtype(np.float32), "double": np.dtype(np.float64)}
 
 # Gets a language, some of its rows, and the ascending ids and the vectors of at least those rows' partners.
@@ -149,8 +150,9 @@ class _Side:
             pairs = lookup(pairs, degrees.where(F.col("count") > limit), keys).withColumn("slice", piece)
             keys.append("slice")
 
-        tasks = max(1, min(task_count(spark), total // _MIN_PAIRS_PER_TASK))
-        block = F.pmod(F.xxhash64(*keys), max(tasks, math.ceil(total / limit))).alias("block")
+        cores = max(1, min(spark.sparkContext.defaultParallelism, total // _MIN_PAIRS_PER_TASK))
+        tasks = max(cores, total // _MAX_PAIRS_PER_TASK)
+        block = F.pmod(F.xxhash64(*keys), max(4 * cores, math.ceil(total / limit))).alias("block")
         entries = F.sort_array(F.collect_list(F.struct("partner", "confidence")))
         lists = [entries["partner"].alias("partners"), entries["confidence"].alias("confidences")]
         rows = stage(pairs.repartition(tasks, *keys).groupBy(*keys).agg(block, *lists))

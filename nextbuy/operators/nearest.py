@@ -15,9 +15,10 @@ from nextbuy.kernels.best_matches import best_matches, item_block
 from nextbuy.operators.joins import lookup
 from nextbuy.operators.ordering import top_k
 from nextbuy.scratch import stage
-from nextbuy.settings import LIST_LENGTH, broadcast_bytes, task_bytes
+from nextbuy.settings import LIST_LENGTH, broadcast_bytes, task_bytes, task_count
 
 _BYTES_PER_KEY = 32
+_MIN_QUERIES_PER_TILE = 4096
 
 
 def merge_matches(matches: DataFrame, keys: Sequence[str], k: int, decimals: int | None = None) -> DataFrame:
@@ -72,11 +73,12 @@ class VectorIndex:
         by, k, decimals = self._by, self._k, self._decimals
         spark = queries.sparkSession
         keys = [name for name in queries.columns if name != "vector"]
-        block_rows = max(1, task_bytes(spark) // self._row_bytes)
-        queries = stage(queries)
+        queries, cores = stage(queries), spark.sparkContext.defaultParallelism
+        item_rows = max(1, task_bytes(spark) // self._row_bytes)
+        query_rows = min(item_rows, max(_MIN_QUERIES_PER_TILE, queries.count() // (4 * cores)))
 
-        def blocks(rows: DataFrame, name: str) -> DataFrame:
-            return rows.groupBy("_group").agg(F.ceil(F.count("*") / block_rows).alias(name))
+        def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
+            return rows.groupBy("_group").agg(F.ceil(F.count("*") / size).alias(name))
 
         def every(count: str) -> Column:
             return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
@@ -86,10 +88,10 @@ class VectorIndex:
 
         group = F.to_json(F.struct(*by)) if by else F.lit("")
         left, right = queries.withColumn("_group", group), self._items.withColumn("_group", group)
-        grid = stage(blocks(left, "_rows").join(blocks(right, "_columns"), "_group"))
+        grid = stage(blocks(left, query_rows, "_rows").join(blocks(right, item_rows, "_columns"), "_group"))
         (tiles,) = grid.agg(F.sum(F.col("_rows") * F.col("_columns"))).first()
         # A tile is little data but much arithmetic, so the number of tasks follows the tiles and not their bytes.
-        tile, tasks = ["_group", "_row", "_column"], min(tiles or 1, 16 * spark.sparkContext.defaultParallelism)
+        tile, tasks = ["_group", "_row", "_column"], min(4 * (tiles or 1), 16 * task_count(spark))
         left = lookup(left, grid, "_group", "inner").withColumn("_row", F.pmod(F.xxhash64(*keys), "_rows"))
         right = lookup(right, grid, "_group", "inner").withColumn("_column", F.pmod(F.xxhash64("item_id"), "_columns"))
         left = left.withColumn("_column", every("_columns")).select(*tile, *keys, "vector").repartition(tasks, *tile)

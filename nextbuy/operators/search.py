@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.functions.vectors import is_nonzero
+from nextbuy.operators.cells import CellIndex, item_index
 from nextbuy.operators.embedding import WordVectors, embed_sessions, embed_titles
 from nextbuy.operators.joins import lookup
 from nextbuy.operators.navigation import viewed_domains
@@ -26,16 +27,22 @@ def search_intents(events: DataFrame, catalog: DataFrame, words: WordVectors, ma
     return embed_sessions(events, sessions, words).where(is_nonzero("vector")).select("seq", "lang", "vector")
 
 
-def title_index(titles: DataFrame, k: int = LIST_LENGTH) -> VectorIndex:
-    """Title vectors, prepared for searches among all items of one language."""
-    return VectorIndex(titles, ["lang"], k, SCORE_DECIMALS)
+def title_index(titles: DataFrame, k: int = LIST_LENGTH, recall: float | None = None) -> VectorIndex | CellIndex:
+    """The ``item_index`` of title vectors."""
+    return item_index(titles, k, SCORE_DECIMALS, recall)
 
 
 def recommend_by_search(
-    events: DataFrame, catalog: DataFrame, words: WordVectors, max_views: int | None = None, k: int = LIST_LENGTH
+    events: DataFrame,
+    catalog: DataFrame,
+    words: WordVectors,
+    max_views: int | None = None,
+    k: int = LIST_LENGTH,
+    recall: float | None = None,
 ) -> DataFrame:
-    """For each of the ``search_intents``, the exact ``k`` best items of its language."""
-    recs = title_index(embed_titles(catalog, words), k).search(search_intents(events, catalog, words, max_views))
+    """For each of the ``search_intents``, the ``k`` best items of its language: exactly, or at the given ``recall``."""
+    titles = title_index(embed_titles(catalog, words), k, recall)
+    recs = titles.search(search_intents(events, catalog, words, max_views))
     return recs.select("seq", "rank", "lang", "item_id", "score")
 
 

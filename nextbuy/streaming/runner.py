@@ -42,10 +42,13 @@ class LiveRun:
         conf = updates.sparkSession.conf
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = updates.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-        unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+        # State is partitioned once and for all, out of reach of adaptive execution, so the default follows the cores.
+        cores = updates.sparkSession.sparkContext.defaultParallelism
+        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
+        unset = [key for key in defaults if conf.get(key, None) is None]
         try:
             for key in unset:
-                conf.set(key, STATE_SETTINGS[key])
+                conf.set(key, defaults[key])
             query = writer.option("checkpointLocation", f"{self.folder}/progress").start()
         finally:
             for key in unset:

@@ -8,9 +8,9 @@ from hypothesis import strategies as st
 
 from nextbuy.kernels.arrays import from_matrix
 from nextbuy.kernels.best_matches import best_matches, item_block
-from nextbuy.operators.cells import approx_topk_inner_product
+from nextbuy.operators import cells
 from nextbuy.operators.nearest import topk_inner_product
-from nextbuy.plans import search, search_sql
+from nextbuy.plans import factors, search, search_sql
 from nextbuy.scratch import literal_table
 from nextbuy.settings import BROADCAST_BYTES, TASK_BYTES
 from tests import brute_force
@@ -64,13 +64,19 @@ def test_search_jobs_are_exact_without_any_broadcast(spark, configure, odd_dir):
     assert_same_rows(within_domains, run_sql(odd_dir, search_sql.SEARCH_WITHIN_VIEWED_DOMAINS))
 
 
-def test_visiting_only_some_cells_keeps_the_recall(spark, sample_dir):
+def test_visiting_only_some_cells_keeps_the_recall(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(cells, "SMALL_CATALOG", 0)
     exact = lists_of(run_sql(sample_dir, search_sql.best_titles("test_events")), "score")
-    recs = search.approx_search_recommendations(spark, sample_dir, small_catalog=0).toArrow()
+    recs = search.approx_search_recommendations(spark, sample_dir).toArrow()
     scores = lists_of(recs, "score")
     assert {seq: len(set(items)) for seq, items in lists_of(recs).items()} == dict.fromkeys(exact, 10)
     assert all((np.diff(np.round(listed, 6)) <= 0).all() for listed in scores.values())
-    assert 0.93 <= np.mean([score >= exact[seq][-1] - 1e-6 for seq in exact for score in scores[seq]]) < 1
+    recall = np.mean([score >= exact[seq][-1] - 1e-6 for seq in exact for score in scores[seq]])
+    assert 0.93 <= recall < 1
+
+    report = records(search.approx_search_recall(spark, sample_dir))
+    assert sum(row["recall"] * row["sessions"] for row in report) / len(exact) == pytest.approx(recall)
+    assert all(row["cells_visited"] < row["cells"] for row in report)
 
 
 def test_approximate_lists_are_full_and_truly_scored_on_odd_vectors(spark):
@@ -78,9 +84,16 @@ def test_approximate_lists_are_full_and_truly_scored_on_odd_vectors(spark):
     vectors = [*rng.normal(size=(100, 3)).tolist(), *[[1.0, 0.0, 0.0]] * 60, *[[0.0] * 3] * 44]
     items = [(item, "es" if item >= 200 else "pt", vector) for item, vector in enumerate(vectors)]
     queries = [(seq, ["pt", "es", "xx"][seq % 3], rng.normal(size=3).tolist()) for seq in range(30)]
-    tables = literal_table(spark, queries, QUERIES), literal_table(spark, items, ITEMS)
-    found = approx_topk_inner_product(*tables, width=3, recall=0.3, small_catalog=0).toArrow()
+    index = cells.CellIndex(literal_table(spark, items, ITEMS), recall=0.3)
+    found = index.search(literal_table(spark, queries, QUERIES)).toArrow()
     lengths = {seq: {"pt": 10, "es": 4}[lang] for seq, lang, _ in queries if lang != "xx"}
     assert {seq: len(set(listed)) for seq, listed in lists_of(found).items()} == lengths
     for row in records(found):
         assert row["score"] == pytest.approx(np.dot(queries[row["seq"]][2], vectors[row["item_id"]]))
+
+
+def test_factor_lists_can_be_served_from_cells_too(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cells, "SMALL_CATALOG", 0)
+    exact = lists_of(factors.als_serve_saved_model(spark, sample_dir, str(tmp_path), factors=16, iterations=3))
+    close = lists_of(factors.als_serve_saved_model(spark, sample_dir, model_dir=f"{tmp_path}/model", recall=0.95))
+    assert 0.92 <= np.mean([item in close[seq] for seq, items in exact.items() for item in items]) < 1
