@@ -97,7 +97,7 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", metavar="JOB", help="one of the jobs below")
-    parser.add_argument("arguments", nargs="*", metavar="ARG", help="the job's paths, then NAME=VALUE with JSON or text")
+    parser.add_argument("arguments", nargs="*", metavar="ARG", help="its paths, then NAME=VALUE with JSON or text")
     parser.add_argument("--save", metavar="PATH", help="store the returned table here")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print (20)")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or this machine")

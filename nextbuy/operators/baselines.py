@@ -38,7 +38,9 @@ def viewed_lists(events: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 def padded_places(lists: DataFrame, pad: Padding, k: int = LIST_LENGTH) -> DataFrame:
     """``k`` rows per list of ``viewed_lists``. ``padded`` marks the filled places, and is null if there is no item."""
     places = lists.select("seq", F.posexplode(pad(F.col("viewed"), k)).alias("index", "entry"))
-    return places.selectExpr("seq", "index + 1 AS rank", "entry.item_id", "entry.views", "entry.rank <= index AS padded")
+    return places.selectExpr(
+        "seq", "index + 1 AS rank", "entry.item_id", "entry.views", "entry.rank <= index AS padded"
+    )
 
 
 def most_recommended(recs: DataFrame) -> int | None:

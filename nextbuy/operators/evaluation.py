@@ -70,6 +70,17 @@ def rank_runs(
     return runs.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(value.desc(), *ties)))
 
 
+def list_agreement(recs: DataFrame, others: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How far the lists in ``recs`` agree with the same sessions' ``others``: in their items, and in their first."""
+    both = recs.join(others.select("seq", "item_id", F.col("rank").alias("other_rank")), ["seq", "item_id"], "left")
+    first = F.col("rank") == 1
+    return both.groupBy(*by).agg(
+        F.count_if(first).alias("sessions"),
+        share(F.count("other_rank"), F.count("*")).alias("shared_items"),
+        share(F.count_if(first & (F.col("other_rank") == 1)), F.count_if(first)).alias("same_first_item"),
+    )
+
+
 def compare_thresholds(scored: DataFrame, sessions: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """The list that the hybrid recommender would serve to each session at each ``max_views``, with its ndcg.
 

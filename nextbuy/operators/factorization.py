@@ -113,7 +113,8 @@ class _ShuffledVectors:
         def run(key: tuple, part: pa.Table, partners: pa.Table) -> pa.Table:
             return kernel(key[0].as_py(), part, *sorted_vectors(partners))
 
-        sent = self._vectors.join(rows.wanted, ["lang", "id"]).toDF("to_lang", "id", "vector", "to_block")
+        # Spark guesses the size of an array column far too low, and would broadcast the vectors after all.
+        sent = self._vectors.hint("merge").join(rows.wanted, ["lang", "id"]).toDF("to_lang", "id", "vector", "to_block")
         blocks = rows.table.groupBy("lang", "block").cogroup(sent.groupBy("to_lang", "to_block"))
         return blocks.applyInArrow(run, schema)
 
@@ -143,7 +144,8 @@ class _Side:
         limit = max(1, task_bytes(spark) // (8 * width))
         pairs = pairs.selectExpr("lang", f"{row} AS id", f"{partner} AS partner", "confidence")
         degrees = pairs.groupBy("lang", "id").count()
-        self.count, total, longest = (n or 0 for n in degrees.selectExpr("count(*)", "sum(count)", "max(count)").first())
+        sizes = degrees.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+        self.count, total, longest = (size or 0 for size in sizes)
         keys = ["lang", "id"]
         if longest > limit:
             piece = F.pmod(F.xxhash64("partner"), F.ceil(F.col("count") / limit))
@@ -160,7 +162,8 @@ class _Side:
         self._whole, self._slices = _Rows(rows), None
         if longest > limit:
             self.ids = self.ids.distinct()
-            self._whole, self._slices = _Rows(rows.where("slice IS NULL")), _Rows(stage(rows.where("slice IS NOT NULL")))
+            self._whole = _Rows(rows.where("slice IS NULL"))
+            self._slices = _Rows(stage(rows.where("slice IS NOT NULL")))
 
     def solve(self, fixed: FixedVectors, regularization: float) -> DataFrame:
         """Each row's best ``vector`` given the other side, with its ``n_pairs`` and its part of the ``loss``."""
@@ -200,7 +203,7 @@ def _factor_table(solved: DataFrame, key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class FactorModel:
-    """A ``vector`` and the number of observed pairs for each ``lang`` and ``seq``, and each ``lang`` and ``item_id``."""
+    """Per ``lang``, the ``vector`` and ``n_pairs`` of each fitted ``seq`` and of each ``item_id``."""
 
     settings: AlsSettings
     sessions: DataFrame

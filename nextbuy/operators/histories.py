@@ -1,11 +1,11 @@
 """From nested session histories to the flat event table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.functions.events import is_search
 from nextbuy.functions.parsing import parse_integer
-from nextbuy.functions.times import parse_event_time, whole_seconds, within_day
+from nextbuy.functions.times import parse_event_time, utc_offset, whole_seconds, within_day
 from nextbuy.operators.events import flag_bought_views
 from nextbuy.operators.sessions import attach_language, session_language
 
@@ -54,3 +54,13 @@ def session_events(sessions: DataFrame, catalog: DataFrame | None) -> DataFrame:
         events = attach_language(events, session_language(events, catalog))
     details = ["event_type", "item_id", "search_text", "event_timestamp", "time_diff", "lang_seq", "item_bought"]
     return flag_bought_views(events.select("dataset", "seq", "pos", *details))
+
+
+def offset_usage(sessions: DataFrame) -> DataFrame:
+    """Per dataset and ``utc_offset``, the events and sessions that use it, and the sessions that also use another."""
+    offsets = sessions.select("dataset", "seq", F.explode_outer("user_history.event_timestamp").alias("time"))
+    counts = offsets.groupBy("dataset", "seq", utc_offset("time").alias("utc_offset")).count().dropna()
+    mixed = counts.withColumn("mixed", F.count("*").over(Window.partitionBy("dataset", "seq")) > 1)
+    return mixed.groupBy("dataset", "utc_offset").agg(
+        F.sum("count").alias("events"), F.count("*").alias("sessions"), F.count_if("mixed").alias("mixed_sessions")
+    )

@@ -30,7 +30,9 @@ def _item_demand(events: DataFrame) -> DataFrame:
 def condition_shares(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The shares of each item condition in the catalog, in views and purchases, and in purchases alone."""
     items = catalog.select("item_id", "item_condition").join(_item_demand(events), "item_id", "left")
-    scopes = items.selectExpr("item_condition", "1L AS catalog", "views + purchases AS views_and_purchases", "purchases")
+    scopes = items.selectExpr(
+        "item_condition", "1L AS catalog", "views + purchases AS views_and_purchases", "purchases"
+    )
     counts = scopes.unpivot("item_condition", None, "scope", "times").where(F.col("times") > 0)
     return value_shares(counts, "item_condition", by=["scope"], weight=F.col("times"))
 

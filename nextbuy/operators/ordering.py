@@ -91,11 +91,11 @@ class SortedValues:
         ]
         if not wanted:
             return {}
-        targets = ", ".join(f"struct({at}L AS position, {part} AS home, {place}L AS place)" for at, part, place in wanted)
+        targets = literal_table(self._ranges.sparkSession, wanted, "position long, part int, place long")
         found = (
             self._ranges.where(F.col("part").isin([part for _, part, _ in wanted]))
             .withColumn("reach", F.sum("copies").over(Window.partitionBy("part").orderBy("value")))
-            .selectExpr("*", f"inline(array({targets}))")
-            .where("home = part AND place >= reach - copies AND place < reach")
+            .join(targets, "part")
+            .where("place >= reach - copies AND place < reach")
         )
         return dict(found.select("position", "value").collect())

@@ -137,9 +137,11 @@ def slot_coverage(events: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Per rank, how many sessions viewed too few distinct items to fill it."""
     pairs = events.select("seq", viewed_item().alias("item_id")).distinct()
     sessions = pairs.groupBy("seq").agg(F.least(F.count("item_id"), F.lit(k)).alias("filled"))
-    empty = ", ".join(f"struct({rank} AS rank, count_if(filled < {rank}) AS empty_sessions)" for rank in range(1, k + 1))
-    totals = sessions.selectExpr(f"array({empty}) AS ranks", "count(*) AS sessions", f"sum({k} - filled) AS empty")
-    ranks = totals.where(F.col("sessions") > 0).select("*", F.inline("ranks"))
+    places = [f"struct({rank} AS rank, count_if(filled < {rank}) AS empty_sessions)" for rank in range(1, k + 1)]
+    totals = sessions.selectExpr(
+        f"array({', '.join(places)}) AS places", "count(*) AS sessions", f"sum({k} - filled) AS empty"
+    )
+    ranks = totals.select("*", F.inline("places"))
     return ranks.select(
         "rank",
         "empty_sessions",
@@ -153,7 +155,9 @@ def explain_recs(recs: DataFrame, events: DataFrame, catalog: DataFrame, origin:
 
     ``origin`` is the column of ``recs`` that names the recommender.
     """
-    recommended = recs.selectExpr("seq", "'recommended' AS kind", f"{origin} AS origin", "rank AS place", "item_id", "score")
+    recommended = recs.selectExpr(
+        "seq", "'recommended' AS kind", f"`{origin}` AS origin", "rank AS place", "item_id", "score"
+    )
     history = restrict_sessions(events, recs).select(
         "seq",
         F.lit("history").alias("kind"),

@@ -16,7 +16,9 @@ from nextbuy.settings import LIST_LENGTH
 SCORE_DECIMALS = 6
 
 
-def search_intents(events: DataFrame, catalog: DataFrame, words: WordVectors, max_views: int | None = None) -> DataFrame:
+def search_intents(
+    events: DataFrame, catalog: DataFrame, words: WordVectors, max_views: int | None = None
+) -> DataFrame:
     """The ``lang`` and search ``vector`` of the sessions with at most ``max_views`` views, or of all.
 
     A session whose searches hold no known word would tie with every item, so it is left out.

@@ -14,7 +14,8 @@ def padded(events: str, repeated_rank: str) -> str:
     return f"""(
     SELECT places.seq, place::INT AS rank, item_id, views, place > length AS padded
     FROM (SELECT seq, count(*) AS length, unnest(range(1, 11)) AS place FROM {most_viewed(events)} GROUP BY seq) places
-    JOIN {most_viewed(events)} best ON best.seq = places.seq AND best.rank = if(place > length, {repeated_rank}, place))"""
+    JOIN {most_viewed(events)} best
+    ON best.seq = places.seq AND best.rank = if(place > length, {repeated_rank}, place))"""
 
 
 def _baseline(events: str, repeated_rank: str) -> str:
@@ -33,12 +34,12 @@ def _baseline(events: str, repeated_rank: str) -> str:
 TOP_VIEWED_ITEMS = f"SELECT seq, rank, item_id, views FROM {most_viewed('test_events')}"
 
 SLOT_COVERAGE = """
-SELECT rank, count(*) FILTER (items < rank) AS empty_sessions, avg((items < rank)::INT) AS empty_share,
-       avg(avg((items < rank)::INT)) OVER () AS overall_empty_share
-FROM (
-    SELECT count(DISTINCT item_id) FILTER (event_type = 'view') AS items, unnest(range(1, 11))::INT AS rank
-    FROM test_events GROUP BY seq
-) GROUP BY rank
+WITH sessions AS (SELECT count(DISTINCT item_id) FILTER (event_type = 'view') AS items FROM test_events GROUP BY seq)
+SELECT *, avg(empty_share) OVER () AS overall_empty_share FROM (
+    SELECT rank, (SELECT count(*) FROM sessions WHERE items < rank) AS empty_sessions,
+           (SELECT avg((items < rank)::INT) FROM sessions) AS empty_share
+    FROM (SELECT unnest(range(1, 11))::INT AS rank)
+)
 """
 
 BASELINE_REPEAT_LAST_SUBMISSION = f"SELECT seq, rank, item_id, source FROM {_baseline('test_events', 'length')}"

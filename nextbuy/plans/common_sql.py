@@ -14,6 +14,15 @@ COMBINED_EVENTS = f"""(
 
 ITEM_LANGUAGE = "CASE category_id[1:3] WHEN 'MLB' THEN 'pt' WHEN 'MLM' THEN 'es' ELSE category_id[1:3] END"
 
+ACCEPTED_SESSIONS = """
+SELECT dataset, line_no AS seq, json_extract(line, '$.user_history[*]') AS history,
+       if(dataset = 'train', try_cast(line ->> 'item_bought' AS BIGINT), NULL) AS item_bought
+FROM (SELECT *, try_cast(raw_line AS JSON) AS line FROM session_lines)
+WHERE json_type(line, '$.user_history') = 'ARRAY'
+  AND len([entry FOR entry IN history IF json_type(entry) IS DISTINCT FROM 'OBJECT']) = 0
+  AND (dataset = 'test' OR json_type(line, '$.item_bought') IN ('BIGINT', 'UBIGINT') AND item_bought IS NOT NULL)
+"""
+
 
 def purchases(events: str = "train_events", keys: str = "seq") -> str:
     """Each session's last non-null ``item_bought``."""
@@ -44,7 +53,8 @@ def activity(events: str) -> str:
 def first_ten(rows: str, order: str, group: str = "") -> str:
     """The first ten rows of a statement, overall or per group, with their ``rank``."""
     partition = f"PARTITION BY {group}" if group else ""
-    return f"(SELECT *, (row_number() OVER ({partition} ORDER BY {order}))::INT AS rank FROM ({rows}) QUALIFY rank <= 10)"
+    return f"""(
+    SELECT *, (row_number() OVER ({partition} ORDER BY {order}))::INT AS rank FROM ({rows}) QUALIFY rank <= 10)"""
 
 
 def graded(recs: str) -> str:

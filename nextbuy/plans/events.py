@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from nextbuy.functions.events import event_kind, last_purchase
 from nextbuy.operators import events, sampling, sessions
 from nextbuy.operators.catalog import attach_domain
+from nextbuy.operators.histories import offset_usage
 from nextbuy.settings import DEFAULT_LANGUAGE
 from nextbuy.sources.outputs import output_folder, store
+from nextbuy.sources.raw import parse_sessions
 from nextbuy.sources.tables import Tables
 
 
@@ -61,6 +63,11 @@ def event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.event_gaps(Tables(spark, data_dir).train).select("seq", "pos", "gap_seconds", "time_diff")
 
 
+def time_zone_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the UTC offsets in the raw sessions. Ingest ignores them, so gaps are off in sessions that mix several."""
+    return offset_usage(parse_sessions(Tables(spark, data_dir).read("session_lines")))
+
+
 def searches_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag searches and purchases with the site that their session bought from, for text analysis per country."""
     data = Tables(spark, data_dir)

@@ -1,6 +1,7 @@
 """The results of the jobs in ``events``, in DuckDB SQL."""
 
 from nextbuy.plans.common_sql import (
+    ACCEPTED_SESSIONS,
     BOTH_DATASETS,
     COMBINED_EVENTS,
     ITEM_LANGUAGE,
@@ -51,6 +52,16 @@ WHERE event_type <> 'search'
 
 EVENT_GAPS = f"SELECT seq, pos, gap_seconds, time_diff FROM {gaps('train_events')}"
 
+TIME_ZONE_USAGE = f"""
+SELECT dataset, utc_offset, count(*) AS events, count(DISTINCT seq) AS sessions,
+       count(DISTINCT seq) FILTER (zones > 1) AS mixed_sessions
+FROM (
+    SELECT *, count(DISTINCT utc_offset) OVER (PARTITION BY dataset, seq) AS zones
+    FROM (SELECT dataset, seq, right(unnest(history) ->> 'event_timestamp', 5) AS utc_offset FROM ({ACCEPTED_SESSIONS}))
+    WHERE regexp_full_match(utc_offset, '[+-][0-9]{{4}}')
+) GROUP BY ALL
+"""
+
 SEARCHES_BY_COUNTRY = f"""
 SELECT seq, pos, coalesce(e.event_type, 'buy') AS event_type,
        if(e.event_type = 'search', lower(coalesce(search_text, '')), '') AS query_text,

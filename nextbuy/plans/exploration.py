@@ -13,11 +13,11 @@ from nextbuy.sources.tables import Tables
 
 # Each headline figure of the report: the table that holds it, and how to read it from there.
 HEADLINES = {
-    "catalog_new_share": ("condition_shares", "max(share) FILTER (WHERE scope = 'catalog' AND item_condition = 'new')"),
-    "bought_new_share": ("condition_shares", "max(share) FILTER (WHERE scope = 'purchases' AND item_condition = 'new')"),
+    "catalog_new_share": ("condition_shares", "max(if(scope = 'catalog' AND item_condition = 'new', share, NULL))"),
+    "bought_new_share": ("condition_shares", "max(if(scope = 'purchases' AND item_condition = 'new', share, NULL))"),
     "median_price_delta": ("price_delta_summary", "max(p50)"),
     "bounded_mean_price_delta": ("price_delta_summary", "max(bounded_mean)"),
-    "viewed_dearer_share": ("price_comparison_shares", "max(share) FILTER (WHERE factor = 1)"),
+    "viewed_dearer_share": ("price_comparison_shares", "max(if(factor = 1, share, NULL))"),
     "event_hit_share": ("item_hit_rates", "max(event_share)"),
     "session_hit_share": ("item_hit_rates", "max(session_share)"),
     "domain_hit_share": ("domain_hit_rate", "max(share)"),
@@ -50,8 +50,8 @@ def price_delta_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_delta_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Show the distribution of the gap between browsed and paid prices, without outliers."""
-    deltas = session_price_profile(spark, data_dir).select("delta").where(strictly_between("delta", prices.DELTA_BOUNDS))
-    return histogram(stage(deltas), "delta", bins).withColumnRenamed("n", "sessions")
+    usual = session_price_profile(spark, data_dir).where(strictly_between("delta", prices.DELTA_BOUNDS))
+    return histogram(stage(usual.select("delta")), "delta", bins).withColumnRenamed("n", "sessions")
 
 
 def approx_price_delta_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +115,8 @@ def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None =
             "top_bought_domains": lambda: navigation.top_domain_sizes(train, catalog),
         }
         side_by_side(spark, lambda name: write_parquet(tables[name](), f"{report}/{name}"), tables)
-    figures = [
-        read_parquet(spark, f"{report}/{table}").selectExpr(f"'{metric}' AS metric", f"CAST({figure} AS double) AS value")
+    stored = {name: read_parquet(spark, f"{report}/{name}") for name in tables}
+    return union_all(
+        stored[table].selectExpr(f"'{metric}' AS metric", f"CAST({figure} AS double) AS value")
         for metric, (table, figure) in HEADLINES.items()
-    ]
-    return union_all(figures)
+    )

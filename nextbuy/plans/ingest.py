@@ -4,7 +4,7 @@ A raw folder has the subfolders ``catalog``, ``train`` and ``test``, each with J
 ``numbered`` tells how their lines get their numbers; see ``read_lines``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,19 +37,16 @@ def _store_catalog(work: Workspace, raw_path: str, numbered: bool, base_catalog:
     return catalog
 
 
-def _store_sessions(work: Workspace, raw_path: str, dataset: str, numbered: bool) -> DataFrame:
-    """Store every line's outcome, with the valid sessions still nested, and quarantine the rejected lines."""
-    parsed = work.table(f"{dataset}_sessions", lambda: read_sessions(work.spark, raw_path, dataset, numbered))
-    work.table(f"{dataset}_quarantine", lambda: rejected_lines(parsed), after=[f"{dataset}_sessions"])
-    return parsed
-
-
 def _store_events(
     work: Workspace, raw_path: str, dataset: str, numbered: bool, catalog: DataFrame | None, after: Sequence[str] = ()
 ) -> DataFrame:
-    sessions = _store_sessions(work, raw_path, dataset, numbered)
+    if dataset not in DATASETS:
+        raise ValueError(f"The dataset must be one of {DATASETS}, not {dataset!r}.")
+    nested = f"{dataset}_sessions"
+    sessions = work.table(nested, lambda: read_sessions(work.spark, raw_path, dataset, numbered))
+    work.table(f"{dataset}_quarantine", lambda: rejected_lines(sessions), after=[nested])
     unused = ["dataset"] if dataset == "train" else ["dataset", "item_bought", "in_nav"]
-    return work.table(dataset, lambda: session_events(sessions, catalog).drop(*unused), [f"{dataset}_sessions", *after])
+    return work.table(dataset, lambda: session_events(sessions, catalog).drop(*unused), after=[nested, *after])
 
 
 def _store_labels(work: Workspace) -> None:
@@ -65,12 +62,23 @@ def ingest_catalog(
 
 
 def validate_session_files(
-    spark: SparkSession, raw_dir: str, out_dir: str, force: bool = False, numbered: bool = False
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str,
+    numbered: bool = False,
+    files: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Number and check every line of a raw folder's session files, and store the valid sessions still nested."""
-    work = Workspace(spark, out_dir, force)
-    parsed = side_by_side(spark, lambda dataset: _store_sessions(work, f"{raw_dir}/{dataset}", dataset, numbered), DATASETS)
-    return union_all(parsed).select("dataset", "seq", "status", "history_length", "item_bought")
+    """Number and check every line of a raw folder's session files, and store the valid sessions still nested.
+
+    ``files`` gives each dataset's file or subfolder, if they aren't the usual two.
+    """
+    names = files or {dataset: dataset for dataset in DATASETS}
+
+    def read(dataset: str) -> DataFrame:
+        return read_sessions(spark, f"{raw_dir}/{names[dataset]}", dataset, numbered)
+
+    sessions = store(union_all(side_by_side(spark, read, names)), f"{out_dir}/sessions", ["dataset", "status"])
+    return sessions.select("dataset", "seq", "status", "history_length", "item_bought")
 
 
 def ingest_sessions(
@@ -107,18 +115,18 @@ def prepare_dataset(
     force: bool = False,
     numbered: bool = False,
     base_catalog: str | None = None,
-    until: str = STAGES[-1],
+    stages: Sequence[str] = STAGES,
 ) -> DataFrame:
-    """Turn a raw folder into the stored ``STAGES``, up to the stage ``until``, and return their sizes per language.
+    """Turn a raw folder into the stored ``STAGES``, or only some of them, and return their sizes per language.
 
     A later run picks up where an earlier one stopped, and touches no finished stage unless ``force`` is set. The
-    raw catalog is merged into ``base_catalog`` if one is given.
+    raw catalog is merged into ``base_catalog`` if one is given. A stage refuses to run before those that it needs.
     """
-    if until not in STAGES:
-        raise ValueError(f"The last stage must be one of {STAGES}, not {until!r}.")
+    if not stages or not set(stages) <= set(STAGES):
+        raise ValueError(f"The stages must be a list of some of {STAGES}, not {stages!r}.")
     require_path(spark, raw_dir, "The raw folder")
-    work, stages = Workspace(spark, out_dir, force), STAGES[: STAGES.index(until) + 1]
-    for stage in stages:
+    work = Workspace(spark, out_dir, force)
+    for stage in sorted(stages, key=STAGES.index):
         if stage == "item_domain":
             _store_catalog(work, f"{raw_dir}/catalog", numbered, base_catalog)
         elif stage == "labels":
@@ -133,6 +141,9 @@ def import_word_vectors(spark: SparkSession, raw_dir: str, out_dir: str) -> Data
     names = [name for name in list_names(spark, raw_dir) if not name.startswith(("_", "."))]
     if not names:
         raise FileNotFoundError(f"There are no word vectors in {raw_dir}.")
-    languages = side_by_side(spark, lambda name: read_word_vectors(spark, f"{raw_dir}/{name}", name.split(".")[0]), names)
-    stored = store(union_all(languages), f"{out_dir}/word_vectors", ["lang"])
+
+    def read(name: str) -> DataFrame:
+        return read_word_vectors(spark, f"{raw_dir}/{name}", lang=name.split(".")[0])
+
+    stored = store(union_all(side_by_side(spark, read, names)), f"{out_dir}/word_vectors", ["lang"])
     return stored.withColumn("vector_length", l2_norm("vector"))

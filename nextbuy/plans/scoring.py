@@ -74,11 +74,13 @@ def fill_with_top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = lists.where(F.exists("places", lambda place: (place["rank"] == 1) & place["item_id"].isNotNull()))
     recs = usable.select("recommender", "seq", F.lit("model").alias("source"), F.inline("places"))
     expected = recommendations.expected_lists(data.outside_recs(), "recommender")
-    filled = recommendations.fill_with_top_sellers(recs, expected, top_sellers(purchase_labels(data.train)), RECOMMENDER)
+    sellers = top_sellers(purchase_labels(data.train))
+    filled = recommendations.fill_with_top_sellers(recs, expected, sellers, RECOMMENDER)
     return filled.select("recommender", "seq", F.col("rank").alias("slot"), "item_id", "source")
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build an audit table that shows the recommended items beside each session's history."""
     data = Tables(spark, data_dir)
-    return recommendations.explain_recs(data.outside_recs(LIST_LENGTH).distinct(), data.train, data.catalog, "recommender")
+    recs = data.outside_recs(LIST_LENGTH).distinct()
+    return recommendations.explain_recs(recs, data.train, data.catalog, "recommender")

@@ -3,7 +3,8 @@
 from nextbuy.plans.baselines_sql import TOP_SELLERS
 from nextbuy.plans.common_sql import activity, graded, scored
 
-_PLACES = "(SELECT DISTINCT recommender, seq, slot AS rank, item_id, score FROM outside_recs WHERE slot BETWEEN 1 AND 10)"
+_PLACES = """(
+    SELECT DISTINCT recommender, seq, slot AS rank, item_id, score FROM outside_recs WHERE slot BETWEEN 1 AND 10)"""
 _SCORED = scored(_PLACES, "recommender, seq")
 
 GRADED_RELEVANCE = f"""

@@ -37,6 +37,9 @@ def side_by_side(
     spark: SparkSession, run: Callable[[Task], Result], tasks: Iterable[Task], parallelism: int = 4
 ) -> list[Result]:
     """Submit independent Spark jobs at the same time, so that one's last tasks don't leave the cluster idle."""
-    with ThreadPoolExecutor(parallelism) as pool:
+    pool = ThreadPoolExecutor(parallelism)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(run), task) for task in tasks]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)

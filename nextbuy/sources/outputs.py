@@ -21,7 +21,7 @@ PUBLISHED = "_PUBLISHED"
 
 _SCHEMA = "_schema.json"
 _INPUTS = "_inputs.json"
-_VERSION = re.compile(r"v[0-9]{6}")
+_VERSION = re.compile(r"v[0-9]{6,}")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -30,7 +30,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def _versions(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in list_names(spark, path) if _VERSION.fullmatch(name)]
+    return sorted(filter(_VERSION.fullmatch, list_names(spark, path)), key=lambda name: int(name[1:]))
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:

@@ -3,6 +3,8 @@
 Every line keeps a row with a ``status``. Rejected lines also keep their text, for the quarantine.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +26,15 @@ def _accepted() -> Column:
     return F.col("status") == "ok"
 
 
-def parse_sessions(lines: DataFrame) -> DataFrame:
-    """Parse lines with a ``dataset``, ``line_no`` and ``raw_line`` into nested sessions, with the line number as ``seq``.
+def parse_sessions(lines: DataFrame, datasets: Sequence[str] = DATASETS) -> DataFrame:
+    """Parse each ``raw_line`` of a ``dataset`` into a nested session, whose ``seq`` is the ``line_no``.
 
-    ``status`` is the first that applies of ``unknown_dataset``, ``malformed`` (not one JSON object), ``no_history``
-    (no array of objects), ``no_label`` (a training line without an integer purchase) and ``ok``.
+    ``status`` is the first that applies of ``unknown_dataset`` (not in ``datasets``), ``malformed`` (not one JSON
+    object), ``no_history`` (no array of objects), ``no_label`` (training without an integer purchase) and ``ok``.
     """
     history, label, training = F.col("record.user_history"), F.col("record.item_bought"), F.col("dataset") == "train"
     status = (
-        F.when(~F.col("dataset").isin(*DATASETS), "unknown_dataset")
+        F.when(~F.col("dataset").isin(*datasets), "unknown_dataset")
         .when(F.col("record").isNull(), "malformed")
         .when(history.isNull() | F.exists(history, lambda entry: entry.isNull()), "no_history")
         .when(training & label.isNull(), "no_label")
@@ -82,10 +84,10 @@ def read_sessions(
     spark: SparkSession, path: str, dataset: str, numbered: bool = False, limit: int | None = None
 ) -> DataFrame:
     """``parse_sessions`` of the raw files of one dataset. ``limit`` keeps only the first lines, for a trial run."""
-    lines = read_lines(spark, require_path(spark, path, f"The raw {dataset} sessions' path"), numbered)
+    lines = read_lines(spark, require_path(spark, path, f"The raw {dataset} dataset"), numbered)
     if limit is not None:
         lines = lines.where(F.col("line_no") < limit)
-    return parse_sessions(lines.withColumn("dataset", F.lit(dataset)))
+    return parse_sessions(lines.withColumn("dataset", F.lit(dataset)), [dataset])
 
 
 def read_catalog(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ from nextbuy.sources.lines import read_lines
 
 def read_word_vectors(spark: SparkSession, path: str, lang: str) -> DataFrame:
     """Read one language's vectors, and raise if the lines don't hold what the header announces."""
-    lines = read_lines(spark, require_path(spark, path, f"The {lang} word vectors' path"))
+    lines = read_lines(spark, require_path(spark, path, f"The {lang} vocabulary"))
     first = lines.where(F.col("line_no") == 0).first()
     header = re.fullmatch(r"([0-9]+) ([0-9]+) *", first["raw_line"]) if first else None
     if header is None:

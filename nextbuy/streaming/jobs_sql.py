@@ -3,6 +3,7 @@
 from nextbuy.plans.baselines_sql import padded
 from nextbuy.plans.common_sql import activity, first_ten, languages, purchases
 from nextbuy.plans.events_sql import gaps
+from nextbuy.plans.ingest_sql import ingested_events
 from nextbuy.plans.interactions_sql import weights
 from nextbuy.plans.search_sql import best_titles
 
@@ -34,37 +35,4 @@ SELECT rank, item_id, purchases, live_purchases FROM {first_ten(_ALL_PURCHASES,
 
 STREAM_SEARCH_RECOMMENDATIONS = f"SELECT seq, rank, lang, item_id, score FROM {best_titles(_FEED, 'views < 4')}"
 
-ACCEPTED_SESSIONS = """
-SELECT dataset, line_no AS seq, json_extract(line, '$.user_history[*]') AS history,
-       if(dataset = 'train', try_cast(line ->> 'item_bought' AS BIGINT), NULL) AS item_bought
-FROM (SELECT *, try_cast(raw_line AS JSON) AS line FROM session_lines)
-WHERE json_type(line, '$.user_history') = 'ARRAY'
-  AND len([entry FOR entry IN history IF json_type(entry) IS DISTINCT FROM 'OBJECT']) = 0
-  AND (dataset = 'test' OR json_type(line, '$.item_bought') IN ('BIGINT', 'UBIGINT') AND item_bought IS NOT NULL)
-"""
-
-
-def ingested_events(catalog: str) -> str:
-    """The event rows of all accepted session lines, with languages taken from ``catalog``."""
-    return rf"""(
-    WITH sessions AS ({ACCEPTED_SESSIONS}),
-    entries AS (
-        SELECT dataset, seq, item_bought, pos::INT AS pos, entry ->> 'event_type' AS event_type,
-               entry ->> 'event_info' AS info, (entry ->> 'event_timestamp')[1:19] AS time
-        FROM (
-            SELECT *, generate_subscripts(history, 1) - 1 AS pos, unnest(history) AS entry FROM sessions
-            UNION ALL SELECT *, len(history), json_object('event_type', 'buy') FROM sessions WHERE dataset = 'train')
-    ),
-    events AS MATERIALIZED (
-        SELECT dataset, seq, pos, event_type, item_bought,
-               if(event_type = 'view' AND regexp_full_match(info, '-?\d+'), try_cast(info AS BIGINT), NULL) AS item_id,
-               if(event_type = 'search', info, NULL) AS search_text,
-               if(len(time) = 19, try_strptime(time, '%Y-%m-%dT%H:%M:%S'), NULL) AS event_timestamp
-        FROM entries
-    )
-    SELECT dataset, seq, pos, event_type, item_id, search_text, event_timestamp, time_diff, lang_seq, item_bought,
-           coalesce(item_id = item_bought, false) AS in_nav
-    FROM {gaps("events", "dataset, seq")} JOIN {languages("events", "dataset, seq", catalog)} USING (dataset, seq))"""
-
-
 STREAM_INGEST_SESSIONS = f"SELECT * FROM {ingested_events('item_catalog')}"

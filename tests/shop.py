@@ -32,7 +32,8 @@ _ODD_ITEMS = [
     (106, "pneu 2,75 " * 400, "MLM-TYRES", "007", 0.1, "used"),
 ]
 
-_ODD_SEARCHES = [None, "", "   ", "123", "NULO", "xyzzy", '"MESA",\n\\ 🔍', "TÊNIS", ",".join("1" * 6000), "PNEU " * 900]
+_LONG_SEARCHES = [",".join("1" * 6000), "PNEU " * 900]
+_ODD_SEARCHES = [None, "", "   ", "123", "NULO", "xyzzy", '"MESA",\n\\ 🔍', "TÊNIS", *_LONG_SEARCHES]
 
 
 def _text(rng: random.Random) -> str:
@@ -67,22 +68,32 @@ def _events(rng: random.Random, sessions: range, items: list[int]) -> list[tuple
     return [*rows, (sessions[-1] + 7, 2**31 - 1, "buy", None, None, None, 101)]
 
 
+def _history_entry(rng: random.Random, items: list[int]) -> dict:
+    usual = f"2023-03-{rng.randint(11, 13)}T02:{rng.randint(10, 59)}:07.900-0{rng.choice('4443')}00"
+    time = rng.choice([*[usual] * 9, None, "", "unknown", "2023-02-30T10:00:00.000-0400", "2023-03-07"])
+    item = rng.choice(items)
+    infos = {"view": [item, item, str(item), None, "x1"], "search": [_text(rng).upper(), "123", 77, None]}
+    kind = rng.choice(list(infos))
+    return {"event_type": kind, "event_info": rng.choice(infos[kind]), "event_timestamp": time}
+
+
 def _session_lines(rng: random.Random, items: list[int]) -> list[tuple]:
-    def entry() -> dict:
-        time = rng.choice([f"2023-03-{rng.randint(11, 13)}T02:{rng.randint(10, 59)}:07.900-0400"] * 4 + odd_times)
-        if rng.random() < 0.5:
-            item = rng.choice(items)
-            return {"event_type": "view", "event_info": rng.choice([item, item, str(item), None, "x1"]), "event_timestamp": time}
-        return {"event_info": rng.choice([_text(rng).upper(), "123", 77, None]), "event_timestamp": time, "event_type": "search"}
-
-    odd_times = [None, "", "unknown", "2023-02-30T10:00:00.000-0400", "2023-03-07"]
-    # These lines are corrupted on purpose.
-    broken = ["", "retrying", '{"user_history": [{"event_info": 4', "{}", "[]", '{"user_history": null, "item_bought": 1}']
-    unusual = ['{"user_history": [], "item_bought": 3}', '{"user_history": [{}], "item_bought": "3"}']
+    # These lines are corrupted or incomplete on purpose.
+    odd_lines = [
+        "",
+        "retrying",
+        "{}",
+        "[]",
+        '{"user_history": [{"event_info": 4',
+        '{"user_history": null, "item_bought": 1}',
+        '{"user_history": [], "item_bought": 3}',
+        '{"user_history": [{}], "item_bought": "3"}',
+    ]
     rows = []
     for dataset in ("train", "test"):
-        records = [{"user_history": [entry() for _ in range(rng.randint(1, 6))], "item_bought": rng.choice(items)} for _ in range(40)]
-        lines = [*map(json.dumps, records), json.dumps(records[0]), *broken, *unusual]
+        histories = [[_history_entry(rng, items) for _ in range(rng.randint(1, 6))] for _ in range(40)]
+        lines = [json.dumps({"user_history": history, "item_bought": rng.choice(items)}) for history in histories]
+        lines += [lines[0], *odd_lines]
         rng.shuffle(lines)
         rows += [(line_no, dataset, line) for line_no, line in enumerate(lines)]
     return rows

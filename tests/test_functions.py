@@ -23,7 +23,8 @@ def evaluate(spark):
 
 
 def test_event_times_lose_their_fraction_and_offset(evaluate):
-    texts = ["2023-03-12T02:30:44.999-0400", "2023-02-30T10:00:00.000-0400", "2023-03-07", "2023-03-07 10:00:00", "", None]
+    invalid = ["2023-02-30T10:00:00.000-0400", "2023-03-07", "2023-03-07 10:00:00", "", None]
+    texts = ["2023-03-12T02:30:44.999-0400", *invalid]
     assert evaluate(parse_event_time, "string", texts) == [datetime(2023, 3, 12, 2, 30, 44), *[None] * 5]
     assert evaluate(utc_offset, "string", texts) == ["-0400", "-0400", None, None, None, None]
 
@@ -43,7 +44,8 @@ def test_unknown_sites_keep_their_code(evaluate):
 
 
 def test_tokens_keep_accents_and_sizes(evaluate):
-    assert evaluate(tokens, "string", ["Pneu TÊNIS 2,75-18, a.b", None]) == [["pneu", "tênis", "2,75", "18", "a", "b"], []]
+    words = evaluate(tokens, "string", ["Pneu TÊNIS 2,75-18, a.b", None])
+    assert words == [["pneu", "tênis", "2,75", "18", "a", "b"], []]
 
 
 def test_a_very_long_number_is_one_token(evaluate):
@@ -76,7 +78,8 @@ def test_ndcg_is_relative_to_the_list_itself(evaluate):
 def test_only_one_complete_object_counts_as_json(evaluate):
     whole = ["{}", ' {"a": [1, {"b": "}"}]} ', '{"seal": {"x": 1}}', '{"a": 1, "a": 2}']
     # These texts are corrupted on purpose.
-    broken = ["", "null", "[{}]", '"{}"', "{} x", "{}{}", "{},{}", "{}]", '{"a": 1', "{'a': 1}", '{"a": NaN}', r'{"a": "\q"}']
+    broken = ["", "null", "[{}]", '"{}"', "{} x", "{}{}", "{},{}", "{}]"]
+    broken += ['{"a": 1', "{'a': 1}", '{"a": NaN}', r'{"a": "\q"}']
     assert evaluate(is_json_object, "string", whole + broken) == [True] * len(whole) + [False] * len(broken)
 
 

@@ -4,12 +4,13 @@ import pytest
 
 from nextbuy.plans import ingest
 from nextbuy.plans.catalog_sql import CATALOG_UPSERT, DELIVERED_ITEMS
+from nextbuy.plans.common_sql import ACCEPTED_SESSIONS
+from nextbuy.plans.ingest_sql import ingested_events
 from nextbuy.scratch import literal_table
 from nextbuy.sources.lines import read_lines
 from nextbuy.sources.outputs import PUBLISHED, load
-from nextbuy.sources.raw import parse_sessions, read_sessions
+from nextbuy.sources.raw import parse_sessions, read_sessions, rejected_lines
 from nextbuy.sources.tables import SCHEMAS
-from nextbuy.streaming.jobs_sql import ACCEPTED_SESSIONS, ingested_events
 from tests.shop import odd_tables
 from tests.support import assert_same_rows, file_times, records, rows_of, run_sql
 
@@ -46,11 +47,12 @@ def test_each_line_gets_the_first_status_that_applies(spark):
         ("other", '{"user_history": []}', "unknown_dataset"),
     ]
     lines = literal_table(spark, [(number, *case[:2]) for number, case in enumerate(cases)], SCHEMAS["session_lines"])
-    assert [status for _, status in rows_of(parse_sessions(lines).select("seq", "status"))] == [case[2] for case in cases]
+    assert rows_of(parse_sessions(lines).select("seq", "status")) == list(enumerate(case[2] for case in cases))
 
 
 def test_a_trial_run_reads_only_the_first_lines(spark, raw_dir):
-    assert rows_of(read_sessions(spark, f"{raw_dir}/test", "test", limit=7).select("seq")) == [(seq,) for seq in range(7)]
+    sessions = read_sessions(spark, f"{raw_dir}/test", "test", limit=7)
+    assert rows_of(sessions.select("seq")) == [(seq,) for seq in range(7)]
 
 
 def test_every_line_is_accepted_or_quarantined(spark, odd_dir, raw_dir, tmp_path):
@@ -58,13 +60,14 @@ def test_every_line_is_accepted_or_quarantined(spark, odd_dir, raw_dir, tmp_path
     accepted = f"SELECT dataset, seq, len(history)::INT AS history_length, item_bought FROM ({ACCEPTED_SESSIONS})"
     assert_same_rows(checked.where("status = 'ok'").drop("status"), run_sql(odd_dir, accepted))
     ok = {(row["seq"], row["dataset"]) for row in records(checked) if row["status"] == "ok"}
-    quarantine = load(spark, f"{tmp_path}/train_quarantine").union(load(spark, f"{tmp_path}/test_quarantine"))
+    quarantine = rejected_lines(load(spark, f"{tmp_path}/sessions"))
     rejected = [line for line in odd_tables()["session_lines"] if line[:2] not in ok]
     assert rows_of(quarantine.select("line_no", "dataset", "raw_line")) == sorted(rejected)
 
 
 def test_ingested_sessions_and_their_labels(spark, odd_dir, raw_dir, tmp_path):
-    events = ingest.ingest_sessions(spark, f"{raw_dir}/train", str(tmp_path), "train", f"{odd_dir}/item_catalog.parquet")
+    catalog_path = f"{odd_dir}/item_catalog.parquet"
+    events = ingest.ingest_sessions(spark, f"{raw_dir}/train", str(tmp_path), "train", catalog_path)
     expected = f"SELECT * EXCLUDE (dataset) FROM {ingested_events('item_catalog')} WHERE dataset = 'train'"
     assert_same_rows(events, run_sql(odd_dir, expected))
     labels = f"SELECT DISTINCT seq, item_bought, lang_seq FROM ({expected})"
@@ -79,7 +82,7 @@ def test_sessions_can_be_ingested_without_languages(spark, raw_dir, tmp_path):
 def test_the_last_line_of_an_item_wins(spark, odd_dir, raw_dir, tmp_path):
     items = ingest.ingest_catalog(spark, f"{raw_dir}/catalog", str(tmp_path))
     assert_same_rows(items.drop("lang"), run_sql(odd_dir, DELIVERED_ITEMS))
-    assert_same_rows(load(spark, f"{tmp_path}/item_domain"), items.select("item_id", "domain_id", "category_id", "lang"))
+    assert_same_rows(load(spark, f"{tmp_path}/item_domain"), items.drop("title", "price", "item_condition"))
 
 
 def test_missing_inputs_are_named(spark, raw_dir, tmp_path):
@@ -87,14 +90,17 @@ def test_missing_inputs_are_named(spark, raw_dir, tmp_path):
         ingest.ingest_sessions(spark, f"{raw_dir}/test", str(tmp_path), "test", f"{tmp_path}/nowhere")
     with pytest.raises(FileNotFoundError, match="The raw folder is missing"):
         ingest.prepare_dataset(spark, f"{tmp_path}/nowhere", str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="item_domain"):
+        ingest.prepare_dataset(spark, raw_dir, str(tmp_path), stages=["train"])
     assert not file_times(tmp_path)
 
 
 def test_preparation_resumes_and_then_leaves_its_files_alone(spark, odd_dir, raw_dir, tmp_path):
     def prepare(**options):
-        return ingest.prepare_dataset(spark, raw_dir, str(tmp_path), base_catalog=f"{odd_dir}/item_catalog.parquet", **options)
+        base = f"{odd_dir}/item_catalog.parquet"
+        return ingest.prepare_dataset(spark, raw_dir, str(tmp_path), base_catalog=base, **options)
 
-    assert {row["stage"] for row in records(prepare(until="train"))} == {"item_domain", "train"}
+    assert {row["stage"] for row in records(prepare(stages=["train", "item_domain"]))} == {"item_domain", "train"}
     stopped = file_times(tmp_path)
     sizes = rows_of(prepare())
     finished = file_times(tmp_path)

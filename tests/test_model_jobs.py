@@ -4,6 +4,7 @@ import csv
 import json
 import random
 import re
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -53,13 +54,14 @@ def test_the_default_fit_covers_the_viewed_pairs_and_converges(odd_dir, fitted):
     rows, _ = fitted
     observed = {pair: 30 * views for pair, views in view_counts(odd_dir, "train_events").items()}
     for index, name in enumerate(["session", "item"]):
-        ids = [pair[index] for pair in observed]
-        assert {row["id"]: row["n_pairs"] for row in rows if row["side"] == name} == {key: ids.count(key) for key in ids}
+        pairs = Counter(pair[index] for pair in observed)
+        assert {row["id"]: row["n_pairs"] for row in rows if row["side"] == name} == pairs
     assert {len(row["factors"]) for row in rows} == {100}
     sessions = side(rows, "session")
     reached = brute_force.loss(observed, sessions, side(rows, "item"), 0.1)
     assert reached < sum(observed.values())
-    assert reached == pytest.approx(brute_force.loss(observed, sessions, brute_force.solve_side(observed, 1, sessions, 0.1), 0.1))
+    best_items = brute_force.solve_side(observed, 1, sessions, 0.1)
+    assert reached == pytest.approx(brute_force.loss(observed, sessions, best_items, 0.1))
 
 
 def test_a_saved_model_folds_in_and_serves_new_sessions(spark, odd_dir, fitted):
@@ -75,6 +77,19 @@ def test_a_saved_model_folds_in_and_serves_new_sessions(spark, odd_dir, fitted):
     assert all(row["viewed"] == ((row["seq"], row["item_id"]) in views) for row in records(served))
 
 
+def test_folded_in_lists_are_compared_with_fitted_ones(spark, odd_dir, fitted):
+    rows, model_dir = fitted
+    views, items = view_counts(odd_dir, "train_events"), side(rows, "item")
+    own = {seq: brute_force.best_items(vector, items) for seq, vector in side(rows, "session").items()}
+    report = rows_of(factors.als_fold_in_agreement(spark, odd_dir, model_dir=model_dir))
+    assert [(alpha, sessions) for alpha, sessions, *_ in report] == [(1, len(own)), (30, len(own))]
+    for alpha, _, shared_items, same_first_item in report:
+        vectors = brute_force.solve_side({pair: alpha * n for pair, n in views.items()}, 0, items, 0.1)
+        folded = {seq: brute_force.best_items(vector.astype(np.float32), items) for seq, vector in vectors.items()}
+        assert shared_items == pytest.approx(np.mean([item in own[seq] for seq in own for item in folded[seq]]))
+        assert same_first_item == pytest.approx(np.mean([folded[seq][0] == own[seq][0] for seq in own]))
+
+
 def test_exported_factors_read_back_in_code_order(spark, configure, odd_dir, fitted):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows, model_dir = fitted
@@ -86,7 +101,8 @@ def test_exported_factors_read_back_in_code_order(spark, configure, odd_dir, fit
         assert list(map(float, line.split(" "))) == pytest.approx(items[item], rel=1e-6)
 
     coded = literal_table(spark, [(1, [2, 0, 10_000])], "seq long, item_codes array<int>")
-    assert lists_of(decode_items(coded, load_model(spark, model_dir).items)) == {1: [exported[2][1], exported[0][1], None]}
+    decoded = decode_items(coded, load_model(spark, model_dir).items)
+    assert lists_of(decoded) == {1: [exported[2][1], exported[0][1], None]}
 
 
 def test_the_convergence_trace_can_be_reproduced(spark, sample_dir):
@@ -119,15 +135,19 @@ def test_held_out_lists_beat_random_ones_and_are_logged(spark, sample_dir, tmp_p
 
     (run,) = (tmp_path / "lists").iterdir()
     assert run.name.startswith("pred__alpha_100__buy_weight_200__factors_64__iterations_15__")
-    assert {int(row["seq"]): json.loads(row["item_ids"]) for row in written_lists(run)} == {row["seq"]: row["item_ids"] for row in rows}
+    written = {int(row["seq"]): json.loads(row["item_ids"]) for row in written_lists(run)}
+    assert written == {row["seq"]: row["item_ids"] for row in rows}
     for logged in records(RunLog(spark, str(tmp_path)).runs()):
-        assert logged["mean_ndcg"] == pytest.approx(np.mean([row["ndcg"] for row in rows if row["lang"] == logged["lang"]]))
+        scores = [row["ndcg"] for row in rows if row["lang"] == logged["lang"]]
+        assert logged["mean_ndcg"] == pytest.approx(np.mean(scores))
 
 
 def test_held_out_purchases_change_no_list(spark, odd_dir, tmp_path):
     before = {row["seq"]: row for row in records(tuning.als_holdout_validation(spark, odd_dir, trial=QUICK))}
     tables = odd_tables()
-    tables["train_events"] = [(*row[:-1], 40) if row[0] in before and row[-1] else row for row in tables["train_events"]]
+    tables["train_events"] = [
+        (seq, *event, 40 if seq in before and bought else bought) for seq, *event, bought in tables["train_events"]
+    ]
     after = records(tuning.als_holdout_validation(spark, write_tables(tmp_path, tables), trial=QUICK))
     assert {row["seq"]: row["item_ids"] for row in after} == {seq: row["item_ids"] for seq, row in before.items()}
     assert any(row["item_bought"] != before[row["seq"]]["item_bought"] for row in after)
@@ -158,8 +178,8 @@ def test_a_stopped_grid_search_resumes_without_repeating_a_run(spark, odd_dir, t
 
 def test_weightings_are_compared_on_the_same_sessions(spark, odd_dir, tmp_path):
     runs = records(tuning.als_weighting_comparison(spark, odd_dir, str(tmp_path), QUICK, languages="pt"))
-    assert sorted((run["weighting"], run["lang"]) for run in runs) == [("count", "pt"), ("decayed", "pt"), ("normalized", "pt")]
-    assert len({run["sessions"] for run in runs}) == 1
+    assert sorted(run["weighting"] for run in runs) == ["count", "decayed", "normalized"]
+    assert {(run["lang"], run["sessions"]) for run in runs} == {("pt", runs[0]["sessions"])}
     for run in runs:
         (folder,) = (tmp_path / "lists").glob(f"*weighting_{run['weighting']}")
         assert run["mean_ndcg"] == pytest.approx(np.mean([float(row["ndcg"]) for row in written_lists(folder)]))
@@ -178,6 +198,7 @@ def test_each_threshold_serves_the_preferred_list(spark, odd_dir, tmp_path):
         order = ["search", "als"] if row["views"] <= row["max_views"] else ["als", "search"]
         source = next((source for source in order if (source, row["seq"]) in lists), "none")
         expected = lists.get((source, row["seq"]), {"item_ids": [], "ndcg": 0})
-        assert (row["source"], row["item_ids"], row["ndcg"]) == (source, expected["item_ids"], pytest.approx(expected["ndcg"]))
+        assert (row["source"], row["item_ids"]) == (source, expected["item_ids"])
+        assert row["ndcg"] == pytest.approx(expected["ndcg"])
     ranked = sorted(records(load(spark, f"{tmp_path}/thresholds")), key=lambda row: row["rank"])
     assert ranked[0]["mean_ndcg"] == pytest.approx(max(row["mean_ndcg"] for row in ranked))

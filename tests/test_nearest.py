@@ -41,7 +41,7 @@ def test_the_kernel_misses_no_better_item(shape, count, k, decimals, seed):
     block = item_block(pa.table({"item_id": ids, "vector": from_matrix(vectors)}), k)
     found = best_matches(pa.table({"seq": np.arange(12), "vector": from_matrix(queries)}), block, k, decimals)
     items, digits = dict(zip(ids.tolist(), vectors)), 15 if decimals is None else decimals
-    assert lists_of(found) == {seq: brute_force.best_items(query, items, k, digits) for seq, query in enumerate(queries)}
+    assert lists_of(found) == dict(enumerate(brute_force.best_items(query, items, k, digits) for query in queries))
 
 
 @pytest.mark.parametrize("by", [["lang"], []], ids=["per language", "ungrouped"])

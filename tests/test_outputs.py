@@ -58,7 +58,8 @@ def test_odd_languages_survive_as_partitions_and_are_pruned(spark, tmp_path):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({CHECKPOINT_DIR: "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
@@ -94,7 +95,8 @@ def test_ordered_tables_are_ordered_across_their_files(spark, configure, odd_dir
     for job in (interactions.interaction_rows, events.events_by_history_length, text.oov_tokens):
         job(spark, odd_dir, str(tmp_path))
 
-    kinds = [(row["seq"], "vsb".index(row["event_type"][0])) for row in in_file_order(spark, f"{tmp_path}/interaction_rows")]
+    by_kind = in_file_order(spark, f"{tmp_path}/interaction_rows")
+    kinds = [(row["seq"], ["view", "search", "buy"].index(row["event_type"])) for row in by_kind]
     assert kinds == sorted(kinds)
     by_length = in_file_order(spark, f"{tmp_path}/events_by_history_length")
     assert by_length == sorted(by_length, key=lambda row: (row["history_length"], row["seq"], row["pos"]))

@@ -38,7 +38,10 @@ def skewed(spark):
         "if(id % 4 = 0, id, NULL) AS item_bought",
     )
     catalog = rows.selectExpr(
-        "id AS item_id", "if(id % 3 = 0, 'hot', string(id div 9)) AS title", "'MLB-X' AS domain_id", "'MLB1' AS category_id"
+        "id AS item_id",
+        "if(id % 3 = 0, 'hot', string(id div 9)) AS title",
+        "'MLB-X' AS domain_id",
+        "'MLB1' AS category_id",
     )
     return stage(events), stage(catalog)
 

@@ -55,7 +55,8 @@ def test_every_test_session_gets_the_list_of_its_source(spark, configure, odd_di
     assert all((row["score"] is None) == (row["source"] == "top_sellers") for row in records(recs))
     assert_file_holds(spark, tmp_path, lists)
     if not hybrid:
-        saved = {(row["lang"], row["item_id"]): row["vector"] for row in records(load_model(spark, f"{tmp_path}/model").items)}
+        items = records(load_model(spark, f"{tmp_path}/model").items)
+        saved = {(row["lang"], row["item_id"]): row["vector"] for row in items}
         exported = records(read_exported_factors(spark, f"{tmp_path}/item_factors"))
         assert len(exported) == len(saved)
         for row in exported:
@@ -92,7 +93,8 @@ def test_raw_files_give_one_line_per_test_line_and_survive_a_stop(spark, odd_dir
     assert stopped.items() < finished.items() and not list(tmp_path.glob("*/v000002"))
     assert rows_of(run()) == rows_of(recs) and file_times(tmp_path) == finished
 
-    assert sorted(lists_of(recs)) == [number for number, dataset, _ in odd_tables()["session_lines"] if dataset == "test"]
+    test_lines = [number for number, dataset, _ in odd_tables()["session_lines"] if dataset == "test"]
+    assert sorted(lists_of(recs)) == test_lines
     rejected = {row["line_no"] for row in records(load(spark, f"{tmp_path}/test_quarantine"))}
     assert {(row["lang"], row["source"]) for row in records(recs) if row["seq"] in rejected} == {("pt", "top_sellers")}
     assert_file_holds(spark, tmp_path, lists_of(recs))
@@ -100,7 +102,8 @@ def test_raw_files_give_one_line_per_test_line_and_survive_a_stop(spark, odd_dir
 
 def test_a_new_submission_replaces_the_old_one(spark, odd_dir, tmp_path):
     baselines.baseline_repeat_last_submission(spark, odd_dir, str(tmp_path))
-    assert_file_holds(spark, tmp_path, lists_of(baselines.baseline_repeat_first_submission(spark, odd_dir, str(tmp_path))))
+    newer = baselines.baseline_repeat_first_submission(spark, odd_dir, str(tmp_path))
+    assert_file_holds(spark, tmp_path, lists_of(newer))
 
 
 def test_short_and_missing_lists_keep_their_lines(spark, tmp_path):
@@ -134,5 +137,6 @@ def test_a_session_without_its_preferred_list_takes_the_other(spark):
     ids=["no list", "two lists", "a gap", "an unknown session"],
 )
 def test_faulty_lists_are_refused(spark, rows):
+    recs = literal_table(spark, rows, "seq long, source string, rank int")
     with pytest.raises(ValueError, match="exactly one list"):
-        require_one_list_each(literal_table(spark, rows, "seq long, source string, rank int"), spark.range(1).toDF("seq"))
+        require_one_list_each(recs, spark.range(1).toDF("seq"))

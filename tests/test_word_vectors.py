@@ -16,9 +16,10 @@ from tests.support import assert_same_rows, records, rows_of, run_sql
 
 
 def test_neighbours_are_counted_within_the_window(spark):
-    sentences = literal_table(spark, [("pt", 2, list("abcd")), ("pt", 1, [])], "lang string, copies long, words array<string>")
+    rows = [("pt", 2, list("abcd")), ("pt", 1, [])]
+    sentences = literal_table(spark, rows, "lang string, copies long, words array<string>")
     counts = {word + neighbour: together for _, word, neighbour, together in rows_of(neighbour_counts(sentences, 2))}
-    assert counts == {one + other: 2 for one, other in itertools.product("abcd", repeat=2) if one + other not in ("ad", "da")}
+    assert counts == dict.fromkeys(set(map("".join, itertools.product("abcd", repeat=2))) - {"ad", "da"}, 2)
 
 
 def test_every_frequent_word_gets_a_vector_that_the_embedding_jobs_can_load(spark, odd_dir, tmp_path):
@@ -40,7 +41,8 @@ def test_own_vectors_group_title_words_and_rival_the_pretrained_ones(spark, samp
 
     learned = records(Tables(spark, sample_dir).words(f"{tmp_path}/custom/word_vectors").table)
     unit = {row["word"]: row["vector"] / np.linalg.norm(row["vector"]) for row in learned if row["lang"] == "pt"}
-    titles = [set(title.split()) & set(unit) for _, _, lang, title in rows_of(run_sql(sample_dir, text_sql.titles())) if lang == "pt"]
+    items = records(run_sql(sample_dir, text_sql.titles()))
+    titles = [set(item["text"].split()) & set(unit) for item in items if item["lang"] == "pt"]
     together = [unit[one] @ unit[other] for title in titles for one, other in itertools.combinations(title, 2)]
     rng, vectors = random.Random(0), list(unit.values())
     assert np.mean(together) > np.mean([np.dot(*rng.sample(vectors, 2)) for _ in range(5000)]) + 0.1
@@ -57,13 +59,19 @@ def test_vectors_survive_the_text_format_exactly(spark, configure, odd_dir, tmp_
 
 def test_a_word_may_look_like_the_header(spark, tmp_path):
     (tmp_path / "pt.txt").write_text("2 1\n2 1\nÁ -1.5e-3 \n")
-    assert rows_of(read_word_vectors(spark, f"{tmp_path}/pt.txt", "pt")) == [("pt", "2", [1]), ("pt", "Á", [np.float32(-0.0015)])]
+    words = read_word_vectors(spark, f"{tmp_path}/pt.txt", "pt")
+    assert rows_of(words) == [("pt", "2", [1]), ("pt", "Á", [np.float32(-0.0015)])]
 
 
 # These files are corrupted on purpose.
 @pytest.mark.parametrize(
     ("content", "complaint"),
-    [("a 1 2\n", "doesn't begin"), ("2 2\na 1 2\nb 1\n", "Line 2"), ("1 2\na 1 x\n", "Line 1"), ("2 1\na 1\n", "holds 1")],
+    [
+        ("a 1 2\n", "doesn't begin"),
+        ("2 2\na 1 2\nb 1\n", "Line 2"),
+        ("1 2\na 1 x\n", "Line 1"),
+        ("2 1\na 1\n", "holds 1"),
+    ],
 )
 def test_lines_must_match_the_header(spark, tmp_path, content, complaint):
     (tmp_path / "pt.txt").write_text(content)
