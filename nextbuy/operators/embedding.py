@@ -10,7 +10,7 @@ from nextbuy.functions.events import is_search, repeats, session_keys
 from nextbuy.functions.text import digest, normalize_text, tokens, vocabulary_language
 from nextbuy.functions.vectors import cosine_similarity, divide, l2_normalize, vector_sum
 from nextbuy.operators.catalog import with_item_language
-from nextbuy.operators.joins import lookup, map_distinct
+from nextbuy.operators.joins import lookup, lookup_session, map_distinct
 from nextbuy.operators.sessions import purchase_labels
 from nextbuy.scratch import stage
 from nextbuy.settings import task_count
@@ -69,7 +69,7 @@ def _searches(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """The searches of the given sessions, with the sessions' columns and the lower-cased ``query_text``."""
     keys = session_keys(sessions)
     searches = events.where(is_search()).drop(*set(sessions.columns) - set(keys))
-    return lookup(searches, sessions, keys, "inner").withColumn("query_text", normalize_text("search_text"))
+    return lookup_session(searches, sessions, "inner").withColumn("query_text", normalize_text("search_text"))
 
 
 def embed_queries(events: DataFrame, sessions: DataFrame, words: WordVectors) -> DataFrame:

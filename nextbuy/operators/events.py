@@ -9,7 +9,7 @@ from nextbuy.functions.events import event_item, event_kind, is_search, matches,
 from nextbuy.functions.text import normalize_text, site_code
 from nextbuy.functions.times import whole_seconds, within_day
 from nextbuy.operators.catalog import attach_domain, attach_item_fields
-from nextbuy.operators.joins import lookup
+from nextbuy.operators.joins import lookup_session
 from nextbuy.operators.sessions import purchase_labels, session_activity
 
 # Positions are 32-bit, so neither a stretch nor a session's number of stretches can exceed this.
@@ -25,7 +25,7 @@ def select_events(events: DataFrame, kinds: Sequence[str], exclude: bool = False
 def propagate_label(events: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Put each session's purchase, and any other column of ``labels``, on all of its rows."""
     labels = purchase_labels(events) if labels is None else labels
-    return lookup(events.drop("item_bought"), labels, session_keys(events))
+    return lookup_session(events.drop("item_bought"), labels)
 
 
 def flag_bought_views(labelled: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def order_events(events: DataFrame, by: str) -> DataFrame:
         return events.orderBy(*keys, event_kind().desc(), "pos", "item_id")
     if by == "length":
         lengths = session_activity(events).select(*keys, F.col("n_rows").alias("history_length"))
-        return lookup(events, lengths, keys).orderBy("history_length", *keys, "pos")
+        return lookup_session(events, lengths).orderBy("history_length", *keys, "pos")
     raise ValueError(f"Events can be ordered by 'time', 'kind' or 'length', not by {by!r}.")
 
 

@@ -158,13 +158,16 @@ class _Side:
         entries = F.sort_array(F.collect_list(F.struct("partner", "confidence")))
         lists = [entries["partner"].alias("partners"), entries["confidence"].alias("confidences")]
         rows = stage(pairs.repartition(tasks, *keys).groupBy(*keys).agg(block, *lists))
-        self.ids = rows.select("lang", "id")
         self._whole, self._slices = _Rows(rows), None
         if longest > limit:
-            self.ids = self.ids.distinct()
             self._whole = _Rows(rows.where("slice IS NULL"))
             self._slices = _Rows(stage(rows.where("slice IS NOT NULL")))
 
+    def ids(self) -> DataFrame:
+        """Each row's ``lang`` and ``id``."""
+        ids = self._whole.table.select("lang", "id")
+        return ids if self._slices is None else ids.union(self._slices.table.select("lang", "id").distinct())
+
     def solve(self, fixed: FixedVectors, regularization: float) -> DataFrame:
         """Each row's best ``vector`` given the other side, with its ``n_pairs`` and its part of the ``loss``."""
         bases = {lang: matrix + regularization * np.eye(len(matrix)) for lang, matrix in fixed.grams.items()}
@@ -233,7 +236,7 @@ class _Alternation:
         self._settings = settings
         self._next = _Side(pairs, "seq", "item_id", settings.factors)
         self._last = _Side(pairs, "item_id", "seq", settings.factors)
-        self.fixed = _hold_fixed(self._last.ids.withColumn("vector", start), self._last.count, settings.factors)
+        self.fixed = _hold_fixed(self._last.ids().withColumn("vector", start), self._last.count, settings.factors)
 
     def step(self, keep: bool = False) -> DataFrame | None:
         """Solve the next side and hold it fixed. With ``keep``, also return it as a table that outlives the fit."""

@@ -7,7 +7,8 @@ from nextbuy.functions.events import is_search
 from nextbuy.functions.parsing import parse_integer
 from nextbuy.functions.times import parse_event_time, utc_offset, whole_seconds, within_day
 from nextbuy.operators.events import flag_bought_views
-from nextbuy.operators.sessions import attach_language, session_language
+from nextbuy.operators.joins import lookup
+from nextbuy.operators.sessions import session_language
 
 
 def append_purchase(sessions: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def session_events(sessions: DataFrame, catalog: DataFrame | None) -> DataFrame:
     if catalog is None:
         events = events.withColumn("lang_seq", F.lit(None).cast("string"))
     else:
-        events = attach_language(events, session_language(events, catalog))
+        events = lookup(events, session_language(events, catalog), ["dataset", "seq"])
     details = ["event_type", "item_id", "search_text", "event_timestamp", "time_diff", "lang_seq", "item_bought"]
     return flag_bought_views(events.select("dataset", "seq", "pos", *details))
 

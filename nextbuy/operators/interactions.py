@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.functions.events import is_search, is_view, repeats, session_keys
 from nextbuy.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_between
-from nextbuy.operators.joins import lookup
+from nextbuy.operators.joins import lookup, lookup_session
 from nextbuy.operators.sessions import attach_language, purchase_labels, session_language
 from nextbuy.scratch import spool
 
@@ -38,7 +38,7 @@ def recency_weights(events: DataFrame, decay: float = DECAY) -> DataFrame:
         return F.coalesce(F.pow(F.lit(1 - decay), periods), F.lit(0.0))
 
     weights = {"day_weight": weight(F.rint(age / SECONDS_PER_DAY)), "hour_weight": weight(age / SECONDS_PER_HOUR)}
-    return lookup(views, ends, keys).withColumns(weights).drop("last_view")
+    return lookup_session(views, ends).withColumns(weights).drop("last_view")
 
 
 def decayed_view_weights(events: DataFrame, decay: float = DECAY) -> DataFrame:

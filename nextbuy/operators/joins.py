@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from nextbuy.functions.events import session_keys
 from nextbuy.functions.text import digest
 from nextbuy.scratch import stage
+from nextbuy.settings import task_count
+
+# A key is hot from this many rows on. Of more hot keys than are salted, each has under a thousandth of the rows.
+HOT_ROWS = 20_000
+_SALTED_KEYS = 1000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -24,6 +29,36 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(keys), condition, how).drop(*keys.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], sizes: DataFrame, spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A ``lookup`` for when the ``size`` of the large keys is cheap to know, so that it needn't be left to Spark.
+
+    The rows of a hot key are dealt to all tasks by their ``spread_by`` columns, and its row of ``table`` is copied to
+    each. Other keys are joined as they are.
+    """
+    # Hot keys are recognized by their hash, which is short and depends on the type. A collision only salts one more.
+    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+    largest = sizes.where(F.col("size") >= HOT_ROWS).orderBy(F.desc("size")).limit(_SALTED_KEYS)
+    hot = [row[0] for row in largest.select(key).collect()]
+    if not hot:
+        return lookup(rows, table, on, how)
+    salts = F.when(key.isin(hot), 4 * task_count(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [*on, "_salt"], how).drop("_salt")
+
+
+def lookup_session(events: DataFrame, sessions: DataFrame, how: str = "left") -> DataFrame:
+    """Join events to a table with one row per session, salting the very long sessions.
+
+    Only those reach a high ``pos``, so Parquet's statistics find them without reading the others.
+    """
+    keys = session_keys(sessions)
+    sizes = events.where(F.col("pos") >= HOT_ROWS).groupBy(*keys).agg((F.count("*") + HOT_ROWS).alias("size"))
+    return salted_lookup(events, sessions, keys, sizes, ["pos"], how)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more tables with the same column names."""
     return functools.reduce(DataFrame.unionByName, tables)
@@ -35,11 +70,13 @@ def restrict_sessions(rows: DataFrame, sessions: DataFrame, exclude: bool = Fals
     return lookup(rows, sessions.select(*keys).distinct(), keys, "left_anti" if exclude else "left_semi")
 
 
-def map_distinct(rows: DataFrame, columns: Sequence[str], compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Run a costly step once per distinct value of ``columns`` and put its result on every row.
+def map_distinct(events: DataFrame, columns: Sequence[str], compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a costly step once per distinct value of ``columns`` and put its result on every event.
 
     ``compute`` gets the distinct values with a fixed-size ``digest`` of each, and returns one row per digest
     with the new columns. It can thus explode a long text without repeating that text on every row.
     """
-    values = stage(rows.select(*columns).distinct().withColumn("digest", digest(F.to_json(F.struct(*columns)))))
-    return lookup(rows, values.join(compute(values), "digest").drop("digest"), columns)
+    sizes = events.groupBy(*columns).agg(F.count("*").alias("size"))
+    values = stage(sizes.withColumn("digest", digest(F.to_json(F.struct(*columns)))))
+    results = values.join(compute(values), "digest").drop("digest", "size")
+    return salted_lookup(events, results, columns, values, ["seq", "pos"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nextbuy.functions.events import event_item, event_kind, viewed_item
 from nextbuy.functions.lists import by_rank
 from nextbuy.operators.catalog import attach_item_fields
-from nextbuy.operators.joins import lookup, restrict_sessions, union_all
+from nextbuy.operators.joins import lookup, lookup_session, union_all
 from nextbuy.operators.statistics import share
 from nextbuy.scratch import stage
 from nextbuy.settings import ALL_LANGUAGES, LIST_LENGTH
@@ -158,7 +158,7 @@ def explain_recs(recs: DataFrame, events: DataFrame, catalog: DataFrame, origin:
     recommended = recs.selectExpr(
         "seq", "'recommended' AS kind", f"`{origin}` AS origin", "rank AS place", "item_id", "score"
     )
-    history = restrict_sessions(events, recs).select(
+    history = lookup_session(events, recs.select("seq").distinct(), "left_semi").select(
         "seq",
         F.lit("history").alias("kind"),
         event_kind().alias("origin"),

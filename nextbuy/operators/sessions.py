@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.functions.events import is_search, is_view, last_purchase, repeats, session_keys, viewed_item
 from nextbuy.operators.catalog import attach_item_fields
-from nextbuy.operators.joins import lookup
+from nextbuy.operators.joins import lookup, lookup_session
 from nextbuy.operators.statistics import quantiles
 from nextbuy.settings import ALL_LANGUAGES, DEFAULT_LANGUAGE
 
@@ -54,9 +54,10 @@ def session_language(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def attach_language(rows: DataFrame, languages: DataFrame) -> DataFrame:
-    """Put ``lang_seq`` and ``lang`` from ``session_language`` on every row of each session."""
+    """Put ``lang_seq`` and ``lang`` from ``session_language`` on each session's events, or on its tallies."""
     keys = session_keys(languages)
-    return lookup(rows, languages.select(*keys, "lang_seq", "lang"), keys)
+    tags = languages.select(*keys, "lang_seq", "lang")
+    return lookup_session(rows, tags) if "pos" in rows.columns else lookup(rows, tags, keys)
 
 
 def filter_language(rows: DataFrame, lang: str = ALL_LANGUAGES) -> DataFrame:

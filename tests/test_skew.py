@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from nextbuy.operators import joins
 from nextbuy.operators.baselines import top_viewed
 from nextbuy.operators.catalog import duplicate_titles
+from nextbuy.operators.embedding import oov_tokens
 from nextbuy.operators.events import attach_domains, enrich_events, event_gaps, order_events, propagate_label
 from nextbuy.operators.interactions import interaction_matrix, normalize_weights, recency_weights
 from nextbuy.operators.sessions import attach_language, session_language
-from nextbuy.plans import baselines, events_sql
+from nextbuy.plans import baselines, events_sql, text, text_sql
 from nextbuy.scratch import stage
 from nextbuy.sources.tables import Tables
 from tests.support import assert_same_rows, final_plan, run_sql
@@ -26,6 +28,11 @@ ROW_PER_INPUT = {
 }
 
 
+def largest_task_share(result):
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     rows = spark.range(0, 90_000, 1, 16)
@@ -59,8 +66,28 @@ def test_no_task_gets_a_whole_hot_key(configure, skewed, name):
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
     )
-    tasks = ROW_PER_INPUT[name](*skewed).withColumn("task", F.spark_partition_id()).toArrow()["task"]
-    assert max(tasks.value_counts().field("counts").to_pylist()) < 0.15 * len(tasks)
+    assert largest_task_share(ROW_PER_INPUT[name](*skewed)) < 0.15
+
+
+def test_hot_sessions_and_searches_are_salted_without_help_from_spark(spark, configure, skewed, odd_dir):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": 16,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.enabled": False,
+        }
+    )
+    events, _ = skewed
+    searches = events.selectExpr("seq", "pos", "'search' AS event_type", "string(item_id) AS search_text")
+    sessions = events.selectExpr("seq", "'pt' AS lang").distinct()
+    for result in (propagate_label(events), oov_tokens(searches, sessions, Tables(spark, odd_dir).words())):
+        assert largest_task_share(result) < 0.15
+
+
+def test_salting_changes_no_result(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 3)
+    monkeypatch.setattr(joins, "_SALTED_KEYS", 5)
+    assert_same_rows(text.oov_tokens(spark, odd_dir), run_sql(odd_dir, text_sql.OOV_TOKENS))
 
 
 def test_top_lists_are_cut_before_their_shuffle(skewed):
