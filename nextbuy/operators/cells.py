@@ -14,7 +14,7 @@ from nextbuy.operators.joins import lookup, restrict_sessions
 from nextbuy.operators.nearest import VectorIndex, merge_matches, topk_inner_product
 from nextbuy.operators.ordering import top_k
 from nextbuy.operators.statistics import quantiles
-from nextbuy.scratch import stage
+from nextbuy.scratch import spool, stage
 from nextbuy.settings import LIST_LENGTH
 
 # Up to this many items per language, scoring all of them is faster than clustering them.
@@ -39,14 +39,15 @@ def _nearest_cells(rows: DataFrame, key: str, centres: DataFrame, count: int) ->
 
 def cell_centres(items: DataFrame) -> DataFrame:
     """The ``lang``, ``cell`` and ``vector`` of each centre, by spherical k-means on a share of the items."""
-    sized = lookup(items.where(is_nonzero("vector")), items.groupBy("lang").count(), "lang")
+    sized = lookup(items.where(is_nonzero("vector")), spool(items.groupBy("lang").count()), "lang")
     ticket = _draw("item_id") * F.sqrt("count")
     training = stage(sized.where(ticket < _TRAINING_ITEMS_PER_CELL))
     (width,) = training.select(F.size("vector")).first() or (1,)
     centres = training.where(ticket < 1).selectExpr("lang", "item_id AS cell", "vector")
     for _ in range(_REFINEMENTS):
         members = _nearest_cells(training, "item_id", centres, 1).groupBy("lang", "cell")
-        centres = members.agg(vector_sum("vector", width).alias("vector")).withColumn("vector", l2_normalize("vector"))
+        sums = members.agg(vector_sum("vector", width).alias("vector"))
+        centres = stage(sums.withColumn("vector", l2_normalize("vector")))
     return centres
 
 
@@ -57,7 +58,7 @@ class CellIndex:
         self._recall, self._k, self._decimals = recall, k, decimals
         # Ties go to the smaller id, so a vector's copies beyond the first k are never listed and only swell a cell.
         items = stage(top_k(items.select("item_id", "lang", "vector"), ["lang", "vector"], ["item_id"], k))
-        self.centres = stage(cell_centres(items))
+        self.centres = cell_centres(items)
         self._placed = stage(_nearest_cells(items, "item_id", self.centres, 1))
         self._by_cell = VectorIndex(self._placed, ["lang", "cell"], k, decimals)
         self.exact = VectorIndex(items, ["lang"], k, decimals)
@@ -87,9 +88,7 @@ class CellIndex:
 def item_index(
     items: DataFrame, k: int = LIST_LENGTH, decimals: int | None = None, recall: float | None = None
 ) -> VectorIndex | CellIndex:
-    """An index of each language's items. It is exact, unless ``recall`` permits less and the catalog is large."""
-    if recall is not None:
-        items = stage(items)
-        if not items.groupBy("lang").count().where(F.col("count") > SMALL_CATALOG).isEmpty():
-            return CellIndex(items, recall, k, decimals)
-    return VectorIndex(items, ["lang"], k, decimals)
+    """An index of stored or staged items by language: exact, unless ``recall`` permits less and they are many."""
+    if recall is None or items.groupBy("lang").count().where(F.col("count") > SMALL_CATALOG).isEmpty():
+        return VectorIndex(items, ["lang"], k, decimals)
+    return CellIndex(items, recall, k, decimals)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from nextbuy.kernels.arrays import from_matrix, groups, sorted_vectors, to_matrix
 from nextbuy.kernels.least_squares import gram, slice_sums, solve_rows, solve_sums
 from nextbuy.operators.joins import lookup
-from nextbuy.scratch import stage
+from nextbuy.scratch import spool, stage
+from nextbuy.session import side_by_side
 from nextbuy.settings import ALL_LANGUAGES, broadcast_bytes, task_bytes
 
 # A pair this certain is already fitted exactly. Going higher would only make its equations singular.
@@ -149,7 +150,7 @@ class _Side:
         keys = ["lang", "id"]
         if longest > limit:
             piece = F.pmod(F.xxhash64("partner"), F.ceil(F.col("count") / limit))
-            pairs = lookup(pairs, degrees.where(F.col("count") > limit), keys).withColumn("slice", piece)
+            pairs = lookup(pairs, spool(degrees.where(F.col("count") > limit)), keys).withColumn("slice", piece)
             keys.append("slice")
 
         cores = max(1, min(spark.sparkContext.defaultParallelism, total // _MIN_PAIRS_PER_TASK))
@@ -229,24 +230,35 @@ class FactorModel:
 
 
 class _Alternation:
-    """A fit in progress. Steps alternate between the sides, beginning with the sessions."""
+    """A fit in progress, from the items' ``start`` vectors. Steps alternate between the sides, sessions first."""
 
     def __init__(self, interactions: DataFrame, settings: AlsSettings, start: Column):
         pairs = stage(_observed_pairs(interactions, settings.alpha))
         self._settings = settings
-        self._next = _Side(pairs, "seq", "item_id", settings.factors)
-        self._last = _Side(pairs, "item_id", "seq", settings.factors)
-        self.fixed = _hold_fixed(self._last.ids().withColumn("vector", start), self._last.count, settings.factors)
-
-    def step(self, keep: bool = False) -> DataFrame | None:
-        """Solve the next side and hold it fixed. With ``keep``, also return it as a table that outlives the fit."""
-        solved = self._next.solve(self.fixed, self._settings.regularization)
-        if keep:
-            solved = stage(solved)
-        spent, self.fixed = self.fixed, _hold_fixed(solved, self._next.count, self._settings.factors)
-        spent.release()
+        self._next, self._last = side_by_side(
+            pairs.sparkSession,
+            lambda roles: _Side(pairs, *roles, settings.factors),
+            [("seq", "item_id"), ("item_id", "seq")],
+        )
+        self._latest = self._last.ids().withColumn("vector", start)
+        self.fixed: FixedVectors | None = None
+
+    def step(self) -> None:
+        """Compute the latest side's vectors, hold them fixed, and set up the other side's solution against them."""
+        fixed = _hold_fixed(self._latest, self._last.count, self._settings.factors)
+        self.release()
+        self.fixed, self._latest = fixed, self._next.solve(fixed, self._settings.regularization)
         self._next, self._last = self._last, self._next
-        return solved if keep else None
+
+    def keep(self) -> DataFrame:
+        """The latest step's solution, as a table that outlives the fit."""
+        self._latest = stage(self._latest)
+        return self._latest
+
+    def release(self) -> None:
+        """Free the fixed vectors."""
+        if self.fixed is not None:
+            self.fixed.release()
 
 
 def fit_als(interactions: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
@@ -255,12 +267,14 @@ def fit_als(interactions: DataFrame, settings: AlsSettings = AlsSettings()) -> F
     Without a ``lang`` column there is a single model, under ``both``. Items start from small vectors that depend
     on the seed and their id alone, so the result doesn't depend on how the input is ordered or divided.
     """
-    draw = f"CAST(xxhash64({settings.seed}L, id, factor) / 9.3e20 AS float)"
+    draw = f"CAST(xxhash64({settings.seed}L, id, factor) / pow(2, 63) / 100 AS float)"
     fit = _Alternation(interactions, settings, F.expr(f"transform(sequence(1, {settings.factors}), factor -> {draw})"))
-    for _ in range(2 * (settings.iterations - 1)):
+    for _ in range(2 * settings.iterations - 1):
         fit.step()
-    sessions, items = fit.step(keep=True), fit.step(keep=True)
-    fit.fixed.release()
+    sessions = fit.keep()
+    fit.step()
+    items = fit.keep()
+    fit.release()
     return FactorModel(settings, _factor_table(sessions, "seq"), _factor_table(items, "item_id"))
 
 
@@ -273,9 +287,10 @@ def loss_trace(interactions: DataFrame, settings: AlsSettings, start: Callable[[
     fit = _Alternation(interactions, settings, start(F.col("id")))
     losses = []
     for _ in range(settings.iterations):
+        fit.step()
         fit.step()
         penalty = settings.regularization * sum(np.trace(matrix) for matrix in fit.fixed.grams.values())
-        (item_losses,) = fit.step(keep=True).agg(F.sum("loss")).first()
+        (item_losses,) = fit.keep().agg(F.sum("loss")).first()
         losses.append(float(penalty + (item_losses or 0.0)))
-    fit.fixed.release()
+    fit.release()
     return losses

@@ -6,7 +6,7 @@ Scores are computed as matrix products inside tasks, and only each query's best
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,11 +14,12 @@ from nextbuy.kernels.arrays import groups
 from nextbuy.kernels.best_matches import best_matches, item_block
 from nextbuy.operators.joins import lookup
 from nextbuy.operators.ordering import top_k
-from nextbuy.scratch import stage
+from nextbuy.scratch import spool, stage
 from nextbuy.settings import LIST_LENGTH, broadcast_bytes, task_bytes, task_count
 
 _BYTES_PER_KEY = 32
 _MIN_QUERIES_PER_TILE = 4096
+_TILE = ("_group", "_row", "_column")
 
 
 def merge_matches(matches: DataFrame, keys: Sequence[str], k: int, decimals: int | None = None) -> DataFrame:
@@ -32,18 +33,52 @@ def _match_schema(queries: DataFrame) -> StructType:
     return StructType([*carried, *StructType.fromDDL("rank int, item_id long, score double")])
 
 
+def _tiles(
+    queries: DataFrame, keys: Sequence[str], items: DataFrame, by: Sequence[str], block_rows: int
+) -> tuple[GroupedData, GroupedData]:
+    """Group queries and items into the tiles of each group's score matrix, with about ``block_rows`` per side."""
+    spark = queries.sparkSession
+    group = (F.to_json(F.struct(*by)) if by else F.lit("")).alias("_group")
+    per_core = queries.count() // spark.sparkContext.defaultParallelism
+    query_rows = min(block_rows, max(_MIN_QUERIES_PER_TILE, per_core // 4))
+    heights = queries.groupBy(group).agg(F.ceil(F.count("*") / query_rows).alias("_rows"))
+    widths = items.groupBy(group).agg(F.ceil(F.count("*") / block_rows).alias("_columns"))
+    grid = spool(heights.join(widths, "_group"))
+    # A tile is little data but much arithmetic, so the number of tasks follows the tiles and not their bytes.
+    (tiles,) = grid.agg(F.sum(F.col("_rows") * F.col("_columns"))).first()
+    tasks = min(4 * (tiles or 1), 16 * task_count(spark))
+
+    def one_of(count: str, ids: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*ids), count)
+
+    def each_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    def place(rows: DataFrame, ids: Sequence[str], row: Column, column: Column) -> GroupedData:
+        sized = lookup(rows.select(group, *ids, "vector"), grid, "_group", "inner")
+        placed = sized.select("_group", row.alias("_row"), column.alias("_column"), *ids, "vector")
+        return placed.repartition(tasks, *_TILE).groupBy(*_TILE)
+
+    return (
+        place(queries, keys, one_of("_rows", keys), each_of("_columns")),
+        place(items, ["item_id"], each_of("_rows"), one_of("_columns", ["item_id"])),
+    )
+
+
 class VectorIndex:
     """Items with an ``item_id`` and a ``vector``, prepared once for any number of exact searches.
 
     A query only meets the items that share its ``by`` columns. Lists are ordered by score, rounded to ``decimals``
     if given, and then by id. Items that fit the broadcast limit are searched where the queries lie. Beyond it, both
     sides are cut into blocks of bounded size, however large a group is, and the blocks' lists are merged.
+
+    The items are read more than once, so they should be stored or staged.
     """
 
     def __init__(self, items: DataFrame, by: Sequence[str] = (), k: int = LIST_LENGTH, decimals: int | None = None):
         spark = items.sparkSession
         self._by, self._k, self._decimals = list(by), k, decimals
-        self._items = stage(items.select(*by, F.col("item_id").cast("long"), "vector"))
+        self._items = items.select(*by, F.col("item_id").cast("long"), "vector")
         count, width = self._items.agg(F.count("*"), F.max(F.size("vector"))).first()
         self._row_bytes = _BYTES_PER_KEY + 8 * (width or 0)
         self._shared = None
@@ -70,34 +105,15 @@ class VectorIndex:
         return queries.mapInArrow(run, _match_schema(queries))
 
     def _search_blocks(self, queries: DataFrame) -> DataFrame:
-        by, k, decimals = self._by, self._k, self._decimals
-        spark = queries.sparkSession
+        k, decimals = self._k, self._decimals
         keys = [name for name in queries.columns if name != "vector"]
-        queries, cores = stage(queries), spark.sparkContext.defaultParallelism
-        item_rows = max(1, task_bytes(spark) // self._row_bytes)
-        query_rows = min(item_rows, max(_MIN_QUERIES_PER_TILE, queries.count() // (4 * cores)))
-
-        def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
-            return rows.groupBy("_group").agg(F.ceil(F.count("*") / size).alias(name))
-
-        def every(count: str) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
         def run(part: pa.Table, items: pa.Table) -> pa.Table:
             return best_matches(part.select([*keys, "vector"]), item_block(items, k), k, decimals)
 
-        group = F.to_json(F.struct(*by)) if by else F.lit("")
-        left, right = queries.withColumn("_group", group), self._items.withColumn("_group", group)
-        grid = stage(blocks(left, query_rows, "_rows").join(blocks(right, item_rows, "_columns"), "_group"))
-        (tiles,) = grid.agg(F.sum(F.col("_rows") * F.col("_columns"))).first()
-        # A tile is little data but much arithmetic, so the number of tasks follows the tiles and not their bytes.
-        tile, tasks = ["_group", "_row", "_column"], min(4 * (tiles or 1), 16 * task_count(spark))
-        left = lookup(left, grid, "_group", "inner").withColumn("_row", F.pmod(F.xxhash64(*keys), "_rows"))
-        right = lookup(right, grid, "_group", "inner").withColumn("_column", F.pmod(F.xxhash64("item_id"), "_columns"))
-        left = left.withColumn("_column", every("_columns")).select(*tile, *keys, "vector").repartition(tasks, *tile)
-        right = right.withColumn("_row", every("_rows")).select(*tile, "item_id", "vector").repartition(tasks, *tile)
-        matches = left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(run, _match_schema(queries))
-        return merge_matches(matches, keys, k, decimals)
+        block_rows = max(1, task_bytes(queries.sparkSession) // self._row_bytes)
+        left, right = _tiles(stage(queries), keys, self._items, self._by, block_rows)
+        return merge_matches(left.cogroup(right).applyInArrow(run, _match_schema(queries)), keys, k, decimals)
 
 
 def topk_inner_product(

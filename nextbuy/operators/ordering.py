@@ -57,15 +57,10 @@ def number_pieces(
     return shifted.withColumn(name, F.col("_stamp") + F.col("_shift")).drop("_stamp", "_shift", *piece)
 
 
-def with_dense_codes(rows: DataFrame, column: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add gap-free codes from 0 in ascending order of a unique ``column``, separately per ``by`` group."""
-    ranges = rows.orderBy(*by, column).withColumn("_range", F.spark_partition_id())
-    return number_pieces(ranges, ["_range"], name, by)
-
-
 def dense_ids(rows: DataFrame, column: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """The map from each distinct value of ``column`` to the number of distinct smaller values."""
-    return with_dense_codes(rows.select(*by, column).distinct(), column, name, by)
+    """Map each distinct value of ``column`` to the number of distinct smaller ones, within each ``by`` group."""
+    ranges = rows.select(*by, column).distinct().orderBy(*by, column).withColumn("_range", F.spark_partition_id())
+    return number_pieces(ranges, ["_range"], name, by)
 
 
 class SortedValues:

@@ -15,7 +15,7 @@ from nextbuy.functions.lists import by_rank
 from nextbuy.operators.catalog import attach_item_fields
 from nextbuy.operators.joins import lookup, lookup_session, union_all
 from nextbuy.operators.statistics import share
-from nextbuy.scratch import stage
+from nextbuy.scratch import spool
 from nextbuy.settings import ALL_LANGUAGES, LIST_LENGTH
 
 _NAMES_PER_ROSTER = 1000
@@ -58,7 +58,7 @@ def expected_lists(recs: DataFrame, column: str) -> DataFrame:
 
     The names are dealt into rosters of bounded size, usually one, and each session unpacks each roster.
     """
-    names = stage(recs.select(column).distinct())
+    names = spool(recs.select(column).distinct())
     count = max(1, math.ceil(names.count() / _NAMES_PER_ROSTER))
     rosters = names.groupBy(F.pmod(F.hash(column), count).alias("roster")).agg(F.collect_list(column).alias("names"))
     sessions = recs.select("seq").distinct().withColumn("roster", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))

@@ -10,6 +10,7 @@ from nextbuy.operators.joins import lookup
 from nextbuy.operators.navigation import viewed_domains
 from nextbuy.operators.nearest import VectorIndex, merge_matches, topk_inner_product
 from nextbuy.operators.sessions import session_language
+from nextbuy.scratch import stage
 from nextbuy.settings import LIST_LENGTH
 
 # Scores that agree to this many decimals are ties, which go to the smaller item id.
@@ -43,7 +44,7 @@ def recommend_by_search(
     recall: float | None = None,
 ) -> DataFrame:
     """For each of the ``search_intents``, the ``k`` best items of its language: exactly, or at the given ``recall``."""
-    titles = title_index(embed_titles(catalog, words), k, recall)
+    titles = title_index(stage(embed_titles(catalog, words)), k, recall)
     recs = titles.search(search_intents(events, catalog, words, max_views))
     return recs.select("seq", "rank", "lang", "item_id", "score")
 
@@ -54,6 +55,6 @@ def recommend_within_viewed_domains(
     """Like ``recommend_by_search``, but only among the items of the domains that the session viewed."""
     domains = viewed_domains(events, catalog).drop("views")
     queries = lookup(domains, search_intents(events, catalog, words), "seq", "inner")
-    titles = embed_titles(catalog.dropna(subset="domain_id"), words, keep=["domain_id"])
+    titles = stage(embed_titles(catalog.dropna(subset="domain_id"), words, keep=["domain_id"]))
     per_domain = topk_inner_product(queries, titles, ["lang", "domain_id"], k, SCORE_DECIMALS)
     return merge_matches(per_domain, ["seq"], k, SCORE_DECIMALS).select("seq", "rank", "item_id", "domain_id", "score")

@@ -16,7 +16,7 @@ from nextbuy.plans import factors, search_sql, tuning
 from nextbuy.plans.common_sql import VIEW, purchases
 from nextbuy.plans.interactions_sql import weights
 from nextbuy.scratch import literal_table
-from nextbuy.sources.models import load_model
+from nextbuy.sources.models import load_item_map
 from nextbuy.sources.outputs import load
 from nextbuy.sources.runs import RunLog
 from tests import brute_force
@@ -101,7 +101,7 @@ def test_exported_factors_read_back_in_code_order(spark, configure, odd_dir, fit
         assert list(map(float, line.split(" "))) == pytest.approx(items[item], rel=1e-6)
 
     coded = literal_table(spark, [(1, [2, 0, 10_000])], "seq long, item_codes array<int>")
-    decoded = decode_items(coded, load_model(spark, model_dir).items)
+    decoded = decode_items(coded, load_item_map(spark, model_dir))
     assert lists_of(decoded) == {1: [exported[2][1], exported[0][1], None]}
 
 
