@@ -23,9 +23,21 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def groups(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
+def gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Consecutive batches joined into tables of about ``limit`` bytes."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def groups(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
     """Each distinct value of the ``keys`` columns with its rows. Without keys, all rows form one group."""
-    table = pa.Table.from_batches([rows]) if isinstance(rows, pa.RecordBatch) else rows
     if not table.num_rows:
         return
     codes = np.zeros(table.num_rows, dtype=np.int64)

@@ -8,7 +8,7 @@ ids, and sends all sessions of a popular item to a single task.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from nextbuy.kernels.arrays import from_matrix, groups, sorted_vectors, to_matrix
 from nextbuy.kernels.least_squares import gram, slice_sums, solve_rows, solve_sums
+from nextbuy.operators.blocks import map_groups, pair_blocks
 from nextbuy.operators.joins import lookup
-from nextbuy.scratch import spool, stage
+from nextbuy.scratch import prompt_cleanup, spool, stage
 from nextbuy.session import side_by_side
 from nextbuy.settings import ALL_LANGUAGES, broadcast_bytes, task_bytes
 
@@ -60,11 +61,16 @@ def _element_type(vectors: DataFrame) -> str:
     return vectors.schema["vector"].dataType.elementType.simpleString()
 
 
+def _busy_cores(rows: DataFrame, pairs: int) -> int:
+    return max(1, min(rows.sparkSession.sparkContext.defaultParallelism, pairs // _MIN_PAIRS_PER_TASK))
+
+
 class _Rows:
-    """Rows to solve, each with its ``block`` and with arrays of its ``partners`` and ``confidences``."""
+    """Rows to solve, with arrays of their ``partners`` and ``confidences``, dealt into numbered blocks."""
 
-    def __init__(self, table: DataFrame):
-        self.table = table
+    def __init__(self, table: DataFrame, pairs: int, pairs_per_block: int):
+        self.blocks = max(_busy_cores(table, pairs), math.ceil(pairs / pairs_per_block))
+        self.table = table.withColumn("block", F.pmod(F.xxhash64("id", F.col("partners")[0]), self.blocks))
 
     @cached_property
     def wanted(self) -> DataFrame:
@@ -84,12 +90,10 @@ class _BroadcastVectors:
     def apply(self, rows: _Rows, kernel: RowKernel, schema: str) -> DataFrame:
         shared = self._shared
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for (lang,), part in groups(batch, ["lang"]):
-                    yield from kernel(lang, part, *shared.value[lang]).to_batches()
+        def run(key: tuple, part: pa.Table) -> pa.Table:
+            return kernel(key[0], part, *shared.value[key[0]])
 
-        return rows.table.mapInArrow(run, schema)
+        return map_groups(rows.table, ["lang"], run, schema)
 
     def release(self) -> None:
         self._shared.destroy()
@@ -99,28 +103,25 @@ class _ShuffledVectors:
     """Fixed vectors of any number. Each block of rows is sent the vectors of its own partners, once each."""
 
     def __init__(self, vectors: DataFrame):
-        def partial_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for (lang,), part in groups(batch, ["lang"]):
-                    cells = gram(to_matrix(part["vector"])).reshape(1, -1)
-                    yield pa.record_batch({"lang": [lang], "sums": from_matrix(cells)})
+        def partial_gram(key: tuple, part: pa.Table) -> pa.Table:
+            return pa.table({"lang": list(key), "sums": from_matrix(gram(to_matrix(part["vector"])).reshape(1, -1))})
 
         self.element_type = _element_type(vectors)
         self._vectors = stage(vectors)
-        totals = _sum_arrays(self._vectors.mapInArrow(partial_grams, "lang string, sums array<double>"), ["lang"])
+        parts = map_groups(self._vectors, ["lang"], partial_gram, "lang string, sums array<double>")
+        totals = _sum_arrays(parts, ["lang"])
         self.grams = {lang: np.reshape(cells, (math.isqrt(len(cells)), -1)) for lang, cells in totals.collect()}
 
     def apply(self, rows: _Rows, kernel: RowKernel, schema: str) -> DataFrame:
         def run(key: tuple, part: pa.Table, partners: pa.Table) -> pa.Table:
-            return kernel(key[0].as_py(), part, *sorted_vectors(partners))
+            return kernel(key[0], part, *sorted_vectors(partners))
 
         # Spark guesses the size of an array column far too low, and would broadcast the vectors after all.
-        sent = self._vectors.hint("merge").join(rows.wanted, ["lang", "id"]).toDF("to_lang", "id", "vector", "to_block")
-        blocks = rows.table.groupBy("lang", "block").cogroup(sent.groupBy("to_lang", "to_block"))
-        return blocks.applyInArrow(run, schema)
+        sent = self._vectors.hint("merge").join(rows.wanted, ["lang", "id"])
+        return pair_blocks(rows.table, sent, ["lang"], rows.blocks, run, schema)
 
     def release(self) -> None:
-        """Spark frees the checkpoint by itself once nothing refers to it."""
+        prompt_cleanup(self._vectors.sparkSession)
 
 
 FixedVectors = _BroadcastVectors | _ShuffledVectors
@@ -141,28 +142,23 @@ class _Side:
     """
 
     def __init__(self, pairs: DataFrame, row: str, partner: str, width: int):
-        spark = pairs.sparkSession
-        limit = max(1, task_bytes(spark) // (8 * width))
+        limit = max(1, task_bytes(pairs.sparkSession) // (8 * width))
+        keys, is_long = ["lang", "id"], F.col("count") > limit
         pairs = pairs.selectExpr("lang", f"{row} AS id", f"{partner} AS partner", "confidence")
-        degrees = pairs.groupBy("lang", "id").count()
-        sizes = degrees.agg(F.count("*"), F.sum("count"), F.max("count")).first()
-        self.count, total, longest = (size or 0 for size in sizes)
-        keys = ["lang", "id"]
-        if longest > limit:
+        degrees = pairs.groupBy(*keys).count()
+        sizes = degrees.agg(F.count("*"), F.sum("count"), F.sum(F.when(is_long, F.col("count")))).first()
+        self.count, total, sliced = (size or 0 for size in sizes)
+        if sliced:
             piece = F.pmod(F.xxhash64("partner"), F.ceil(F.col("count") / limit))
-            pairs = lookup(pairs, spool(degrees.where(F.col("count") > limit)), keys).withColumn("slice", piece)
+            pairs = lookup(pairs, spool(degrees.where(is_long)), keys).withColumn("slice", piece)
             keys.append("slice")
 
-        cores = max(1, min(spark.sparkContext.defaultParallelism, total // _MIN_PAIRS_PER_TASK))
-        tasks = max(cores, total // _MAX_PAIRS_PER_TASK)
-        block = F.pmod(F.xxhash64(*keys), max(4 * cores, math.ceil(total / limit))).alias("block")
+        tasks = max(_busy_cores(pairs, total), total // _MAX_PAIRS_PER_TASK)
         entries = F.sort_array(F.collect_list(F.struct("partner", "confidence")))
         lists = [entries["partner"].alias("partners"), entries["confidence"].alias("confidences")]
-        rows = stage(pairs.repartition(tasks, *keys).groupBy(*keys).agg(block, *lists))
-        self._whole, self._slices = _Rows(rows), None
-        if longest > limit:
-            self._whole = _Rows(rows.where("slice IS NULL"))
-            self._slices = _Rows(stage(rows.where("slice IS NOT NULL")))
+        rows = stage(pairs.repartition(tasks, *keys).groupBy(*keys).agg(*lists))
+        self._whole = _Rows(rows.where("slice IS NULL") if sliced else rows, total - sliced, limit)
+        self._slices = _Rows(stage(rows.where("slice IS NOT NULL")), sliced, limit) if sliced else None
 
     def ids(self) -> DataFrame:
         """Each row's ``lang`` and ``id``."""
@@ -181,16 +177,14 @@ class _Side:
         def sliced(_lang: str, rows: pa.Table, ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
             return slice_sums(rows, ids, vectors)
 
-        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for (lang,), rows in groups(batch, ["lang"]):
-                    yield from solve_sums(rows, bases[lang], dtype).to_batches()
+        def summed(key: tuple, rows: pa.Table) -> pa.Table:
+            return solve_sums(rows, bases[key[0]], dtype)
 
         solved = fixed.apply(self._whole, whole, schema)
         if self._slices is None:
             return solved
         parts = fixed.apply(self._slices, sliced, "lang string, id long, sums array<double>")
-        return solved.union(_sum_arrays(parts, ["lang", "id"]).mapInArrow(summed, schema))
+        return solved.union(map_groups(_sum_arrays(parts, ["lang", "id"]), ["lang"], summed, schema))
 
 
 def _observed_pairs(interactions: DataFrame, alpha: float) -> DataFrame:

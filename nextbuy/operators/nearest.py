@@ -3,23 +3,23 @@
 Scores are computed as matrix products inside tasks, and only each query's best items ever become rows.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nextbuy.kernels.arrays import groups
 from nextbuy.kernels.best_matches import best_matches, item_block
+from nextbuy.operators.blocks import map_groups, pair_blocks
 from nextbuy.operators.joins import lookup
 from nextbuy.operators.ordering import top_k
 from nextbuy.scratch import spool, stage
-from nextbuy.settings import LIST_LENGTH, broadcast_bytes, task_bytes, task_count
+from nextbuy.settings import LIST_LENGTH, broadcast_bytes, task_bytes
 
 _BYTES_PER_KEY = 32
 _MIN_QUERIES_PER_TILE = 4096
-_TILE = ("_group", "_row", "_column")
 
 
 def merge_matches(matches: DataFrame, keys: Sequence[str], k: int, decimals: int | None = None) -> DataFrame:
@@ -35,18 +35,23 @@ def _match_schema(queries: DataFrame) -> StructType:
 
 def _tiles(
     queries: DataFrame, keys: Sequence[str], items: DataFrame, by: Sequence[str], block_rows: int
-) -> tuple[GroupedData, GroupedData]:
-    """Group queries and items into the tiles of each group's score matrix, with about ``block_rows`` per side."""
-    spark = queries.sparkSession
+) -> tuple[DataFrame, DataFrame, int]:
+    """Send queries and items to the tiles of their group's score matrix, each with about ``block_rows`` per side.
+
+    Returns both with the number of their ``block``, and the number of blocks. A full tile is a block of its own,
+    and the tiles of small groups share one.
+    """
     group = (F.to_json(F.struct(*by)) if by else F.lit("")).alias("_group")
-    per_core = queries.count() // spark.sparkContext.defaultParallelism
-    query_rows = min(block_rows, max(_MIN_QUERIES_PER_TILE, per_core // 4))
-    heights = queries.groupBy(group).agg(F.ceil(F.count("*") / query_rows).alias("_rows"))
-    widths = items.groupBy(group).agg(F.ceil(F.count("*") / block_rows).alias("_columns"))
-    grid = spool(heights.join(widths, "_group"))
-    # A tile is little data but much arithmetic, so the number of tasks follows the tiles and not their bytes.
-    (tiles,) = grid.agg(F.sum(F.col("_rows") * F.col("_columns"))).first()
-    tasks = min(4 * (tiles or 1), 16 * task_count(spark))
+    per_core = queries.count() // queries.sparkSession.sparkContext.defaultParallelism
+    query_rows = min(block_rows, max(_MIN_QUERIES_PER_TILE, per_core))
+    heights = queries.groupBy(group).agg((F.count("*") / query_rows).alias("height"))
+    widths = items.groupBy(group).agg((F.count("*") / block_rows).alias("width"))
+    # Groups are laid end to end, each taking as many blocks as its rows fill. The table has one row per group.
+    room = "CAST(least(ceil(height) * ceil(width), height * ceil(width) + width * ceil(height)) AS decimal(20, 9))"
+    taken = f"sum({room}) OVER (ORDER BY _group) - {room}"
+    sizes = ["ceil(height) AS _rows", "ceil(width) AS _columns", f"CAST({taken} AS long) AS _first"]
+    grid = spool(heights.join(widths, "_group").selectExpr("_group", *sizes))
+    (blocks,) = grid.selectExpr("coalesce(max(_first + _rows * _columns), 0)").first()
 
     def one_of(count: str, ids: Sequence[str]) -> Column:
         return F.pmod(F.xxhash64(*ids), count)
@@ -54,14 +59,15 @@ def _tiles(
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    def place(rows: DataFrame, ids: Sequence[str], row: Column, column: Column) -> GroupedData:
+    def place(rows: DataFrame, ids: Sequence[str], row: Column, column: Column) -> DataFrame:
         sized = lookup(rows.select(group, *ids, "vector"), grid, "_group", "inner")
-        placed = sized.select("_group", row.alias("_row"), column.alias("_column"), *ids, "vector")
-        return placed.repartition(tasks, *_TILE).groupBy(*_TILE)
+        placed = sized.select("*", row.alias("_row"), column.alias("_column"))
+        return placed.select(F.expr("_first + _row * _columns + _column").alias("block"), "_group", *ids, "vector")
 
     return (
         place(queries, keys, one_of("_rows", keys), each_of("_columns")),
         place(items, ["item_id"], each_of("_rows"), one_of("_columns", ["item_id"])),
+        blocks,
     )
 
 
@@ -94,26 +100,24 @@ class VectorIndex:
         return self._search_blocks(queries) if self._shared is None else self._search_broadcast(queries)
 
     def _search_broadcast(self, queries: DataFrame) -> DataFrame:
-        shared, by, k, decimals = self._shared, self._by, self._k, self._decimals
+        shared, k, decimals = self._shared, self._k, self._decimals
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for key, part in groups(batch, by):
-                    if key in shared.value:
-                        yield from best_matches(part, shared.value[key], k, decimals).to_batches()
+        def run(key: tuple, part: pa.Table) -> pa.Table | None:
+            return best_matches(part, shared.value[key], k, decimals) if key in shared.value else None
 
-        return queries.mapInArrow(run, _match_schema(queries))
+        return map_groups(queries, self._by, run, _match_schema(queries))
 
     def _search_blocks(self, queries: DataFrame) -> DataFrame:
         k, decimals = self._k, self._decimals
         keys = [name for name in queries.columns if name != "vector"]
 
-        def run(part: pa.Table, items: pa.Table) -> pa.Table:
+        def run(_key: tuple, part: pa.Table, items: pa.Table) -> pa.Table:
             return best_matches(part.select([*keys, "vector"]), item_block(items, k), k, decimals)
 
         block_rows = max(1, task_bytes(queries.sparkSession) // self._row_bytes)
-        left, right = _tiles(stage(queries), keys, self._items, self._by, block_rows)
-        return merge_matches(left.cogroup(right).applyInArrow(run, _match_schema(queries)), keys, k, decimals)
+        left, right, blocks = _tiles(stage(queries), keys, self._items, self._by, block_rows)
+        matches = pair_blocks(left, right, ["_group"], blocks, run, _match_schema(queries))
+        return merge_matches(matches, keys, k, decimals)
 
 
 def topk_inner_product(

@@ -1,6 +1,7 @@
 """Intermediate results that outlive executors, kept in the folder named by ``spark.checkpoint.dir``."""
 
 import functools
+import gc
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
@@ -50,6 +51,12 @@ def spool(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def prompt_cleanup(spark: SparkSession) -> None:
+    """Have Spark drop shuffles that nothing refers to any more. By itself it may wait half an hour to look."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few computed figures as a table that lives in the plan, so that reading it starts no task."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -19,7 +19,6 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Lets Spark free the checkpoints of past model iterations while a fit is still running.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.cleaner.periodicGC.interval": "2min",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,10 +1,12 @@
 """How the work is divided when one session and one item each hold a third of the rows."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from nextbuy.operators import joins
 from nextbuy.operators.baselines import top_viewed
+from nextbuy.operators.blocks import pair_blocks
 from nextbuy.operators.catalog import duplicate_titles
 from nextbuy.operators.embedding import oov_tokens
 from nextbuy.operators.events import attach_domains, enrich_events, event_gaps, order_events, propagate_label
@@ -13,7 +15,7 @@ from nextbuy.operators.sessions import attach_language, session_language
 from nextbuy.plans import baselines, events_sql, text, text_sql
 from nextbuy.scratch import stage
 from nextbuy.sources.tables import Tables
-from tests.support import assert_same_rows, final_plan, run_sql
+from tests.support import assert_same_rows, final_plan, rows_of, run_sql
 
 ROW_PER_INPUT = {
     "labels": lambda events, catalog: propagate_label(events),
@@ -105,3 +107,15 @@ def test_scans_read_only_what_they_need(spark, configure, odd_dir):
     plan = final_plan(baselines.top_viewed_items(spark, odd_dir))
     assert "ReadSchema: struct<seq:bigint,event_type:string,item_id:bigint>" in plan
     assert "EqualTo(event_type,view)" in plan
+
+
+def test_paired_blocks_get_a_task_each_after_a_single_shuffle(spark):
+    rows = spark.range(600).selectExpr("id % 6 AS block", "id % 4 AS lang")
+
+    def count(key, left, right):
+        return pa.table({"left": [len(left)], "right": [len(right)]})
+
+    sizes = pair_blocks(rows, rows.where("lang > 0"), ["lang"], 6, count, "left long, right long")
+    assert rows_of(sizes) == [(50, 50)] * 9
+    assert final_plan(sizes).count("Exchange") == 2
+    assert largest_task_share(sizes) == 2 / 9
