@@ -118,7 +118,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     except TypeError as error:
         parser.error(f"{error}; the job is called as: {_usage(options.job, job)}")
 
-    result = job(build_session(options.master, dict(options.conf)), *positional, **named)
+    try:
+        result = job(build_session(options.master, dict(options.conf)), *positional, **named)
+    except FileNotFoundError as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if options.save:
         result = store(result, options.save)
     result.show(options.show, truncate=48)

@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -66,16 +67,34 @@ def _busy_cores(rows: DataFrame, pairs: int) -> int:
 
 
 class _Rows:
-    """Rows to solve, with arrays of their ``partners`` and ``confidences``, dealt into numbered blocks."""
+    """Rows to solve, with arrays of their ``partners`` and ``confidences``."""
 
     def __init__(self, table: DataFrame, pairs: int, pairs_per_block: int):
+        self.table = table
         self.blocks = max(_busy_cores(table, pairs), math.ceil(pairs / pairs_per_block))
-        self.table = table.withColumn("block", F.pmod(F.xxhash64("id", F.col("partners")[0]), self.blocks))
+
+    @cached_property
+    def in_blocks(self) -> DataFrame:
+        """The rows with their ``block``. The slices of one row differ in their first partner, and so spread out."""
+        return self.table.withColumn("block", F.pmod(F.xxhash64("id", F.col("partners")[0]), self.blocks))
 
     @cached_property
     def wanted(self) -> DataFrame:
         """Which partners each block needs. This stays the same through all iterations."""
-        return stage(self.table.select("lang", "block", F.explode("partners").alias("id")).distinct())
+        return stage(self.in_blocks.select("lang", "block", F.explode("partners").alias("id")).distinct())
+
+
+class FixedVectors(Protocol):
+    """The vectors of the side that is held fixed, with their Gram matrix per language."""
+
+    element_type: str
+    grams: dict[str, np.ndarray]
+
+    def apply(self, rows: _Rows, kernel: RowKernel, schema: str) -> DataFrame:
+        """Run a kernel over rows of the other side, giving it their partners' vectors."""
+
+    def release(self) -> None:
+        """Free what the vectors occupy. Results of ``apply`` must have been staged by then."""
 
 
 class _BroadcastVectors:
@@ -107,7 +126,7 @@ class _ShuffledVectors:
             return pa.table({"lang": list(key), "sums": from_matrix(gram(to_matrix(part["vector"])).reshape(1, -1))})
 
         self.element_type = _element_type(vectors)
-        self._vectors = stage(vectors)
+        self._vectors = stage(vectors.select("lang", "id", "vector"))
         parts = map_groups(self._vectors, ["lang"], partial_gram, "lang string, sums array<double>")
         totals = _sum_arrays(parts, ["lang"])
         self.grams = {lang: np.reshape(cells, (math.isqrt(len(cells)), -1)) for lang, cells in totals.collect()}
@@ -118,18 +137,14 @@ class _ShuffledVectors:
 
         # Spark guesses the size of an array column far too low, and would broadcast the vectors after all.
         sent = self._vectors.hint("merge").join(rows.wanted, ["lang", "id"])
-        return pair_blocks(rows.table, sent, ["lang"], rows.blocks, run, schema)
+        return pair_blocks(rows.in_blocks, sent, ["lang"], rows.blocks, run, schema)
 
     def release(self) -> None:
         prompt_cleanup(self._vectors.sparkSession)
 
 
-FixedVectors = _BroadcastVectors | _ShuffledVectors
-
-
 def _hold_fixed(vectors: DataFrame, count: int, width: int) -> FixedVectors:
     """Compute ``count`` vectors and keep them for the next step, as a broadcast only if they fit the limit."""
-    vectors = vectors.select("lang", "id", "vector")
     size = count * (8 + width * _DTYPES[_element_type(vectors)].itemsize)
     return _BroadcastVectors(vectors) if size <= broadcast_bytes(vectors.sparkSession) else _ShuffledVectors(vectors)
 

@@ -1,4 +1,7 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""A Spark session with the settings that suit these jobs.
+
+Any other session gives the same results, but on a large cluster it should take these settings over.
+"""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -16,10 +19,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With over 2000 partitions Spark averages the sizes of shuffle blocks, which would hide hot keys from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.checkpoint.compress": "true",
     # Lets Spark free the checkpoints of past model iterations while a fit is still running.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

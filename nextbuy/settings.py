@@ -12,7 +12,9 @@ TASK_BYTES = "spark.nextbuy.taskBytes"
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest set of vectors that may be broadcast. Larger sets are shuffled in blocks."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(128 << 20)))
+    limit = int(spark.conf.get(BROADCAST_BYTES, str(128 << 20)))
+    result_limit = spark._jsc.getConf().getSizeAsBytes("spark.driver.maxResultSize", "1g")
+    return min(limit, result_limit // 2) if result_limit else limit
 
 
 def task_bytes(spark: SparkSession) -> int:

@@ -103,3 +103,13 @@ def test_ordered_tables_are_ordered_across_their_files(spark, configure, odd_dir
     times = {(row["seq"], row["pos"]): row["event_timestamp"] for row in by_length}
     searches = [(row["seq"], row["pos"]) for row in in_file_order(spark, f"{tmp_path}/unknown_words")]
     assert searches == sorted(searches, key=lambda key: (key[0], times[key] is None, times[key] or 0))
+
+
+def test_numbering_and_sampling_survive_the_loss_of_all_shuffle_files(spark, configure, odd_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    environment = spark._jsc.sc().env()
+    for job in (interactions.encode_interactions, events.holdout_split):
+        result = job(spark, odd_dir)
+        before = sorted(result.collect())
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert sorted(result.collect()) == before
