@@ -24,7 +24,9 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Lets Spark free the checkpoints of past model iterations while a fit is still running.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression slows down building plans.
+    # The model jobs run hundreds of short queries, so the fixed cost of building and compiling a plan matters.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
