@@ -14,7 +14,7 @@ _VALUES_AT_ONCE = 1 << 20
 
 
 def _solve_alike(partners: np.ndarray, confidence: np.ndarray, base: np.ndarray, inverse: np.ndarray) -> np.ndarray:
-    """Solve a stack of rows that have equally many partners. Both inputs have one column vector or matrix per row."""
+    """Solve a stack of rows with equally many partners: a matrix of them and a column of confidences per row."""
     _, count, width = partners.shape
     across = partners.transpose(0, 2, 1)
     if count >= width:

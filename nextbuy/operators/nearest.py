@@ -3,6 +3,7 @@
 Scores are computed as matrix products inside tasks, and only each query's best items ever become rows.
 """
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -38,20 +39,18 @@ def _tiles(
 ) -> tuple[DataFrame, DataFrame, int]:
     """Send queries and items to the tiles of their group's score matrix, each with about ``block_rows`` per side.
 
-    Returns both with the number of their ``block``, and the number of blocks. A full tile is a block of its own,
-    and the tiles of small groups share one.
+    Returns both with the number of their ``block``, and the number of blocks. The tiles of one group never share a
+    block, but those of many small groups do.
     """
     group = (F.to_json(F.struct(*by)) if by else F.lit("")).alias("_group")
     per_core = queries.count() // queries.sparkSession.sparkContext.defaultParallelism
     query_rows = min(block_rows, max(_MIN_QUERIES_PER_TILE, per_core))
-    heights = queries.groupBy(group).agg((F.count("*") / query_rows).alias("height"))
-    widths = items.groupBy(group).agg((F.count("*") / block_rows).alias("width"))
-    # Groups are laid end to end, each taking as many blocks as its rows fill. The table has one row per group.
-    room = "CAST(least(ceil(height) * ceil(width), height * ceil(width) + width * ceil(height)) AS decimal(20, 9))"
-    taken = f"sum({room}) OVER (ORDER BY _group) - {room}"
-    sizes = ["ceil(height) AS _rows", "ceil(width) AS _columns", f"CAST({taken} AS long) AS _first"]
-    grid = spool(heights.join(widths, "_group").selectExpr("_group", *sizes))
-    (blocks,) = grid.selectExpr("coalesce(max(_first + _rows * _columns), 0)").first()
+    heights = queries.groupBy(group).agg((F.count("*") / query_rows).alias("_height"))
+    widths = items.groupBy(group).agg((F.count("*") / block_rows).alias("_width"))
+    grid = spool(heights.join(widths, "_group").withColumns({"_rows": F.ceil("_height"), "_columns": F.ceil("_width")}))
+    filled, largest = grid.selectExpr("sum(_height * _columns + _width * _rows)", "max(_rows * _columns)").first()
+    blocks = max(math.ceil(filled or 1), largest or 1)
+    block = F.expr(f"(pmod(xxhash64(_group), {blocks}) + _row * _columns + _column) % {blocks}")
 
     def one_of(count: str, ids: Sequence[str]) -> Column:
         return F.pmod(F.xxhash64(*ids), count)
@@ -62,7 +61,7 @@ def _tiles(
     def place(rows: DataFrame, ids: Sequence[str], row: Column, column: Column) -> DataFrame:
         sized = lookup(rows.select(group, *ids, "vector"), grid, "_group", "inner")
         placed = sized.select("*", row.alias("_row"), column.alias("_column"))
-        return placed.select(F.expr("_first + _row * _columns + _column").alias("block"), "_group", *ids, "vector")
+        return placed.select(block.alias("block"), "_group", *ids, "vector")
 
     return (
         place(queries, keys, one_of("_rows", keys), each_of("_columns")),

@@ -32,7 +32,7 @@ def _store_catalog(work: Workspace, raw_path: str, numbered: bool, base_catalog:
         return upsert_items(read_table(work.spark, base_catalog, "The base catalog"), delivered).drop("outcome")
 
     work.table("catalog_quarantine", lambda: rejected_lines(parsed), after=["catalog_lines"])
-    catalog = work.table("catalog", items, after=["catalog_lines"])
+    catalog = work.table("catalog", items, after=["catalog_lines"], base_catalog=base_catalog)
     work.table("item_domain", lambda: item_domains(catalog), after=["catalog"], partition_by=["lang"])
     return catalog
 

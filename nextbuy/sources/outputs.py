@@ -7,7 +7,7 @@ can read the table that it replaces, and nothing is ever deleted or overwritten.
 
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -20,7 +20,7 @@ from nextbuy.sources.files import exists, list_names, read_text, require_path, w
 PUBLISHED = "_PUBLISHED"
 
 _SCHEMA = "_schema.json"
-_INPUTS = "_inputs.json"
+_RECIPE = "_recipe.json"
 _VERSION = re.compile(r"v[0-9]{6,}")
 
 
@@ -47,28 +47,25 @@ def require_version(spark: SparkSession, path: str) -> str:
     return folder
 
 
-def _input_versions(spark: SparkSession, inputs: Sequence[str]) -> str:
-    return json.dumps([require_version(spark, path).split("/")[-2:] for path in inputs])
-
-
-def is_fresh(spark: SparkSession, path: str, inputs: Sequence[str] = ()) -> bool:
-    """Whether an output is complete and was built from the current versions of the outputs in ``inputs``."""
+def is_fresh(spark: SparkSession, path: str, recipe: str = "") -> bool:
+    """Whether an output is complete and, if a ``recipe`` is given, was published with that same recipe."""
     folder = current_version(spark, path)
-    if folder is None or not inputs:
+    if folder is None or not recipe:
         return folder is not None
-    record = f"{folder}/{_INPUTS}"
-    return exists(spark, record) and read_text(spark, record) == _input_versions(spark, inputs)
+    return exists(spark, f"{folder}/{_RECIPE}") and read_text(spark, f"{folder}/{_RECIPE}") == recipe
 
 
 @contextmanager
-def new_version(spark: SparkSession, path: str, inputs: Sequence[str] = ()) -> Iterator[str]:
-    """Give an unused folder to write into, and make it the current version if the block ends without an error."""
-    built_from = _input_versions(spark, inputs)
+def new_version(spark: SparkSession, path: str, recipe: str = "") -> Iterator[str]:
+    """Give an unused folder to write into, and make it the current version if the block ends without an error.
+
+    ``recipe`` is any text that says what the version was built from, for ``is_fresh`` to compare later.
+    """
     taken = _versions(spark, path)
     folder = f"{path}/v{int(taken[-1][1:]) + 1 if taken else 1:06d}"
     yield folder
-    if inputs:
-        write_text(spark, f"{folder}/{_INPUTS}", built_from)
+    if recipe:
+        write_text(spark, f"{folder}/{_RECIPE}", recipe)
     write_text(spark, f"{folder}/{PUBLISHED}", "")
 
 
@@ -91,9 +88,9 @@ def read_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return rows.fillna("", layout["partition_by"]).select(*schema.names) if layout["partition_by"] else rows
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), inputs: Sequence[str] = ()) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), recipe: str = "") -> DataFrame:
     """Publish ``rows`` as the new version of a stored table, and return them as stored."""
-    with new_version(rows.sparkSession, path, inputs) as folder:
+    with new_version(rows.sparkSession, path, recipe) as folder:
         write_parquet(rows, folder, partition_by)
     return read_parquet(rows.sparkSession, folder)
 
@@ -105,8 +102,7 @@ def load(spark: SparkSession, path: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, what: str) -> DataFrame:
     """A table that a user names, whether it is a stored output or plain Parquet. ``what`` names it in the error."""
-    folder = current_version(spark, require_path(spark, path, what))
-    return read_parquet(spark, folder) if folder else spark.read.parquet(path)
+    return load(spark, path) if _versions(spark, require_path(spark, path, what)) else spark.read.parquet(path)
 
 
 def materialize(
@@ -115,12 +111,12 @@ def materialize(
     path: str,
     force: bool = False,
     partition_by: Sequence[str] = (),
-    inputs: Sequence[str] = (),
+    recipe: str = "",
 ) -> DataFrame:
-    """The stored table at ``path``, built first if it is missing, half-written, older than its ``inputs`` or forced."""
-    if not force and is_fresh(spark, path, inputs):
+    """The stored table at ``path``, built first if it is missing, half-written, of another ``recipe`` or forced."""
+    if not force and is_fresh(spark, path, recipe):
         return load(spark, path)
-    return store(build(), path, partition_by, inputs)
+    return store(build(), path, partition_by, recipe)
 
 
 @dataclass(frozen=True)
@@ -139,15 +135,23 @@ class Workspace:
         """A finished step's table; an error if the step hasn't finished."""
         return load(self.spark, self.path(name))
 
+    def _recipe(self, after: Sequence[str], options: Mapping[str, object]) -> str:
+        versions = {name: require_version(self.spark, self.path(name)).rpartition("/")[2] for name in after}
+        return json.dumps({"after": versions, "options": options}, sort_keys=True) if after or options else ""
+
     def table(
-        self, name: str, build: Callable[[], DataFrame], after: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        after: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        **options,
     ) -> DataFrame:
-        """``materialize`` a step that is built from the steps named in ``after``."""
-        return materialize(self.spark, build, self.path(name), self.force, partition_by, list(map(self.path, after)))
-
-    def publish(self, name: str, write: Callable[..., object], after: Sequence[str] = ()) -> str:
-        """Like ``table``, for a step that ``write(path, inputs=...)`` publishes in its own format. Returns its path."""
-        inputs = list(map(self.path, after))
-        if self.force or not is_fresh(self.spark, self.path(name), inputs):
-            write(self.path(name), inputs=inputs)
-        return self.path(name)
+        """``materialize`` a step. It is built again if a step in ``after`` was, or if its ``options`` differ."""
+        return materialize(self.spark, build, self.path(name), self.force, partition_by, self._recipe(after, options))
+
+    def publish(self, name: str, write: Callable[[str, str], object], after: Sequence[str] = (), **options) -> None:
+        """Like ``table``, for a step that ``write(path, recipe)`` publishes in its own format."""
+        recipe = self._recipe(after, options)
+        if self.force or not is_fresh(self.spark, self.path(name), recipe):
+            write(self.path(name), recipe)

@@ -17,10 +17,10 @@ from nextbuy.streaming.sinks import ChangedSessions
 
 def ingest_live_sessions(run: LiveRun, catalog: DataFrame) -> DataFrame:
     """Flatten arriving raw session lines into the event table, and quarantine those that can't be used."""
-    events = run.log(
+    events = run.table(
         "events", f"dataset string, {EVENT_FIELDS}, time_diff long, lang_seq string, item_bought long, in_nav boolean"
     )
-    quarantine = run.log("quarantine", "dataset string, line_no long, reason string, raw_line string")
+    quarantine = run.table("quarantine", "dataset string, line_no long, reason string, raw_line string")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         sessions = spool(batch)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.scratch import stage
-from nextbuy.streaming.sinks import AppendTable, ChangedSessions, UpsertTable
+from nextbuy.streaming.sinks import AppendTable, ChangedSessions, UpsertTable, declare_table, open_table
 
 # No event is ever too late, so state only grows. RocksDB keeps it off the heap and uploads only its changes.
 STATE_SETTINGS = {
@@ -29,13 +29,11 @@ class LiveRun:
     folder: str
     interval: str | None = None
 
-    def log(self, name: str, schema: str) -> AppendTable:
-        """A table of this run that batches append to."""
-        return AppendTable(self.stream.sparkSession, f"{self.folder}/{name}", schema)
-
-    def table(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
-        """A table of this run that batches upsert into."""
-        return UpsertTable(self.stream.sparkSession, f"{self.folder}/{name}", schema, keys)
+    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> AppendTable | UpsertTable:
+        """A table of this run, which batches upsert into by its ``keys`` or, without any, append to."""
+        spark, path = self.stream.sparkSession, f"{self.folder}/{name}"
+        declare_table(spark, path, schema, keys)
+        return open_table(spark, path)
 
     def for_each_batch(self, updates: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Pass each micro-batch of new or changed rows to ``handle``, which must tolerate replays, until the end."""

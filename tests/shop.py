@@ -156,10 +156,12 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
 
 
 def write_table(path: Path, name: str, rows: list[tuple]) -> None:
-    """Write rows as one Parquet file with the schema of the table ``name``."""
+    """Write rows as one Parquet file with the schema of the table ``name``. A stream never sees it half-written."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), hidden)
+    hidden.rename(path)
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:

@@ -77,9 +77,9 @@ def test_factor_lists_hit_viewed_domains_more_often_than_best_sellers(spark, sam
 
 
 def test_raw_files_give_one_line_per_test_line_and_survive_a_stop(spark, odd_dir, raw_dir, tmp_path, monkeypatch):
-    def run():
+    def run(**options):
         paths = {"vectors": f"{odd_dir}/word_vectors.parquet", "base_catalog": f"{odd_dir}/item_catalog.parquet"}
-        return submission.submit_from_raw_files(spark, raw_dir, str(tmp_path), **paths, **QUICK).toArrow()
+        return submission.submit_from_raw_files(spark, raw_dir, str(tmp_path), **paths, **QUICK, **options).toArrow()
 
     def stop(*_):
         raise InterruptedError
@@ -99,6 +99,10 @@ def test_raw_files_give_one_line_per_test_line_and_survive_a_stop(spark, odd_dir
     assert {(row["lang"], row["source"]) for row in records(recs) if row["seq"] in rejected} == {("pt", "top_sellers")}
     assert_file_holds(spark, tmp_path, lists_of(recs))
 
+    assert lists_of(run(max_views=3)) != lists_of(recs)
+    redone = {path.parent.name for path in tmp_path.glob("*/v000002")}
+    assert redone == {"search_vectors", "search_lists", "lists", "submission"}
+
 
 def test_a_new_submission_replaces_the_old_one(spark, odd_dir, tmp_path):
     baselines.baseline_repeat_last_submission(spark, odd_dir, str(tmp_path))
