@@ -1,6 +1,7 @@
 """The command line."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -30,3 +31,8 @@ def test_the_help_describes_every_job(capsys):
         main(["--help"])
     listing = capsys.readouterr().out
     assert all(name in listing and inspect.getdoc(job) for name, job in find_jobs().items())
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in find_jobs() if f"`{name}`" not in readme] == []
