@@ -1,33 +1,38 @@
 """Intermediate results that outlive executors, kept in the folder named by ``spark.checkpoint.dir``."""
 
+import atexit
 import functools
 import gc
-import tempfile
+import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from nextbuy.sources.files import full_address, remover
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 @functools.cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="nextbuy-", ignore_cleanup_errors=True)
+def _warehouse_folder(spark: SparkSession) -> str:
+    """A new folder in the session's warehouse, which is removed when the program ends."""
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch-{uuid.uuid4().hex}"
+    one_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    if full_address(spark, folder).startswith("file:") and not one_machine:
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
+    atexit.register(remover(spark, folder))
+    return folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-    return _single_machine_folder().name
+    """The folder that every executor can reach. Where the session names none, its warehouse serves."""
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    return folder.rstrip("/") if folder else _warehouse_folder(spark)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -43,12 +48,25 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def spool(rows: DataFrame) -> DataFrame:
     """Like ``stage``, but through Parquet: readers split large partitions and know the true size."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "spool")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through_parquet(rows, new_folder(rows.sparkSession, "spool"))
+
+
+@contextmanager
+def temporary_spool(rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``spool`` whose files are removed when the block ends. Nothing may read it afterwards."""
+    path = new_folder(rows.sparkSession, "spool")
+    remove = remover(rows.sparkSession, path)
+    try:
+        yield _through_parquet(rows, path)
+    finally:
+        remove()
 
 
 def prompt_cleanup(spark: SparkSession) -> None:

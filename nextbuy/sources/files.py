@@ -1,5 +1,7 @@
 """Small operations on Hadoop file systems, so that every path may be local, on HDFS or in an object store."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """A path as a URI that names its file system, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def remover(spark: SparkSession, path: str) -> Callable[[], object]:
+    """A function that removes the folder which the caller is about to make. An existing path is refused."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    return lambda: file_system.delete(location, True)
+
+
 def require_path(spark: SparkSession, path: str, what: str) -> str:
     """Return ``path``, or raise an error that names ``what`` is missing."""
     if not exists(spark, path):
