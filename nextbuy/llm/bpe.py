@@ -2,29 +2,31 @@
 
 A merge always yields a vocabulary token. So if two neighbouring bytes stand side by side in no token, no merge can
 ever join them, and the word may be cut there beforehand. The fragments are merged on their own and their ids are
-concatenated. Fragments are shorter than words and recur more often, so most are looked up instead of merged.
+concatenated. Fragments are shorter than words and recur more often, so many are looked up instead of merged.
 
 Splitting, merging and decoding are done here. Unicode normalization and the split into words are left to the steps
 that the tokenizer file names, so that they follow the same Unicode tables as everywhere else the file is used.
 """
 
+import functools
 import heapq
 import json
 import re
 from itertools import pairwise
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from nextbuy.llm.columns import constant_array
-from nextbuy.llm.tokenizing import Memo, pack_ids, read_definition, word_by_word
-from nextbuy.llm.workers import PerWorker, per_text
+from nextbuy.llm.tokenizing import WordwiseEncoder, read_definition
+from nextbuy.llm.workers import PerWorker, text_bytes
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
-_REMEMBERED_FRAGMENTS = 300_000
+_REMEMBERED_FRAGMENTS = 100_000
+_LONGEST_REMEMBERED = 32
 
 # Byte-level vocabularies write these bytes as the characters of the same number, and all others from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -42,15 +44,14 @@ class FragmentEncoder:
         self._merges = {(self._ids[a], self._ids[b]): (rank, self._ids[a + b]) for rank, (a, b) in enumerate(pairs)}
         self._joinable = {pair for token in self._ids for pair in pairwise(token.removesuffix(self._word_end))}
 
-        self._added = {token["content"]: pack_ids([token["id"]]) for token in settings["added_tokens"]}
+        self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         steps = Tokenizer.from_str(json.dumps({**settings, "model": {**model, "vocab": {}, "merges": []}}))
         self._normalizer, self._splitter = steps.normalizer, steps.pre_tokenizer
-        self._inner = Memo(lambda fragment: self._merge(fragment, ""), _REMEMBERED_FRAGMENTS)
-        self._final = Memo(lambda fragment: self._merge(fragment, self._word_end), _REMEMBERED_FRAGMENTS)
-        self.encode = word_by_word(self._encode, settings)
+        self._recall = functools.lru_cache(_REMEMBERED_FRAGMENTS)(self._merge)
+        self.wordwise = WordwiseEncoder(lambda texts: list(map(self.encode, texts)), settings)
 
     def fragments(self, word: str) -> list[str]:
         """A word, cut between all neighbours that stand together in no token."""
@@ -59,7 +60,7 @@ class FragmentEncoder:
         cuts = [place for place, pair in enumerate(pairwise(word), 1) if pair not in self._joinable]
         return [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
 
-    def _merge(self, fragment: str, ending: str) -> bytes:
+    def _merge(self, fragment: str, ending: str) -> list[int]:
         """Apply merges by rank, leftmost first. A heap over a linked list keeps very long fragments at n log n."""
         merges = self._merges
         ids = [self._ids[symbol] for symbol in (*fragment[:-1], fragment[-1] + ending) if symbol in self._ids]
@@ -80,9 +81,10 @@ class FragmentEncoder:
                 heapq.heappush(waiting, (found, previous))
             if found := merges.get((ids[left], ids[following])):
                 heapq.heappush(waiting, (found, left))
-        return pack_ids([token for token in ids if token is not None])
+        return [token for token in ids if token is not None]
 
-    def _encode(self, text: str) -> bytes:
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text. The strings of special tokens in it become their ids."""
         encoded = []
         for part in self._around_added.split(text):
             if part in self._added:
@@ -90,9 +92,12 @@ class FragmentEncoder:
                 continue
             normal = self._normalizer.normalize_str(part) if self._normalizer else part
             for word, _ in self._splitter.pre_tokenize_str(normal):
+                merge = self._recall if len(word) <= _LONGEST_REMEMBERED else self._merge
                 *inner, final = self.fragments(word)
-                encoded += [*map(self._inner.__getitem__, inner), self._final[final]]
-        return b"".join(encoded)
+                for fragment in inner:
+                    encoded += merge(fragment, "")
+                encoded += merge(final, self._word_end)
+        return encoded
 
 
 def _as_latin1(tokens: list[str]) -> list[str]:
@@ -126,10 +131,10 @@ class BytePairCodec:
         """The ids of a whole text as an array, without added specials. A null or empty text has none."""
         encoder = self._encoder
 
-        def ids_of(utf8: bytes) -> np.ndarray:
-            return np.frombuffer(encoder.get().encode(utf8.decode(errors="replace")), "<i4")
+        def token_ids(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays(encoder.get().wordwise.encode(texts)).cast(pa.list_(pa.int32()))
 
-        return per_text(ids_of, "array<int>", text)
+        return F.arrow_udf(token_ids, "array<int>")(text_bytes(text))
 
     def decode(self, ids: Column | str, skip_special_tokens: bool = False) -> Column:
         """The text of an array of ids, computed in the JVM. Unknown and null ids are skipped; null gives null.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LAST_ID = 2**63 - 1
-_NO_CHARACTER = "￿"
+_NO_CHARACTER = "\uffff"
 
 
 def whole_text(text: Column | str = "text") -> Column:

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.llm.shards import SHARD_DOCUMENTS, sharded_texts
-from nextbuy.llm.tokenizing import ID_BYTES, ID_TYPE, DocumentEncoder, pack_ids, read_definition
-from nextbuy.llm.workers import PerWorker, each_row
+from nextbuy.llm.tokenizing import ID_BYTES, ID_TYPE, DocumentEncoder, read_definition
+from nextbuy.llm.workers import PerWorker
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -93,10 +93,10 @@ class _Packer:
         places = np.flatnonzero(penalties >= 0)
         return places.tolist(), penalties[places].tolist()
 
-    def _pieces(self, doc_ids: list[int | None], encoded: list[bytes], first_sequence: int) -> pa.RecordBatch:
-        stream = b"".join(encoded)
-        doc_edges = np.cumsum([0, *map(len, encoded)]) // ID_BYTES
-        cuts = np.array(cheapest_cuts(*self._possible_cuts(np.frombuffer(stream, ID_TYPE), doc_edges), self._length))
+    def _pieces(self, doc_ids: list[int | None], encoded: list[np.ndarray], first_sequence: int) -> pa.RecordBatch:
+        stream = np.concatenate(encoded)
+        doc_edges = np.cumsum([0, *map(len, encoded)])
+        cuts = np.array(cheapest_cuts(*self._possible_cuts(stream, doc_edges), self._length))
         edges = np.union1d(doc_edges, cuts)
         starts = edges[:-1]
         document = np.searchsorted(doc_edges, starts, "right") - 1
@@ -109,17 +109,17 @@ class _Packer:
                 "doc_tokens": np.diff(doc_edges)[document],
                 "sequence_id": first_sequence + sequence,
                 "offset": starts - cuts[sequence],
-                "ids": [stream[start:end] for start, end in zip(starts * ID_BYTES, edges[1:] * ID_BYTES)],
+                "ids": [ids.tobytes() for ids in np.split(stream, starts[1:])],
             }
         )
 
-    def _runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int | None], list[bytes]]]:
+    def _runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int | None], list[np.ndarray]]]:
         """The shard's number with consecutive documents and their ids, as many as are planned at once."""
         doc_ids, encoded, tokens = [], [], 0
-        for shard, doc_id, text in each_row(batches):
+        for shard, doc_id, ids in self._encoder.documents(batches):
             doc_ids.append(doc_id)
-            encoded.append(self._encoder.encode(text))
-            tokens += len(encoded[-1]) // ID_BYTES
+            encoded.append(ids)
+            tokens += len(ids)
             if tokens >= _SEQUENCES_AT_ONCE * self._length:
                 yield shard, doc_ids, encoded
                 doc_ids, encoded, tokens = [], [], 0
@@ -169,5 +169,5 @@ def padded_sequences(pieces: DataFrame, pad_id: int, length: int = 2048) -> Data
     grouped = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
     ids = F.aggregate("parts", F.lit(b""), lambda joined, part: F.concat(joined, part["ids"]))
     size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(length).cast("int") * ID_BYTES
-    padded = F.rpad(ids, size, F.lit(pack_ids([pad_id])))
+    padded = F.rpad(ids, size, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
     return grouped.select("sequence_id", "n_tokens", F.col("parts.length").alias("piece_lengths"), padded.alias("ids"))

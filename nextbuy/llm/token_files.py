@@ -23,7 +23,7 @@ from nextbuy.kernels.arrays import groups
 from nextbuy.llm.seekable import FrameReader, FrameWriter
 from nextbuy.llm.shards import SHARD_DOCUMENTS, shard_of, sharded_texts
 from nextbuy.llm.tokenizing import ID_TYPE, DocumentEncoder, read_definition
-from nextbuy.llm.workers import PerWorker, each_row
+from nextbuy.llm.workers import PerWorker
 from nextbuy.sources.files import full_address
 from nextbuy.sources.outputs import new_version, require_version
 
@@ -40,7 +40,7 @@ def _address(spark: SparkSession, folder: str) -> str:
     return re.sub(r"^s3[an]:", "s3:", full_address(spark, folder))
 
 
-def _write_shard(address: str, shard: int, rows: Iterator[tuple], encoder: DocumentEncoder, width: int) -> dict:
+def _write_shard(address: str, shard: int, documents: Iterator[tuple], width: int) -> dict:
     """Write one file and return its row of the manifest.
 
     Every attempt at a task writes the same bytes under a name of its own, and renames the file when it is whole.
@@ -51,8 +51,7 @@ def _write_shard(address: str, shard: int, rows: Iterator[tuple], encoder: Docum
     doc_ids, unnamed, n_tokens = array("q"), 0, 0
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         frames = FrameWriter(stream)
-        for _, doc_id, text in rows:
-            ids = np.frombuffer(encoder.encode(text), ID_TYPE)
+        for _, doc_id, ids in documents:
             frames.add(ids.astype(f"<u{width}").tobytes())
             doc_ids.append(doc_id or 0)
             unnamed += doc_id is None
@@ -80,8 +79,8 @@ def write_token_files(
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = shared_encoder.get()
             width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-            for shard, rows in groupby(each_row(batches), lambda row: row[0]):
-                yield pa.RecordBatch.from_pylist([_write_shard(address, shard, rows, encoder, width)])
+            for shard, documents in groupby(encoder.documents(batches), lambda document: document[0]):
+                yield pa.RecordBatch.from_pylist([_write_shard(address, shard, documents, width)])
 
         sharded_texts(docs, shard_documents).mapInArrow(write, _MANIFEST_SCHEMA).write.parquet(f"{folder}/manifest")
 

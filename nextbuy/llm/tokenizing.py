@@ -2,11 +2,13 @@
 
 import json
 import os
-import re
-import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -16,7 +18,13 @@ from nextbuy.sources.files import read_text
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+_ID_LISTS = pa.large_list(pa.int32())
+_TEXT_BYTES_AT_ONCE = 6 << 20
+_WORD_BYTES_AT_ONCE = 64 << 10
+_REMEMBERED_BYTES = 64 << 20
+
+# The last two bytes of each white-space character beyond ASCII, as a number.
+_WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
 # The steps of tokenizer files that treat the two sides of such a space independently.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -39,29 +47,6 @@ def read_definition(spark: SparkSession, path: str) -> str:
     return Path(folder, path).read_text(encoding="utf-8")
 
 
-def pack_ids(ids: Sequence[int]) -> bytes:
-    """Token ids as ``ID_TYPE`` bytes."""
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-class Memo(dict):
-    """The results of a function of short strings, computed on first use and forgotten when there are too many."""
-
-    LONGEST_KEY = 48
-
-    def __init__(self, compute: Callable[[str], bytes], capacity: int):
-        super().__init__()
-        self._compute, self._capacity = compute, capacity
-
-    def __missing__(self, key: str) -> bytes:
-        value = self._compute(key)
-        if len(key) <= self.LONGEST_KEY:
-            if len(self) >= self._capacity:
-                self.clear()
-            self[key] = value
-        return value
-
-
 def _steps(step: dict | None, members: str) -> list[dict]:
     return step.get(members, [step]) if step else []
 
@@ -81,32 +66,88 @@ def _splits_at_spaces(settings: dict) -> bool:
     )
 
 
-def word_by_word(encode: Callable[[str], bytes], settings: dict, capacity: int = 600_000) -> Callable[[str], bytes]:
-    """Speed up ``encode`` by remembering the ids of ``capacity`` words, if the tokenizer's ``settings`` allow it."""
-    if not _splits_at_spaces(settings):
-        return encode
-    after_space = Memo(lambda word: encode(" " + word), capacity)
+def _portions(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
+    """Consecutive slices of texts. Each has at most ``limit`` bytes besides its first text."""
+    portion = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // limit
+    for start, end in pairwise([*np.flatnonzero(np.diff(portion, prepend=-1)), len(texts)]):
+        yield texts[start:end]
 
-    def encode_text(text: str) -> bytes:
-        words = iter(_SPACE_AFTER_WORD.split(text))
-        return encode(next(words)) + b"".join(map(after_space.__getitem__, words))
 
-    return encode_text
+def _cut_before_spaces(texts: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """UTF-8 texts cut in front of each space that follows a word, and where each text's parts begin and end."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    spaces = np.flatnonzero((data[2:] == ord(" ")) & (data[1:-1] > ord(" "))) + 2
+    endings = data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1]
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[spaces[~np.isin(endings, _WIDE_SPACE_ENDINGS)]] = True
+    is_edge[offsets - offsets[0]] = True
+    edges = np.flatnonzero(is_edge)
+    parts = pa.Array.from_buffers(texts.type, len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    return parts, np.searchsorted(edges, offsets - offsets[0])
+
+
+class WordwiseEncoder:
+    """Encodes texts by looking their words up, so that ``encode`` sees only the words that are new.
+
+    It remembers a bounded number of bytes. If a tokenizer's ``settings`` don't allow cutting between words,
+    ``encode`` gets whole texts instead.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], settings: dict):
+        self._encode, self._wordwise = encode, _splits_at_spaces(settings)
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
+
+    def _encode_anew(self, texts: pa.Array) -> list[pa.Array]:
+        portions = _portions(texts, _WORD_BYTES_AT_ONCE)
+        decoded = ([text.decode(errors="replace") for text in portion.to_pylist()] for portion in portions)
+        return [pa.array(self._encode(portion), _ID_LISTS) for portion in decoded]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words."""
+        # The words that were met first tend to be the common ones, so the later half is what is forgotten.
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        known = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, *self._encode_anew(words.take(new))])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        return self._ids.take(places)
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
+        """The ids of each UTF-8 text in order, a few megabytes at a time."""
+        for portion in _portions(texts.cast(pa.large_binary()), _TEXT_BYTES_AT_ONCE):
+            if not self._wordwise:
+                yield from self._encode_anew(portion)
+                continue
+            words, text_edges = _cut_before_spaces(portion)
+            coded = words.dictionary_encode()
+            ids = self._look_up(coded.dictionary).take(coded.indices)
+            yield pa.LargeListArray.from_arrays(ids.offsets.take(text_edges), ids.values)
 
 
 class DocumentEncoder:
     """Turns documents into ids with the ``tokenizers`` library, without truncation, padding or added specials."""
 
     def __init__(self, definition: str, end_id: int):
+        # A task has one core, and the library would start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._end = pack_ids([end_id])
-        self._encode_text = word_by_word(self._encode, json.loads(definition))
-
-    def _encode(self, text: str) -> bytes:
-        return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text followed by the end id, as ``ID_TYPE`` bytes."""
-        return self._encode_text(text.decode(errors="replace")) + self._end
+        self._end = np.array([end_id], ID_TYPE)
+        self._wordwise = WordwiseEncoder(self._encode, json.loads(definition))
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, np.ndarray]]:
+        """For each row of ``sharded_texts``: its shard, its ``doc_id`` and its ids followed by the end id."""
+        for batch in batches:
+            encoded = (ids for portion in self._wordwise.encode(batch["text"]) for ids in portion)
+            for shard, doc_id, ids in zip(batch["shard"].to_pylist(), batch["doc_id"].to_pylist(), encoded):
+                yield shard, doc_id, np.concatenate([ids.values.to_numpy().astype(ID_TYPE), self._end])
