@@ -19,7 +19,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from nextbuy.llm.columns import constant_array
+from nextbuy.llm.columns import constant_array, let
 from nextbuy.llm.tokenizing import WordwiseEncoder, read_definition
 from nextbuy.llm.workers import PerWorker, text_bytes
 
@@ -146,9 +146,10 @@ class BytePairCodec:
             token_of[added["id"]] = "" if skip_special_tokens and added["special"] else added["content"]
         tokens = [token_of.get(number, "") for number in range(max(token_of) + 1)]
 
+        def spelled(spellings: list[str]) -> Column:
+            return let(constant_array(spellings, "string"), lambda table: F.transform(ids, lambda n: F.get(table, n)))
+
         if not self._settings["decoder"]:
-            table = constant_array(tokens, "string")
-            return F.array_join(F.array_remove(F.transform(ids, lambda number: F.get(table, number)), ""), " ")
-        table = constant_array(_as_latin1(tokens), "string")
-        joined = F.array_join(F.transform(ids, lambda number: F.get(table, number)), "")
-        return F.make_valid_utf8(F.encode(joined, "ISO-8859-1").cast("string"))
+            return F.array_join(F.array_remove(spelled(tokens), ""), " ")
+        utf8 = F.encode(F.array_join(spelled(_as_latin1(tokens)), ""), "ISO-8859-1")
+        return F.make_valid_utf8(utf8.cast("string"))
