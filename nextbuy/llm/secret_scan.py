@@ -51,9 +51,7 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
     Findings of one kind never overlap, but several kinds may report one secret. An ``assign`` finding covers the
     name as well as the value. A null or empty text has an empty array, and repeated rows stay repeated.
     """
-    spans = per_text(
-        lambda text: scanner.spans(text.decode(errors="replace")), "array<struct<kind: string, start: int, end: int>>"
-    )
+    spans = per_text(lambda text: scanner.spans(text.decode()), "array<struct<kind: string, start: int, end: int>>")
     return docs.withColumn("secrets", spans)
 
 
@@ -64,7 +62,7 @@ def redact_secrets(docs: DataFrame, scanner: SecretScanner, placeholder: str = "
     """
 
     def redacted(utf8: bytes) -> str | None:
-        text = utf8.decode(errors="replace")
+        text = utf8.decode()
         kept, reach = [], 0
         for _, start, end in scanner.spans(text):
             if start >= reach:

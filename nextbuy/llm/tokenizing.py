@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from nextbuy.sources.files import read_text
 
@@ -19,8 +20,9 @@ ID_TYPE = "<u4"
 ID_BYTES = 4
 
 _ID_LISTS = pa.large_list(pa.int32())
-_TEXT_BYTES_AT_ONCE = 6 << 20
+_TEXT_BYTES_AT_ONCE = 12 << 20
 _WORD_BYTES_AT_ONCE = 64 << 10
+_WORDS_PER_CALL = 64
 _REMEMBERED_BYTES = 64 << 20
 
 # The last two bytes of each white-space character beyond ASCII, as a number.
@@ -47,6 +49,15 @@ def read_definition(spark: SparkSession, path: str) -> str:
     return Path(folder, path).read_text(encoding="utf-8")
 
 
+def is_byte_level_bpe(settings: dict) -> bool:
+    """Whether a tokenizer merges over an alphabet that has a character for every byte."""
+    model, splitters = settings["model"], _steps(settings["pre_tokenizer"], "pretokenizers")
+    if model["type"] != "BPE" or not splitters or splitters[-1]["type"] != "ByteLevel":
+        return False
+    endings = {"", model["end_of_word_suffix"] or ""}
+    return all(byte + ending in model["vocab"] for byte in ByteLevel.alphabet() for ending in endings)
+
+
 def _steps(step: dict | None, members: str) -> list[dict]:
     return step.get(members, [step]) if step else []
 
@@ -62,7 +73,7 @@ def _splits_at_spaces(settings: dict) -> bool:
     return (
         (by_bytes or by_words)
         and all(step in _WORDWISE_NORMALIZERS for step in _steps(settings["normalizer"], "normalizers"))
-        and not any(token["rstrip"] or " " in token["content"] for token in settings["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in settings["added_tokens"])
     )
 
 
@@ -73,35 +84,49 @@ def _portions(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
-def _cut_before_spaces(texts: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
-    """UTF-8 texts cut in front of each space that follows a word, and where each text's parts begin and end."""
+def _end_to_end(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and the places where the texts begin and end."""
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _cut(data: np.ndarray, edges: np.ndarray) -> pa.LargeBinaryArray:
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+
+
+def _word_gaps(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 bytes, whether it lies between a word and a space."""
     spaces = np.flatnonzero((data[2:] == ord(" ")) & (data[1:-1] > ord(" "))) + 2
     endings = data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1]
-    is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[spaces[~np.isin(endings, _WIDE_SPACE_ENDINGS)]] = True
-    is_edge[offsets - offsets[0]] = True
-    edges = np.flatnonzero(is_edge)
-    parts = pa.Array.from_buffers(texts.type, len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
-    return parts, np.searchsorted(edges, offsets - offsets[0])
+    is_gap = np.zeros(len(data) + 1, bool)
+    is_gap[spaces[~np.isin(endings, _WIDE_SPACE_ENDINGS)]] = True
+    return is_gap
 
 
 class WordwiseEncoder:
     """Encodes texts by looking their words up, so that ``encode`` sees only the words that are new.
 
     It remembers a bounded number of bytes. If a tokenizer's ``settings`` don't allow cutting between words,
-    ``encode`` gets whole texts instead.
+    ``encode`` gets whole texts instead. ``token_bytes`` may tell how many bytes of the text each id stands for; many
+    words are then encoded as one text, and their ids are told apart afterwards.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], settings: dict):
-        self._encode, self._wordwise = encode, _splits_at_spaces(settings)
+    def __init__(self, encode: Callable[[list[str]], Iterable], settings: dict, token_bytes: np.ndarray | None = None):
+        self._encode, self._wordwise, self._token_bytes = encode, _splits_at_spaces(settings), token_bytes
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
 
-    def _encode_anew(self, texts: pa.Array) -> list[pa.Array]:
-        portions = _portions(texts, _WORD_BYTES_AT_ONCE)
-        decoded = ([text.decode(errors="replace") for text in portion.to_pylist()] for portion in portions)
-        return [pa.array(self._encode(portion), _ID_LISTS) for portion in decoded]
+    def _encode_each(self, texts: pa.Array) -> list[pa.Array]:
+        portions = _portions(texts.cast(pa.large_string()), _WORD_BYTES_AT_ONCE)
+        return [pa.array(self._encode(portion.to_pylist()), _ID_LISTS) for portion in portions]
+
+    def _encode_words(self, words: pa.Array) -> list[pa.Array]:
+        if self._token_bytes is None or not len(words):
+            return self._encode_each(words)
+        data, edges = _end_to_end(words)
+        can_join = _word_gaps(data)[edges] & (np.arange(len(edges)) % _WORDS_PER_CALL > 0)
+        ids = pa.concat_arrays(self._encode_each(_cut(data, edges[~can_join]))).flatten()
+        token_ends = np.cumsum(self._token_bytes[ids.to_numpy()])
+        return [pa.LargeListArray.from_arrays(np.searchsorted(token_ends, edges, "right"), ids)]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words."""
@@ -114,7 +139,7 @@ class WordwiseEncoder:
         places[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, *self._encode_anew(words.take(new))])
+        self._ids = pa.concat_arrays([self._ids, *self._encode_words(words.take(new))])
         self._words = pa.concat_arrays([self._words, words.take(new)])
         return self._ids.take(places)
 
@@ -122,12 +147,26 @@ class WordwiseEncoder:
         """The ids of each UTF-8 text in order, a few megabytes at a time."""
         for portion in _portions(texts.cast(pa.large_binary()), _TEXT_BYTES_AT_ONCE):
             if not self._wordwise:
-                yield from self._encode_anew(portion)
+                yield from self._encode_each(portion)
                 continue
-            words, text_edges = _cut_before_spaces(portion)
-            coded = words.dictionary_encode()
+            data, text_edges = _end_to_end(portion)
+            is_edge = _word_gaps(data)
+            is_edge[text_edges] = True
+            edges = np.flatnonzero(is_edge)
+            coded = _cut(data, edges).dictionary_encode()
             ids = self._look_up(coded.dictionary).take(coded.indices)
-            yield pa.LargeListArray.from_arrays(ids.offsets.take(text_edges), ids.values)
+            yield pa.LargeListArray.from_arrays(ids.offsets.take(np.searchsorted(edges, text_edges)), ids.values)
+
+
+def _token_bytes(settings: dict) -> np.ndarray | None:
+    """The number of bytes behind each id, if the tokens always spell out the text exactly."""
+    model = settings["model"]
+    respelled = settings["normalizer"] or model.get("end_of_word_suffix") or model.get("continuing_subword_prefix")
+    if respelled or not is_byte_level_bpe(settings) or settings["pre_tokenizer"]["type"] != "ByteLevel":
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
 class DocumentEncoder:
@@ -140,7 +179,8 @@ class DocumentEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._end = np.array([end_id], ID_TYPE)
-        self._wordwise = WordwiseEncoder(self._encode, json.loads(definition))
+        settings = json.loads(definition)
+        self._wordwise = WordwiseEncoder(self._encode, settings, _token_bytes(settings))
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

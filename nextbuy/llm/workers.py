@@ -13,8 +13,8 @@ from nextbuy.llm.columns import whole_text
 
 
 def text_bytes(text: Column | str = "text") -> Column:
-    """A text's UTF-8 bytes. Handing over bytes keeps a badly encoded text from failing its whole batch."""
-    return whole_text(text).cast("binary")
+    """A text's UTF-8 bytes, with U+FFFD in place of any that are invalid."""
+    return F.make_valid_utf8(whole_text(text)).cast("binary")
 
 
 def per_text(compute: Callable[[bytes], Any], result_type: str, text: Column | str = "text") -> Column:
