@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.llm.shards import SHARD_DOCUMENTS, sharded_texts
-from nextbuy.llm.tokenizing import ID_BYTES, ID_TYPE, DocumentEncoder, read_definition
+from nextbuy.llm.tokenizing import ID_BYTES, DocumentEncoder, read_definition
 from nextbuy.llm.workers import PerWorker
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"

@@ -128,7 +128,8 @@ def spot_classes(docs: DataFrame, threshold: float = 0.8, **options) -> DataFram
         raise ValueError("The threshold must be above 0 and at most 1.")
     printed = docs.select(identity().alias("document"), spot_signatures(**options).alias("signatures"))
     printed = spool(printed.withColumn("digest", F.md5(F.array_join("signatures", ","))))
-    sets = spool(printed.groupBy("digest").agg(F.min("document").alias("node"), F.first("signatures").alias("signatures")))
+    copies = printed.groupBy("digest")
+    sets = spool(copies.agg(F.min("document").alias("node"), F.first("signatures").alias("signatures")))
 
     index = spool(_pruned_index(sets, threshold))
     with_head = lookup(index, index.groupBy("list").agg(F.min("node").alias("partner")), "list", "inner")

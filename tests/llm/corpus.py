@@ -49,7 +49,7 @@ ODD_ROWS = [
     (5, _ORDINARY),
     (6, "One line only"),
     (6, "One line only"),
-    (7, "Ünï ΟΔΟΣ İstanbul é 日本語。😀  x  \x1f \x00 it's 12.5%  end "),
+    (7, "Ünï ΟΔΟΣ İstanbul e\u0301 日本語。😀\u00a0 x\u2028 \x1f \x00 it's 12.5%  end "),
     (7, "Another text under the same id."),
     (2**62, "a <|endoftext|>  <|startoftext|>b </w>"),
 ]

@@ -11,8 +11,16 @@ from nextbuy.llm.jaccard_join import JaccardSettings, drop_near_duplicates, jacc
 from nextbuy.llm.minhash import Banding, MinHasher
 from nextbuy.llm.tiles import shared_counts
 from nextbuy.scratch import literal_table
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, prose, similar_pairs, smallest_linked_ids
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_ROWS,
+    documents,
+    edited,
+    prose,
+    similar_pairs,
+    smallest_linked_ids,
+    with_clashes,
+)
 from tests.support import records, rows_of
 
 

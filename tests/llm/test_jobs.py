@@ -61,7 +61,8 @@ def test_token_reports_by_hand(spark, tiny_dir):
         (2, 2, sha256("3306 1002"), sha256("hello</w> world</w>")),
     ]
     hello = [15496, 220, 2159]
-    assert rows_of(jobs.export_token_files(spark, tiny_dir))[:2] == [(1, 0, 1, crc32([0])), (2, 1, 4, crc32([*hello, 0]))]
+    stored = rows_of(jobs.export_token_files(spark, tiny_dir))
+    assert stored[:2] == [(1, 0, 1, crc32([0])), (2, 1, 4, crc32([*hello, 0]))]
     assert rows_of(jobs.packed_pieces(spark, tiny_dir))[:2] == [
         (1, 0, 1, crc32([1]), 1, 0, 0),
         (2, 0, 4, crc32([*hello, 1]), 4, 0, 1),

@@ -38,7 +38,7 @@ def labels_table(spark, rows):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["a ", "a ", "a a a b ", "é#\t", "\n", "\r\n", " ", "\x1f", "<😀>"])).map("".join))
+@given(st.lists(st.sampled_from(["a ", "a ", "a a a b ", "é#\t", "\n", "\r\n", "\u00a0", "\x1f", "<😀>"])).map("".join))
 def test_counts_follow_their_definitions(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
@@ -59,7 +59,7 @@ def test_the_default_rules_keep_prose_and_reject_junk(spark):
 def test_odd_rows_get_a_verdict(odd_docs, no_docs):
     judged = records(apply_quality_rules(with_clashes(odd_docs, "kept", "n_words"), report=["n_words"]))
     assert Counter(row["doc_id"] for row in judged if row["kept"]) == Counter([None, 2, 4, 5])
-    assert sorted(row["n_words"] for row in judged) == sorted(len((text or "").encode().split()) for _, text in ODD_ROWS)
+    assert [row["n_words"] for row in judged] == [len((text or "").encode().split()) for _, text in ODD_ROWS]
     assert all(row["kept"] == (row["failed_rule"] is None) and row["odd.name"] == "odd.name" for row in judged)
     assert apply_quality_rules(no_docs).collect() == []
 

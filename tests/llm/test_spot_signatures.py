@@ -55,7 +55,8 @@ def test_a_frame_without_anchors_leaves_the_fingerprint_alone(spark):
 @pytest.mark.parametrize("threshold", [0.0, 0.44, 0.8, 1.0])
 def test_pruning_loses_no_similar_pair(spark, threshold):
     sizes = list(itertools.product(range(51), repeat=2))
-    nested = literal_table(spark, [(a, b, [*range(a)], [*range(b)]) for a, b in sizes], "a int, b int, x array<long>, y array<long>")
+    schema = "a int, b int, x array<long>, y array<long>"
+    nested = literal_table(spark, [(a, b, [*range(a)], [*range(b)]) for a, b in sizes], schema)
     exact = {(a, b): min(a, b) / max(a, b) if a or b else 1.0 for a, b in sizes}
     result = rows_of(nested.select("a", "b", pruned_jaccard(F.col("x"), F.col("y"), threshold)))
     assert result == [(*pair, value if value >= threshold else 0.0) for pair, value in exact.items()]
