@@ -6,6 +6,8 @@
 3. A large group is cut into blocks, and each pair of blocks is a tile that one task verifies on the full sets. A tile
    returns a link count and a local root for each node, never the pairs.
 4. The local roots are joined up into connected components.
+
+Buckets, candidates and keepers all grow with the corpus, so they are joined by shuffle and never broadcast.
 """
 
 from dataclasses import dataclass
@@ -63,7 +65,7 @@ def _seat(nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
         members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("key").alias("leader")).where("size > 1")
     )
     seats = spool(
-        salted_lookup(members, buckets.drop("size"), ["bucket"], buckets, ["key"], "inner")
+        salted_lookup(members, buckets.drop("size").hint("merge"), ["bucket"], buckets, ["key"], "inner")
         .groupBy("leader", "key", "n_grams")
         .agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("seated"))
     )
@@ -77,7 +79,7 @@ def _verify(docs: DataFrame, nodes: DataFrame, settings: JaccardSettings) -> Dat
     # A node has at most one seat per band.
     seats = _seat(nodes, settings).groupBy("key").agg(F.collect_list(F.struct("leader", "seated", "blocks")))
     candidates = nodes.select("node.key", "node", "copies", "buckets").join(seats.toDF("key", "seats"), "key")
-    texts = docs.select(row_key().alias("key"), "text").join(candidates, "key").dropDuplicates(["key"])
+    texts = docs.select(row_key().alias("key"), "text").join(candidates.hint("merge"), "key").dropDuplicates(["key"])
     grams = per_text(lambda text: gram_set(text, settings.gram_words).view(np.int64), "array<long>")
 
     own, other = F.pmod("key", "blocks"), F.col("other")
@@ -142,4 +144,4 @@ def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSet
     key = unused_name(docs, "_key")
     _, classes = _classify(docs, settings)
     keepers = classes.where(F.col("node") == F.col("root")).select(F.col("node.key").alias(key))
-    return docs.withColumn(key, row_key()).join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)
+    return docs.withColumn(key, row_key()).join(keepers.hint("merge"), key, "left_semi").dropDuplicates([key]).drop(key)
