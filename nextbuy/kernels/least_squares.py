@@ -3,14 +3,22 @@
 Given the vectors ``Y`` of a row's partners and their confidences ``c``, the row's best vector solves
 ``(base + Y' diag(c - 1) Y) x = Y' c``. ``base`` is the Gram matrix of the whole other side plus the penalty
 (Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback Datasets", 2008).
+
+A huge confidence would drown all other terms of that sum. So such pairs are summed apart, in tiers by their order of
+magnitude, and each equation is divided by the largest confidence in it. Any confidence is thus used as given.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 from nextbuy.kernels.arrays import from_matrix, ragged, to_matrix
 
 _VALUES_AT_ONCE = 1 << 20
+_HUGE_CONFIDENCE = 1e8
+_DIGITS_PER_TIER = 4
+_ROUNDING_NOISE = 1e-14
 
 
 def _solve_alike(partners: np.ndarray, confidence: np.ndarray, base: np.ndarray, inverse: np.ndarray) -> np.ndarray:
@@ -25,9 +33,56 @@ def _solve_alike(partners: np.ndarray, confidence: np.ndarray, base: np.ndarray,
     return spread.transpose(0, 2, 1) @ mix
 
 
+def _tier_sums(partners: np.ndarray, confidences: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+    """Each tier's scale and, in units of it, its matrix, right-hand side and confidence; then its partner count."""
+    magnitudes = 10.0 ** (_DIGITS_PER_TIER * np.floor(np.log10(confidences) / _DIGITS_PER_TIER))
+    scales = np.where(confidences < _HUGE_CONFIDENCE, 1.0, magnitudes)
+    for scale in np.unique(scales).tolist():
+        vectors = partners[scales == scale].astype(np.float64)
+        confidence = confidences[scales == scale] / scale if np.isfinite(scale) else np.ones(len(vectors))
+        matrix = (vectors.T * (confidence - 1 / scale)) @ vectors
+        yield scale, np.concatenate([matrix.ravel(), confidence @ vectors, [confidence.sum(), len(confidence)]])
+
+
+def _solve_tiers(tiers: dict[float, np.ndarray], base: np.ndarray) -> tuple[np.ndarray, float]:
+    """A row's best vector and its loss, from its ``_tier_sums``.
+
+    From the top, each huge tier claims the directions that its partners span and no higher tier has claimed. In that
+    basis a tier has no say beyond the directions claimed so far, so its rounding errors can't swamp a lower one.
+    """
+    width = len(base)
+    basis, owners, claimed, terms = np.eye(width), np.ones(width), 0, []
+    for scale in sorted(tiers, reverse=True):
+        cells, target, (total, count) = np.split(tiers[scale], [width * width, -2])
+        matrix, free = cells.reshape(width, width), basis[:, claimed:]
+        if scale > 1:
+            strengths, directions = np.linalg.eigh(free.T @ matrix @ free)
+            basis[:, claimed:] = free @ directions[:, ::-1]
+            spanned = np.count_nonzero(strengths > _ROUNDING_NOISE * np.trace(matrix))
+            owners[claimed : claimed + spanned] = scale
+            claimed += spanned
+        terms.append((scale, claimed if scale > 1 else width, matrix, target, total, count))
+
+    system, right = basis.T @ base @ basis / owners[:, None], np.zeros(width)
+    for scale, reach, matrix, target, _, _ in terms:
+        span = basis[:, :reach]
+        weights = np.divide(scale, owners[:reach], out=np.ones(reach), where=owners[:reach] != scale)
+        system[:reach, :reach] += weights[:, None] * (span.T @ matrix @ span)
+        right[:reach] += weights * (target @ span)
+    vector = basis @ np.linalg.solve(system, right)
+
+    loss = float(vector @ base @ vector)
+    for scale, _, matrix, target, total, count in terms:
+        misfit = float(total - 2 * target @ vector + vector @ matrix @ vector)
+        # A pair that is fitted exactly only takes back the 1 that ``base`` has charged for it.
+        loss += scale * misfit if scale == 1 or abs(misfit) > 100 * _ROUNDING_NOISE * total else -count
+    return vector, loss
+
+
 def _solved(rows: pa.Table, vectors: np.ndarray, losses: np.ndarray, counts: np.ndarray) -> pa.Table:
-    columns = {"n_pairs": counts.astype(np.int64), "vector": from_matrix(vectors), "loss": losses}
-    return pa.table({"lang": rows["lang"], "id": rows["id"], **columns})
+    carried = {"lang": rows["lang"], "id": rows["id"], "needed_by": rows["needed_by"].cast(pa.list_(pa.int32()))}
+    columns = {"vector": from_matrix(vectors), "n_pairs": counts.astype(np.int64), "loss": losses}
+    return with_gram(pa.table(carried | columns))
 
 
 def solve_rows(rows: pa.Table, ids: np.ndarray, fixed: np.ndarray, base: np.ndarray) -> pa.Table:
@@ -36,8 +91,9 @@ def solve_rows(rows: pa.Table, ids: np.ndarray, fixed: np.ndarray, base: np.ndar
     places, confidences = np.searchsorted(ids, partner_ids), ragged(rows["confidences"])[1]
     starts, inverse = np.cumsum(counts) - counts, np.linalg.inv(base)
     vectors, losses = np.empty((len(counts), len(base)), fixed.dtype), np.empty(len(counts))
+    ordinary = np.maximum.reduceat(confidences, starts) < _HUGE_CONFIDENCE
     for count in np.unique(counts).tolist():
-        alike = np.flatnonzero(counts == count)
+        alike = np.flatnonzero(ordinary & (counts == count))
         step = max(1, _VALUES_AT_ONCE // (count * len(base)))
         for first in range(0, len(alike), step):
             chosen = alike[first : first + step]
@@ -46,30 +102,47 @@ def solve_rows(rows: pa.Table, ids: np.ndarray, fixed: np.ndarray, base: np.ndar
             solution = _solve_alike(partners, confidence, base, inverse)
             vectors[chosen] = solution[:, :, 0]
             losses[chosen] = (confidence * (1 - partners @ solution)).sum(axis=(1, 2))
+    for row in np.flatnonzero(~ordinary):
+        cells = slice(starts[row], starts[row] + counts[row])
+        vectors[row], losses[row] = _solve_tiers(dict(_tier_sums(fixed[places[cells]], confidences[cells])), base)
     return _solved(rows, vectors, losses, counts)
 
 
 def slice_sums(rows: pa.Table, ids: np.ndarray, fixed: np.ndarray) -> pa.Table:
-    """What each slice of a long row adds to its equations: matrix, right-hand side, confidence and partner count."""
+    """What each slice of a long row adds to its equations: the ``scale`` and ``sums`` of each of its tiers."""
     counts, partner_ids = ragged(rows["partners"])
     ends = np.cumsum(counts)[:-1]
-    sums = []
-    for partner_slice, confidence in zip(np.split(partner_ids, ends), np.split(ragged(rows["confidences"])[1], ends)):
-        partners = fixed[np.searchsorted(ids, partner_slice)].astype(np.float64)
-        matrix = (partners.T * (confidence - 1)) @ partners
-        sums.append(np.concatenate([matrix.ravel(), confidence @ partners, [confidence.sum(), len(confidence)]]))
-    return pa.table({"lang": rows["lang"], "id": rows["id"], "sums": from_matrix(np.array(sums))})
+    places = np.split(np.searchsorted(ids, partner_ids), ends)
+    confidences = np.split(ragged(rows["confidences"])[1], ends)
+    tiers = [(row, *tier) for row in range(len(rows)) for tier in _tier_sums(fixed[places[row]], confidences[row])]
+    owners, scales, sums = map(np.array, zip(*tiers))
+    keys = {name: rows[name].take(owners) for name in ("lang", "id")}
+    return pa.table({**keys, "scale": scales, "sums": from_matrix(sums)})
 
 
 def solve_sums(rows: pa.Table, base: np.ndarray, dtype: np.dtype) -> pa.Table:
-    """Like ``solve_rows``, for long rows whose ``slice_sums`` have been added up."""
-    width = len(base)
-    matrices, targets, totals = np.split(to_matrix(rows["sums"]), [width * width, -2], axis=1)
-    vectors = np.linalg.solve(base + matrices.reshape(-1, width, width), targets[:, :, None])[:, :, 0]
-    return _solved(rows, vectors.astype(dtype), totals[:, 0] - (targets * vectors).sum(axis=1), totals[:, 1])
+    """Like ``solve_rows``, for long rows whose ``slice_sums`` have been added up into a list of ``tiers``."""
+    solutions = []
+    for listed in rows["tiers"]:
+        tiers = {tier["scale"].as_py(): tier["sums"].values.to_numpy() for tier in listed}
+        solutions.append((*_solve_tiers(tiers, base), sum(sums[-1] for sums in tiers.values())))
+    vectors, losses, counts = map(np.array, zip(*solutions))
+    return _solved(rows, vectors.astype(dtype), losses, counts)
 
 
 def gram(vectors: np.ndarray) -> np.ndarray:
     """The sum of the vectors' outer products, in double precision."""
     precise = vectors.astype(np.float64, copy=False)
     return precise.T @ precise
+
+
+def with_gram(rows: pa.Table) -> pa.Table:
+    """Put the bytes of the rows' ``gram`` on the first of them, while their vectors are at hand anyway."""
+    cells = gram(to_matrix(rows["vector"])).tobytes()
+    return rows.append_column("gram", pa.array([cells] + [None] * (len(rows) - 1), pa.binary()))
+
+
+def add_grams(parts: pa.Table) -> np.ndarray:
+    """The sum of partial Gram matrices. They are added by ``id``, so that even the rounding is reproducible."""
+    total = sum(np.frombuffer(part.as_buffer()) for part in parts.sort_by("id")["gram"])
+    return total.reshape(round(len(total) ** 0.5), -1)

@@ -7,7 +7,7 @@ a stall of the local socket that some Linux kernels show when a worker writes mu
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,27 +37,28 @@ def map_groups(
     return rows.mapInArrow(run, schema)
 
 
+def by_block(rows: DataFrame, blocks: int) -> DataFrame:
+    """Give each ``block`` a partition. The caller numbers the blocks from 0 and bounds their size."""
+    # Two sides may stem from one table. Naming the columns anew keeps Spark from confusing them.
+    numbered = rows.withColumn("block", F.col("block").cast("int")).toDF(*rows.columns)
+    return numbered.repartitionById(min(max(1, blocks), _MAX_TASKS), "block")
+
+
 def pair_blocks(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    blocks: int,
     kernel: Callable[[tuple, pa.Table, pa.Table], pa.Table],
     schema: str | StructType,
 ) -> DataFrame:
-    """Bring both sides' rows of each ``block`` to one task, and call ``kernel`` with each key and its rows of both.
+    """Within each block, call ``kernel`` with each key and its rows of both sides. A key that lacks one gives nothing.
 
-    The caller numbers the blocks from 0 and bounds their size. A key that lacks either side gives nothing.
+    Both sides should be arranged ``by_block`` alike, and are then not shuffled again.
     """
 
-    def by_block(rows: DataFrame) -> GroupedData:
-        # Both sides may stem from one table. Naming the columns anew keeps Spark from confusing them.
-        numbered = rows.withColumn("block", F.col("block").cast("int")).toDF(*rows.columns)
-        return numbered.repartitionById(min(max(1, blocks), _MAX_TASKS), "block").groupBy("block")
-
     def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
         partners = dict(groups(right_rows, keys))
         results = [kernel(key, group, partners[key]) for key, group in groups(left_rows, keys) if key in partners]
         return pa.concat_tables(results) if results else pa.table({})
 
-    return by_block(left).cogroup(by_block(right)).applyInArrow(run, schema)
+    return left.groupBy("block").cogroup(right.groupBy("block")).applyInArrow(run, schema)

@@ -3,12 +3,16 @@
 One model is fitted per ``lang``, and all of them advance in the same Spark jobs. Each step solves every row of one
 side, sessions or items, against the fixed vectors of the other side. Folding in new sessions is one such step.
 
+Each side's partner lists are laid out in blocks once, and stay where they are. Session vectors are shuffled to the
+blocks that need them. So are item vectors, unless they are few enough to be broadcast.
+
 MLlib's ALS is not used because it can't fold in, start from given vectors or report its loss, takes only 32-bit
 ids, and sends all sessions of a popular item to a single task.
 """
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -18,20 +22,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.kernels.arrays import from_matrix, groups, sorted_vectors, to_matrix
-from nextbuy.kernels.least_squares import gram, slice_sums, solve_rows, solve_sums
-from nextbuy.operators.blocks import map_groups, pair_blocks
+from nextbuy.kernels.arrays import groups, sorted_vectors
+from nextbuy.kernels.least_squares import add_grams, gram, slice_sums, solve_rows, solve_sums, with_gram
+from nextbuy.operators.blocks import by_block, map_groups, pair_blocks
 from nextbuy.operators.joins import lookup
-from nextbuy.scratch import prompt_cleanup, spool, stage
+from nextbuy.scratch import spool, stage
 from nextbuy.session import side_by_side
 from nextbuy.settings import ALL_LANGUAGES, broadcast_bytes, task_bytes
 
-# A pair this certain is already fitted exactly. Going higher would only make its equations singular.
-MAX_CONFIDENCE = 1e12
-
 _MIN_PAIRS_PER_TASK = 2_000
-_MAX_PAIRS_PER_TASK = 2_000_000
+_GRAMS_COLLECTED = 64
 _DTYPES = {"float": np.dtype(np.float32), "double": np.dtype(np.float64)}
+_SOLVED = "lang string, id long, needed_by array<int>, vector array<{}>, n_pairs long, loss double, gram binary"
+_SLICE_SUMS = "lang string, id long, scale double, sums array<double>"
 
 # Gets a language, some of its rows, and the ascending ids and the vectors of at least those rows' partners.
 RowKernel = Callable[[str, pa.Table, np.ndarray, np.ndarray], pa.Table]
@@ -62,26 +65,33 @@ def _element_type(vectors: DataFrame) -> str:
     return vectors.schema["vector"].dataType.elementType.simpleString()
 
 
-def _busy_cores(rows: DataFrame, pairs: int) -> int:
-    return max(1, min(rows.sparkSession.sparkContext.defaultParallelism, pairs // _MIN_PAIRS_PER_TASK))
-
-
-class _Rows:
-    """Rows to solve, with arrays of their ``partners`` and ``confidences``."""
-
-    def __init__(self, table: DataFrame, pairs: int, pairs_per_block: int):
-        self.table = table
-        self.blocks = max(_busy_cores(table, pairs), math.ceil(pairs / pairs_per_block))
+class _Blocks:
+    """How the rows of one side are dealt to blocks, each with about as many pairs as a task should hold.
 
-    @cached_property
-    def in_blocks(self) -> DataFrame:
-        """The rows with their ``block``. The slices of one row differ in their first partner, and so spread out."""
-        return self.table.withColumn("block", F.pmod(F.xxhash64("id", F.col("partners")[0]), self.blocks))
+    A row with more partners than that, such as a promoted item, is cut into slices that lie in different blocks.
+    """
 
-    @cached_property
-    def wanted(self) -> DataFrame:
-        """Which partners each block needs. This stays the same through all iterations."""
-        return stage(self.in_blocks.select("lang", "block", F.explode("partners").alias("id")).distinct())
+    def __init__(self, pairs: DataFrame, row: str, partner: str, width: int):
+        spark = pairs.sparkSession
+        self.row, self.partner = row, partner
+        limit = max(1, task_bytes(spark) // (8 * width))
+        degrees = pairs.groupBy("lang", row).count()
+        sizes = degrees.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+        self.rows, total, longest = (size or 0 for size in sizes)
+        busy_cores = min(spark.sparkContext.defaultParallelism, total // _MIN_PAIRS_PER_TASK)
+        self.count = max(1, busy_cores, math.ceil(total / limit))
+        self.has_slices = longest > limit
+        if self.has_slices:
+            slices = F.ceil(F.col("count") / limit).alias("slices")
+            self._long_rows = spool(degrees.select("lang", row, slices).where("slices > 1"))
+
+    def place(self, pairs: DataFrame, name: str) -> DataFrame:
+        """Add each pair's block as the column ``name``, and whether its row is ``sliced``."""
+        if self.has_slices:
+            pairs = lookup(pairs, self._long_rows, ["lang", self.row])
+        slices = F.coalesce("slices", F.lit(1)) if self.has_slices else F.lit(1)
+        block = F.pmod(F.xxhash64(self.row), self.count) + F.pmod(F.xxhash64(self.partner, self.row), slices)
+        return pairs.withColumns({name: (block % self.count).cast("int"), "sliced": slices > 1}).drop("slices")
 
 
 class FixedVectors(Protocol):
@@ -90,101 +100,114 @@ class FixedVectors(Protocol):
     element_type: str
     grams: dict[str, np.ndarray]
 
-    def apply(self, rows: _Rows, kernel: RowKernel, schema: str) -> DataFrame:
-        """Run a kernel over rows of the other side, giving it their partners' vectors."""
+    def apply(self, rows: DataFrame, blocks: int, kernel: RowKernel, schema: str) -> DataFrame:
+        """Run a kernel over rows of the other side, which lie in ``blocks``, giving it their partners' vectors."""
 
     def release(self) -> None:
         """Free what the vectors occupy. Results of ``apply`` must have been staged by then."""
 
 
 class _BroadcastVectors:
-    """Fixed vectors that are few enough to send to every executor. Solving against them needs no shuffle."""
+    """Item vectors that are few enough to send to every executor. Solving against them needs no shuffle."""
 
     def __init__(self, vectors: DataFrame):
         self.element_type = _element_type(vectors)
-        by_lang = {lang: sorted_vectors(rows) for (lang,), rows in groups(vectors.toArrow(), ["lang"])}
+        collected = vectors.select("lang", "id", "vector").toArrow()
+        by_lang = {lang: sorted_vectors(rows) for (lang,), rows in groups(collected, ["lang"])}
         self.grams = {lang: gram(matrix) for lang, (_, matrix) in by_lang.items()}
         self._shared = vectors.sparkSession.sparkContext.broadcast(by_lang)
 
-    def apply(self, rows: _Rows, kernel: RowKernel, schema: str) -> DataFrame:
+    def apply(self, rows: DataFrame, blocks: int, kernel: RowKernel, schema: str) -> DataFrame:
         shared = self._shared
 
         def run(key: tuple, part: pa.Table) -> pa.Table:
             return kernel(key[0], part, *shared.value[key[0]])
 
-        return map_groups(rows.table, ["lang"], run, schema)
+        return map_groups(rows, ["lang"], run, schema)
 
     def release(self) -> None:
         self._shared.destroy()
 
 
 class _ShuffledVectors:
-    """Fixed vectors of any number. Each block of rows is sent the vectors of its own partners, once each."""
+    """Fixed vectors of any number, computed in ``parts``. Each block is sent those of its own partners, once each."""
 
-    def __init__(self, vectors: DataFrame):
-        def partial_gram(key: tuple, part: pa.Table) -> pa.Table:
-            return pa.table({"lang": list(key), "sums": from_matrix(gram(to_matrix(part["vector"])).reshape(1, -1))})
+    def __init__(self, vectors: DataFrame, parts: int):
+        def subtotal(some: pa.Table) -> pa.Table:
+            first = some.select(["lang", "id"]).sort_by("id").slice(0, 1)
+            return first.append_column("gram", pa.array([add_grams(some).tobytes()]))
 
         self.element_type = _element_type(vectors)
-        self._vectors = stage(vectors.select("lang", "id", "vector"))
-        parts = map_groups(self._vectors, ["lang"], partial_gram, "lang string, sums array<double>")
-        totals = _sum_arrays(parts, ["lang"])
-        self.grams = {lang: np.reshape(cells, (math.isqrt(len(cells)), -1)) for lang, cells in totals.collect()}
-
-    def apply(self, rows: _Rows, kernel: RowKernel, schema: str) -> DataFrame:
+        if "gram" not in vectors.columns:
+            schema = f"{vectors.schema.toNullable().toDDL()}, gram binary"
+            vectors = map_groups(vectors, ["lang"], lambda _, rows: with_gram(rows), schema)
+        self.table = stage(vectors)
+        partial = self.table.where("gram IS NOT NULL").select("lang", "id", "gram")
+        if parts > _GRAMS_COLLECTED:
+            lanes = partial.withColumn("lane", F.pmod(F.hash("id"), _GRAMS_COLLECTED)).groupBy("lang", "lane")
+            partial = lanes.applyInArrow(subtotal, "lang string, id long, gram binary")
+        self.grams = {lang: add_grams(rows) for (lang,), rows in groups(partial.toArrow(), ["lang"])}
+
+    def apply(self, rows: DataFrame, blocks: int, kernel: RowKernel, schema: str) -> DataFrame:
         def run(key: tuple, part: pa.Table, partners: pa.Table) -> pa.Table:
             return kernel(key[0], part, *sorted_vectors(partners))
 
-        # Spark guesses the size of an array column far too low, and would broadcast the vectors after all.
-        sent = self._vectors.hint("merge").join(rows.wanted, ["lang", "id"])
-        return pair_blocks(rows.in_blocks, sent, ["lang"], rows.blocks, run, schema)
+        if "needed_by" in self.table.columns:
+            sent = self.table.selectExpr("explode(needed_by) AS block", "lang", "id", "vector")
+        else:
+            wanted = rows.selectExpr("block", "lang", "explode(partners) AS id").distinct()
+            # Spark guesses the size of an array column far too low, and would broadcast the vectors after all.
+            sent = self.table.select("lang", "id", "vector").hint("merge").join(wanted, ["lang", "id"])
+        return pair_blocks(rows, by_block(sent, blocks), ["lang"], run, schema)
 
     def release(self) -> None:
-        prompt_cleanup(self._vectors.sparkSession)
+        """Spark's cleaner frees the checkpoint and the shuffle once nothing refers to them."""
 
 
-def _hold_fixed(vectors: DataFrame, count: int, width: int) -> FixedVectors:
-    """Compute ``count`` vectors and keep them for the next step, as a broadcast only if they fit the limit."""
+def _hold_items(vectors: DataFrame, count: int, width: int, parts: int) -> FixedVectors:
+    """Compute ``count`` item vectors and keep them for the next step, as a broadcast only if they fit the limit."""
     size = count * (8 + width * _DTYPES[_element_type(vectors)].itemsize)
-    return _BroadcastVectors(vectors) if size <= broadcast_bytes(vectors.sparkSession) else _ShuffledVectors(vectors)
+    fits = size <= broadcast_bytes(vectors.sparkSession)
+    return _BroadcastVectors(vectors) if fits else _ShuffledVectors(vectors, parts)
 
 
 class _Side:
-    """The observed pairs, arranged for solving one side: each row with arrays of its partners and confidences.
+    """The observed pairs, arranged for solving one side.
 
-    A row with more partners than a task should hold, such as a promoted item, is cut into slices. Each slice
-    contributes its part of the row's equations, and the parts are added up before the row is solved.
+    Each row has arrays of its ``partners`` and ``confidences``, and of the ``other`` side's blocks that it is
+    ``needed_by``. Each slice of a long row contributes its part of the row's equations, and the parts are added up.
     """
 
-    def __init__(self, pairs: DataFrame, row: str, partner: str, width: int):
-        limit = max(1, task_bytes(pairs.sparkSession) // (8 * width))
-        keys, is_long = ["lang", "id"], F.col("count") > limit
-        pairs = pairs.selectExpr("lang", f"{row} AS id", f"{partner} AS partner", "confidence")
-        degrees = pairs.groupBy(*keys).count()
-        sizes = degrees.agg(F.count("*"), F.sum("count"), F.sum(F.when(is_long, F.col("count")))).first()
-        self.count, total, sliced = (size or 0 for size in sizes)
-        if sliced:
-            piece = F.pmod(F.xxhash64("partner"), F.ceil(F.col("count") / limit))
-            pairs = lookup(pairs, spool(degrees.where(is_long)), keys).withColumn("slice", piece)
-            keys.append("slice")
-
-        tasks = max(_busy_cores(pairs, total), total // _MAX_PAIRS_PER_TASK)
-        entries = F.sort_array(F.collect_list(F.struct("partner", "confidence")))
-        lists = [entries["partner"].alias("partners"), entries["confidence"].alias("confidences")]
-        rows = stage(pairs.repartition(tasks, *keys).groupBy(*keys).agg(*lists))
-        self._whole = _Rows(rows.where("slice IS NULL") if sliced else rows, total - sliced, limit)
-        self._slices = _Rows(stage(rows.where("slice IS NOT NULL")), sliced, limit) if sliced else None
+    def __init__(self, pairs: DataFrame, blocks: _Blocks, other: _Blocks | None = None):
+        self.blocks, self._other_blocks = blocks, other.count if other else 1
+        pairs = other.place(pairs, "other_block") if other else pairs.withColumn("other_block", F.lit(0))
+        entries = F.sort_array(F.collect_list(F.struct(blocks.partner, "confidence")))
+        self.table = (
+            by_block(blocks.place(pairs, "block"), blocks.count)
+            .groupBy("block", "lang", F.col(blocks.row).alias("id"), "sliced")
+            .agg(
+                entries[blocks.partner].alias("partners"),
+                entries["confidence"].alias("confidences"),
+                F.collect_set("other_block").alias("needed_by"),
+            )
+            .sortWithinPartitions("block", "lang", "id")
+        )
+
+    def _for_all_blocks(self, long_rows: DataFrame) -> DataFrame:
+        return long_rows.withColumn("needed_by", F.sequence(F.lit(0), F.lit(self._other_blocks - 1)))
 
     def ids(self) -> DataFrame:
-        """Each row's ``lang`` and ``id``."""
-        ids = self._whole.table.select("lang", "id")
-        return ids if self._slices is None else ids.union(self._slices.table.select("lang", "id").distinct())
+        """Each row's ``lang``, ``id`` and ``needed_by``."""
+        ids = self.table.where("NOT sliced").select("lang", "id", "needed_by")
+        if not self.blocks.has_slices:
+            return ids
+        return ids.union(self._for_all_blocks(self.table.where("sliced").select("lang", "id").distinct()))
 
     def solve(self, fixed: FixedVectors, regularization: float) -> DataFrame:
         """Each row's best ``vector`` given the other side, with its ``n_pairs`` and its part of the ``loss``."""
         bases = {lang: matrix + regularization * np.eye(len(matrix)) for lang, matrix in fixed.grams.items()}
         dtype = _DTYPES[fixed.element_type]
-        schema = f"lang string, id long, n_pairs long, vector array<{fixed.element_type}>, loss double"
+        schema = _SOLVED.format(fixed.element_type)
 
         def whole(lang: str, rows: pa.Table, ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
             return solve_rows(rows, ids, vectors, bases[lang])
@@ -195,17 +218,19 @@ class _Side:
         def summed(key: tuple, rows: pa.Table) -> pa.Table:
             return solve_sums(rows, bases[key[0]], dtype)
 
-        solved = fixed.apply(self._whole, whole, schema)
-        if self._slices is None:
-            return solved
-        parts = fixed.apply(self._slices, sliced, "lang string, id long, sums array<double>")
-        return solved.union(map_groups(_sum_arrays(parts, ["lang", "id"]), ["lang"], summed, schema))
+        if not self.blocks.has_slices:
+            return fixed.apply(self.table, self.blocks.count, whole, schema)
+        solved = fixed.apply(self.table.where("NOT sliced"), self.blocks.count, whole, schema)
+        parts = fixed.apply(self.table.where("sliced"), self.blocks.count, sliced, _SLICE_SUMS)
+        totals = _sum_arrays(parts, ["lang", "id", "scale"])
+        long_rows = totals.groupBy("lang", "id").agg(F.collect_list(F.struct("scale", "sums")).alias("tiers"))
+        return solved.union(map_groups(self._for_all_blocks(long_rows), ["lang"], summed, schema))
 
 
 def _observed_pairs(interactions: DataFrame, alpha: float) -> DataFrame:
     """Pairs with their confidence, which never falls below the 1 of an unobserved pair."""
     lang = F.col("lang") if "lang" in interactions.columns else F.lit(ALL_LANGUAGES)
-    confidence = F.least(F.greatest(F.col("weight") * float(alpha), F.lit(1.0)), F.lit(MAX_CONFIDENCE))
+    confidence = F.greatest(F.col("weight") * float(alpha), F.lit(1.0))
     ids = [F.col(name).cast("long") for name in ("seq", "item_id")]
     return interactions.select(lang.alias("lang"), *ids, confidence.alias("confidence"))
 
@@ -224,7 +249,12 @@ class FactorModel:
 
     @cached_property
     def _fixed_items(self) -> FixedVectors:
-        return _hold_fixed(self.items.withColumnRenamed("item_id", "id"), self.items.count(), self.settings.factors)
+        vectors, count = self.items.selectExpr("lang", "item_id AS id", "vector"), self.items.count()
+        return _hold_items(vectors, count, self.settings.factors, parts=count)
+
+    def prepare_fold_in(self) -> FixedVectors:
+        """Arrange the item vectors for folding in now, rather than at the first ``fold_in``."""
+        return self._fixed_items
 
     def fold_in(self, interactions: DataFrame, alpha: float = 1) -> DataFrame:
         """Vectors for sessions that the model never saw, leaving the item vectors as they are.
@@ -233,41 +263,40 @@ class FactorModel:
         weights serve as confidences unscaled; pass the model's ``alpha`` to treat the sessions like fitted ones.
         """
         keys = ["lang", "item_id"]
-        known = lookup(_observed_pairs(interactions, alpha), self.items.select(*keys), keys, "left_semi")
-        side = _Side(stage(known), "seq", "item_id", self.settings.factors)
+        known = stage(lookup(_observed_pairs(interactions, alpha), self.items.select(*keys), keys, "left_semi"))
+        side = _Side(known, _Blocks(known, "seq", "item_id", self.settings.factors))
         return _factor_table(side.solve(self._fixed_items, self.settings.regularization), "seq")
 
 
 class _Alternation:
-    """A fit in progress, from the items' ``start`` vectors. Steps alternate between the sides, sessions first."""
+    """A fit in progress, from the items' ``start`` vectors. It holds cached tables until it is closed.
+
+    Caching keeps the partner lists in their blocks from step to step. A lost block is rebuilt from the staged pairs.
+    """
 
     def __init__(self, interactions: DataFrame, settings: AlsSettings, start: Column):
-        pairs = stage(_observed_pairs(interactions, settings.alpha))
+        pairs, spark = stage(_observed_pairs(interactions, settings.alpha)), interactions.sparkSession
+        roles = [("seq", "item_id"), ("item_id", "seq")]
+        sessions, items = side_by_side(spark, lambda names: _Blocks(pairs, *names, settings.factors), roles)
+        self._sides = _Side(pairs, sessions, items), _Side(pairs, items, sessions)
+        side_by_side(spark, lambda side: side.table.persist().count(), self._sides)
         self._settings = settings
-        self._next, self._last = side_by_side(
-            pairs.sparkSession,
-            lambda roles: _Side(pairs, *roles, settings.factors),
-            [("seq", "item_id"), ("item_id", "seq")],
-        )
-        self._latest = self._last.ids().withColumn("vector", start)
-        self.fixed: FixedVectors | None = None
+        self.items = self._sides[1].ids().withColumn("vector", start)
 
-    def step(self) -> None:
-        """Compute the latest side's vectors, hold them fixed, and set up the other side's solution against them."""
-        fixed = _hold_fixed(self._latest, self._last.count, self._settings.factors)
-        self.release()
-        self.fixed, self._latest = fixed, self._next.solve(fixed, self._settings.regularization)
-        self._next, self._last = self._last, self._next
+    def iterate(self) -> _ShuffledVectors:
+        """Solve the sessions against the ``items`` and return them, and set up the items' solution against those."""
+        sessions, items = self._sides
+        regularization = self._settings.regularization
+        fixed = _hold_items(self.items, items.blocks.rows, self._settings.factors, items.blocks.count)
+        solved = _ShuffledVectors(sessions.solve(fixed, regularization), sessions.blocks.count)
+        fixed.release()
+        self.items = items.solve(solved, regularization)
+        return solved
 
-    def keep(self) -> DataFrame:
-        """The latest step's solution, as a table that outlives the fit."""
-        self._latest = stage(self._latest)
-        return self._latest
-
-    def release(self) -> None:
-        """Free the fixed vectors."""
-        if self.fixed is not None:
-            self.fixed.release()
+    def close(self) -> None:
+        """Free the partner lists."""
+        for side in self._sides:
+            side.table.unpersist()
 
 
 def fit_als(interactions: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
@@ -277,14 +306,11 @@ def fit_als(interactions: DataFrame, settings: AlsSettings = AlsSettings()) -> F
     on the seed and their id alone, so the result doesn't depend on how the input is ordered or divided.
     """
     draw = f"CAST(xxhash64({settings.seed}L, id, factor) / pow(2, 63) / 100 AS float)"
-    fit = _Alternation(interactions, settings, F.expr(f"transform(sequence(1, {settings.factors}), factor -> {draw})"))
-    for _ in range(2 * settings.iterations - 1):
-        fit.step()
-    sessions = fit.keep()
-    fit.step()
-    items = fit.keep()
-    fit.release()
-    return FactorModel(settings, _factor_table(sessions, "seq"), _factor_table(items, "item_id"))
+    start = F.expr(f"transform(sequence(1, {settings.factors}), factor -> {draw})")
+    with closing(_Alternation(interactions, settings, start)) as fit:
+        for _ in range(settings.iterations):
+            sessions = fit.iterate()
+        return FactorModel(settings, _factor_table(sessions.table, "seq"), _factor_table(stage(fit.items), "item_id"))
 
 
 def loss_trace(interactions: DataFrame, settings: AlsSettings, start: Callable[[Column], Column]) -> list[float]:
@@ -293,13 +319,11 @@ def loss_trace(interactions: DataFrame, settings: AlsSettings, start: Callable[[
     ``start`` gives an item's first vector from its id, and the fit keeps that vector's precision. The loss needs no
     pass over unobserved pairs: solving an item yields its whole part, and only the sessions' penalty is left to add.
     """
-    fit = _Alternation(interactions, settings, start(F.col("id")))
     losses = []
-    for _ in range(settings.iterations):
-        fit.step()
-        fit.step()
-        penalty = settings.regularization * sum(np.trace(matrix) for matrix in fit.fixed.grams.values())
-        (item_losses,) = fit.keep().agg(F.sum("loss")).first()
-        losses.append(float(penalty + (item_losses or 0.0)))
-    fit.release()
+    with closing(_Alternation(interactions, settings, start(F.col("id")))) as fit:
+        for _ in range(settings.iterations):
+            penalty = settings.regularization * sum(map(np.trace, fit.iterate().grams.values()))
+            fit.items = stage(fit.items)
+            (item_losses,) = fit.items.agg(F.sum("loss")).first()
+            losses.append(float(penalty + (item_losses or 0.0)))
     return losses

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from nextbuy.kernels.arrays import groups
 from nextbuy.kernels.best_matches import best_matches, item_block
-from nextbuy.operators.blocks import map_groups, pair_blocks
+from nextbuy.operators.blocks import by_block, map_groups, pair_blocks
 from nextbuy.operators.joins import lookup
 from nextbuy.operators.ordering import top_k
 from nextbuy.scratch import spool, stage
@@ -115,7 +115,7 @@ class VectorIndex:
 
         block_rows = max(1, task_bytes(queries.sparkSession) // self._row_bytes)
         left, right, blocks = _tiles(stage(queries), keys, self._items, self._by, block_rows)
-        matches = pair_blocks(left, right, ["_group"], blocks, run, _match_schema(queries))
+        matches = pair_blocks(by_block(left, blocks), by_block(right, blocks), ["_group"], run, _match_schema(queries))
         return merge_matches(matches, keys, k, decimals)
 
 

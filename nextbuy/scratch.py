@@ -2,11 +2,11 @@
 
 import atexit
 import functools
-import gc
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,8 @@ from nextbuy.sources.files import full_address, remover
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 @functools.cache
 def _warehouse_folder(spark: SparkSession) -> str:
@@ -41,7 +43,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, keeping their partitions as they are."""
+    """Compute ``rows`` once and cut their lineage, keeping their partitions unless in a ``scratch_scope``."""
+    if _SCOPE.get() is not None:
+        return spool(rows)
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
@@ -55,6 +59,8 @@ def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 def spool(rows: DataFrame) -> DataFrame:
     """Like ``stage``, but through Parquet: readers split large partitions and know the true size."""
+    if (scope := _SCOPE.get()) is not None:
+        return scope.enter_context(temporary_spool(rows))
     return _through_parquet(rows, new_folder(rows.sparkSession, "spool"))
 
 
@@ -69,10 +75,12 @@ def temporary_spool(rows: DataFrame) -> Iterator[DataFrame]:
         remove()
 
 
-def prompt_cleanup(spark: SparkSession) -> None:
-    """Have Spark drop shuffles that nothing refers to any more. By itself it may wait half an hour to look."""
-    gc.collect()
-    spark._jvm.System.gc()
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Make everything that this thread stages or spools inside the block a ``temporary_spool``."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

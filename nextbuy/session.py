@@ -22,8 +22,9 @@ RECOMMENDED_SETTINGS = {
     # With over 2000 partitions Spark averages the sizes of shuffle blocks, which would hide hot keys from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.checkpoint.compress": "true",
-    # Lets Spark free the checkpoints of past model iterations while a fit is still running.
+    # These let Spark free the checkpoints and shuffles of past model iterations while a fit is still running.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "2min",
     # The model jobs run hundreds of short queries, so the fixed cost of building and compiling a plan matters.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",

@@ -1,6 +1,7 @@
 """Slow, obvious versions of the numerical work, to hold the Spark jobs to."""
 
 import math
+from fractions import Fraction
 
 import numpy as np
 
@@ -14,6 +15,20 @@ def best_vector(partners: dict[int, np.ndarray], confidence: dict[int, float], r
     return np.linalg.solve(normal, matrix.T @ (weights * preferences))
 
 
+def exact_best_vector(partners: dict[int, list], confidence: dict[int, float], regularization: float) -> np.ndarray:
+    """``best_vector`` in rational arithmetic, which no confidence is too large for."""
+    matrix = np.array([[Fraction(float(value)) for value in vector] for vector in partners.values()])
+    weights = np.array([Fraction(confidence.get(partner, 1)) for partner in partners])
+    preferences = np.array([Fraction(partner in confidence) for partner in partners])
+    normal = (matrix.T * weights) @ matrix + np.diag([Fraction(regularization)] * matrix.shape[1])
+    system = np.column_stack([normal, matrix.T @ (weights * preferences)])
+    for place in range(len(system)):
+        pivot_row = system[place] / system[place, place]
+        system -= np.outer(system[:, place], pivot_row)
+        system[place] = pivot_row
+    return system[:, -1].astype(float)
+
+
 def solve_side(confidence: dict[tuple, float], side: int, fixed: dict, regularization: float) -> dict:
     """The best vectors of all sessions (side 0) or items (side 1), given those of the other side."""
     rows: dict[int, dict] = {}
