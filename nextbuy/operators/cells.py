@@ -1,28 +1,25 @@
 """Approximate top-k search by dot product, for catalogs too large to score in full.
 
 Each language's ``n`` items are clustered into about ``sqrt(n)`` cells, and a query visits only the cells whose
-centres are nearest. How many cells that takes depends on the data, so it is measured rather than guessed.
+centres are nearest. How many cells that takes depends on the data, so it is measured for each language.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.functions.vectors import is_nonzero, l2_normalize, vector_sum
 from nextbuy.operators.joins import lookup, restrict_sessions
 from nextbuy.operators.nearest import VectorIndex, merge_matches, topk_inner_product
 from nextbuy.operators.ordering import top_k
-from nextbuy.operators.statistics import quantiles
 from nextbuy.scratch import spool, stage
 from nextbuy.settings import LIST_LENGTH
 
-# Up to this many items per language, scoring all of them is faster than clustering them.
-SMALL_CATALOG = 200_000
-
 _REFINEMENTS = 2
-_TRAINING_ITEMS_PER_CELL = 64
-_TRIAL_QUERIES = 512
+_FIRST_REACH = 16
+_ITEM = ["lang", "item_id"]
+
+# Fewer trials than this say too little about a recall, so a language with few queries tries all of them.
+_ENOUGH_TRIALS = 400
 
 
 def _draw(key: str) -> Column:
@@ -38,14 +35,13 @@ def _nearest_cells(rows: DataFrame, key: str, centres: DataFrame, count: int) ->
 
 
 def cell_centres(items: DataFrame) -> DataFrame:
-    """The ``lang``, ``cell`` and ``vector`` of each centre, by spherical k-means on a share of the items."""
-    sized = lookup(items.where(is_nonzero("vector")), spool(items.groupBy("lang").count()), "lang")
-    ticket = _draw("item_id") * F.sqrt("count")
-    training = stage(sized.where(ticket < _TRAINING_ITEMS_PER_CELL))
-    (width,) = training.select(F.size("vector")).first() or (1,)
-    centres = training.where(ticket < 1).selectExpr("lang", "item_id AS cell", "vector")
+    """The ``lang``, ``cell`` and ``vector`` of each centre, by spherical k-means on all of the staged items."""
+    items = items.where(is_nonzero("vector"))
+    (width,) = items.select(F.size("vector")).first() or (1,)
+    sized = lookup(items, spool(items.groupBy("lang").count()), "lang")
+    centres = stage(sized.where(_draw("item_id") * F.sqrt("count") < 1).selectExpr("lang", "item_id AS cell", "vector"))
     for _ in range(_REFINEMENTS):
-        members = _nearest_cells(training, "item_id", centres, 1).groupBy("lang", "cell")
+        members = _nearest_cells(items, "item_id", centres, 1).groupBy("lang", "cell")
         sums = members.agg(vector_sum("vector", width).alias("vector"))
         centres = stage(sums.withColumn("vector", l2_normalize("vector")))
     return centres
@@ -55,6 +51,8 @@ class CellIndex:
     """Items with an ``item_id``, ``lang`` and ``vector``, prepared for approximate searches within each language."""
 
     def __init__(self, items: DataFrame, recall: float, k: int = LIST_LENGTH, decimals: int | None = None):
+        if not 0 < recall <= 1:
+            raise ValueError(f"The recall must be above 0 and at most 1, not {recall}.")
         self._recall, self._k, self._decimals = recall, k, decimals
         # Ties go to the smaller id, so a vector's copies beyond the first k are never listed and only swell a cell.
         items = stage(top_k(items.select("item_id", "lang", "vector"), ["lang", "vector"], ["item_id"], k))
@@ -63,21 +61,42 @@ class CellIndex:
         self._by_cell = VectorIndex(self._placed, ["lang", "cell"], k, decimals)
         self.exact = VectorIndex(items, ["lang"], k, decimals)
 
-    def cells_to_visit(self, queries: DataFrame) -> int:
-        """How many of their nearest cells hold the share ``recall`` of some trial queries' true best items."""
-        trial = stage(queries.orderBy(_draw("seq")).limit(_TRIAL_QUERIES))
-        best = self.exact.search(trial).join(self._placed.select("lang", "item_id", "cell"), ["lang", "item_id"])
-        ranking = _nearest_cells(trial, "seq", self.centres, max(1, self.centres.count()))
-        (needed,) = quantiles(best.join(ranking, ["seq", "lang", "cell"]), "nearness", [self._recall])
-        return math.ceil(needed or 1)
+    def calibrate(self, queries: DataFrame) -> DataFrame:
+        """Per ``lang``, its ``cells`` and the ``cells_visited`` that hold the share ``recall`` of the true best items.
 
-    def search(self, queries: DataFrame, cells: int | None = None) -> DataFrame:
-        """The ``k`` best items in the nearest ``cells`` of each ``seq``, ``lang`` and ``vector``, with true scores.
-
-        A query whose cells hold fewer than ``k`` items is searched exactly, so no list is shorter than it must be.
+        One query in as many as its language has cells is searched exactly. So the trial grows with the queries, and
+        costs as much as visiting one more cell for all. Cells are ranked only as far as the recall needs.
+        """
+        cells = self.centres.groupBy("lang").agg(F.count("*").alias("cells"))
+        rates = cells.join(queries.groupBy("lang").count(), "lang").select(
+            "lang", "cells", F.greatest(1 / F.col("cells"), _ENOUGH_TRIALS / F.col("count")).alias("rate")
+        )
+        trial = stage(lookup(queries, spool(rates), "lang", "inner").where(_draw("seq") < F.col("rate")).drop("rate"))
+        best = stage(lookup(self.exact.search(trial), self._placed.select("lang", "item_id", "cell"), _ITEM, "inner"))
+
+        language = Window.partitionBy("lang")
+        reached = F.sum("count").over(language.orderBy(F.asc_nulls_last("nearness"))) / F.sum("count").over(language)
+        reach = _FIRST_REACH
+        while True:
+            ranked = best.join(_nearest_cells(trial, "seq", self.centres, reach), ["seq", "lang", "cell"], "left")
+            shares = ranked.groupBy("lang", "cells", "nearness").count().withColumn("reached", reached)
+            enough = shares.where(F.col("reached") >= self._recall).groupBy("lang", "cells")
+            plan = spool(enough.agg(F.min("nearness").alias("cells_visited")))
+            if plan.where("cells_visited IS NULL").isEmpty():
+                return plan
+            reach *= 4
+
+    def search(self, queries: DataFrame, plan: DataFrame | None = None) -> DataFrame:
+        """The ``k`` best items in the nearest cells of each ``seq``, ``lang`` and ``vector``, with true scores.
+
+        ``plan`` is a result of ``calibrate``, by default for these queries. A query whose cells hold fewer than ``k``
+        items is searched exactly, so no list is shorter than it must be.
         """
         queries = stage(queries)
-        visits = _nearest_cells(queries, "seq", self.centres, cells or self.cells_to_visit(queries)).drop("nearness")
+        plan = self.calibrate(queries) if plan is None else plan
+        (most,) = plan.agg(F.max("cells_visited")).first()
+        nearest = lookup(_nearest_cells(queries, "seq", self.centres, most or 1), plan, "lang", "inner")
+        visits = nearest.where("nearness <= cells_visited").select("seq", "lang", "vector", "cell")
         lists = stage(merge_matches(self._by_cell.search(visits), ["seq"], self._k, self._decimals).drop("cell"))
         short = stage(restrict_sessions(queries, lists.where(F.col("rank") == self._k), exclude=True))
         if short.isEmpty():
@@ -88,7 +107,5 @@ class CellIndex:
 def item_index(
     items: DataFrame, k: int = LIST_LENGTH, decimals: int | None = None, recall: float | None = None
 ) -> VectorIndex | CellIndex:
-    """An index of stored or staged items by language: exact, unless ``recall`` permits less and they are many."""
-    if recall is None or items.groupBy("lang").count().where(F.col("count") > SMALL_CATALOG).isEmpty():
-        return VectorIndex(items, ["lang"], k, decimals)
-    return CellIndex(items, recall, k, decimals)
+    """An index of stored or staged items by language: exact, or by cells if a ``recall`` is given."""
+    return VectorIndex(items, ["lang"], k, decimals) if recall is None else CellIndex(items, recall, k, decimals)

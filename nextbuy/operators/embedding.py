@@ -11,33 +11,53 @@ from nextbuy.functions.text import digest, normalize_text, tokens, vocabulary_la
 from nextbuy.functions.vectors import cosine_similarity, divide, l2_normalize, vector_sum
 from nextbuy.operators.catalog import with_item_language
 from nextbuy.operators.joins import lookup, lookup_session, map_distinct
-from nextbuy.operators.sessions import purchase_labels
-from nextbuy.scratch import stage
-from nextbuy.settings import task_count
+from nextbuy.operators.sessions import purchase_labels, session_language
+from nextbuy.scratch import spool, stage
+from nextbuy.settings import broadcast_bytes, task_count
 
-_POSITIONS_PER_PART = 4096
+_BYTES_PER_ROW = 64
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A table of ``lang``, ``word`` and ``vector``, with the length that all of its vectors share."""
+    """A table of ``lang``, ``word`` and ``vector``, with its vectors' length, its bytes and a hash of its content."""
 
     table: DataFrame
     width: int
+    size: int
+    fingerprint: str
 
     @classmethod
     def of(cls, table: DataFrame, default_width: int = 50) -> "WordVectors":
-        """Take the length from the first vector. An empty vocabulary gives zero vectors of ``default_width``."""
-        first = table.select(F.size("vector")).first()
-        return cls(table, first[0] if first else default_width)
+        """Measure a table. An empty vocabulary gives zero vectors of ``default_width``."""
+        row_bytes = _BYTES_PER_ROW + F.octet_length("word") + 4 * F.size("vector")
+        content = F.bit_xor(F.xxhash64("lang", "word", "vector"))
+        width, size, fingerprint = table.agg(F.max(F.size("vector")), F.sum(row_bytes), F.hex(content)).first()
+        return cls(table, width or default_width, size or 0, fingerprint or "empty")
+
+    @property
+    def can_be_broadcast(self) -> bool:
+        """Whether the measured size is within the limit."""
+        return self.size <= broadcast_bytes(self.table.sparkSession)
+
+    def narrowed(self, texts: DataFrame, text: str) -> "WordVectors":
+        """If they are too many to broadcast, only the words that these texts use."""
+        if self.can_be_broadcast:
+            return self
+        used = texts.select(vocabulary_language(F.col("lang")).alias("lang"), F.explode(tokens(text)).alias("word"))
+        return self.of(spool(self.table.join(used.distinct(), ["lang", "word"], "left_semi")), self.width)
 
 
 def _token_vectors(texts: DataFrame, keys: Sequence[str], text: str, words: WordVectors) -> DataFrame:
     """One row per token with its ``place``, ``word`` and ``vector``, which is null if the word is unknown.
 
-    A text without tokens keeps one row of nulls. Only the ``keys`` are repeated per token, never the text.
+    A text without tokens keeps one row of nulls. Only the ``keys`` are repeated per token, never the text. If the
+    words can be broadcast, the texts are spread by ``keys`` first, so that grouping by those shuffles no vector.
     """
+    words = words.narrowed(texts, text)
     vocabulary = words.table.select(F.col("lang").alias("vocabulary"), "word", "vector")
+    if words.can_be_broadcast:
+        texts, vocabulary = texts.repartition(task_count(texts.sparkSession), *keys), F.broadcast(vocabulary)
     spoken = vocabulary_language(F.col("lang")).alias("vocabulary")
     exploded = texts.select(*keys, spoken, F.posexplode_outer(tokens(text)).alias("place", "word"))
     return lookup(exploded, vocabulary, ["vocabulary", "word"])
@@ -48,12 +68,10 @@ def embed_texts(
 ) -> DataFrame:
     """The unit-length sum of each text's known word vectors in its ``lang``, or zeros, with its ``known_tokens``.
 
-    Only ``keys`` and ``keep`` remain of the input's columns, and together they must identify a text. The texts are
-    spread over the cluster by ``keys`` first, which is far less data than shuffling their vectors afterwards.
+    Only ``keys`` and ``keep`` remain of the input's columns, and together they must identify a text.
     """
-    spread = texts.repartition(task_count(texts.sparkSession), *keys)
     sums = (
-        _token_vectors(spread, [*keys, *keep], text, words)
+        _token_vectors(texts, [*keys, *keep], text, words)
         .groupBy(*keys, *keep)
         .agg(F.count("vector").cast("int").alias("known_tokens"), vector_sum("vector", words.width).alias("vector"))
     )
@@ -72,13 +90,18 @@ def _searches(events: DataFrame, sessions: DataFrame) -> DataFrame:
     return lookup_session(searches, sessions, "inner").withColumn("query_text", normalize_text("search_text"))
 
 
-def embed_queries(events: DataFrame, sessions: DataFrame, words: WordVectors) -> DataFrame:
-    """Every search of the ``sessions``, with the ``vector`` of its ``query_text`` in its session's ``lang``."""
+def _embed_distinct(searches: DataFrame, words: WordVectors) -> DataFrame:
+    """Add the ``vector`` of each row's ``query_text`` in its ``lang``, embedding each distinct pair of them once."""
 
     def embed(texts: DataFrame) -> DataFrame:
         return embed_texts(texts, ["digest"], "query_text", words).drop("known_tokens")
 
-    return map_distinct(_searches(events, sessions), ["lang", "query_text"], embed)
+    return map_distinct(searches, ["lang", "query_text"], embed)
+
+
+def embed_queries(events: DataFrame, sessions: DataFrame, words: WordVectors) -> DataFrame:
+    """Every search of the ``sessions``, with the ``vector`` of its ``query_text`` in its session's ``lang``."""
+    return _embed_distinct(_searches(events, sessions), words)
 
 
 def session_query_vector(query_vectors: DataFrame, width: int) -> DataFrame:
@@ -92,15 +115,33 @@ def session_query_vector(query_vectors: DataFrame, width: int) -> DataFrame:
 
 
 def embed_sessions(events: DataFrame, sessions: DataFrame, words: WordVectors) -> DataFrame:
-    """``session_query_vector`` straight from the events, embedding a text once however often a session repeats it."""
+    """``session_query_vector`` straight from the events, with a session's repeats of a text tallied beforehand."""
     keys = session_keys(sessions)
-    texts = events.where(is_search()).groupBy(*keys, "search_text")
+    texts = events.where(is_search()).groupBy(*keys, normalize_text("search_text").alias("query_text"))
     tallies = texts.agg(F.min("pos").alias("pos"), F.sum(repeats(events)).alias("repeats"))
-    spoken = lookup(tallies, sessions.select(*keys, "lang"), keys, "inner")
-    # An ordinary session stays in one task, which pools it at once. A very long one is spread by position.
-    parts = spoken.withColumn("part", F.floor(F.col("pos") / _POSITIONS_PER_PART))
-    vectors = embed_texts(parts, [*keys, "part"], "search_text", words, ["lang", "pos", "repeats"])
-    return session_query_vector(vectors, words.width)
+    spoken = stage(lookup(tallies, sessions.select(*keys, "lang"), keys, "inner"))
+    return session_query_vector(_embed_distinct(spoken, words), words.width)
+
+
+def language_from_searches(events: DataFrame, catalog: DataFrame, words: WordVectors) -> DataFrame:
+    """Each session's ``lang`` by its views or, without a known view, by its searches.
+
+    ``pt_tokens`` and ``es_tokens`` count the searched words that only that vocabulary has, and ``search_lang`` is
+    the language with more of them, null on a tie.
+    """
+    keys, counts = session_keys(events), ["pt_tokens", "es_tokens"]
+    spoken = words.table.where(F.col("lang").isin("pt", "es")).groupBy("word")
+    telling = spoken.agg(F.min("lang").alias("lang"), F.max("lang").alias("last")).where("lang = last")
+    typed = events.where(is_search()).select(*keys, F.explode(tokens("search_text")).alias("word"))
+    votes = (
+        lookup(typed, F.broadcast(telling) if words.can_be_broadcast else telling, "word", "inner")
+        .groupBy(*keys)
+        .agg(*[F.count_if(F.col("lang") == name[:2]).alias(name) for name in counts])
+    )
+    sessions = session_language(events, catalog).join(votes, keys, "left").fillna(0, counts)
+    searched = F.expr("CASE WHEN pt_tokens > es_tokens THEN 'pt' WHEN es_tokens > pt_tokens THEN 'es' END")
+    lang = F.coalesce("lang_seq", searched, "lang")
+    return sessions.select(*keys, "lang_seq", *counts, searched.alias("search_lang"), lang.alias("lang"))
 
 
 def oov_tokens(events: DataFrame, sessions: DataFrame, words: WordVectors) -> DataFrame:
@@ -143,7 +184,8 @@ def with_title_digest(catalog: DataFrame) -> DataFrame:
 def refresh_title_vectors(stored: DataFrame, catalog: DataFrame, words: WordVectors) -> DataFrame:
     """Bring stored title vectors up to a newer catalog, embedding only what changed.
 
-    ``action`` is ``added`` for a new item, ``recomputed`` if its language or lower-cased title changed, else ``kept``.
+    ``catalog`` has every item, delivered or not. ``action`` is ``added`` for a new item, ``recomputed`` if its
+    language or lower-cased title changed or its stored digest is null, and else ``kept``.
     """
     before = stored.selectExpr("item_id", "struct(lang, title_digest) AS embedded", "known_tokens", "vector")
     action = (

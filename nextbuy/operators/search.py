@@ -3,33 +3,51 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextbuy.functions.text import digest
 from nextbuy.functions.vectors import is_nonzero
+from nextbuy.operators.catalog import with_item_language
 from nextbuy.operators.cells import CellIndex, item_index
 from nextbuy.operators.embedding import WordVectors, embed_sessions, embed_titles
-from nextbuy.operators.joins import lookup
+from nextbuy.operators.joins import lookup, lookup_session
 from nextbuy.operators.navigation import viewed_domains
 from nextbuy.operators.nearest import VectorIndex, merge_matches, topk_inner_product
-from nextbuy.operators.sessions import session_language
+from nextbuy.operators.sessions import filter_language, low_activity_sessions, session_language
 from nextbuy.scratch import stage
-from nextbuy.settings import LIST_LENGTH
+from nextbuy.session import side_by_side
+from nextbuy.settings import ALL_LANGUAGES, LIST_LENGTH
 
 # Scores that agree to this many decimals are ties, which go to the smaller item id.
 SCORE_DECIMALS = 6
 
 
 def search_intents(
-    events: DataFrame, catalog: DataFrame, words: WordVectors, max_views: int | None = None
+    events: DataFrame, catalog: DataFrame, words: WordVectors, max_views: int | None = None, lang: str = ALL_LANGUAGES
 ) -> DataFrame:
-    """The ``lang`` and search ``vector`` of the sessions with at most ``max_views`` views, or of all.
+    """The ``lang`` and search ``vector`` of the sessions of a language with at most ``max_views`` views, or of all.
 
-    A session whose searches hold no known word would tie with every item, so it is left out.
+    Views are counted first, so that only the chosen sessions meet the catalog and the words. A session whose
+    searches hold no known word would tie with every item, so it is left out.
     """
-    sessions = session_language(events, catalog)
     if max_views is not None:
-        sessions = sessions.where(F.col("views") <= max_views)
+        quiet = low_activity_sessions(events, max_views).select("seq")
+        events = stage(lookup_session(events.drop("event_timestamp"), quiet, "left_semi"))
+    sessions = filter_language(session_language(events, catalog), lang)
     return embed_sessions(events, sessions, words).where(is_nonzero("vector")).select("seq", "lang", "vector")
 
 
+def distinct_queries(intents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each session's ``query``, a digest of its language and vector; and each distinct query, under it as ``seq``."""
+    named = stage(intents.withColumn("query", digest(F.to_json(F.struct("lang", "vector")))))
+    return named.select("seq", "query"), named.selectExpr("query AS seq", "lang", "vector").distinct()
+
+
+def match_intents(titles: VectorIndex | CellIndex, intents: DataFrame) -> DataFrame:
+    """Each session's best items. Sessions that searched alike have one vector, which is scored only once."""
+    askers, queries = distinct_queries(intents)
+    recs = lookup(askers, titles.search(queries).withColumnRenamed("seq", "query"), "query", "inner")
+    return recs.select("seq", "rank", "lang", "item_id", "score")
+
+
 def title_index(titles: DataFrame, k: int = LIST_LENGTH, recall: float | None = None) -> VectorIndex | CellIndex:
     """The ``item_index`` of title vectors."""
     return item_index(titles, k, SCORE_DECIMALS, recall)
@@ -42,11 +60,15 @@ def recommend_by_search(
     max_views: int | None = None,
     k: int = LIST_LENGTH,
     recall: float | None = None,
+    lang: str = ALL_LANGUAGES,
 ) -> DataFrame:
     """For each of the ``search_intents``, the ``k`` best items of its language: exactly, or at the given ``recall``."""
-    titles = title_index(stage(embed_titles(catalog, words)), k, recall)
-    recs = titles.search(search_intents(events, catalog, words, max_views))
-    return recs.select("seq", "rank", "lang", "item_id", "score")
+    items = filter_language(with_item_language(catalog), lang)
+    halves = [
+        lambda: title_index(stage(embed_titles(items, words)), k, recall),
+        lambda: search_intents(events, catalog, words, max_views, lang),
+    ]
+    return match_intents(*side_by_side(events.sparkSession, lambda prepare: prepare(), halves))
 
 
 def recommend_within_viewed_domains(

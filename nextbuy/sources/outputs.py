@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nextbuy.scratch import new_folder
+from nextbuy.settings import ALL_LANGUAGES
 from nextbuy.sources.files import exists, list_names, read_text, require_path, write_text
 
 PUBLISHED = "_PUBLISHED"
@@ -29,6 +30,12 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else new_folder(spark, "outputs")
 
 
+def language_folder(out_dir: str, lang: str) -> str:
+    """Where a run for one language keeps its outputs. Any language gives a plain name of its own."""
+    name = re.sub("[^a-z0-9]", lambda odd: f"_{ord(odd[0]):x}_", lang)
+    return out_dir if lang == ALL_LANGUAGES else f"{out_dir}/lang-{name}"
+
+
 def _versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(filter(_VERSION.fullmatch, list_names(spark, path)), key=lambda name: int(name[1:]))
 

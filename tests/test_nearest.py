@@ -8,13 +8,16 @@ from hypothesis import strategies as st
 
 from nextbuy.kernels.arrays import from_matrix
 from nextbuy.kernels.best_matches import best_matches, item_block
-from nextbuy.operators import cells
+from nextbuy.operators import cells, embedding, sessions
 from nextbuy.operators.nearest import topk_inner_product
+from nextbuy.operators.search import distinct_queries, search_intents
 from nextbuy.plans import factors, search, search_sql
+from nextbuy.plans.common_sql import activity
 from nextbuy.scratch import literal_table
 from nextbuy.settings import BROADCAST_BYTES, TASK_BYTES
+from nextbuy.sources.tables import Tables
 from tests import brute_force
-from tests.support import assert_same_rows, lists_of, records, run_sql
+from tests.support import assert_same_rows, lists_of, records, rows_of, run_sql
 
 QUERIES = "seq long, lang string, vector array<double>"
 ITEMS = "item_id long, lang string, vector array<double>"
@@ -64,8 +67,7 @@ def test_search_jobs_are_exact_without_any_broadcast(spark, configure, odd_dir):
     assert_same_rows(within_domains, run_sql(odd_dir, search_sql.SEARCH_WITHIN_VIEWED_DOMAINS))
 
 
-def test_visiting_only_some_cells_keeps_the_recall(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(cells, "SMALL_CATALOG", 0)
+def test_visiting_only_some_cells_keeps_the_recall(spark, sample_dir):
     exact = lists_of(run_sql(sample_dir, search_sql.best_titles("test_events")), "score")
     recs = search.approx_search_recommendations(spark, sample_dir).toArrow()
     scores = lists_of(recs, "score")
@@ -79,6 +81,55 @@ def test_visiting_only_some_cells_keeps_the_recall(spark, sample_dir, monkeypatc
     assert all(row["cells_visited"] < row["cells"] for row in report)
 
 
+def test_a_rare_language_is_calibrated_on_its_own(spark):
+    rng = np.random.default_rng(3)
+    clusters = rng.normal(size=(20, 12))
+
+    def unit_vectors(lang, count):
+        tight = clusters[rng.integers(20, size=count)] + 0.05 * rng.normal(size=(count, 12))
+        vectors = tight if lang == "pt" else rng.normal(size=(count, 12))
+        return [(lang, vector.tolist()) for vector in vectors / np.linalg.norm(vectors, axis=1, keepdims=True)]
+
+    items = [(item, *row) for item, row in enumerate(unit_vectors("pt", 900) + unit_vectors("es", 2500))]
+    queries = [(seq, *row) for seq, row in enumerate(unit_vectors("es", 20) + unit_vectors("pt", 3000))]
+    index, asked = cells.CellIndex(literal_table(spark, items, ITEMS), 0.99), literal_table(spark, queries, QUERIES)
+    plan = index.calibrate(asked)
+    visited = {row["lang"]: row["cells_visited"] for row in records(plan)}
+    assert visited["es"] > 2 * visited["pt"]
+    found, exact = lists_of(index.search(asked, plan)), lists_of(index.exact.search(asked))
+    for own in (range(20), range(20, 3020)):
+        assert np.mean([item in found[seq] for seq in own for item in exact[seq]]) >= 0.97
+
+
+def test_only_chosen_sessions_and_distinct_texts_are_worked_on(spark, configure, odd_dir, monkeypatch):
+    configure({BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    given = {}
+
+    def watch(module, name):
+        original = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda rows, *rest: original(given.setdefault(name, rows), *rest))
+
+    watch(sessions, "attach_item_fields")
+    watch(embedding, "embed_texts")
+    data = Tables(spark, odd_dir)
+    intents = search_intents(data.test, data.catalog, data.words(), max_views=3)
+    askers, queries = distinct_queries(intents.union(intents.selectExpr("seq + 1000", "lang", "vector")))
+
+    quiet = run_sql(odd_dir, f"SELECT seq FROM {activity('test_events')} WHERE views <= 3")
+    assert rows_of(given["attach_item_fields"].select("seq").distinct()) == rows_of(quiet)
+    texts = rows_of(given["embed_texts"].select("lang", "query_text"))
+    assert len(texts) == len(set(texts))
+    assert 2 * queries.count() == askers.count() == 22
+
+
+def test_a_large_vocabulary_is_narrowed_until_it_can_be_broadcast(spark, configure, odd_dir):
+    words = Tables(spark, odd_dir).words()
+    configure({BROADCAST_BYTES: words.size - 1})
+    narrowed = words.narrowed(literal_table(spark, [("pt", "Mesa azul xk9")], "lang string, text string"), "text")
+    assert rows_of(narrowed.table.select("lang", "word")) == [("pt", "azul"), ("pt", "mesa")]
+    assert narrowed.can_be_broadcast and not words.can_be_broadcast
+
+
 def test_approximate_lists_are_full_and_truly_scored_on_odd_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = [*rng.normal(size=(100, 3)).tolist(), *[[1.0, 0.0, 0.0]] * 60, *[[0.0] * 3] * 44]
@@ -92,8 +143,7 @@ def test_approximate_lists_are_full_and_truly_scored_on_odd_vectors(spark):
         assert row["score"] == pytest.approx(np.dot(queries[row["seq"]][2], vectors[row["item_id"]]))
 
 
-def test_factor_lists_can_be_served_from_cells_too(spark, sample_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(cells, "SMALL_CATALOG", 0)
+def test_factor_lists_can_be_served_from_cells_too(spark, sample_dir, tmp_path):
     exact = lists_of(factors.als_serve_saved_model(spark, sample_dir, str(tmp_path), factors=16, iterations=3))
     close = lists_of(factors.als_serve_saved_model(spark, sample_dir, model_dir=f"{tmp_path}/model", recall=0.95))
     assert 0.92 <= np.mean([item in close[seq] for seq, items in exact.items() for item in items]) < 1
