@@ -93,3 +93,15 @@ FROM searches JOIN (
     FROM {_token_rows("searches")} GROUP BY lang, text
 ) USING (lang, text)
 """
+
+SESSION_LANGUAGE_FROM_SEARCHES = f"""
+WITH typed AS (SELECT dataset, seq, unnest({_TOKENS}) AS word FROM {searches(BOTH_DATASETS, "dataset, seq")}),
+known AS (SELECT word, bool_or(lang = 'pt') AS pt, bool_or(lang = 'es') AS es FROM word_vectors GROUP BY word)
+SELECT *, CASE sign(pt_tokens - es_tokens) WHEN 1 THEN 'pt' WHEN -1 THEN 'es' END AS search_lang,
+       coalesce(lang_seq, search_lang, 'pt') AS lang
+FROM (
+    SELECT dataset, seq, lang_seq,
+           count(*) FILTER (pt AND NOT es) AS pt_tokens, count(*) FILTER (es AND NOT pt) AS es_tokens
+    FROM {languages(BOTH_DATASETS, "dataset, seq")} LEFT JOIN typed USING (dataset, seq) LEFT JOIN known USING (word)
+    GROUP BY ALL)
+"""

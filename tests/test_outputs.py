@@ -1,7 +1,8 @@
 """Stored outputs: whole replacement, reuse, layout, and where scratch data goes."""
 
+import json
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,8 @@ from nextbuy.operators.sessions import filter_language
 from nextbuy.plans import catalog, events, exploration, interactions, text
 from nextbuy.scratch import CHECKPOINT_DIR, literal_table, shared_folder
 from nextbuy.sources.outputs import PUBLISHED, Workspace, current_version, load, new_version, store, write_parquet
-from tests.support import final_plan, records, rows_of
+from tests.shop import odd_tables, write_tables
+from tests.support import assert_same_rows, final_plan, records, rows_of
 
 
 def in_file_order(spark, path):
@@ -56,14 +58,17 @@ def test_odd_languages_survive_as_partitions_and_are_pruned(spark, tmp_path):
     assert "PartitionFilters: []" not in final_plan(filter_language(stored, "pt"))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
+def test_a_cluster_must_name_its_shared_folder(spark):
+    def session(master, settings):
+        context = Mock(master=master, getCheckpointDir=lambda: None)
+        conf = {"spark.sql.warehouse.dir": "file:/warehouse", **settings}
+        return Mock(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 
-    assert shared_folder(cluster({CHECKPOINT_DIR: "hdfs:///shared/"})) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        shared_folder(cluster({}))
+    assert shared_folder(session("yarn", {CHECKPOINT_DIR: "hdfs:///shared/"})) == "hdfs:///shared"
+    assert shared_folder(session("local[2]", {})).startswith("file:/warehouse/_scratch-")
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+            shared_folder(session(master, {}))
 
 
 def test_applying_a_delivery_again_changes_nothing(spark, odd_dir, tmp_path):
@@ -82,6 +87,27 @@ def test_a_second_refresh_keeps_every_vector(spark, odd_dir, tmp_path):
     assert rows_of(again.drop("action")) == rows_of(first.drop("action"))
 
 
+def test_refreshes_add_up_and_never_mix_vector_sets(spark, tmp_path):
+    def delivery(name, item_id, title, **changes):
+        line = json.dumps({"item_id": item_id, "title": title, "category_id": "MLB1"})
+        return write_tables(tmp_path / name, {**odd_tables(), "catalog_lines": [(0, line)], **changes})
+
+    def embedded_at_once(name, **changes):
+        added = [(-1, "mesa", None, "MLB1", None, None), (-2, "pneu", None, "MLB1", None, None)]
+        folder = delivery(name, 0, "", item_catalog=odd_tables()["item_catalog"] + added, **changes)
+        return text.embed_catalog_titles(spark, folder).drop("known_tokens")
+
+    out = f"{tmp_path}/out"
+    text.refresh_title_vectors(spark, delivery("first", -1, "mesa"), out)
+    refreshed = text.refresh_title_vectors(spark, delivery("second", -2, "pneu"), out)
+    assert_same_rows(refreshed.drop("action"), embedded_at_once("both"))
+
+    wider = [(lang, word, vector * 2) for lang, word, vector in odd_tables()["word_vectors"]]
+    refreshed = text.refresh_title_vectors(spark, delivery("third", -2, "pneu", word_vectors=wider), out)
+    assert {row["action"] for row in records(refreshed)} == {"recomputed"}
+    assert_same_rows(refreshed.drop("action"), embedded_at_once("wider", word_vectors=wider))
+
+
 def test_a_new_report_replaces_the_old_one_whole(spark, odd_dir, empty_dir, tmp_path):
     exploration.exploration_report(spark, odd_dir, str(tmp_path))
     exploration.exploration_report(spark, empty_dir, str(tmp_path))
