@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextbuy.functions.events import event_item, event_kind, is_search, matches, session_keys, viewed_item
+from nextbuy.functions.events import event_item, event_kind, is_search, is_view, matches, session_keys, viewed_item
 from nextbuy.functions.text import normalize_text, site_code
 from nextbuy.functions.times import whole_seconds, within_day
 from nextbuy.operators.catalog import attach_domain, attach_item_fields
@@ -34,10 +34,14 @@ def flag_bought_views(labelled: DataFrame) -> DataFrame:
 
 
 def attach_domains(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Label the events, and add the bought domain, the viewed domain and whether they are the same."""
+    """Label the events, and add the bought domain, the viewed domain and whether they are the same.
+
+    Only views are joined with the catalog, since all other rows would be shuffled under one null key.
+    """
     labels = attach_domain(purchase_labels(events), catalog, "item_bought", "bought_domain_id")
-    labelled = propagate_label(events, labels).withColumn("viewed", viewed_item())
-    domains = attach_domain(labelled, catalog, "viewed", "nav_domain_id").drop("viewed")
+    views = attach_domain(events.where(is_view()), catalog, name="nav_domain_id")
+    others = events.where(~is_view().eqNullSafe(True))
+    domains = propagate_label(views.unionByName(others, allowMissingColumns=True), labels)
     return domains.withColumn("in_nav_domain", matches(F.col("nav_domain_id"), F.col("bought_domain_id")))
 
 

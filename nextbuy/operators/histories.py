@@ -7,7 +7,6 @@ from nextbuy.functions.events import is_search
 from nextbuy.functions.parsing import parse_integer
 from nextbuy.functions.times import parse_event_time, utc_offset, whole_seconds, within_day
 from nextbuy.operators.events import flag_bought_views
-from nextbuy.operators.joins import lookup
 from nextbuy.operators.sessions import session_language
 
 
@@ -45,14 +44,18 @@ def flatten_history(sessions: DataFrame) -> DataFrame:
 def session_events(sessions: DataFrame, catalog: DataFrame | None) -> DataFrame:
     """The event table of the accepted sessions, with purchase rows, time gaps, language and label.
 
-    Without a ``catalog`` the language is left null, and the whole step runs without a shuffle.
+    The language is joined to the sessions while they are still nested, one row each however long they are. Without
+    a ``catalog`` it is left null, and the whole step runs without a shuffle.
     """
     accepted = sessions.where(F.col("status") == "ok").select("dataset", "seq", "user_history", "item_bought")
-    events = flatten_history(append_purchase(accepted))
     if catalog is None:
-        events = events.withColumn("lang_seq", F.lit(None).cast("string"))
+        accepted = accepted.withColumn("lang_seq", F.lit(None).cast("string"))
     else:
-        events = lookup(events, session_language(events, catalog), ["dataset", "seq"])
+        entries = accepted.select("dataset", "seq", F.inline("user_history")).where("event_type = 'view'")
+        views = entries.withColumn("item_id", parse_integer(F.col("event_info")))
+        languages = session_language(views, catalog).select("dataset", "seq", "lang_seq")
+        accepted = accepted.join(languages, ["dataset", "seq"], "left")
+    events = flatten_history(append_purchase(accepted))
     details = ["event_type", "item_id", "search_text", "event_timestamp", "time_diff", "lang_seq", "item_bought"]
     return flag_bought_views(events.select("dataset", "seq", "pos", *details))
 

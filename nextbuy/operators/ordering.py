@@ -1,7 +1,6 @@
 """Ranks, row numbers and order statistics that never gather a table or a large group in one task."""
 
-from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 from typing import Any
 
@@ -29,31 +28,20 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame
 
 
 def number_pieces(
-    rows: DataFrame,
-    piece: Sequence[str],
-    name: str,
-    by: Sequence[str] = (),
-    piece_order: Callable[[tuple], Any] = tuple,
+    rows: DataFrame, piece: Sequence[str], name: str, by: Sequence[str] = (), first_by: Sequence[Column] = ()
 ) -> DataFrame:
     """Number rows from 0 within each ``by`` group, where they already lie in order inside pieces.
 
-    A piece is a run of rows that one task reads, such as a file split or a range of a sort. Only the size of each
-    piece is gathered, to find the number at which it starts. The rows are written out first, so that a task that
-    runs again cannot number them differently.
+    A piece is a run of rows that one task reads, such as a file split or a range of a sort. Pieces are ordered
+    ``first_by`` some expressions and then by their columns, and a table of their sizes gives the number at which each
+    starts. The rows are written out first, so that a task that runs again cannot number them differently.
     """
     keys = [*by, *piece]
     stamped = spool(rows.withColumn("_stamp", F.monotonically_increasing_id()))
-    sizes = stamped.groupBy(*keys).agg(F.min("_stamp"), F.count("*")).collect()
-
-    numbered: Counter = Counter()
-    shifts = []
-    for *key, first_stamp, size in sorted(sizes, key=lambda row: piece_order(row[len(by) : len(keys)])):
-        group = tuple(key[: len(by)])
-        shifts.append((*key, numbered[group] - first_stamp))
-        numbered[group] += size
-
-    schema = stamped.select(*keys, F.col("_stamp").alias("_shift")).schema
-    shifted = lookup(stamped, literal_table(rows.sparkSession, shifts, schema), keys, "inner")
+    sizes = stamped.groupBy(*keys).agg(F.min("_stamp").alias("_first"), F.count("*").alias("_size"))
+    reach = F.sum("_size").over(Window.partitionBy(*by).orderBy(*first_by, *piece))
+    shifts = sizes.select(*keys, (reach - F.col("_size") - F.col("_first")).alias("_shift"))
+    shifted = lookup(stamped, spool(shifts), keys, "inner")
     return shifted.withColumn(name, F.col("_stamp") + F.col("_shift")).drop("_stamp", "_shift", *piece)
 
 

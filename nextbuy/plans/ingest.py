@@ -23,7 +23,8 @@ STAGES = ("item_domain", "train", "test", "labels")
 
 
 def _store_catalog(work: Workspace, raw_path: str, numbered: bool, base_catalog: str | None = None) -> DataFrame:
-    parsed = work.table("catalog_lines", lambda: read_catalog(work.spark, raw_path, numbered))
+    source = {"raw_path": str(raw_path), "numbered": numbered}
+    parsed = work.table("catalog_lines", lambda: read_catalog(work.spark, raw_path, numbered), **source)
 
     def items() -> DataFrame:
         delivered = latest_items(parsed)
@@ -40,13 +41,15 @@ def _store_catalog(work: Workspace, raw_path: str, numbered: bool, base_catalog:
 def _store_events(
     work: Workspace, raw_path: str, dataset: str, numbered: bool, catalog: DataFrame | None, after: Sequence[str] = ()
 ) -> DataFrame:
+    """Store a dataset's events. They are built again for another raw path, or for other files of the catalog."""
     if dataset not in DATASETS:
         raise ValueError(f"The dataset must be one of {DATASETS}, not {dataset!r}.")
-    nested = f"{dataset}_sessions"
-    sessions = work.table(nested, lambda: read_sessions(work.spark, raw_path, dataset, numbered))
+    nested, source = f"{dataset}_sessions", {"raw_path": str(raw_path), "numbered": numbered}
+    sessions = work.table(nested, lambda: read_sessions(work.spark, raw_path, dataset, numbered), **source)
     work.table(f"{dataset}_quarantine", lambda: rejected_lines(sessions), after=[nested])
     unused = ["dataset"] if dataset == "train" else ["dataset", "item_bought", "in_nav"]
-    return work.table(dataset, lambda: session_events(sessions, catalog).drop(*unused), after=[nested, *after])
+    files = None if catalog is None else sorted(catalog.inputFiles())
+    return work.table(dataset, lambda: session_events(sessions, catalog).drop(*unused), [nested, *after], catalog=files)
 
 
 def _store_labels(work: Workspace) -> None:
@@ -92,7 +95,8 @@ def ingest_sessions(
 ) -> DataFrame:
     """Store one dataset's raw histories as an event table, and for ``train`` also the truth table.
 
-    Complete tables are reused unless ``force`` is set. With None as ``catalog_path``, no language is inferred.
+    Complete tables from the same paths are reused unless ``force`` is set. With None as ``catalog_path``, no
+    language is inferred.
     """
     work = Workspace(spark, out_dir, force)
     catalog = None if catalog_path is None else read_table(spark, catalog_path, "The item catalog")

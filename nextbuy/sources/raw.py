@@ -21,6 +21,11 @@ SESSION_RECORD = (
 )
 CATALOG_RECORD = "item_id long, title string, domain_id string, category_id string, price string, condition string"
 
+# Spark would rewrite a search for an unquoted 1.50 as 1.5, so numbers other than plain integers are quoted first.
+_UNQUOTED_DECIMAL = (
+    r'("event_info"\s*:\s*)(?=-?[0-9]++[.eE]|-0)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}])'
+)
+
 
 def _accepted() -> Column:
     return F.col("status") == "ok"
@@ -40,7 +45,8 @@ def parse_sessions(lines: DataFrame, datasets: Sequence[str] = DATASETS) -> Data
         .when(training & label.isNull(), "no_label")
         .otherwise("ok")
     )
-    parsed = lines.withColumn("record", parse_json_object(F.col("raw_line"), SESSION_RECORD))
+    quoted = lines.withColumn("quoted", F.regexp_replace("raw_line", _UNQUOTED_DECIMAL, '$1"$2"'))
+    parsed = quoted.withColumn("record", parse_json_object(F.col("quoted"), SESSION_RECORD))
     return parsed.withColumn("status", status).select(
         "dataset",
         F.col("line_no").alias("seq"),

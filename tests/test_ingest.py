@@ -50,6 +50,22 @@ def test_each_line_gets_the_first_status_that_applies(spark):
     assert rows_of(parse_sessions(lines).select("seq", "status")) == list(enumerate(case[2] for case in cases))
 
 
+def test_an_unquoted_number_is_searched_for_as_written(spark):
+    numbers = ["1.50", "1e3", "-0", "-2.0E+2", "17"]
+    entries = ", ".join(f'{{"event_type": "search", "event_info" : {number}}}' for number in numbers)
+    lines = [(0, "test", f'{{"user_history": [{entries}]}}'), (1, "test", '{"user_history": [{"event_info": 01.5}]}')]
+    sessions = parse_sessions(literal_table(spark, lines, SCHEMAS["session_lines"]))
+    assert rows_of(sessions.select("seq", "user_history.event_info")) == [(0, numbers), (1, None)]
+
+
+def test_other_input_paths_rebuild_the_stored_events(spark, odd_dir, raw_dir, tmp_path):
+    def ingested(raw_path, catalog_path):
+        return records(ingest.ingest_sessions(spark, raw_path, str(tmp_path), "test", catalog_path))
+
+    assert len(ingested(f"{raw_dir}/test/part-0.jl.gz", None)) < len(ingested(f"{raw_dir}/test", None))
+    assert any(row["lang_seq"] for row in ingested(f"{raw_dir}/test", f"{odd_dir}/item_catalog.parquet"))
+
+
 def test_a_trial_run_reads_only_the_first_lines(spark, raw_dir):
     sessions = read_sessions(spark, f"{raw_dir}/test", "test", limit=7)
     assert rows_of(sessions.select("seq")) == [(seq,) for seq in range(7)]

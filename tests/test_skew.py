@@ -6,20 +6,24 @@ from pyspark.sql import functions as F
 
 from nextbuy.operators import joins
 from nextbuy.operators.baselines import top_viewed
-from nextbuy.operators.blocks import pair_blocks
+from nextbuy.operators.blocks import by_block, pair_blocks
 from nextbuy.operators.catalog import duplicate_titles
-from nextbuy.operators.embedding import oov_tokens
+from nextbuy.operators.embedding import WordVectors, _token_vectors, oov_tokens
 from nextbuy.operators.events import attach_domains, enrich_events, event_gaps, order_events, propagate_label
+from nextbuy.operators.histories import session_events
 from nextbuy.operators.interactions import interaction_matrix, normalize_weights, recency_weights
+from nextbuy.operators.prices import session_price_profile
 from nextbuy.operators.sessions import attach_language, session_language
 from nextbuy.plans import baselines, events_sql, text, text_sql
 from nextbuy.scratch import stage
+from nextbuy.settings import BROADCAST_BYTES
 from nextbuy.sources.tables import Tables
 from tests.support import assert_same_rows, final_plan, rows_of, run_sql
 
 ROW_PER_INPUT = {
     "labels": lambda events, catalog: propagate_label(events),
     "domains": attach_domains,
+    "domains among searches": lambda events, catalog: attach_domains(half_searches(events), catalog),
     "item fields": lambda events, catalog: enrich_events(events, catalog, ["title"]),
     "languages": lambda events, catalog: attach_language(events, session_language(events, catalog)),
     "recency": lambda events, catalog: recency_weights(events),
@@ -30,6 +34,10 @@ ROW_PER_INPUT = {
 }
 
 
+def half_searches(events):
+    return events.withColumn("event_type", F.expr("if(pos % 2 = 0, 'search', 'view')"))
+
+
 def largest_task_share(result):
     tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
@@ -51,15 +59,17 @@ def skewed(spark):
         "if(id % 3 = 0, 'hot', string(id div 9)) AS title",
         "'MLB-X' AS domain_id",
         "'MLB1' AS category_id",
+        "double(id) AS price",
     )
     return stage(events), stage(catalog)
 
 
-@pytest.mark.parametrize("name", ROW_PER_INPUT)
-def test_no_task_gets_a_whole_hot_key(configure, skewed, name):
-    # Spark's size thresholds are scaled down with the data. Its other settings are the defaults.
+@pytest.fixture
+def scaled_down(configure):
+    """Scales Spark's size thresholds down with the data. Its other settings are the defaults."""
     configure(
         {
+            BROADCAST_BYTES: 0,
             "spark.sql.shuffle.partitions": 16,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
@@ -68,9 +78,31 @@ def test_no_task_gets_a_whole_hot_key(configure, skewed, name):
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
     )
+
+
+@pytest.mark.parametrize("name", ROW_PER_INPUT)
+def test_no_task_gets_a_whole_hot_key(scaled_down, skewed, name):
     assert largest_task_share(ROW_PER_INPUT[name](*skewed)) < 0.15
 
 
+def test_a_common_word_is_spread_over_tasks(scaled_down, skewed):
+    events, catalog = skewed
+    words = WordVectors.of(catalog.selectExpr("'pt' AS lang", "string(item_id) AS word", "array(1F) AS vector"))
+    texts = events.selectExpr("pos", "'pt' AS lang", "string(item_id) AS text")
+    assert largest_task_share(_token_vectors(texts, ["pos"], "text", words)) < 0.15
+
+
+def test_the_promoted_item_is_split_in_the_price_and_ingest_joins(scaled_down, skewed):
+    events, catalog = skewed
+    entry = "struct(string(item_id) AS event_info, '' AS event_timestamp, event_type)"
+    sessions = events.selectExpr(
+        "'train' AS dataset", "pos AS seq", "'ok' AS status", f"array({entry}) AS user_history", "item_bought"
+    )
+    one_view_each = events.withColumn("seq", F.xxhash64("pos"))
+    for result in (session_price_profile(one_view_each, catalog), session_events(sessions, catalog)):
+        assert "skew=true" in final_plan(result)
+
+
 def test_hot_sessions_and_searches_are_salted_without_help_from_spark(spark, configure, skewed, odd_dir):
     configure(
         {
@@ -115,7 +147,8 @@ def test_paired_blocks_get_a_task_each_after_a_single_shuffle(spark):
     def count(key, left, right):
         return pa.table({"left": [len(left)], "right": [len(right)]})
 
-    sizes = pair_blocks(rows, rows.where("lang > 0"), ["lang"], 6, count, "left long, right long")
+    sides = by_block(rows, 6), by_block(rows.where("lang > 0"), 6)
+    sizes = pair_blocks(*sides, ["lang"], count, "left long, right long")
     assert rows_of(sizes) == [(50, 50)] * 9
     assert final_plan(sizes).count("Exchange") == 2
     assert largest_task_share(sizes) == 2 / 9
