@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.functions.events import event_kind, is_view
+from nextbuy.functions.text import site_code
 from nextbuy.operators.events import event_gaps, flag_bought_views, propagate_label
 from nextbuy.operators.histories import session_events
 from nextbuy.operators.interactions import BUY_WEIGHT, interaction_matrix
@@ -21,11 +22,13 @@ def ingest_live_sessions(run: LiveRun, catalog: DataFrame) -> DataFrame:
         "events", f"dataset string, {EVENT_FIELDS}, time_diff long, lang_seq string, item_bought long, in_nav boolean"
     )
     quarantine = run.table("quarantine", "dataset string, line_no long, reason string, raw_line string")
+    # The site is all that the language needs of a category, and it keeps the table that every batch joins small.
+    sites = spool(catalog.select("item_id", site_code("category_id").alias("category_id")))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         sessions = spool(batch)
         quarantine.append(rejected_lines(sessions), batch_id)
-        events.append(session_events(sessions, catalog), batch_id)
+        events.append(session_events(sessions, sites), batch_id)
 
     run.for_each_batch(parse_sessions(run.stream), append)
     return events.read()
@@ -34,20 +37,19 @@ def ingest_live_sessions(run: LiveRun, catalog: DataFrame) -> DataFrame:
 def keep_event_store(run: LiveRun) -> DataFrame:
     """Keep one row per live event, correcting gaps and labels when late events or the purchase arrive.
 
-    The table itself recognizes repeated deliveries by their key, so the stream needs no state. It keeps each row's
-    own ``item_bought`` as ``logged_purchase``, from which the session's label can be worked out again.
+    The table itself recognizes repeated deliveries by their key. It keeps each row's own ``item_bought`` as
+    ``logged_purchase``, from which the session's label can be worked out again.
     """
     schema = f"{EVENT_FIELDS}, time_diff long, item_bought long, in_nav boolean, logged_purchase long"
     table = run.table("events", schema, ["seq", "pos"])
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = ChangedSessions(batch)
+    def merge(batch: DataFrame, changed: ChangedSessions, batch_id: int) -> None:
         stored = table.read(changed, before=batch_id).withColumn("item_bought", F.col("logged_purchase"))
         history = stage(stored.select(*batch.columns).union(batch).distinct())
         timed = event_gaps(history).withColumn("logged_purchase", F.col("item_bought"))
         table.replace_sessions(flag_bought_views(propagate_label(timed, purchase_labels(history))), changed, batch_id)
 
-    run.for_each_batch(run.stream.withColumn("event_type", event_kind()), merge)
+    run.for_each_change(run.stream.withColumn("event_type", event_kind()), run.stream, merge)
     return table.read().drop("logged_purchase")
 
 

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.scratch import stage
+from nextbuy.scratch import literal_table, scratch_scope, stage
+from nextbuy.sources.files import exists, list_names, write_text
 from nextbuy.streaming.sinks import AppendTable, ChangedSessions, UpsertTable, declare_table, open_table
 
 # No event is ever too late, so state only grows. RocksDB keeps it off the heap and uploads only its changes.
@@ -36,10 +37,18 @@ class LiveRun:
         return open_table(spark, path)
 
     def for_each_batch(self, updates: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Pass each micro-batch of new or changed rows to ``handle``, which must tolerate replays, until the end."""
+        """Pass each micro-batch of new or changed rows to ``handle``, which must tolerate replays, until the end.
+
+        Whatever ``handle`` stages or spools is freed when its batch ends.
+        """
+
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                handle(batch, batch_id)
+
         conf = updates.sparkSession.conf
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = updates.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+        writer = updates.writeStream.outputMode("update").foreachBatch(handle_and_tidy).trigger(**trigger)
         # State is partitioned once and for all, out of reach of adaptive execution, so the default follows the cores.
         cores = updates.sparkSession.sparkContext.defaultParallelism
         defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
@@ -56,6 +65,37 @@ class LiveRun:
         finally:
             query.stop()
 
+    def _with_first_batch(self, ages: DataFrame, batch_id: int) -> DataFrame:
+        """Log when this batch ran, and turn each session's ``first_seen`` into the first batch that ran since."""
+        spark, log = ages.sparkSession, f"{self.folder}/batch_times"
+        oldest, now = ages.agg(F.min("first_seen"), F.max("now")).first()
+        if now is None:
+            return ages
+        if not exists(spark, f"{log}/{now}-{batch_id}"):
+            write_text(spark, f"{log}/{now}-{batch_id}", "")
+        first_batch, earliest = {}, batch_id
+        for time, logged in sorted((tuple(map(int, name.split("-"))) for name in list_names(spark, log)), reverse=True):
+            if time >= oldest:
+                first_batch[time] = earliest = min(earliest, logged)
+        return ages.join(literal_table(spark, first_batch.items(), "first_seen long, first_batch long"), "first_seen")
+
+    def for_each_change(
+        self, updates: DataFrame, events: DataFrame, handle: Callable[[DataFrame, ChangedSessions, int], None]
+    ) -> None:
+        """Like ``for_each_batch``, also passing on the sessions of the batch's ``events`` with their age.
+
+        Spark's state remembers when each session was first seen, so finding that out reads no stored table.
+        """
+        now = F.unix_millis(F.current_timestamp()).alias("now")
+        ages = events.select("seq", now).groupBy("seq").agg(F.min("now").alias("first_seen")).select("*", now)
+
+        def split(batch: DataFrame, batch_id: int) -> None:
+            both = stage(batch)
+            sessions = self._with_first_batch(both.where("now IS NOT NULL").select(*ages.columns), batch_id)
+            handle(both.where("now IS NULL").select(*updates.columns), ChangedSessions(sessions), batch_id)
+
+        self.for_each_batch(updates.unionByName(ages, allowMissingColumns=True), split)
+
     def keep_per_session(
         self, events: DataFrame, details: Sequence[str], table: UpsertTable, derive: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
@@ -70,9 +110,9 @@ class LiveRun:
         counts = distinct.groupBy(*keys).agg(F.count("*").alias("repeats"), F.max("pos").alias("pos"))
         tallies = self.table("tallies", ", ".join(f"{name} {kind}" for name, kind in counts.dtypes), keys)
 
-        def refresh(batch: DataFrame, batch_id: int) -> None:
-            changed = ChangedSessions(tallies.upsert(batch, batch_id))
+        def refresh(batch: DataFrame, changed: ChangedSessions, batch_id: int) -> None:
+            tallies.upsert(batch, batch_id)
             table.replace_sessions(derive(stage(tallies.read(changed))), changed, batch_id)
 
-        self.for_each_batch(counts, refresh)
+        self.for_each_change(counts, events, refresh)
         return table.read()
