@@ -15,6 +15,7 @@ from nextbuy.plans import (
     factors,
     ingest,
     interactions,
+    markets,
     scoring,
     search,
     submission,
@@ -38,6 +39,7 @@ JOB_MODULES = (
     scoring,
     tuning,
     submission,
+    markets,
     streaming,
 )
 

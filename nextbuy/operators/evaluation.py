@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.functions.events import matches
@@ -49,12 +49,13 @@ def ndcg(
     return lists.withColumn("ndcg", list_ndcg("relevances", k))
 
 
-def ndcg_summary(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The number of scored lists, their mean ndcg and the share of them that earn anything."""
+def ndcg_summary(scored: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
+    """The number of scored lists, their mean ndcg, the share that earns anything, and ``also`` other figures."""
     return scored.groupBy(*by).agg(
         F.count("*").alias("sessions"),
         F.avg("ndcg").alias("mean_ndcg"),
         share(F.count_if(F.col("ndcg") > 0), F.count("*")).alias("ndcg_gt_0"),
+        *also,
     )
 
 
@@ -81,6 +82,20 @@ def list_agreement(recs: DataFrame, others: DataFrame, by: Sequence[str] = ()) -
     )
 
 
+def compare_recommenders(scored: DataFrame, sessions: DataFrame, truth: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per session and named ``recommender``, from ``ndcg`` rows by ``source``. A missing list scores 0."""
+    due = sessions.join(truth, "seq", "left").withColumn("recommender", F.explode(F.lit(list(names))))
+    lists = scored.selectExpr("source AS recommender", "seq", "item_ids", "ndcg")
+    return due.join(lists, ["recommender", "seq"], "left").select(
+        "recommender",
+        "seq",
+        "lang",
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        "item_bought",
+        F.coalesce("ndcg", F.lit(0.0)).alias("ndcg"),
+    )
+
+
 def compare_thresholds(scored: DataFrame, sessions: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """The list that the hybrid recommender would serve to each session at each ``max_views``, with its ndcg.
 

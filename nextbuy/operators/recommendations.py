@@ -15,7 +15,7 @@ from nextbuy.functions.lists import by_rank
 from nextbuy.operators.catalog import attach_item_fields
 from nextbuy.operators.joins import lookup, lookup_session, union_all
 from nextbuy.operators.statistics import share
-from nextbuy.scratch import spool
+from nextbuy.scratch import literal_table, spool
 from nextbuy.settings import ALL_LANGUAGES, LIST_LENGTH
 
 _NAMES_PER_ROSTER = 1000
@@ -42,10 +42,16 @@ def wide_to_recs(wide: DataFrame, by: Sequence[str] = (), k: int = LIST_LENGTH)
 
 
 def decode_items(coded: DataFrame, item_map: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Turn arrays of ``item_codes``, as returned by systems that use exported factors, into ranked item ids."""
-    places = coded.select(*by, "seq", F.posexplode("item_codes").alias("index", "item_code"))
+    """Turn arrays of ``item_codes``, as returned by systems that use exported factors, into ranked item ids.
+
+    An array of ``scores`` becomes a ``score`` per place, and other columns stay. A code that the map lacks keeps its
+    rank and has a null id. ``by`` names the columns that tell several maps apart.
+    """
+    places = coded.select("*", F.posexplode("item_codes").alias("index", "item_code")).drop("item_codes")
+    if "scores" in coded.columns:
+        places = places.withColumn("score", F.get("scores", F.col("index"))).drop("scores")
     decoded = lookup(places, item_map.select(*by, "item_code", "item_id"), [*by, "item_code"])
-    return decoded.selectExpr(*by, "seq", "index + 1 AS rank", "item_id")
+    return decoded.withColumn("rank", F.col("index") + 1).drop("index")
 
 
 def complete_sessions(recs: DataFrame, expected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -93,6 +99,12 @@ def fill_with_top_sellers(
     return filled.drop("rank", "item_id", "sellers").select("*", F.inline("places")).drop("places")
 
 
+def top_seller_lists(sessions: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The best sellers as the list of each of the ``sessions``."""
+    no_lists = literal_table(sessions.sparkSession, [], "seq long, source string, rank int, item_id long, score double")
+    return fill_with_top_sellers(no_lists, sessions.select("seq", "lang"), sellers)
+
+
 def preferred_source(max_views: Column | int) -> Column:
     """The recommender that a session tries first, going by its number of ``views``."""
     return F.when(F.col("views") <= max_views, "search").otherwise("als")
@@ -100,10 +112,12 @@ def preferred_source(max_views: Column | int) -> Column:
 
 def stack_sources(**lists: DataFrame) -> DataFrame:
     """The lists of several recommenders in one table, with each keyword as their ``source``."""
-    tagged = [
-        recs.select("seq", F.lit(source).alias("source"), "rank", "item_id", "score") for source, recs in lists.items()
-    ]
-    return union_all(tagged)
+
+    def tagged(source: str, recs: DataFrame) -> DataFrame:
+        score = F.col("score") if "score" in recs.columns else F.lit(None).cast("double")
+        return recs.select("seq", F.lit(source).alias("source"), "rank", "item_id", score.alias("score"))
+
+    return union_all(tagged(source, recs) for source, recs in lists.items())
 
 
 def recommend_hybrid(
@@ -111,13 +125,17 @@ def recommend_hybrid(
 ) -> DataFrame:
     """One whole list for each of the ``sessions``, which come with their ``lang`` and number of ``views``.
 
-    A session with at most ``max_views`` views prefers its search list and any other its factor list. Lacking that,
-    it takes the other one, and lacking both, the best sellers.
+    A session prefers its search list if it has at most ``max_views`` views or is marked ``high_risk``, and else its
+    factor list. Lacking that, it takes the other one, and lacking both, the best sellers.
     """
-    offers = stack_sources(als=als_recs, search=search_recs).join(sessions.select("seq", "views"), "seq")
-    preferred = F.col("source") == preferred_source(max_views)
+    first_choice = preferred_source(max_views)
+    if "high_risk" in sessions.columns:
+        first_choice = F.when(F.col("high_risk"), "search").otherwise(first_choice)
+    wishes = sessions.select("seq", first_choice.alias("first_choice"))
+    offers = stack_sources(als=als_recs, search=search_recs).join(wishes, "seq")
+    preferred = F.col("source") == F.col("first_choice")
     chosen = offers.withColumn("chosen", preferred == F.max(preferred).over(Window.partitionBy("seq"))).where("chosen")
-    lists = fill_with_top_sellers(chosen.drop("views", "chosen"), sessions.select("seq", "lang"), sellers)
+    lists = fill_with_top_sellers(chosen.drop("first_choice", "chosen"), sessions.select("seq", "lang"), sellers)
     return lists.select("seq", "rank", "lang", "source", "item_id", "score")
 
 

@@ -86,9 +86,9 @@ def low_activity_sessions(spark: SparkSession, data_dir: str, max_views: int = s
     return sessions.low_activity_sessions(Tables(spark, data_dir).test, max_views)
 
 
-def high_risk_sessions(spark: SparkSession, data_dir: str, level: float = 0.9) -> DataFrame:
-    """Pick the sessions that an outside model thinks most likely to get a useless list."""
-    return sessions.high_risk_sessions(Tables(spark, data_dir).read("session_risk"), "ndcg_zero_pred", level)
+def high_risk_sessions(spark: SparkSession, data_dir: str, level: float = 0.9, risk: str | None = None) -> DataFrame:
+    """Pick the sessions most likely to get a useless list, by the outside scores or by stored ``risk`` estimates."""
+    return sessions.high_risk_sessions(Tables(spark, data_dir).risk(risk), "ndcg_zero_pred", level)
 
 
 def sample_sessions(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:

@@ -1,15 +1,15 @@
 """Jobs that prepare the input of the factor model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nextbuy.operators import interactions
 from nextbuy.operators.events import order_events, union_datasets, union_with_offset
 from nextbuy.operators.interactions import BUY_WEIGHT, DECAY
 from nextbuy.operators.joins import lookup
-from nextbuy.operators.ordering import dense_ids
+from nextbuy.operators.recommendations import decode_items
 from nextbuy.scratch import spool, stage
-from nextbuy.sources.outputs import output_folder, store
+from nextbuy.sources.models import store_id_maps
+from nextbuy.sources.outputs import load, output_folder, read_table, store
 from nextbuy.sources.tables import Tables
 
 
@@ -40,13 +40,24 @@ def encode_interactions(
     """Give the matrix of all sessions gap-free 32-bit codes, as sparse-matrix tools need, and store both maps."""
     data, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     combined, _ = union_with_offset(data.train, data.test)
-    coded = matrix = spool(interactions.interaction_matrix(combined, buy_weight))
-    for key, code, name in (("seq", "seq_code", "session_map"), ("item_id", "item_code", "item_map")):
-        codes = dense_ids(matrix, key, code).withColumn(code, F.col(code).cast("int"))
-        coded = lookup(coded, store(codes, f"{out}/{name}"), key)
+    matrix = spool(interactions.interaction_matrix(combined, buy_weight))
+    session_map, item_map = store_id_maps(matrix, out)
+    coded = lookup(lookup(matrix, session_map, "seq"), item_map, "item_id")
     return coded.select("seq", "item_id", "seq_code", "item_code", "weight")
 
 
+def decode_coded_lists(spark: SparkSession, lists_path: str, maps_dir: str) -> DataFrame:
+    """Turn an outside model's coded lists into ranked rows with the original ids, through the stored maps.
+
+    The lists have a ``recommender``, a ``seq_code`` and arrays of ``item_codes`` and ``scores``. ``maps_dir`` is where
+    the maps were stored, such as the ``out_dir`` of ``encode_interactions``.
+    """
+    coded = read_table(spark, lists_path, "The table of coded lists")
+    named = lookup(coded, load(spark, f"{maps_dir}/session_map"), "seq_code")
+    places = decode_items(named, load(spark, f"{maps_dir}/item_map"))
+    return places.select("recommender", "seq", "rank", "seq_code", "item_code", "item_id", "score")
+
+
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size up the modelling problem: rows, sessions, items and matrix entries per dataset and language."""
     data = Tables(spark, data_dir)

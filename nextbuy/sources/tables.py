@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbuy.operators.embedding import WordVectors
-from nextbuy.sources.outputs import load
+from nextbuy.sources.outputs import load, read_table
 
 EVENT_FIELDS = "seq long, pos int, event_type string, item_id long, search_text string, event_timestamp timestamp_ntz"
 
@@ -66,6 +66,10 @@ class Tables:
         """The pre-trained word vectors, or in their place the set that a job has ``stored`` at a path."""
         return WordVectors.of(load(self.spark, stored) if stored else self.read("word_vectors"))
 
+    def risk(self, stored: str | None = None) -> DataFrame:
+        """The outside risk scores, or in their place those that a job has ``stored`` at a path."""
+        return read_table(self.spark, stored, "The table of risk scores") if stored else self.read("session_risk")
+
     def outside_recs(self, k: int | None = None) -> DataFrame:
         """Other recommenders' lists, with ``slot`` as ``rank`` and optionally cut to ``k`` places. Rows may repeat."""
         recs = self.read("outside_recs").withColumnRenamed("slot", "rank")

@@ -1,18 +1,21 @@
 """The jobs that fit, save, export, serve and validate factor models."""
 
 import csv
+import itertools
 import json
 import random
 import re
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from nextbuy.operators.recommendations import decode_items
+from nextbuy.operators.risk import fit_risk
 from nextbuy.operators.validation import Holdout
-from nextbuy.plans import factors, search_sql, tuning
+from nextbuy.plans import baselines_sql, events, factors, search_sql, tuning
 from nextbuy.plans.common_sql import VIEW, purchases
 from nextbuy.plans.interactions_sql import weights
 from nextbuy.scratch import literal_table
@@ -202,3 +205,65 @@ def test_each_threshold_serves_the_preferred_list(spark, odd_dir, tmp_path):
         assert row["ndcg"] == pytest.approx(expected["ndcg"])
     ranked = sorted(records(load(spark, f"{tmp_path}/thresholds")), key=lambda row: row["rank"])
     assert ranked[0]["mean_ndcg"] == pytest.approx(max(row["mean_ndcg"] for row in ranked))
+
+
+def test_decay_copes_with_last_views_from_long_ago(spark, tmp_path):
+    tables = odd_tables()
+    sessions = sorted({row[0] for row in tables["train_events"]})
+    years = itertools.cycle([1970, 2019, 1800])
+    tables["train_events"] += [(seq, 9000, "view", 1, None, datetime(next(years), 1, 1), None) for seq in sessions[::3]]
+    trial = {**QUICK, "weighting": "decayed"}
+    rows = records(tuning.als_holdout_validation(spark, write_tables(tmp_path, tables), trial=trial, validation=0.4))
+    assert rows and np.isfinite([row["top_score"] for row in rows]).all()
+
+
+def test_every_recommender_serves_the_holdout_as_it_would_test_sessions(spark, odd_dir, tmp_path):
+    rows = records(tuning.recommender_holdout_comparison(spark, odd_dir, str(tmp_path), QUICK, validation=0.6))
+    held_out, tables = {row["seq"] for row in rows}, odd_tables()
+    history = tables["train_events"]
+    tables["train_events"] = [row for row in history if row[0] not in held_out]
+    # A purchase becomes an event of no kind, which keeps a session that has nothing else.
+    tables["test_events"] = [(*row[:2], row[2] or "", *row[3:6]) for row in history if row[0] in held_out]
+    stand_in = write_tables(tmp_path / "stand_in", tables)
+
+    statements = {
+        "repeat_last": baselines_sql.BASELINE_REPEAT_LAST_SUBMISSION,
+        "repeat_first": baselines_sql.BASELINE_REPEAT_FIRST_SUBMISSION,
+        "domain_targets": baselines_sql.DOMAIN_TARGET_RECOMMENDATIONS,
+        "search": search_sql.best_titles("test_events"),
+    }
+    expected = {name: lists_of(run_sql(stand_in, sql)) for name, sql in statements.items()}
+    sellers = lists_of(run_sql(stand_in, f"SELECT lang AS seq, rank, item_id FROM ({baselines_sql.TOP_SELLERS})"))
+    expected["top_sellers"] = {row["seq"]: sellers.get(row["lang"], sellers["both"]) for row in rows}
+    by_factors = tuning.als_holdout_validation(spark, odd_dir, trial=QUICK, validation=0.6)
+    expected["als"] = dict(rows_of(by_factors.select("seq", "item_ids")))
+    expected["hybrid"] = expected["top_sellers"] | expected["search"] | expected["als"]
+
+    known, bought = domains(odd_dir), dict(rows_of(run_sql(odd_dir, purchases())))
+    assert len(rows) == 7 * int(0.6 * len({row[0] for row in history}))
+    for row in rows:
+        assert row["item_ids"] == expected[row["recommender"]].get(row["seq"], [])
+        assert row["item_bought"] == bought.get(row["seq"])
+        assert row["ndcg"] == pytest.approx(brute_force.ndcg(row["item_ids"], row["item_bought"], known))
+    for summary in records(load(spark, f"{tmp_path}/recommenders")):
+        assert summary["served"] == pytest.approx(len(expected[summary["recommender"]]) / len(held_out))
+
+
+def test_learned_risk_is_calibrated_and_can_route_sessions(spark, sample_dir, tmp_path):
+    rows = records(tuning.learn_session_risk(spark, sample_dir, str(tmp_path), QUICK))
+    examples = [row for row in rows if row["dataset"] == "holdout"]
+    failed, estimates = (np.array([row[name] for row in examples], float) for name in ("ndcg_zero", "ndcg_zero_pred"))
+    assert all(row["ndcg_zero"] for row in examples if row["views"] == 0)
+    assert estimates.mean() == pytest.approx(failed.mean(), abs=0.01)
+    assert np.mean((estimates - failed) ** 2) < failed.var()
+
+    tested = {row["seq"]: row["ndcg_zero_pred"] for row in rows if row["dataset"] == "test"}
+    risky = events.high_risk_sessions(spark, sample_dir, 0.7, risk=f"{tmp_path}/session_risk")
+    threshold = np.quantile(list(tested.values()), 0.7)
+    assert {row["seq"] for row in records(risky)} == {seq for seq, risk in tested.items() if risk > threshold}
+
+
+@pytest.mark.parametrize(("labels", "estimate"), [([], None), ([True, True], 1.0), ([False], 0.0)])
+def test_risk_without_both_outcomes_is_constant(spark, labels, estimate):
+    risk = fit_risk(literal_table(spark, zip(labels), "failed boolean"), "failed")
+    assert rows_of(spark.range(1).select(risk)) == [(estimate,)]

@@ -1,17 +1,20 @@
 """Submissions: where each session's list comes from, and what the file holds."""
 
+from dataclasses import replace
+
 import pytest
 
 from nextbuy.operators.baselines import baseline_repeat_first, baseline_repeat_last
 from nextbuy.operators.recommendations import recommend_hybrid, require_one_list_each
-from nextbuy.plans import baselines, baselines_sql, search_sql, submission
+from nextbuy.plans import baselines, baselines_sql, markets, search_sql, submission
 from nextbuy.plans.common_sql import TEST_OFFSET, activity, languages
 from nextbuy.scratch import literal_table
 from nextbuy.sources.exports import read_submission, write_submission
 from nextbuy.sources.models import load_model, read_exported_factors
-from nextbuy.sources.outputs import current_version, load
+from nextbuy.sources.outputs import current_version, language_folder, load
+from nextbuy.sources.runs import RunLog
 from tests import brute_force
-from tests.shop import odd_tables
+from tests.shop import odd_tables, write_tables
 from tests.support import file_lines, file_times, lists_of, records, rows_of, run_sql
 
 QUICK = {"factors": 8, "iterations": 2}
@@ -23,7 +26,7 @@ def assert_file_holds(spark, out_dir, lists):
     assert file_lines(current_version(spark, f"{out_dir}/submission")) == expected
 
 
-def expected_lists(spark, data_dir, out_dir, by_search):
+def expected_lists(spark, data_dir, out_dir, by_search, only=None):
     """Each test session's language, source and items, worked out from the saved model and from SQL."""
     model = load_model(spark, f"{out_dir}/model")
     ((offset,),) = rows_of(run_sql(data_dir, TEST_OFFSET))
@@ -32,7 +35,7 @@ def expected_lists(spark, data_dir, out_dir, by_search):
     for lang, _, item, _ in rows_of(run_sql(data_dir, baselines_sql.TOP_SELLERS)):
         sellers.setdefault(lang, []).append(item)
     sessions = f"SELECT seq, lang, views FROM {activity('test_events')} JOIN {languages('test_events')} USING (seq)"
-    for seq, lang, views in rows_of(run_sql(data_dir, sessions)):
+    for seq, lang, views in rows_of(run_sql(data_dir, f"{sessions} WHERE lang = '{only}'" if only else sessions)):
         if views:
             candidates = {row["item_id"]: row["vector"] for row in items if row["lang"] == lang}
             yield seq, (lang, "als", brute_force.best_items(vectors[seq], candidates))
@@ -63,6 +66,68 @@ def test_every_test_session_gets_the_list_of_its_source(spark, configure, odd_di
             assert list(map(float, row["factor_line"].split())) == pytest.approx(saved[row["lang"], row["item_id"]])
 
 
+def test_risky_sessions_get_their_search_list_however_much_they_viewed(spark, odd_dir, tmp_path):
+    recs = submission.risk_routed_submission(spark, odd_dir, str(tmp_path), level=0.3, **QUICK).toArrow()
+    above = "SELECT seq FROM session_risk QUALIFY ndcg_zero_pred > quantile_cont(ndcg_zero_pred, 0.3) OVER ()"
+    risky = {seq for (seq,) in rows_of(run_sql(odd_dir, above))}
+    by_search = lists_of(run_sql(odd_dir, search_sql.best_titles("test_events")))
+    usual = dict(expected_lists(spark, odd_dir, tmp_path, by_search))
+    rerouted = {seq: (usual[seq][0], "search", by_search[seq]) for seq in risky & by_search.keys()}
+
+    lists = lists_of(recs)
+    assert {row["seq"]: (row["lang"], row["source"], lists[row["seq"]]) for row in records(recs)} == usual | rerouted
+    assert any(usual[seq][1] == "als" for seq in rerouted)
+    assert all(row["high_risk"] == (row["seq"] in risky) for row in records(recs))
+    assert lists_of(load(spark, f"{tmp_path}/high_risk_lists")).keys() == rerouted.keys()
+    assert_file_holds(spark, tmp_path, lists)
+
+
+@pytest.fixture(scope="module")
+def two_sites_dir(spark, tmp_path_factory):
+    """The made-up shop without the items of other sites, each of which would be a language of its own."""
+    tables = odd_tables()
+    tables["item_catalog"] = [item for item in tables["item_catalog"] if item[3][:3] in ("MLB", "MLM")]
+    return write_tables(tmp_path_factory.mktemp("two_sites"), tables)
+
+
+def test_languages_are_run_apart_and_assembled(spark, two_sites_dir, tmp_path):
+    data_dir, out = two_sites_dir, str(tmp_path)
+    with pytest.raises(FileNotFoundError, match=r"test languages \['es', 'pt'\]"):
+        markets.assemble_submission(spark, data_dir, out)
+    rows = records(markets.run_language_by_language(spark, data_dir, out, **QUICK))
+
+    def lists(job):
+        return {row["seq"]: row["item_ids"] for row in rows if row["job"] == job}
+
+    assert lists("search_recommendations") == lists_of(run_sql(data_dir, search_sql.SEARCH_RECOMMENDATIONS))
+    assert lists("search_validation") == lists_of(run_sql(data_dir, search_sql.best_titles("train_events")))
+    assert lists("als_submission") == {
+        seq: items
+        for lang in ("es", "pt")
+        for seq, (_, _, items) in expected_lists(spark, data_dir, language_folder(out, lang), {}, lang)
+    }
+    assert_file_holds(spark, out, lists("als_submission"))
+
+    before = file_times(out)
+    assert markets.run_language(spark, data_dir, out, "fr/..", **QUICK).isEmpty()
+    assert {path.relative_to(out).parts[0] for path, _ in file_times(out).items() - before.items()} == {
+        "lang-fr_2f__2e__2e_"
+    }
+
+
+def test_each_language_is_submitted_with_its_best_logged_run(spark, two_sites_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(markets, "SUBMISSION_MODEL", replace(submission.SUBMISSION_MODEL, **QUICK))
+    grid = {"factors": [2, 8], "iterations": [1]}
+    recs = markets.als_tuned_submission(spark, two_sites_dir, str(tmp_path), grid, languages="pt")
+    best = max(records(RunLog(spark, str(tmp_path)).runs()), key=lambda run: (run["mean_ndcg"], -run["factors"]))
+    assert rows_of(recs.select("lang", "buy_weight", "factors", "iterations", "mean_ndcg").distinct()) == [
+        ("es", 100, 8, 2, None),
+        ("pt", 200, best["factors"], 1, best["mean_ndcg"]),
+    ]
+    assert load_model(spark, f"{tmp_path}/lang-pt/model").settings.factors == best["factors"]
+    assert_file_holds(spark, tmp_path, lists_of(recs))
+
+
 def test_factor_lists_hit_viewed_domains_more_often_than_best_sellers(spark, sample_dir):
     recs = records(submission.hybrid_submission(spark, sample_dir).where("source = 'als'"))
     domains = dict(rows_of(run_sql(sample_dir, "SELECT item_id, domain_id FROM item_catalog WHERE domain_id NOTNULL")))
