@@ -70,7 +70,7 @@ def _seat(nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
         .agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("seated"))
     )
     load = F.greatest(F.count("*") / settings.block_sets, F.sum("n_grams") / settings.block_grams)
-    large = seats.groupBy("leader").agg(F.ceil(load).alias("blocks")).where("blocks > 1")
+    large = seats.groupBy("leader").agg(F.least(F.ceil(load), F.count("*")).alias("blocks")).where("blocks > 1")
     return lookup(seats, large, "leader").select("key", "leader", "seated", "blocks").fillna(1, "blocks")
 
 
@@ -144,4 +144,5 @@ def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSet
     key = unused_name(docs, "_key")
     _, classes = _classify(docs, settings)
     keepers = classes.where(F.col("node") == F.col("root")).select(F.col("node.key").alias(key))
-    return docs.withColumn(key, row_key()).join(keepers.hint("merge"), key, "left_semi").dropDuplicates([key]).drop(key)
+    kept = docs.withColumn(key, row_key()).join(keepers.hint("merge"), key, "left_semi")
+    return kept.dropDuplicates([key]).drop(key)
