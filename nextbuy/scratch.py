@@ -21,20 +21,27 @@ _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 @functools.cache
-def _warehouse_folder(spark: SparkSession) -> str:
-    """A new folder in the session's warehouse, which is removed when the program ends."""
-    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch-{uuid.uuid4().hex}"
-    one_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
-    if full_address(spark, folder).startswith("file:") and not one_machine:
-        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
+def _until_exit(spark: SparkSession, parent: str) -> str:
+    """A new folder below ``parent`` that is removed when the program ends."""
+    folder = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
     atexit.register(remover(spark, folder))
     return folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Where the session names none, its warehouse serves."""
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    return folder.rstrip("/") if folder else _warehouse_folder(spark)
+    """The folder that every executor can reach. Where the session names none, a folder in its warehouse serves."""
+    if folder := spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir():
+        return folder.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    one_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    if full_address(spark, warehouse).startswith("file:") and not one_machine:
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
+    return _until_exit(spark, warehouse)
+
+
+def spool_folder(spark: SparkSession) -> str:
+    """Where this program's spools lie until it ends."""
+    return _until_exit(spark, shared_folder(spark))
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -61,13 +68,13 @@ def spool(rows: DataFrame) -> DataFrame:
     """Like ``stage``, but through Parquet: readers split large partitions and know the true size."""
     if (scope := _SCOPE.get()) is not None:
         return scope.enter_context(temporary_spool(rows))
-    return _through_parquet(rows, new_folder(rows.sparkSession, "spool"))
+    return _through_parquet(rows, f"{spool_folder(rows.sparkSession)}/{uuid.uuid4().hex}")
 
 
 @contextmanager
 def temporary_spool(rows: DataFrame) -> Iterator[DataFrame]:
     """A ``spool`` whose files are removed when the block ends. Nothing may read it afterwards."""
-    path = new_folder(rows.sparkSession, "spool")
+    path = f"{spool_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
     remove = remover(rows.sparkSession, path)
     try:
         yield _through_parquet(rows, path)

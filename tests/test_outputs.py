@@ -65,7 +65,7 @@ def test_a_cluster_must_name_its_shared_folder(spark):
         return Mock(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 
     assert shared_folder(session("yarn", {CHECKPOINT_DIR: "hdfs:///shared/"})) == "hdfs:///shared"
-    assert shared_folder(session("local[2]", {})).startswith("file:/warehouse/_scratch-")
+    assert shared_folder(session("local[2]", {})).startswith("file:/warehouse/scratch-")
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
             shared_folder(session(master, {}))
