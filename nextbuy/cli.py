@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -44,14 +45,14 @@ JOB_MODULES = (
 )
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules that take a Spark session first."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-        if next(iter(inspect.signature(job).parameters)) == "spark"
+        if next(iter(inspect.signature(job).parameters), None) == "spark"
     }
 
 
@@ -107,9 +108,9 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and print the start of its result."""
-    jobs = find_jobs()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    """Run the job of the ``modules`` that the arguments name, and print the start of its result."""
+    jobs = find_jobs(modules)
     parser = _parser(jobs)
     options = parser.parse_intermixed_args(argv)
     if options.job not in jobs:
