@@ -156,4 +156,6 @@ def drop_recurring_lines(
         "text": F.when(untouched, F.col("text")).otherwise(let(F.split("text", "\n"), remainder)),
         count_column: F.when(untouched, 0).otherwise(F.size(numbers)).cast("long"),
     }
-    return docs.withColumn(key, row_key()).join(dropped, key, "left").withColumns(changes).drop(key, numbers)
+    # The line numbers grow with the corpus, and their compressed size says little about a broadcast's.
+    joined = docs.withColumn(key, row_key()).join(dropped.hint("merge"), key, "left")
+    return joined.withColumns(changes).drop(key, numbers)
