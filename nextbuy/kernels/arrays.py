@@ -4,6 +4,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.parquet import ParquetFile
 
 
 def ragged(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,6 +38,15 @@ def gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
+def stored_batches(address: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """The Parquet files in a folder, some rows at a time. A missing folder has none."""
+    file_system, folder = FileSystem.from_uri(address)
+    for entry in file_system.get_file_info(FileSelector(folder, allow_not_found=True)):
+        if entry.extension == "parquet":
+            with ParquetFile(entry.path, filesystem=file_system) as file:
+                yield from file.iter_batches(rows, use_threads=False)
+
+
 def groups(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
     """Each distinct value of the ``keys`` columns with its rows. Without keys, all rows form one group."""
     if not table.num_rows:

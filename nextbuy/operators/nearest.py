@@ -7,20 +7,19 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nextbuy.kernels.arrays import groups
-from nextbuy.kernels.best_matches import best_matches, item_block
-from nextbuy.operators.blocks import by_block, map_groups, pair_blocks
-from nextbuy.operators.joins import lookup
+from nextbuy.kernels.arrays import groups, stored_batches
+from nextbuy.kernels.best_matches import best_matches, item_block, running_matches
+from nextbuy.operators.blocks import map_groups
 from nextbuy.operators.ordering import top_k
-from nextbuy.scratch import spool, stage
-from nextbuy.settings import LIST_LENGTH, broadcast_bytes, task_bytes
+from nextbuy.scratch import new_spool_path, stage
+from nextbuy.settings import LIST_LENGTH, broadcast_bytes, task_bytes, task_count
+from nextbuy.sources.files import full_address
 
 _BYTES_PER_KEY = 32
-_MIN_QUERIES_PER_TILE = 4096
 
 
 def merge_matches(matches: DataFrame, keys: Sequence[str], k: int, decimals: int | None = None) -> DataFrame:
@@ -34,48 +33,13 @@ def _match_schema(queries: DataFrame) -> StructType:
     return StructType([*carried, *StructType.fromDDL("rank int, item_id long, score double")])
 
 
-def _tiles(
-    queries: DataFrame, keys: Sequence[str], items: DataFrame, by: Sequence[str], block_rows: int
-) -> tuple[DataFrame, DataFrame, int]:
-    """Send queries and items to the tiles of their group's score matrix, each with about ``block_rows`` per side.
-
-    Returns both with the number of their ``block``, and the number of blocks. The tiles of one group never share a
-    block, but those of many small groups do.
-    """
-    group = (F.to_json(F.struct(*by)) if by else F.lit("")).alias("_group")
-    per_core = queries.count() // queries.sparkSession.sparkContext.defaultParallelism
-    query_rows = min(block_rows, max(_MIN_QUERIES_PER_TILE, per_core))
-    heights = queries.groupBy(group).agg((F.count("*") / query_rows).alias("_height"))
-    widths = items.groupBy(group).agg((F.count("*") / block_rows).alias("_width"))
-    grid = spool(heights.join(widths, "_group").withColumns({"_rows": F.ceil("_height"), "_columns": F.ceil("_width")}))
-    filled, largest = grid.selectExpr("sum(_height * _columns + _width * _rows)", "max(_rows * _columns)").first()
-    blocks = max(math.ceil(filled or 1), largest or 1)
-    block = F.expr(f"(pmod(xxhash64(_group), {blocks}) + _row * _columns + _column) % {blocks}")
-
-    def one_of(count: str, ids: Sequence[str]) -> Column:
-        return F.pmod(F.xxhash64(*ids), count)
-
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    def place(rows: DataFrame, ids: Sequence[str], row: Column, column: Column) -> DataFrame:
-        sized = lookup(rows.select(group, *ids, "vector"), grid, "_group", "inner")
-        placed = sized.select("*", row.alias("_row"), column.alias("_column"))
-        return placed.select(block.alias("block"), "_group", *ids, "vector")
-
-    return (
-        place(queries, keys, one_of("_rows", keys), each_of("_columns")),
-        place(items, ["item_id"], each_of("_rows"), one_of("_columns", ["item_id"])),
-        blocks,
-    )
-
-
 class VectorIndex:
     """Items with an ``item_id`` and a ``vector``, prepared once for any number of exact searches.
 
     A query only meets the items that share its ``by`` columns. Lists are ordered by score, rounded to ``decimals``
-    if given, and then by id. Items that fit the broadcast limit are searched where the queries lie. Beyond it, both
-    sides are cut into blocks of bounded size, however large a group is, and the blocks' lists are merged.
+    if given, and then by id. Items that fit the broadcast limit are searched where the queries lie. Beyond it, they
+    are stored once, on shelves by group, and each task streams its queries' shelves past them. No vector is shuffled
+    more than once, and a task's memory is bounded however large a group is.
 
     The items are read more than once, so they should be stored or staged.
     """
@@ -83,20 +47,30 @@ class VectorIndex:
     def __init__(self, items: DataFrame, by: Sequence[str] = (), k: int = LIST_LENGTH, decimals: int | None = None):
         spark = items.sparkSession
         self._by, self._k, self._decimals = list(by), k, decimals
-        self._items = items.select(*by, F.col("item_id").cast("long"), "vector")
-        count, width = self._items.agg(F.count("*"), F.max(F.size("vector"))).first()
-        self._row_bytes = _BYTES_PER_KEY + 8 * (width or 0)
+        items = items.select(*by, F.col("item_id").cast("long"), "vector")
+        count, width = items.agg(F.count("*"), F.max(F.size("vector"))).first()
+        row_bytes = _BYTES_PER_KEY + 8 * (width or 0)
+        self._block_rows = max(1, task_bytes(spark) // row_bytes)
+        self._shelves = max(1, math.ceil(count / self._block_rows))
         self._shared = None
-        if count * self._row_bytes <= broadcast_bytes(spark):
-            blocks = {key: item_block(rows, k) for key, rows in groups(self._items.toArrow(), by)}
+        if count * row_bytes <= broadcast_bytes(spark):
+            blocks = {key: item_block(rows, k) for key, rows in groups(items.toArrow(), by)}
             self._shared = spark.sparkContext.broadcast(blocks)
+        else:
+            self._folder = new_spool_path(spark)
+            shelved = self._with_shelf(items).drop(*by).hint("rebalance", "_shelf")
+            shelved.write.partitionBy("_shelf").parquet(self._folder)
+
+    def _with_shelf(self, rows: DataFrame) -> DataFrame:
+        grouped = rows.withColumn("_group", F.to_json(F.struct(*self._by)) if self._by else F.lit(""))
+        return grouped.withColumn("_shelf", F.pmod(F.xxhash64("_group"), self._shelves))
 
     def search(self, queries: DataFrame) -> DataFrame:
         """Replace each query's ``vector`` by its best matches, as rows of ``rank``, ``item_id`` and ``score``.
 
         The other columns are kept, and together they must identify the query.
         """
-        return self._search_blocks(queries) if self._shared is None else self._search_broadcast(queries)
+        return self._search_shelves(queries) if self._shared is None else self._search_broadcast(queries)
 
     def _search_broadcast(self, queries: DataFrame) -> DataFrame:
         shared, k, decimals = self._shared, self._k, self._decimals
@@ -106,17 +80,18 @@ class VectorIndex:
 
         return map_groups(queries, self._by, run, _match_schema(queries))
 
-    def _search_blocks(self, queries: DataFrame) -> DataFrame:
-        k, decimals = self._k, self._decimals
-        keys = [name for name in queries.columns if name != "vector"]
+    def _search_shelves(self, queries: DataFrame) -> DataFrame:
+        spark, k, decimals, block_rows = queries.sparkSession, self._k, self._decimals, self._block_rows
+        address = full_address(spark, self._folder)
 
-        def run(_key: tuple, part: pa.Table, items: pa.Table) -> pa.Table:
-            return best_matches(part.select([*keys, "vector"]), item_block(items, k), k, decimals)
+        def run(key: tuple, part: pa.Table) -> pa.Table | None:
+            items = stored_batches(f"{address}/_shelf={key[0]}", block_rows)
+            return running_matches(part.drop_columns("_shelf"), items, k, decimals)
 
-        block_rows = max(1, task_bytes(queries.sparkSession) // self._row_bytes)
-        left, right, blocks = _tiles(stage(queries), keys, self._items, self._by, block_rows)
-        matches = pair_blocks(by_block(left, blocks), by_block(right, blocks), ["_group"], run, _match_schema(queries))
-        return merge_matches(matches, keys, k, decimals)
+        # Ranges keep a shelf's queries together, and still spread those of a large group over many tasks.
+        spread = F.xxhash64(*[name for name in queries.columns if name != "vector"])
+        arranged = self._with_shelf(stage(queries)).repartitionByRange(task_count(spark), "_shelf", spread)
+        return map_groups(arranged, ["_shelf"], run, _match_schema(queries))
 
 
 def topk_inner_product(

@@ -1,7 +1,6 @@
 """Intermediate results that outlive executors, kept in the folder named by ``spark.checkpoint.dir``."""
 
 import atexit
-import functools
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -17,15 +16,17 @@ from nextbuy.sources.files import full_address, remover
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_OWN_FOLDERS: dict[str, str] = {}
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-@functools.cache
 def _until_exit(spark: SparkSession, parent: str) -> str:
-    """A new folder below ``parent`` that is removed when the program ends."""
-    folder = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
-    atexit.register(remover(spark, folder))
-    return folder
+    """This program's own folder below ``parent``, which is removed when the program ends."""
+    if parent not in _OWN_FOLDERS:
+        folder = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+        atexit.register(remover(spark, folder))
+        _OWN_FOLDERS.setdefault(parent, folder)
+    return _OWN_FOLDERS[parent]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +45,11 @@ def spool_folder(spark: SparkSession) -> str:
     return _until_exit(spark, shared_folder(spark))
 
 
+def new_spool_path(spark: SparkSession) -> str:
+    """An unused path in the ``spool_folder``."""
+    return f"{spool_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing uses yet."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
@@ -68,13 +74,13 @@ def spool(rows: DataFrame) -> DataFrame:
     """Like ``stage``, but through Parquet: readers split large partitions and know the true size."""
     if (scope := _SCOPE.get()) is not None:
         return scope.enter_context(temporary_spool(rows))
-    return _through_parquet(rows, f"{spool_folder(rows.sparkSession)}/{uuid.uuid4().hex}")
+    return _through_parquet(rows, new_spool_path(rows.sparkSession))
 
 
 @contextmanager
 def temporary_spool(rows: DataFrame) -> Iterator[DataFrame]:
     """A ``spool`` whose files are removed when the block ends. Nothing may read it afterwards."""
-    path = f"{spool_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
+    path = new_spool_path(rows.sparkSession)
     remove = remover(rows.sparkSession, path)
     try:
         yield _through_parquet(rows, path)

@@ -1,5 +1,6 @@
 """Small operations on Hadoop file systems, so that every path may be local, on HDFS or in an object store."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -17,9 +18,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def full_address(spark: SparkSession, path: str) -> str:
-    """A path as a URI that names its file system, so that it means the same on every machine."""
+    """A path as a URI that names its file system, for executors to open with Arrow."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3[an]:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
 
 
 def remover(spark: SparkSession, path: str) -> Callable[[], object]:
