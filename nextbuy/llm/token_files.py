@@ -6,7 +6,6 @@ ids. A Parquet manifest lists the files, so a file counts only once Spark has co
 """
 
 import functools
-import re
 import struct
 import uuid
 from array import array
@@ -35,11 +34,6 @@ _MANIFEST_SCHEMA = "shard long, file string, first_doc_id long, n_documents long
 _NOTE_HEADER = "<QQ"
 
 
-def _address(spark: SparkSession, folder: str) -> str:
-    """A folder's URI as Arrow spells it."""
-    return re.sub(r"^s3[an]:", "s3:", full_address(spark, folder))
-
-
 def _write_shard(address: str, shard: int, documents: Iterator[tuple], width: int) -> dict:
     """Write one file and return its row of the manifest.
 
@@ -74,7 +68,7 @@ def write_token_files(
     build = functools.partial(DocumentEncoder, end_id=end_id)
     shared_encoder = PerWorker(spark, build, read_definition(spark, tokenizer_path))
     with new_version(spark, str(path)) as folder:
-        address = _address(spark, folder)
+        address = full_address(spark, folder)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = shared_encoder.get()
@@ -111,7 +105,7 @@ def read_token_files(spark: SparkSession, path: str, wanted: DataFrame | None =
     once. A frame that doesn't match its checksum fails the read.
     """
     folder = require_version(spark, str(path))
-    address, selective = _address(spark, folder), wanted is not None
+    address, selective = full_address(spark, folder), wanted is not None
     # The manifest has a row per shard, and the number of shards is bounded.
     manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
     first_ids = [row.first_doc_id for row in sorted(manifest.select("shard", "first_doc_id").collect())]
