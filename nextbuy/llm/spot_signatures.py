@@ -29,6 +29,9 @@ _WORD = r"[\p{L}\p{M}\p{N}]++"
 # Keeps a bound that is whole in exact arithmetic from being rounded to the side that would lose a match.
 _SLACK = 1e-9
 
+_FIRST_PARTNERS = 4
+_PARTNER_GROWTH = 16
+
 
 def spot_signatures(
     text: Column | str = "text", anchors: Sequence[str] = ANCHORS, chain: int = 2, distance: int = 1
@@ -114,12 +117,35 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.where(pruned_jaccard(F.col("signatures"), F.col("theirs"), threshold) > 0).select("node", "partner")
 
 
+def _class_roots(sets: DataFrame, threshold: float) -> DataFrame:
+    """The ``connected_components`` of all similar pairs, without verifying pairs that are connected already.
+
+    In each pass, the nodes outside the class of a list's first node meet a further, larger part of that list. A group
+    of near copies is one class after a pass or two, and only a node that stays outside meets the whole list.
+    """
+    index = spool(_pruned_index(sets, threshold))
+    lists = index.groupBy("list").agg(F.min("node").alias("head"), F.count("*").alias("size")).where("size > 1")
+    turn = F.pmod(F.col("node.key"), 2**40) / 2**40 * F.col("size")
+    entries = spool(lookup(index, lists, "list", "inner").select("list", "head", "node", turn.alias("turn")))
+
+    roots = sets.select("node", F.col("node").alias("root")).limit(0)
+    met, upto = 0, _FIRST_PARTNERS
+    while not entries.where(F.col("turn") >= met).isEmpty():
+        placed = lookup(lookup(entries, roots, "node"), roots.toDF("head", "head_root"), "head")
+        placed = placed.withColumns({"root": F.coalesce("root", "node"), "head_root": F.coalesce("head_root", "head")})
+        due = placed.where((F.col("turn") >= met) & (F.col("turn") < upto))
+        partners = due.selectExpr("list", "node AS partner", "root AS partner_root")
+        pairs = lookup(placed.where("root != head_root"), partners, "list", "inner").where("root != partner_root")
+        roots = connected_components(roots.union(_verified(pairs.select("node", "partner"), sets, threshold)))
+        met, upto = upto, upto * _PARTNER_GROWTH
+    return roots
+
+
 def spot_classes(docs: DataFrame, threshold: float = 0.8, **options) -> DataFrame:
     """For every row: ``doc_id`` and ``class_id``, the smallest id that it is tied to by similar fingerprints.
 
     The classes are exactly the connected components of all pairs with a similarity of ``threshold`` or more. Equal
-    sets become one node. Each node is first compared with the head of its lists, which settles a group of near copies
-    in linear time. Only the nodes that this leaves outside the head's class meet the other classes of their lists.
+    sets become one node, and candidates come from an inverted index that is pruned by length and by rarity.
 
     Null and wordless texts form one class, repeated rows stay repeated, and other columns are ignored. The
     ``options`` are those of ``spot_signatures``.
@@ -130,18 +156,6 @@ def spot_classes(docs: DataFrame, threshold: float = 0.8, **options) -> DataFram
     printed = spool(printed.withColumn("digest", F.md5(F.array_join("signatures", ","))))
     copies = printed.groupBy("digest")
     sets = spool(copies.agg(F.min("document").alias("node"), F.first("signatures").alias("signatures")))
-
-    index = spool(_pruned_index(sets, threshold))
-    with_head = lookup(index, index.groupBy("list").agg(F.min("node").alias("partner")), "list", "inner")
-    to_heads = _verified(with_head.where("node != partner").select("node", "partner"), sets, threshold)
-    settled = connected_components(to_heads)
-
-    placed = spool(index.join(settled, "node", "left").select("list", "node", F.coalesce("root", "node").alias("root")))
-    head_classes = placed.groupBy("list").agg(F.min_by("root", "node").alias("head_root"))
-    outsiders = lookup(placed, head_classes, "list", "inner").where("root != head_root")
-    met = lookup(outsiders, placed.toDF("list", "partner", "partner_root"), "list", "inner")
-    open_pairs = met.where("partner_root = head_root OR partner_root < root").select("node", "partner")
-    roots = connected_components(settled.union(_verified(open_pairs, sets, threshold)))
-
+    roots = _class_roots(sets, threshold)
     classes = sets.join(roots, "node", "left").select("digest", id_of(F.coalesce("root", "node")).alias("class_id"))
     return lookup(printed, classes, "digest", "inner").select(id_of(F.col("document")).alias("doc_id"), "class_id")
