@@ -126,6 +126,20 @@ def recurring_lines(docs: DataFrame, min_documents: int = 3, tree: TemplateTree
     return lookup(labelled, templates.where(F.col("n_documents") >= min_documents), "template", "inner")
 
 
+def recurring_templates(docs: DataFrame, min_documents: int = 3, tree: TemplateTree = TemplateTree()) -> DataFrame:
+    """What the ``recurring_lines`` look like: per template its ``n_documents``, ``n_lines`` and an ``example``."""
+    place = F.min(F.struct("key", "line_no")).alias("place")
+    lines = recurring_lines(docs, min_documents, tree).groupBy("template", "n_documents")
+    templates = lines.agg(F.count("*").alias("n_lines"), place).select("*", "place.*")
+    wanted = F.collect_list(F.struct("template", "n_documents", "n_lines", "line_no")).alias("wanted")
+    texts = docs.select(row_key().alias("key"), "text").join(templates.groupBy("key").agg(wanted), "key")
+
+    def with_examples(all_lines: Column) -> Column:
+        return F.transform("wanted", lambda template: template.withField("example", all_lines[template["line_no"]]))
+
+    return texts.dropDuplicates(["key"]).select(F.inline(let(F.split("text", "\n"), with_examples))).drop("line_no")
+
+
 def drop_recurring_lines(
     docs: DataFrame,
     min_documents: int = 3,
