@@ -53,7 +53,7 @@ def test_unseen_keys_are_told_from_unseen_identifiers(scanner):
     [
         ('😀 "API_KEY" = "abcdefgh"', [("assign", 3, 23)]),
         ("password: short token=token=abcdefgh", [("assign", 16, 36)]),
-        ("to\u212aen=abcdefgh ſecret=abcdefgh", [("assign", 0, 14)]),
+        ("toKen=abcdefgh to\u212aen=abcdefgh ſecret=abcdefgh", [("assign", 0, 14)]),
         (f"x{ACCESS_KEY}y {ACCESS_KEY[:-1]}", [("access", 1, 17)]),
         (f"{HEX[1:]} secret:{HEX}", [("assign", 32, 71), ("hex", 39, 71)]),
     ],
