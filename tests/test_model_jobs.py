@@ -1,6 +1,7 @@
 """The jobs that fit, save, export, serve and validate factor models."""
 
 import csv
+import functools
 import itertools
 import json
 import random
@@ -83,12 +84,14 @@ def test_a_saved_model_folds_in_and_serves_new_sessions(spark, odd_dir, fitted):
 def test_folded_in_lists_are_compared_with_fitted_ones(spark, odd_dir, fitted):
     rows, model_dir = fitted
     views, items = view_counts(odd_dir, "train_events"), side(rows, "item")
-    own = {seq: brute_force.best_items(vector, items) for seq, vector in side(rows, "session").items()}
+    # With more factors than items, unviewed items all score about 1e-9, so they are told apart by further decimals.
+    best_items = functools.partial(brute_force.best_items, items=items, decimals=20)
+    own = {seq: best_items(vector) for seq, vector in side(rows, "session").items()}
     report = rows_of(factors.als_fold_in_agreement(spark, odd_dir, model_dir=model_dir))
     assert [(alpha, sessions) for alpha, sessions, *_ in report] == [(1, len(own)), (30, len(own))]
     for alpha, _, shared_items, same_first_item in report:
         vectors = brute_force.solve_side({pair: alpha * n for pair, n in views.items()}, 0, items, 0.1)
-        folded = {seq: brute_force.best_items(vector.astype(np.float32), items) for seq, vector in vectors.items()}
+        folded = {seq: best_items(vector.astype(np.float32)) for seq, vector in vectors.items()}
         assert shared_items == pytest.approx(np.mean([item in own[seq] for seq in own for item in folded[seq]]))
         assert same_first_item == pytest.approx(np.mean([folded[seq][0] == own[seq][0] for seq in own]))
 
