@@ -3,9 +3,11 @@
 1. Every text gives a digest of its set and one bucket per band. Documents with equal sets become a single node.
 2. The nodes are shuffled by bucket. All buckets with the same first node are verified together, so that near copies,
    which share most buckets, send their sets only a few times.
-3. A large group is cut into blocks, and each pair of blocks is a tile that one task verifies on the full sets. A tile
-   returns a link count and a local root for each node, never the pairs.
-4. The local roots are joined up into connected components.
+3. Jaccard distance is a metric, so the sets within half the allowed distance of a large group's centre are all linked
+   to each other. Such a core is settled in linear time, however many near copies it has.
+4. The rest of a group is cut into blocks, and each pair of blocks is a tile that one task verifies on the full sets.
+   A tile returns a link count and a local root for each node, never the pairs.
+5. The local roots are joined up into connected components.
 
 Buckets, candidates and keepers all grow with the corpus, so they are joined by shuffle and never broadcast.
 """
@@ -24,10 +26,14 @@ from nextbuy.llm.minhash import Banding, MinHasher, gram_set
 from nextbuy.llm.tiles import verify_tile
 from nextbuy.llm.workers import per_text
 from nextbuy.operators.joins import lookup, salted_lookup
-from nextbuy.scratch import spool
+from nextbuy.operators.ordering import top_k
+from nextbuy.scratch import spool, temporary_spool
 
 _NODE = "struct<place: long, key: long>"
 
+# So many sets of a large group choose its centre. A better centre saves work, and never changes the result.
+_VOTERS = 15
+
 
 @dataclass(frozen=True)
 class JaccardSettings:
@@ -59,41 +65,87 @@ def _sketch(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
 
 
 def _seat(nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Each node's ``key`` with the groups that it is verified in: their ``leader``, ``blocks`` and bands."""
+    """Each node's ``key`` and ``load``, with the ``leader`` of each of its groups and the bands that seat it there."""
     members = nodes.select("node.key", "n_grams", F.posexplode("buckets").alias("band", "bucket"))
     buckets = spool(
         members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("key").alias("leader")).where("size > 1")
     )
-    seats = spool(
+    block = settings.block_grams
+    load = F.least(F.greatest("n_grams", F.lit(block // settings.block_sets)), F.lit(block))
+    return (
         salted_lookup(members, buckets.drop("size").hint("merge"), ["bucket"], buckets, ["key"], "inner")
-        .groupBy("leader", "key", "n_grams")
+        .groupBy("leader", "key", load.alias("load"))
         .agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("seated"))
     )
-    load = F.greatest(F.count("*") / settings.block_sets, F.sum("n_grams") / settings.block_grams)
-    large = seats.groupBy("leader").agg(F.least(F.ceil(load), F.count("*")).alias("blocks")).where("blocks > 1")
-    return lookup(seats, large, "leader").select("key", "leader", "seated", "blocks").fillna(1, "blocks")
 
 
-def _verify(docs: DataFrame, nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """What every tile finds. Sets are built again for the candidates alone, which is cheaper than storing all."""
-    # A node has at most one seat per band.
-    seats = _seat(nodes, settings).groupBy("key").agg(F.collect_list(F.struct("leader", "seated", "blocks")))
-    candidates = nodes.select("node.key", "node", "copies", "buckets").join(seats.toDF("key", "seats"), "key")
+def _candidate_sets(docs: DataFrame, nodes: DataFrame, seats: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The ``grams`` of the seated nodes, and their ``crowd``: the largest of their groups that exceeds a block.
+
+    Building these sets again is cheaper than storing those of all documents.
+    """
+    groups = seats.groupBy("leader").agg(F.struct(F.sum("load").alias("load"), "leader").alias("group"))
+    large = groups.where(F.col("group.load") > settings.block_grams)
+    crowds = lookup(seats, large, "leader").groupBy("key").agg(F.max("group")["leader"].alias("crowd"))
+    candidates = nodes.select("node.key", "node", "copies", "buckets").join(crowds.hint("merge"), "key")
     texts = docs.select(row_key().alias("key"), "text").join(candidates.hint("merge"), "key").dropDuplicates(["key"])
     grams = per_text(lambda text: gram_set(text, settings.gram_words).view(np.int64), "array<long>")
+    return texts.withColumn("grams", grams).drop("text")
+
+
+def _cores(sets: DataFrame, threshold: float) -> DataFrame:
+    """The nodes that lie so close to their crowd's centre that all of one ``core`` are linked to each other."""
+    crowded = sets.dropna(subset="crowd")
+    voters = top_k(crowded.select("crowd", "key", "grams"), ["crowd"], ["key"], _VOTERS)
+    votes = voters.select("crowd", F.explode("grams").alias("gram")).groupBy("crowd", "gram").count()
+    centres = votes.where(F.col("count") > _VOTERS // 2).groupBy("crowd").agg(F.collect_list("gram").alias("centre"))
+    least = (1 + threshold) / 2
+    close = F.size(F.array_intersect("grams", "centre")) * (1 + least) > least * (F.size("grams") + F.size("centre"))
+    return lookup(crowded, centres, "crowd", "inner").where(close).selectExpr("key", "node", "copies", "crowd AS core")
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    return lookup(cores, totals, "core", "inner").selectExpr("node", "root", "total - copies AS links")
+
+
+def _place(seats: DataFrame, cores: DataFrame, block_load: int) -> DataFrame:
+    """Each seat with its ``own`` block, and the number of blocks, from the first, that it ``meets``.
+
+    A group's largest core fills its last blocks, which needn't meet each other.
+    """
+    seats = seats.join(cores.select("key", "core"), "key", "left")
+    parts = seats.groupBy("leader", "core").agg(F.sum("load").alias("load"))
+    main = F.max(F.when(F.col("core").isNotNull(), F.struct("load", "core")))
+    core_load = F.coalesce(main["load"], F.lit(0))
+    layouts = parts.groupBy("leader").agg(
+        main["core"].alias("main_core"),
+        F.ceil(core_load / block_load).alias("core_blocks"),
+        F.ceil((F.sum("load") - core_load) / block_load).alias("loose_blocks"),
+    )
+    return lookup(seats, layouts, "leader", "inner").selectExpr(
+        "key",
+        "leader",
+        "seated",
+        "core",
+        "if(core = main_core, loose_blocks + pmod(key, core_blocks), pmod(key, loose_blocks)) AS own",
+        "if(core = main_core, loose_blocks, loose_blocks + core_blocks) AS meets",
+    )
+
 
-    own, other = F.pmod("key", "blocks"), F.col("other")
+def _tile_links(sets: DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
+    """Send every set to its tiles, and return what ``verify_tile`` finds in each."""
+    own, other = F.col("own"), F.col("other")
     tiles = (
-        texts.withColumn("grams", grams)
-        .select("key", "node", "copies", "buckets", "grams", F.inline("seats"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        sets.join(placed.where("meets > 0").hint("merge"), "key")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
         .withColumns({"first": F.least(own, other), "second": F.greatest(own, other), "in_second": own > other})
-        .drop("key", "blocks", "other")
+        .drop("key", "crowd", "own", "meets", "other")
     )
 
     def verify(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         _, first, second = key
-        return verify_tile(tile, first != second, settings.threshold)
+        return verify_tile(tile, first != second, threshold)
 
     return tiles.groupBy("leader", "first", "second").applyInArrow(verify, f"node {_NODE}, root {_NODE}, links long")
 
@@ -109,7 +161,11 @@ def _classify(docs: DataFrame, settings: JaccardSettings) -> tuple[DataFrame, Da
             F.first("buckets").alias("buckets"),
         )
     )
-    found = spool(_verify(docs, nodes, settings))
+    seats = spool(_seat(nodes, settings))
+    with temporary_spool(_candidate_sets(docs, nodes, seats, settings)) as sets:
+        cores = spool(_cores(sets, settings.threshold))
+        placed = _place(seats, cores, settings.block_grams)
+        found = spool(_tile_links(sets, placed, settings.threshold).union(_core_links(cores)))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("node", "root"))
     classes = nodes.select("digest", "node", "copies").join(links, "node", "left").join(roots, "node", "left")
@@ -123,7 +179,7 @@ def jaccard_join(docs: DataFrame, settings: JaccardSettings = JaccardSettings())
     A text of fewer words than an n-gram is linked to the texts with exactly its words, so null, empty and blank
     texts form one class. Repeated rows are copies of each other. Other columns are ignored.
 
-    Equal sets cost one node however many there are. Counting the links of a group of different near copies takes
+    Exact copies and close near copies cost linear work. Only a group whose pairs lie around the threshold takes
     arithmetic in proportion to the square of its size, which is spread over tiles.
     """
     sketches, classes = _classify(docs, settings)

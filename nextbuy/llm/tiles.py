@@ -50,7 +50,8 @@ def verify_tile(tile: pa.Table, two_blocks: bool, threshold: float) -> pa.Table:
 
     The rows have ``node``, ``copies``, ``grams``, ``buckets``, ``seated`` (the bands, as bits, through which the set
     came to this tile) and ``in_second`` block. A tile of ``two_blocks`` compares one with the other, else its block
-    with itself. A pair may meet in several tiles, and is counted in that of the first band that it agrees in.
+    with itself. A pair may meet in several tiles, and is counted in that of the first band that it agrees in. A pair
+    within one ``core`` is known beforehand, and isn't counted at all.
     """
     tile = tile.sort_by("in_second")
     count = len(tile)
@@ -65,7 +66,8 @@ def verify_tile(tile: pa.Table, two_blocks: bool, threshold: float) -> pa.Table:
     linked[left, right] = (shared / (sizes[left, None] + sizes[None, right] - shared) >= threshold) & agree.any(axis=2)
     linked = np.triu(linked, 1)
     counted[left, right] = (tile["seated"].to_numpy()[left, None] >> agree.argmax(axis=2)) & 1
-    counted &= linked
+    in_core, cores = tile["core"].is_valid().to_numpy(), tile["core"].fill_null(0).to_numpy()
+    counted &= linked & ~((cores[:, None] == cores) & in_core[:, None] & in_core)
     linked |= linked.T
 
     nodes, copies = tile["node"].combine_chunks(), tile["copies"].to_numpy()

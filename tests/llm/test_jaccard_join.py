@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from nextbuy.llm import jaccard_join as joining
 from nextbuy.llm.components import connected_components
 from nextbuy.llm.jaccard_join import JaccardSettings, drop_near_duplicates, jaccard_join
 from nextbuy.llm.minhash import Banding, MinHasher
@@ -52,6 +53,19 @@ def test_classes_and_link_counts_are_those_of_all_pairs(spark, rows, block_sets)
     assert Counter(rows_of(jaccard_join(docs, JaccardSettings(block_sets=block_sets)))) == brute_force(rows)
 
 
+def test_close_near_copies_never_meet_each_other(spark, monkeypatch):
+    rng = random.Random(6)
+    base = prose(rng, 120)
+    texts = [f"{base} visitor{number}" for number in range(300)] + [edited(rng, base, 2), edited(rng, base, 4)]
+    placements, tile_links = [], joining._tile_links
+    monkeypatch.setattr(joining, "_tile_links", lambda *given: placements.append(given[1]) or tile_links(*given))
+
+    result = jaccard_join(documents(spark, enumerate(texts)), JaccardSettings(block_sets=16))
+    assert Counter(rows_of(result)) == brute_force(list(enumerate(texts)))
+    in_core = records(placements[0].dropna(subset="core"))
+    assert len({row["key"] for row in in_core}) == 300 and max(row["meets"] for row in in_core) == 1
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     words = [f"w{number}" for number in range(14)]
     # Of ten five-word runs, the second text has eight and the third seven, so the first two are just linked.
