@@ -2,110 +2,98 @@
 
 A merge always yields a vocabulary token. So if two neighbouring bytes stand side by side in no token, no merge can
 ever join them, and the word may be cut there beforehand. The fragments are merged on their own and their ids are
-concatenated. Fragments are shorter than words and recur more often, so many are looked up instead of merged.
+concatenated. Being short and independent, all fragments of a batch can be merged side by side in a few passes.
 
 Splitting, merging and decoding are done here. Unicode normalization and the split into words are left to the steps
 that the tokenizer file names, so that they follow the same Unicode tables as everywhere else the file is used.
 """
 
-import functools
-import heapq
 import json
 import re
-from itertools import pairwise
+from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from nextbuy.llm.columns import constant_array, let
-from nextbuy.llm.tokenizing import WordwiseEncoder, read_definition
+from nextbuy.llm.merges import MERGED_AWAY, MergeTable
+from nextbuy.llm.tokenizing import WordwiseEncoder, is_byte_level_bpe, read_definition
 from nextbuy.llm.workers import PerWorker, text_bytes
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
-_REMEMBERED_FRAGMENTS = 100_000
-_LONGEST_REMEMBERED = 32
 
 # Byte-level vocabularies write these bytes as the characters of the same number, and all others from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_OTHER_BYTES = sorted(set(range(256)).difference(_PRINTABLE_BYTES))
+_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(_OTHER_BYTES)}
+
+# While a text is encoded, each added token is written as one symbol from here on, which joins no other.
+_FIRST_ADDED_SYMBOL = 256 + len(_OTHER_BYTES)
 
 
 class FragmentEncoder:
-    """Encodes texts as a BPE tokenizer file prescribes. Each character of a split word stands for one byte."""
+    """Encodes texts as a byte-level BPE file prescribes. A symbol is the number of the character for a byte."""
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
-        model = settings["model"]
-        self._ids: dict[str, int] = model["vocab"]
-        self._word_end: str = model["end_of_word_suffix"] or ""
+        model, added = settings["model"], settings["added_tokens"]
+        id_of, word_end = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = {(self._ids[a], self._ids[b]): (rank, self._ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self._joinable = {pair for token in self._ids for pair in pairwise(token.removesuffix(self._word_end))}
+        self._merges = MergeTable([(id_of[left], id_of[right], id_of[left + right]) for left, right in pairs])
+
+        def symbol_ids(ending: str) -> np.ndarray:
+            plain = [id_of.get(chr(symbol) + ending, 0) for symbol in range(_FIRST_ADDED_SYMBOL)]
+            return np.array(plain + [token["id"] for token in added])
+
+        self._inner_ids, self._final_ids = symbol_ids(""), symbol_ids(word_end)
+        self._joinable = np.zeros((len(self._inner_ids),) * 2, bool)
+        for left, right in {pair for token in id_of for pair in pairwise(token.removesuffix(word_end))}:
+            if left in _BYTE_OF and right in _BYTE_OF:
+                self._joinable[ord(left), ord(right)] = True
 
-        self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        self._added = {token["content"]: chr(_FIRST_ADDED_SYMBOL + number) for number, token in enumerate(added)}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
         steps = Tokenizer.from_str(json.dumps({**settings, "model": {**model, "vocab": {}, "merges": []}}))
         self._normalizer, self._splitter = steps.normalizer, steps.pre_tokenizer
-        self._recall = functools.lru_cache(_REMEMBERED_FRAGMENTS)(self._merge)
-        self.wordwise = WordwiseEncoder(lambda texts: list(map(self.encode, texts)), settings)
-
-    def fragments(self, word: str) -> list[str]:
-        """A word, cut between all neighbours that stand together in no token."""
-        if self._joinable.issuperset(pairwise(word)):
-            return [word]
-        cuts = [place for place, pair in enumerate(pairwise(word), 1) if pair not in self._joinable]
-        return [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
-
-    def _merge(self, fragment: str, ending: str) -> list[int]:
-        """Apply merges by rank, leftmost first. A heap over a linked list keeps very long fragments at n log n."""
-        merges = self._merges
-        ids = [self._ids[symbol] for symbol in (*fragment[:-1], fragment[-1] + ending) if symbol in self._ids]
-        waiting = [(merges[pair], left) for left, pair in enumerate(pairwise(ids)) if pair in merges]
-        heapq.heapify(waiting)
-        # None marks the symbols that were merged away, and one place that stands for both ends.
-        ids.append(None)
-        before, after = list(range(-1, len(ids))), [*range(1, len(ids)), -1]
-        while waiting:
-            merge, left = heapq.heappop(waiting)
-            right = after[left]
-            if merges.get((ids[left], ids[right])) is not merge:
-                continue
-            ids[left], ids[right] = merge[1], None
-            previous, following = before[left], after[right]
-            after[left], before[following] = following, left
-            if found := merges.get((ids[previous], ids[left])):
-                heapq.heappush(waiting, (found, previous))
-            if found := merges.get((ids[left], ids[following])):
-                heapq.heappush(waiting, (found, left))
-        return [token for token in ids if token is not None]
-
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text. The strings of special tokens in it become their ids."""
-        encoded = []
+        self.wordwise = WordwiseEncoder(self.encode, settings)
+
+    def _words(self, text: str) -> list[str]:
+        words = []
         for part in self._around_added.split(text):
             if part in self._added:
-                encoded.append(self._added[part])
-                continue
-            normal = self._normalizer.normalize_str(part) if self._normalizer else part
-            for word, _ in self._splitter.pre_tokenize_str(normal):
-                merge = self._recall if len(word) <= _LONGEST_REMEMBERED else self._merge
-                *inner, final = self.fragments(word)
-                for fragment in inner:
-                    encoded += merge(fragment, "")
-                encoded += merge(final, self._word_end)
-        return encoded
-
-
-def _as_latin1(tokens: list[str]) -> list[str]:
-    """Byte-level tokens with each byte as the character of its number."""
-    unprintable = sorted(set(range(256)).difference(_PRINTABLE_BYTES))
-    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(256 + n): b for n, b in enumerate(unprintable)}
-    spelled = (bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in tokens)
-    return [spelling.decode("latin-1") for spelling in spelled]
+                words.append(self._added[part])
+            else:
+                normal = self._normalizer.normalize_str(part) if self._normalizer else part
+                words += [word for word, _ in self._splitter.pre_tokenize_str(normal)]
+        return words
+
+    def forced_cuts(self, symbols: np.ndarray) -> np.ndarray:
+        """The places between neighbours that stand together in no token."""
+        return np.flatnonzero(~self._joinable[symbols[:-1], symbols[1:]]) + 1
+
+    def encode(self, texts: list[str]) -> pa.LargeListArray:
+        """The ids of each text. The strings of special tokens in it become their ids."""
+        split = list(map(self._words, texts))
+        words = list(chain.from_iterable(split))
+        symbols = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        word_edges = np.cumsum([0, *map(len, words)])
+        ids, finals = self._inner_ids[symbols], word_edges[1:] - 1
+        ids[finals] = self._final_ids[symbols[finals]]
+
+        merged = self._merges.apply(ids, np.union1d(word_edges, self.forced_cuts(symbols)))
+        kept = np.flatnonzero(merged != MERGED_AWAY)
+        text_edges = word_edges[np.cumsum([0, *map(len, split)])]
+        return pa.LargeListArray.from_arrays(np.searchsorted(kept, text_edges), merged[kept].astype(np.int32))
+
+
+def _as_latin1(token: str) -> str:
+    """A byte-level token with each byte as the character of its number."""
+    return (bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= set(token) else token.encode()).decode("latin-1")
 
 
 class BytePairCodec:
@@ -118,8 +106,7 @@ class BytePairCodec:
         definition = read_definition(spark, tokenizer_path)
         self._settings = settings = json.loads(definition)
         if (
-            settings["model"]["type"] != "BPE"
-            or not settings["pre_tokenizer"]
+            not is_byte_level_bpe(settings)
             or (settings["decoder"] and settings["decoder"]["type"] != "ByteLevel")
             or any(map(settings["model"].get, _UNSUPPORTED_MODEL_OPTIONS))
             or any(token[option] for token in settings["added_tokens"] for option in _UNSUPPORTED_TOKEN_OPTIONS)
@@ -151,5 +138,5 @@ class BytePairCodec:
 
         if not self._settings["decoder"]:
             return F.array_join(F.array_remove(spelled(tokens), ""), " ")
-        utf8 = F.encode(F.array_join(spelled(_as_latin1(tokens)), ""), "ISO-8859-1")
+        utf8 = F.encode(F.array_join(spelled(list(map(_as_latin1, tokens))), ""), "ISO-8859-1")
         return F.make_valid_utf8(utf8.cast("string"))

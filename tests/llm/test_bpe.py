@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -15,12 +16,12 @@ from tokenizers import Tokenizer
 from nextbuy.llm import tokenizing
 from nextbuy.llm.bpe import BytePairCodec, FragmentEncoder
 from nextbuy.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
-from nextbuy.llm.tokenizing import WordwiseEncoder
+from nextbuy.llm.tokenizing import DocumentEncoder, WordwiseEncoder
 from nextbuy.scratch import literal_table
 from tests.llm.corpus import ODD_ROWS, prose, with_clashes
 from tests.support import rows_of
 
-TRICKY = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", "　", "́", "'s", "'", "Σ", "é", "the", "7"]
+TRICKY = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\u0301", "'s", "'", "Σ", "é", "a", "7"]
 TEXTS = st.lists(st.sampled_from([*TRICKY, "<|endoftext|>", "</w>"]) | st.text(max_size=6), max_size=12).map("".join)
 
 
@@ -53,13 +54,30 @@ def test_any_text_gets_the_ids_of_the_library(encoder, library, texts):
     assert through_words(encoder.wordwise, texts) == [library.encode(text).ids for text in texts]
 
 
+@pytest.fixture(scope="module")
+def document_encoder(name):
+    return DocumentEncoder(definition_of(name), end_id=3)
+
+
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(TEXTS, min_size=1, max_size=4))
+def test_encoding_word_by_word_changes_nothing_for_the_library(document_encoder, library, texts):
+    batch = pa.record_batch({"shard": [0] * len(texts), "doc_id": range(len(texts)), "text": texts})
+    encoded = [ids.tolist() for *_, ids in document_encoder.documents([batch])]
+    assert encoded == [[*library.encode(text).ids, 3] for text in texts]
+
+
 def test_words_are_cut_exactly_where_no_token_spans(encoder, library):
     tokens = "\n".join(token.removesuffix("</w>") for token in library.get_vocab(with_added_tokens=False))
     word = "theÃ©Ã¨qjzQxting"
-    fragments = encoder.fragments(word)
-    assert "".join(fragments) == word and len(fragments) > 1
-    assert all(left[-1] + right[0] not in tokens for left, right in zip(fragments, fragments[1:]))
-    assert all(a + b in tokens for fragment in fragments for a, b in zip(fragment, fragment[1:]))
+    cuts = [place for place in range(1, len(word)) if word[place - 1 : place + 1] not in tokens]
+    assert cuts and encoder.forced_cuts(np.array(list(map(ord, word)))).tolist() == cuts
+
+
+def test_long_fragments_are_merged_like_short_ones(encoder, library):
+    rng = random.Random(4)
+    words = ["".join(rng.choices(letters, k=size)) for letters in ("a", "aeinrst") for size in (63, 64, 65, 300, 9000)]
+    assert encoder.encode(words).to_pylist() == [library.encode(word).ids for word in words]
 
 
 def test_odd_rows_are_encoded_and_decoded(spark, odd_docs, no_docs, name, library):
