@@ -20,7 +20,7 @@ ID_TYPE = "<u4"
 ID_BYTES = 4
 
 _ID_LISTS = pa.large_list(pa.int32())
-_TEXT_BYTES_AT_ONCE = 12 << 20
+_TEXT_BYTES_AT_ONCE = 10 << 20
 _WORD_BYTES_AT_ONCE = 64 << 10
 _WORDS_PER_CALL = 64
 _REMEMBERED_BYTES = 64 << 20
@@ -143,19 +143,22 @@ class WordwiseEncoder:
         self._words = pa.concat_arrays([self._words, words.take(new)])
         return self._ids.take(places)
 
+    def _encode_by_words(self, texts: pa.LargeBinaryArray) -> pa.LargeListArray:
+        data, text_edges = _end_to_end(texts)
+        is_edge = _word_gaps(data)
+        is_edge[text_edges] = True
+        edges = np.flatnonzero(is_edge)
+        coded = _cut(data, edges).dictionary_encode()
+        ids = self._look_up(coded.dictionary).take(coded.indices)
+        return pa.LargeListArray.from_arrays(ids.offsets.take(np.searchsorted(edges, text_edges)), ids.values)
+
     def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
         """The ids of each UTF-8 text in order, a few megabytes at a time."""
         for portion in _portions(texts.cast(pa.large_binary()), _TEXT_BYTES_AT_ONCE):
-            if not self._wordwise:
-                yield from self._encode_each(portion)
-                continue
-            data, text_edges = _end_to_end(portion)
-            is_edge = _word_gaps(data)
-            is_edge[text_edges] = True
-            edges = np.flatnonzero(is_edge)
-            coded = _cut(data, edges).dictionary_encode()
-            ids = self._look_up(coded.dictionary).take(coded.indices)
-            yield pa.LargeListArray.from_arrays(ids.offsets.take(np.searchsorted(edges, text_edges)), ids.values)
+            encoded = [self._encode_by_words(portion)] if self._wordwise else self._encode_each(portion)
+            # Arrow would otherwise keep the memory of the word tables, which is many times that of the text.
+            pa.default_memory_pool().release_unused()
+            yield from encoded
 
 
 def _token_bytes(settings: dict) -> np.ndarray | None:
