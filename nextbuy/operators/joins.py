@@ -76,7 +76,7 @@ def map_distinct(events: DataFrame, columns: Sequence[str], compute: Callable[[D
     ``compute`` gets the distinct values with a fixed-size ``digest`` of each, and returns one row per digest
     with the new columns. It can thus explode a long text without repeating that text on every row.
     """
-    sizes = events.groupBy(*columns).agg(F.count("*").alias("size"))
-    values = stage(sizes.withColumn("digest", digest(F.to_json(F.struct(*columns)))))
-    results = values.join(compute(values), "digest").drop("digest", "size")
-    return salted_lookup(events, results, columns, values, ["seq", "pos"])
+    name = digest(F.to_json(F.struct(*columns)))
+    values = stage(events.groupBy(*columns).agg(F.count("*").alias("size")).withColumn("digest", name))
+    named = events.withColumn("digest", name)
+    return salted_lookup(named, compute(values), ["digest"], values, ["seq", "pos"]).drop("digest")

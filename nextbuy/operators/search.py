@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.functions.text import digest
 from nextbuy.functions.vectors import is_nonzero
 from nextbuy.operators.catalog import with_item_language
 from nextbuy.operators.cells import CellIndex, item_index
@@ -37,7 +36,8 @@ def search_intents(
 
 def distinct_queries(intents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each session's ``query``, a digest of its language and vector; and each distinct query, under it as ``seq``."""
-    named = stage(intents.withColumn("query", digest(F.to_json(F.struct("lang", "vector")))))
+    digest = F.concat_ws(":", *[F.hex(F.xxhash64(F.lit(seed), "lang", "vector")) for seed in (1, 2)])
+    named = stage(intents.withColumn("query", digest))
     return named.select("seq", "query"), named.selectExpr("query AS seq", "lang", "vector").distinct()
 
 
