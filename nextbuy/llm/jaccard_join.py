@@ -5,9 +5,11 @@
    which share most buckets, send their sets only a few times.
 3. Jaccard distance is a metric, so the sets within half the allowed distance of a large group's centre are all linked
    to each other. Such a core is settled in linear time, however many near copies it has.
-4. The rest of a group is cut into blocks, and each pair of blocks is a tile that one task verifies on the full sets.
+4. A set with too many n-grams that no other set of a large group has is linked to none of them, and leaves those
+   groups. So documents that merely share a long passage cost linear time too.
+5. The rest of a group is cut into blocks, and each pair of blocks is a tile that one task verifies on the full sets.
    A tile returns a link count and a local root for each node, never the pairs.
-5. The local roots are joined up into connected components.
+6. The local roots are joined up into connected components.
 
 Buckets, candidates and keepers all grow with the corpus, so they are joined by shuffle and never broadcast.
 """
@@ -109,21 +111,39 @@ def _core_links(cores: DataFrame) -> DataFrame:
     return lookup(cores, totals, "core", "inner").selectExpr("node", "root", "total - copies AS links")
 
 
-def _place(seats: DataFrame, cores: DataFrame, block_load: int) -> DataFrame:
+def _loners(sets: DataFrame, threshold: float) -> DataFrame:
+    """The nodes with a crowd that share too little with all other such nodes together to be linked to any of them."""
+    crowded = sets.dropna(subset="crowd").withColumn("size", F.size("grams"))
+    holders = (
+        crowded.select("key", "size", F.explode("grams").alias("gram"))
+        .groupBy("gram")
+        .agg(F.count("*").alias("holders"), F.min("key").alias("key"), F.min("size").alias("size"))
+    )
+    own = holders.where("holders = 1").groupBy("key", "size").agg(F.count("*").alias("unshared"))
+    return own.where((F.col("size") - F.col("unshared")) / F.col("size") < threshold).select("key")
+
+
+def _place(seats: DataFrame, cores: DataFrame, loners: DataFrame, block_load: int) -> DataFrame:
     """Each seat with its ``own`` block, and the number of blocks, from the first, that it ``meets``.
 
-    A group's largest core fills its last blocks, which needn't meet each other.
+    A group's largest core fills its last blocks, which needn't meet each other. Loners lose their seats in the
+    large groups, and keep those in the small ones, whose other sets they weren't measured against.
     """
-    seats = seats.join(cores.select("key", "core"), "key", "left")
-    parts = seats.groupBy("leader", "core").agg(F.sum("load").alias("load"))
+    marks = cores.select("key", "core").unionByName(loners.withColumn("lone", F.lit(True)), allowMissingColumns=True)
+    seats = seats.join(marks, "key", "left").fillna(False, "lone")
+    parts = seats.groupBy("leader", "core", "lone").agg(F.sum("load").alias("load"))
+    large = F.sum("load") > block_load
+    staying_load = F.when(large, F.sum(F.when(~F.col("lone"), F.col("load")))).otherwise(F.sum("load"))
     main = F.max(F.when(F.col("core").isNotNull(), F.struct("load", "core")))
     core_load = F.coalesce(main["load"], F.lit(0))
     layouts = parts.groupBy("leader").agg(
+        large.alias("large"),
         main["core"].alias("main_core"),
         F.ceil(core_load / block_load).alias("core_blocks"),
-        F.ceil((F.sum("load") - core_load) / block_load).alias("loose_blocks"),
+        F.ceil((staying_load - core_load) / block_load).alias("loose_blocks"),
     )
-    return lookup(seats, layouts, "leader", "inner").selectExpr(
+    staying = lookup(seats, layouts, "leader", "inner").where("NOT (large AND lone)")
+    return staying.selectExpr(
         "key",
         "leader",
         "seated",
@@ -164,7 +184,7 @@ def _classify(docs: DataFrame, settings: JaccardSettings) -> tuple[DataFrame, Da
     seats = spool(_seat(nodes, settings))
     with temporary_spool(_candidate_sets(docs, nodes, seats, settings)) as sets:
         cores = spool(_cores(sets, settings.threshold))
-        placed = _place(seats, cores, settings.block_grams)
+        placed = _place(seats, cores, spool(_loners(sets, settings.threshold)), settings.block_grams)
         found = spool(_tile_links(sets, placed, settings.threshold).union(_core_links(cores)))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("node", "root"))
@@ -179,8 +199,9 @@ def jaccard_join(docs: DataFrame, settings: JaccardSettings = JaccardSettings())
     A text of fewer words than an n-gram is linked to the texts with exactly its words, so null, empty and blank
     texts form one class. Repeated rows are copies of each other. Other columns are ignored.
 
-    Exact copies and close near copies cost linear work. Only a group whose pairs lie around the threshold takes
-    arithmetic in proportion to the square of its size, which is spread over tiles.
+    Exact copies, close near copies and original texts around a shared passage cost linear work. Only a group whose
+    texts have little of their own and yet aren't close takes arithmetic in proportion to the square of its size,
+    which is spread over tiles.
     """
     sketches, classes = _classify(docs, settings)
     classes = spool(classes)

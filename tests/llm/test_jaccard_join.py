@@ -66,6 +66,24 @@ def test_close_near_copies_never_meet_each_other(spark, monkeypatch):
     assert len({row["key"] for row in in_core}) == 300 and max(row["meets"] for row in in_core) == 1
 
 
+def test_texts_that_only_share_a_passage_never_meet_in_large_groups(spark, monkeypatch):
+    rng = random.Random(7)
+    passage = [f"shared{number}" for number in range(84)]
+
+    def with_own_words(number, count):
+        return " ".join(passage + [f"own{number}x{place}" for place in range(count)])
+
+    originals = [with_own_words(number, rng.randint(21, 40)) for number in range(300)]
+    # Twenty words of its own leave a text exactly at the threshold with the bare passage.
+    texts = [*originals, " ".join(passage), with_own_words(300, 20), f"{originals[0]} more", originals[1]]
+    placements, tile_links = [], joining._tile_links
+    monkeypatch.setattr(joining, "_tile_links", lambda *given: placements.append(given[1]) or tile_links(*given))
+
+    result = Counter(rows_of(jaccard_join(documents(spark, enumerate(texts)), JaccardSettings(block_sets=16))))
+    assert result == brute_force(list(enumerate(texts))) and (301, 300, 1) in result
+    assert max(Counter(row["leader"] for row in records(placements[0])).values()) <= 16
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     words = [f"w{number}" for number in range(14)]
     # Of ten five-word runs, the second text has eight and the third seven, so the first two are just linked.
