@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from nextbuy.llm.measures import Measures
 from nextbuy.llm.workers import per_text
 from nextbuy.operators.joins import lookup
+from nextbuy.settings import broadcast_bytes
 
 
 def _share(part: int, whole: int, slack: int) -> float:
@@ -39,6 +40,7 @@ STATISTICS = {
 }
 
 _LEAST_VARIANCE = 1e-6
+_BYTES_PER_ID = 64
 
 
 def document_statistics(text: Column | str = "text") -> Column:
@@ -137,6 +139,17 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", document_statistics().alias("statistics"))
 
 
+def measure_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``measure_documents`` for a fit alone: it covers at least the documents that ``labels`` names.
+
+    If the labels are few enough to broadcast, the other documents are skipped. Beyond that all are measured, as
+    picking some would shuffle the texts. The fitted model is the same either way.
+    """
+    if labels.count() * _BYTES_PER_ID <= broadcast_bytes(docs.sparkSession):
+        docs = docs.join(F.broadcast(labels.select("doc_id")), "doc_id", "left_semi")
+    return measure_documents(docs)
+
+
 def classify_quality(docs: DataFrame, model: QualityModel, statistics: str | None = None) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5 on. Nothing is shuffled.
 

@@ -10,9 +10,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nextbuy.llm.measures import Measures
-from nextbuy.llm.quality_classifier import STATISTICS, classify_quality, fit_quality_model, measure_documents
+from nextbuy.llm.quality_classifier import (
+    STATISTICS,
+    classify_quality,
+    fit_quality_model,
+    measure_documents,
+    measure_examples,
+)
 from nextbuy.llm.quality_rules import Rule, RuleProfile, apply_quality_rules, cascade_order, profile_rules, run_cascade
 from nextbuy.scratch import literal_table
+from nextbuy.settings import BROADCAST_BYTES
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 from tests.support import records, rows_of
 
@@ -107,6 +114,17 @@ def test_the_fit_is_the_textbook_discriminant(model):
     assert model.prior_log_odds == pytest.approx(np.log(301 / 101))
 
 
+@pytest.mark.parametrize(("limit", "n_measured"), [(1 << 20, 5), (0, len(ODD_ROWS))])
+def test_skipping_unlabelled_documents_leaves_the_model_as_it_is(spark, configure, odd_docs, limit, n_measured):
+    configure({BROADCAST_BYTES: limit})
+    labels = labels_table(spark, [(2, 1), (4, 1), (4, 1), (3, 0), (6, 0), (None, 0), (99, 1)])
+    examples = measure_examples(odd_docs, labels)
+    fitted, expected = fit_quality_model(examples, labels), fit_quality_model(measure_documents(odd_docs), labels)
+    assert examples.count() == n_measured
+    for side, wanted in [(fitted.good, expected.good), (fitted.bad, expected.bad)]:
+        assert side.mean == pytest.approx(wanted.mean) and side.covariance == pytest.approx(wanted.covariance)
+
+
 def test_unseen_documents_are_classified(spark, model):
     corpus = list(labelled_corpus(3, 200))
     scored = classify_quality(documents(spark, [row[:2] for row in corpus]), model)
