@@ -5,6 +5,8 @@ the columns that they were given, with ``n_chars`` following the text. Nulls, em
 empty tables are treated as the stage's operator describes, and further columns pass through under any name.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,10 @@ from nextbuy.llm.jaccard_join import drop_near_duplicates
 from nextbuy.llm.jobs import BYTE_TOKENIZER, read_documents, training_labels
 from nextbuy.llm.line_templates import drop_recurring_lines
 from nextbuy.llm.packing import pack_documents
-from nextbuy.llm.quality_classifier import document_statistics, fit_quality_model, measure_documents
+from nextbuy.llm.quality_classifier import document_statistics, fit_quality_model, measure_examples
 from nextbuy.llm.randomness import fit_randomness_model, labelled_samples
 from nextbuy.llm.secret_scan import SecretScanner, redact_secrets
-from nextbuy.scratch import spool
+from nextbuy.scratch import scratch_scope, spool, temporary_spool
 
 
 def _recount(docs: DataFrame) -> DataFrame:
@@ -25,7 +27,8 @@ def _recount(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fit the quality classifier on the folder's labels, and drop what it rejects. Without labels all rows stay."""
-    model = fit_quality_model(measure_documents(docs), training_labels(spark, sf_dir))
+    labels = training_labels(spark, sf_dir)
+    model = fit_quality_model(measure_examples(docs, labels), labels)
     return docs.where(model.score(document_statistics()) >= 0.5)
 
 
@@ -61,8 +64,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the folder's documents. Each result is written as Parquet and read again."""
+    """Apply the ``STAGES`` to the folder's documents. Each result is written as Parquet and read again.
+
+    Once a result is written, the stage's working tables and the result before it are removed. So the scratch folder
+    holds at most two stages' results at a time, and in the end only the last.
+    """
+    *cleaning, finish = (stage for _, stage in STAGES)
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = spool(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as latest:
+        for stage in cleaning:
+            with latest.pop_all(), scratch_scope():
+                docs = latest.enter_context(temporary_spool(stage(spark, docs, sf_dir)))
+        return spool(finish(spark, docs, sf_dir))
