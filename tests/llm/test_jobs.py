@@ -4,13 +4,15 @@ import hashlib
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from nextbuy.llm import jobs
-from nextbuy.scratch import literal_table, spool
+from nextbuy.scratch import literal_table, spool, spool_folder
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, with_clashes
 from tests.support import records, rows_of
 
@@ -115,5 +117,8 @@ def test_stages_pass_odd_rows_and_clashing_columns_on(spark, tiny_dir):
     assert corpus_pipeline.pack_sequences(spark, docs, tiny_dir).where("start = 0").count() == len(kept)
 
 
-def test_the_pipeline_copes_with_empty_tables(spark, tmp_path):
+def test_the_pipeline_copes_with_empty_tables_and_leaves_only_its_result(spark, tmp_path):
+    scratch = Path(urlparse(spool_folder(spark)).path)
+    before = set(scratch.glob("*"))
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).collect() == []
+    assert len(set(scratch.glob("*")) - before) == 1
