@@ -6,6 +6,7 @@ garden forum`` have one template. A log parser learns this line by line. Here it
 depend on the order of lines and never gather a leaf in one task. Everything runs as Spark expressions.
 """
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,25 +27,18 @@ _UNUSUAL_CHARACTER = r"[0-9@/\x09-\x0D]"
 class TemplateTree:
     """How lines are parsed.
 
-    A leaf is a token count and ``depth`` leading tokens. Each later token is a field, except that a line of more than
-    ``max_fields`` later tokens is cut into that many equal runs at most. At least a share ``similarity`` of a line's
-    leading tokens and fields stay constant, so lines that merely begin alike never share a template.
+    A leaf is a token count and ``depth`` leading tokens. Each later token is a field. At least a share
+    ``similarity`` of a line's tokens stay constant, so lines that merely begin alike never share a template.
     """
 
     depth: int = 2
     similarity: float = 0.7
-    max_fields: int = 16
 
     def fields(self, tokens: Column) -> Column:
         """A hash of each field of a line's tokens."""
         count = F.size(tokens)
-        width = F.ceil((count - self.depth) / self.max_fields).cast("int")
-
-        def hashes(step: Column) -> Column:
-            starts = F.sequence(F.lit(self.depth + 1), count, step)
-            return F.transform(starts, lambda start: F.hash(F.slice(tokens, start, step)))
-
-        return F.when(count > self.depth, let(width, hashes))
+        later = F.slice(tokens, self.depth + 1, count - self.depth)
+        return F.when(count > self.depth, F.transform(later, lambda token: F.hash(token)))
 
     def least_constants(self, n_fields: Column) -> Column:
         """How many of a line's fields must be constant."""
@@ -115,7 +109,10 @@ def recurring_lines(docs: DataFrame, min_documents: int = 3, tree: TemplateTree
     and its smallest id, ``first_doc_id``. Rows that are equal in id and text count as one document. Only hashes are
     shuffled, every count is aggregated in parts, and Spark splits the joins of a very common line.
     """
-    with temporary_spool(_parse(docs, tree)) as parsed, temporary_spool(_in_busy_leaves(parsed, min_documents)) as busy:
+    with ExitStack() as scratch:
+        # The parsed lines hold a hash of every token in the corpus, so they go as soon as the busy ones are known.
+        with temporary_spool(_parse(docs, tree)) as parsed:
+            busy = scratch.enter_context(temporary_spool(_in_busy_leaves(parsed, min_documents)))
         labelled = lookup(busy, _generalize(busy, tree), "wording").select(
             "doc_id", "key", "line_no", F.coalesce("template", "wording").alias("template")
         )
