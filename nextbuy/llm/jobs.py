@@ -45,8 +45,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines whose template recurs across documents."""
-    return drop_recurring_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    """Each document's text without the lines whose template recurs in three documents, or in two if over 50 words."""
+    return drop_recurring_lines(read_documents(spark, data_dir).select("doc_id", "text"), passage_words=50)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str = BYTE_TOKENIZER) -> DataFrame:

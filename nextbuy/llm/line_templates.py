@@ -57,13 +57,17 @@ def _masked(line: Column) -> Column:
     return F.when(untidy, let(F.trim(F.regexp_replace(line, r"\s+", " ")), mask)).otherwise(line)
 
 
-def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Every line that has a token, as hashes: of its ``leaf``, of its ``wording`` and of its ``fields``."""
+def _parse(docs: DataFrame, tree: TemplateTree, min_documents: int, passage_words: int | None) -> DataFrame:
+    """Every line that has a token, as hashes: of its ``leaf``, of its ``wording`` and of its ``fields``.
+
+    Its ``quorum`` is the number of documents from which on it recurs, and is the same throughout a leaf.
+    """
     lines = docs.select("doc_id", row_key().alias("key"), "text").select(
         "doc_id", "key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     masked = lines.where(F.col("line").rlike(r"\S")).withColumn("line", _masked(F.col("line")))
     tokens = F.col("tokens")
+    is_passage = F.lit(False) if passage_words is None else F.size(tokens) > passage_words
     return masked.withColumn("tokens", F.split("line", " ")).select(
         "doc_id",
         "key",
@@ -71,13 +75,16 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.depth)).alias("leaf"),
         F.xxhash64("line").alias("wording"),
         tree.fields(tokens).alias("fields"),
+        F.when(is_passage, min(2, min_documents)).otherwise(min_documents).alias("quorum"),
     )
 
 
-def _in_busy_leaves(lines: DataFrame, min_documents: int) -> DataFrame:
+def _in_busy_leaves(lines: DataFrame) -> DataFrame:
     """The lines of the leaves that are large enough for a recurring template, and whether the leaf is ``mixed``."""
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("size"), (F.min("wording") < F.max("wording")).alias("mixed"))
-    return lookup(lines, leaves.where(F.col("size") >= min_documents).drop("size"), "leaf", "inner")
+    leaves = lines.groupBy("leaf").agg(
+        (F.count("*") >= F.min("quorum")).alias("busy"), (F.min("wording") < F.max("wording")).alias("mixed")
+    )
+    return lookup(lines, leaves.where("busy").drop("busy"), "leaf", "inner")
 
 
 def _generalize(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -102,31 +109,38 @@ def _generalize(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return ranked.select("wording", F.xxhash64(F.sort_array(constants["cell"])).alias("template"))
 
 
-def recurring_lines(docs: DataFrame, min_documents: int = 3, tree: TemplateTree = TemplateTree()) -> DataFrame:
+def recurring_lines(
+    docs: DataFrame, min_documents: int = 3, tree: TemplateTree = TemplateTree(), passage_words: int | None = None
+) -> DataFrame:
     """Every line whose template occurs in ``min_documents`` or more documents.
 
+    With ``passage_words``, two documents are enough for a line of more words than that, as none repeats by chance.
+
     Returns ``doc_id``, the document's ``key``, ``line_no`` from 0, a hash of the ``template``, its ``n_documents``
     and its smallest id, ``first_doc_id``. Rows that are equal in id and text count as one document. Only hashes are
     shuffled, every count is aggregated in parts, and Spark splits the joins of a very common line.
     """
     with ExitStack() as scratch:
         # The parsed lines hold a hash of every token in the corpus, so they go as soon as the busy ones are known.
-        with temporary_spool(_parse(docs, tree)) as parsed:
-            busy = scratch.enter_context(temporary_spool(_in_busy_leaves(parsed, min_documents)))
+        with temporary_spool(_parse(docs, tree, min_documents, passage_words)) as parsed:
+            busy = scratch.enter_context(temporary_spool(_in_busy_leaves(parsed)))
         labelled = lookup(busy, _generalize(busy, tree), "wording").select(
-            "doc_id", "key", "line_no", F.coalesce("template", "wording").alias("template")
+            "doc_id", "key", "line_no", "quorum", F.coalesce("template", "wording").alias("template")
         )
         labelled = spool(labelled)
-    templates = labelled.groupBy("template").agg(
+    templates = labelled.groupBy("template", "quorum").agg(
         F.count_distinct("key").alias("n_documents"), F.min("doc_id").alias("first_doc_id")
     )
-    return lookup(labelled, templates.where(F.col("n_documents") >= min_documents), "template", "inner")
+    recurring = templates.where(F.col("n_documents") >= F.col("quorum"))
+    return lookup(labelled, recurring, ["template", "quorum"], "inner").drop("quorum")
 
 
-def recurring_templates(docs: DataFrame, min_documents: int = 3, tree: TemplateTree = TemplateTree()) -> DataFrame:
+def recurring_templates(
+    docs: DataFrame, min_documents: int = 3, tree: TemplateTree = TemplateTree(), passage_words: int | None = None
+) -> DataFrame:
     """What the ``recurring_lines`` look like: per template its ``n_documents``, ``n_lines`` and an ``example``."""
     place = F.min(F.struct("key", "line_no")).alias("place")
-    lines = recurring_lines(docs, min_documents, tree).groupBy("template", "n_documents")
+    lines = recurring_lines(docs, min_documents, tree, passage_words).groupBy("template", "n_documents")
     templates = lines.agg(F.count("*").alias("n_lines"), place).select("*", "place.*")
     wanted = F.collect_list(F.struct("template", "n_documents", "n_lines", "line_no")).alias("wanted")
     texts = docs.select(row_key().alias("key"), "text").join(templates.groupBy("key").agg(wanted), "key")
@@ -143,17 +157,19 @@ def drop_recurring_lines(
     keep_first: bool = True,
     tree: TemplateTree = TemplateTree(),
     count_column: str = "n_dropped_lines",
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove the ``recurring_lines`` from each ``text``, and add their number as ``count_column``.
 
     With ``keep_first`` a template stays in the documents of its smallest id, so that a text which was copied many
     times is kept once instead of vanishing from the corpus. Null ids count as the smallest only among themselves.
+    ``passage_words`` strips a copied document down to its short lines, so near duplicates can't be found afterwards.
 
     Lines end at a line feed. Blank lines, and lines that repeat within a single document, are left alone. Every row
     stays: a null text stays null, a text that loses all lines becomes empty, and repeated rows get the same result.
     """
     key, numbers = unused_name(docs, "_key"), unused_name(docs, "_line_numbers")
-    lines = recurring_lines(docs, min_documents, tree)
+    lines = recurring_lines(docs, min_documents, tree, passage_words)
     if keep_first:
         lines = lines.where(~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
     dropped = spool(lines.groupBy(F.col("key").alias(key)).agg(F.collect_set("line_no").alias(numbers)))

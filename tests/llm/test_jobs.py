@@ -71,6 +71,19 @@ def test_token_reports_by_hand(spark, tiny_dir):
     ]
 
 
+def test_a_line_of_over_fifty_words_recurs_from_two_documents_on(spark, tmp_path):
+    rng = random.Random(7)
+    short, passage, letter, own = (" ".join(prose(rng, n_words).split()) for n_words in (50, 51, 80, 60))
+    first = f"{short}\n{passage}\n{letter}"
+    rows = [(1, first), (2, f"{passage}\n{short}"), (3, f"Hello\n{letter[:-1]}!"), *[(4, f"{own}\n{own}")] * 2]
+    assert rows_of(jobs.texts_without_boilerplate(spark, write_folder(spark, tmp_path, rows))) == [
+        (1, first, 0),
+        (2, short, 1),
+        (3, "Hello", 1),
+        *[(4, f"{own}\n{own}", 0)] * 2,
+    ]
+
+
 def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_path):
     scores = {row["doc_id"]: row for row in records(jobs.quality_scores(spark, sample_dir))}
     labels = rows_of(spark.read.parquet(f"{sample_dir}/labels.parquet").select("doc_id", "quality"))
