@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from nextbuy.kernels import tiles
 from nextbuy.kernels.arrays import from_matrix
 from nextbuy.kernels.best_matches import best_matches, item_block
 from nextbuy.operators import cells, embedding, sessions
@@ -47,6 +48,54 @@ def test_the_kernel_misses_no_better_item(shape, count, k, decimals, seed):
     assert lists_of(found) == dict(enumerate(brute_force.best_items(query, items, k, digits) for query in queries))
 
 
+def lists_from_tiles(ids, vectors, queries, cell_count, k=10, decimals=None):
+    centres = tiles.sample_centres(vectors, cell_count)
+    own, items = tiles.nearest_centres(vectors, centres), pa.table({"item_id": ids, "vector": from_matrix(vectors)})
+    shelf = [
+        {"_group": "", "_cell": cell, **tile}
+        for cell in np.unique(own).tolist()
+        for tile in tiles.item_tiles(items.filter(own == cell), k, 300)
+    ]
+    homes = from_matrix(tiles.nearest_centres(queries, centres)[:, None])
+    columns = {"seq": np.arange(len(queries)), "_group": [""] * len(queries), "_cells": homes}
+    asked = pa.table({**columns, "vector": from_matrix(queries)})
+    return lists_of(pa.concat_tables(tiles.running_matches(asked, lambda: shelf, k, decimals, exhaustive=True)))
+
+
+@settings(max_examples=120, deadline=None, derandomize=True)
+@given(
+    shape=st.sampled_from(list(SHAPES)),
+    count=st.sampled_from([1, 9, 64, 700]),
+    k=st.sampled_from([1, 10, 100]),
+    decimals=st.sampled_from([None, 6, 0]),
+    seed=st.integers(0, 1000),
+)
+def test_skipping_tiles_misses_no_better_item(shape, count, k, decimals, seed):
+    rng = np.random.default_rng(seed)
+    ids, vectors = rng.permutation(count) - 5, SHAPES[shape](rng, count)
+    queries = rng.integers(-2, 3, size=(12, 4)).astype(float) * (np.arange(12) > 0)[:, None]
+    found = lists_from_tiles(ids, vectors, queries, 1 + count // 20, k, decimals)
+    items, digits = dict(zip(ids.tolist(), vectors)), 15 if decimals is None else decimals
+    assert found == dict(enumerate(brute_force.best_items(query, items, k, digits) for query in queries))
+
+
+def test_an_exact_search_of_clustered_items_scores_few_of_them(monkeypatch):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(40, 30))[rng.integers(40, size=4030)] + 0.2 * rng.normal(size=(4030, 30))
+    vectors, queries = np.split(points / np.linalg.norm(points, axis=1, keepdims=True), [4000])
+    scored, depths = [], tiles._Standings._depths
+
+    def counting(standings, tile, rows):
+        reached, items = depths(standings, tile, rows)
+        scored.append(items.sum())
+        return reached, items
+
+    monkeypatch.setattr(tiles._Standings, "_depths", counting)
+    found = lists_from_tiles(np.arange(4000), vectors, queries, 160)
+    assert found == dict(enumerate(brute_force.best_items(query, dict(enumerate(vectors))) for query in queries))
+    assert sum(scored) < len(queries) * len(vectors) / 5
+
+
 @pytest.mark.parametrize("by", [["lang"], []], ids=["per language", "ungrouped"])
 def test_queries_get_the_best_items_of_their_group(spark, either_path, by):
     rng = np.random.default_rng(1)
@@ -60,6 +109,15 @@ def test_queries_get_the_best_items_of_their_group(spark, either_path, by):
     assert lists_of(found) == {seq: best for seq, best in expected.items() if best}
 
 
+def test_shelves_of_many_cells_give_the_lists_of_a_broadcast(spark, configure):
+    points = np.random.default_rng(5).normal(size=(3200, 5)).round(1).tolist()
+    rows = [(number, ["pt", "es", None][number % 3], point) for number, point in enumerate(points)]
+    asked, items = literal_table(spark, rows[:200], QUERIES), literal_table(spark, rows[200:], ITEMS)
+    expected = rows_of(topk_inner_product(asked, items, ["lang"], decimals=6))
+    configure({BROADCAST_BYTES: 0})
+    assert rows_of(topk_inner_product(asked, items, ["lang"], decimals=6)) == expected
+
+
 def test_search_jobs_are_exact_without_any_broadcast(spark, configure, odd_dir):
     configure({BROADCAST_BYTES: 0, TASK_BYTES: 4096, "spark.sql.autoBroadcastJoinThreshold": -1})
     assert_same_rows(search.search_validation(spark, odd_dir), run_sql(odd_dir, search_sql.SEARCH_VALIDATION))
