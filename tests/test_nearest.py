@@ -10,6 +10,7 @@ from nextbuy.kernels import tiles
 from nextbuy.kernels.arrays import from_matrix
 from nextbuy.kernels.best_matches import best_matches, item_block
 from nextbuy.operators import cells, embedding, sessions
+from nextbuy.operators.blocks import map_groups
 from nextbuy.operators.nearest import topk_inner_product
 from nextbuy.operators.search import distinct_queries, search_intents
 from nextbuy.plans import factors, search, search_sql
@@ -118,6 +119,13 @@ def test_shelves_of_many_cells_give_the_lists_of_a_broadcast(spark, configure):
     assert rows_of(topk_inner_product(asked, items, ["lang"], decimals=6)) == expected
 
 
+def test_a_kernel_is_given_no_more_than_a_task_may_hold(spark, configure):
+    configure({TASK_BYTES: 8000, "spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": 800})
+    sizes = map_groups(spark.range(0, 5000, 1, 1), [], lambda _, rows: pa.table({"size": [rows.nbytes]}), "size long")
+    assert max(rows_of(sizes)) <= (8000,)
+
+
 def test_search_jobs_are_exact_without_any_broadcast(spark, configure, odd_dir):
     configure({BROADCAST_BYTES: 0, TASK_BYTES: 4096, "spark.sql.autoBroadcastJoinThreshold": -1})
     assert_same_rows(search.search_validation(spark, odd_dir), run_sql(odd_dir, search_sql.SEARCH_VALIDATION))
