@@ -11,7 +11,7 @@ from nextbuy.kernels.arrays import from_matrix
 from nextbuy.kernels.best_matches import best_matches, item_block
 from nextbuy.operators import cells, embedding, sessions
 from nextbuy.operators.blocks import map_groups
-from nextbuy.operators.nearest import topk_inner_product
+from nextbuy.operators.nearest import Shelves, topk_inner_product
 from nextbuy.operators.search import distinct_queries, search_intents
 from nextbuy.plans import factors, search, search_sql
 from nextbuy.plans.common_sql import activity
@@ -126,6 +126,19 @@ def test_a_kernel_is_given_no_more_than_a_task_may_hold(spark, configure):
     assert max(rows_of(sizes)) <= (8000,)
 
 
+def test_a_query_travels_once_however_many_cells_it_visits(spark, monkeypatch):
+    rows = [(row, "pt", point) for row, point in enumerate(np.random.default_rng(6).normal(size=(430, 6)).tolist())]
+    sent, search_shelves = [], Shelves.search
+
+    def watch(shelves, queries, exhaustive):
+        sent.extend(records(queries))
+        return search_shelves(shelves, queries, exhaustive)
+
+    monkeypatch.setattr(Shelves, "search", watch)
+    cells.CellIndex(literal_table(spark, rows[30:], ITEMS), 0.95).search(literal_table(spark, rows[:30], QUERIES))
+    assert len(sent) == 30 and all(len(query["_cells"]) > 1 for query in sent)
+
+
 def test_search_jobs_are_exact_without_any_broadcast(spark, configure, odd_dir):
     configure({BROADCAST_BYTES: 0, TASK_BYTES: 4096, "spark.sql.autoBroadcastJoinThreshold": -1})
     assert_same_rows(search.search_validation(spark, odd_dir), run_sql(odd_dir, search_sql.SEARCH_VALIDATION))
