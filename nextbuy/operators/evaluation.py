@@ -21,7 +21,8 @@ DOMAIN_RELEVANCE = 1
 def attach_truth(recs: DataFrame, truth: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each recommended item's domain, and its session's purchase with that item's domain."""
     bought = attach_domain(truth.select("seq", "item_bought"), catalog, "item_bought", "bought_domain_id")
-    return lookup(attach_domain(recs, catalog), bought, "seq")
+    # The places of a popular item compress too well for Spark to split them. A hash join streams them unsorted.
+    return lookup(attach_domain(recs, catalog.hint("shuffle_hash")), bought.hint("shuffle_hash"), "seq")
 
 
 def graded_relevance(recs: DataFrame, truth: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from nextbuy.operators.baselines import top_viewed
 from nextbuy.operators.blocks import by_block, pair_blocks
 from nextbuy.operators.catalog import duplicate_titles
 from nextbuy.operators.embedding import WordVectors, _token_vectors, oov_tokens
+from nextbuy.operators.evaluation import graded_relevance
 from nextbuy.operators.events import attach_domains, enrich_events, event_gaps, order_events, propagate_label
 from nextbuy.operators.histories import session_events
 from nextbuy.operators.interactions import interaction_matrix, normalize_weights, recency_weights
@@ -85,6 +86,14 @@ def test_no_task_gets_a_whole_hot_key(scaled_down, skewed, name):
     assert largest_task_share(ROW_PER_INPUT[name](*skewed)) < 0.15
 
 
+def test_grading_sorts_no_places(scaled_down, skewed):
+    events, catalog = skewed
+    truth = events.groupBy("seq").agg(F.max("item_bought").alias("item_bought"))
+    plan = final_plan(graded_relevance(events.select("seq", "item_id"), truth, catalog).groupBy("relevance").count())
+    merges = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert all("item_bought" in line for line in merges) and plan.count("ShuffledHashJoin") == 2
+
+
 def test_a_common_word_is_spread_over_tasks(scaled_down, skewed):
     events, catalog = skewed
     words = WordVectors.of(catalog.selectExpr("'pt' AS lang", "string(item_id) AS word", "array(1F) AS vector"))
