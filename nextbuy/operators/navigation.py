@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nextbuy.functions.events import event_kind, is_view, session_keys, viewed_item
 from nextbuy.operators.catalog import attach_domain, attach_item_fields
 from nextbuy.operators.interactions import view_counts
-from nextbuy.operators.joins import lookup
+from nextbuy.operators.joins import lookup, salted_lookup
 from nextbuy.operators.ordering import top_k
 from nextbuy.operators.sessions import purchase_labels
 from nextbuy.operators.statistics import share, value_shares
@@ -126,7 +126,11 @@ def approx_domain_reach(events: DataFrame, catalog: DataFrame, precision: int =
         # A merged sketch is estimated from its registers alone, so the order of the rows can't matter.
         return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
-    views = attach_domain(events.where(is_view()), catalog, how="inner")
+    # Sketching sorts a task's rows, so the views of a promoted item must not meet in one task of the join.
+    viewed = events.where(is_view())
+    sizes = viewed.groupBy("item_id").agg(F.count("*").alias("size"))
+    domains = catalog.dropna(subset="domain_id").select("item_id", "domain_id")
+    views = salted_lookup(viewed, domains, ["item_id"], sizes, ["seq", "pos"], "inner")
     return views.groupBy(*session_keys(events)[:-1], "domain_id").agg(
         F.count("*").alias("views"), distinct("seq").alias("approx_sessions"), distinct("item_id").alias("approx_items")
     )

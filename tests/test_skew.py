@@ -13,6 +13,7 @@ from nextbuy.operators.evaluation import graded_relevance
 from nextbuy.operators.events import attach_domains, enrich_events, event_gaps, order_events, propagate_label
 from nextbuy.operators.histories import session_events
 from nextbuy.operators.interactions import interaction_matrix, normalize_weights, recency_weights
+from nextbuy.operators.navigation import approx_domain_reach
 from nextbuy.operators.prices import session_price_profile
 from nextbuy.operators.sessions import attach_language, session_language
 from nextbuy.plans import baselines, events_sql, text, text_sql
@@ -94,6 +95,13 @@ def test_grading_sorts_no_places(scaled_down, skewed):
     assert all("item_bought" in line for line in merges) and plan.count("ShuffledHashJoin") == 2
 
 
+def test_the_promoted_items_views_are_dealt_out_before_they_are_sketched(scaled_down, skewed):
+    reach = approx_domain_reach(*skewed)
+    assert "_salt" in final_plan(reach)
+    ((_, views, sessions, items),) = rows_of(reach)
+    assert (views, sessions, items) == (90_000, pytest.approx(10_000, rel=0.03), pytest.approx(60_000, rel=0.03))
+
+
 def test_a_common_word_is_spread_over_tasks(scaled_down, skewed):
     events, catalog = skewed
     words = WordVectors.of(catalog.selectExpr("'pt' AS lang", "string(item_id) AS word", "array(1F) AS vector"))
