@@ -54,6 +54,8 @@ _SOLVED_OR_SUMS = pa.schema(
 _SLICES_PER_BLOCK = 4
 # How much finished shuffles may take before they are freed, in units of ``task_bytes``.
 _STALE_BLOCKS = 8
+# How much all broadcasts of a fit may take together, in units of ``broadcast_bytes``.
+_BROADCASTS_PER_FIT = 2
 
 # Gets a language, some of its rows, and the ascending ids and the vectors of at least those rows' partners.
 RowKernel = Callable[[str, pa.Table, np.ndarray, np.ndarray], pa.Table]
@@ -328,7 +330,7 @@ class _Alternation:
         self._session_files, self._item_files = ExitStack(), ExitStack()
 
         size = _vector_bytes(settings.factors, self.element_type)
-        limit = broadcast_bytes(spark)
+        limit = broadcast_bytes(spark) * min(1, _BROADCASTS_PER_FIT / settings.iterations)
         self._broadcasts_items = items.rows * size <= limit
         self._step_bytes, self._stale_bytes = items.pairs * size, 0
 
