@@ -2,11 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nextbuy.kernels import tiles
+from nextbuy.kernels import arrays, tiles
 from nextbuy.kernels.arrays import from_matrix
 from nextbuy.kernels.best_matches import best_matches, item_block
 from nextbuy.operators import cells, embedding, sessions
@@ -126,6 +127,23 @@ def test_a_kernel_is_given_no_more_than_a_task_may_hold(spark, configure):
     assert max(rows_of(sizes)) <= (8000,)
 
 
+def test_only_row_groups_with_wanted_rows_are_read(tmp_path, monkeypatch):
+    stored = pa.table({"group": list("aaabbbccc"), "cell": [0, 1, 2] * 3})
+    pq.write_table(stored, tmp_path / "full.parquet", row_group_size=2)
+    pq.ParquetWriter(tmp_path / "empty.parquet", stored.schema).close()
+    opened, read = [], pq.ParquetFile.read_row_group
+
+    def watch(file, number, **options):
+        opened.append(number)
+        return read(file, number, **options)
+
+    monkeypatch.setattr(pq.ParquetFile, "read_row_group", watch)
+    wanted = {"group": pa.array(["b", "c", "d"]), "cell": pa.array([0])}
+    assert list(arrays.stored_rows(tmp_path.as_uri(), wanted)) == stored.take([3, 6]).to_pylist()
+    assert opened == [1, 3]
+    assert list(arrays.stored_rows((tmp_path / "missing").as_uri(), wanted)) == []
+
+
 def test_a_query_travels_once_however_many_cells_it_visits(spark, monkeypatch):
     rows = [(row, "pt", point) for row, point in enumerate(np.random.default_rng(6).normal(size=(430, 6)).tolist())]
     sent, search_shelves = [], Shelves.search
