@@ -144,6 +144,15 @@ def test_only_row_groups_with_wanted_rows_are_read(tmp_path, monkeypatch):
     assert list(arrays.stored_rows((tmp_path / "missing").as_uri(), wanted)) == []
 
 
+def test_visiting_cells_makes_no_pass_over_the_other_tiles():
+    vectors = np.random.default_rng(7).normal(size=(41, 4))
+    items = pa.table({"item_id": np.arange(40), "vector": from_matrix(vectors[:40])})
+    near = [{"_group": "", "_cell": 3, **tile} for tile in tiles.item_tiles(items, 10, 16)]
+    asked = pa.table({"seq": [0], "_group": [""], "_cells": [[3]], "vector": from_matrix(vectors[40:])})
+    found = tiles.running_matches(asked, lambda: pytest.fail("All tiles were read."), 10, None, False, lambda: near)
+    assert lists_of(pa.concat_tables(found)) == {0: brute_force.best_items(vectors[40], dict(enumerate(vectors[:40])))}
+
+
 def test_a_query_travels_once_however_many_cells_it_visits(spark, monkeypatch):
     rows = [(row, "pt", point) for row, point in enumerate(np.random.default_rng(6).normal(size=(430, 6)).tolist())]
     sent, search_shelves = [], Shelves.search
