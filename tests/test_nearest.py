@@ -153,6 +153,14 @@ def test_visiting_cells_makes_no_pass_over_the_other_tiles():
     assert lists_of(pa.concat_tables(found)) == {0: brute_force.best_items(vectors[40], dict(enumerate(vectors[:40])))}
 
 
+def test_few_queries_make_few_passes_over_a_shelf(spark, configure):
+    configure({BROADCAST_BYTES: 0, "spark.sql.shuffle.partitions": 50})
+    rows = [(row, "pt", point) for row, point in enumerate(np.random.default_rng(8).normal(size=(300, 3)).tolist())]
+    found = topk_inner_product(literal_table(spark, rows, QUERIES), literal_table(spark, rows, ITEMS))
+    passes = rows_of(found.selectExpr("spark_partition_id()"))
+    assert len(passes) == 3000 and len(set(passes)) == spark.sparkContext.defaultParallelism
+
+
 def test_a_query_travels_once_however_many_cells_it_visits(spark, monkeypatch):
     rows = [(row, "pt", point) for row, point in enumerate(np.random.default_rng(6).normal(size=(430, 6)).tolist())]
     sent, search_shelves = [], Shelves.search
