@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from nextbuy import operators
 from nextbuy.operators.baselines import baseline_repeat_first, baseline_repeat_last
 from nextbuy.operators.recommendations import recommend_hybrid, require_one_list_each
 from nextbuy.plans import baselines, baselines_sql, markets, search_sql, submission
@@ -115,6 +116,20 @@ def test_languages_are_run_apart_and_assembled(spark, two_sites_dir, tmp_path):
     }
 
 
+def test_the_jobs_share_session_languages_and_title_indexes(spark, two_sites_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def watch(module, name):
+        original = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *given: calls.append(name) or original(*given))
+
+    watch(operators.sessions, "attach_item_fields")
+    watch(operators.search, "title_index")
+    markets.run_language_by_language(spark, two_sites_dir, str(tmp_path), factors=2, iterations=1)
+    assert calls.count("attach_item_fields") == 2
+    assert calls.count("title_index") == len(list(tmp_path.glob("lang-*"))) > 1
+
+
 def test_each_language_is_submitted_with_its_best_logged_run(spark, two_sites_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(markets, "SUBMISSION_MODEL", replace(submission.SUBMISSION_MODEL, **QUICK))
     grid = {"factors": [2, 8], "iterations": [1]}
