@@ -3,17 +3,18 @@
 One model is fitted per ``lang``, and all of them advance in the same Spark jobs. Each step solves every row of one
 side, sessions or items, against the fixed vectors of the other side. Folding in new sessions is one such step.
 
-Each side's partner lists are laid out in blocks once, and stay where they are. Session vectors are shuffled to the
-blocks that need them. So are item vectors, unless they are few enough to be broadcast. A step's vectors and shuffle
-are removed once they have been used, so the disk that a fit takes doesn't grow with its iterations. A large step
-serves its blocks in waves, so that only a part of its shuffle is on disk at a time.
+Each side's partner lists are laid out in blocks once, and stay where they are. Each step stores its vectors, unless
+they are item vectors few enough to be broadcast. While the blocks are few, each needs a good share of those vectors
+and picks them from their files. Beyond that they are shuffled to the blocks that need them, in waves, so that only a
+part of the shuffle is on disk at a time. A step's vectors and shuffle are removed once they have been used, so the
+disk that a fit takes doesn't grow with its iterations.
 
 MLlib's ALS is not used because it can't fold in, start from given vectors or report its loss, takes only 32-bit
 ids, and sends all sessions of a popular item to a single task.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack, closing, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
@@ -26,13 +27,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from nextbuy.kernels.arrays import from_matrix, groups, open_parcels, parcels, sorted_vectors, to_matrix, unpack
+from nextbuy.kernels.arrays import (
+    from_matrix,
+    groups,
+    open_parcels,
+    parcels,
+    ragged,
+    sorted_vectors,
+    stored_vectors,
+    to_matrix,
+    unpack,
+)
 from nextbuy.kernels.least_squares import add_grams, gram, slice_sums, solve_rows, solve_sums, with_vectors
-from nextbuy.operators.blocks import by_block, map_groups, pair_blocks
+from nextbuy.operators.blocks import by_block, map_blocks, map_groups, pair_blocks
 from nextbuy.operators.joins import lookup, union_all
 from nextbuy.scratch import free_shuffles, spool, stage, temporary_spool
 from nextbuy.session import side_by_side
 from nextbuy.settings import ALL_LANGUAGES, broadcast_bytes, task_bytes
+from nextbuy.sources.files import arrow_folders
 
 _MIN_PAIRS_PER_TASK = 2_000
 _GRAMS_COLLECTED = 64
@@ -55,6 +67,11 @@ _SOLVED_OR_SUMS = pa.schema(
 
 # A vector is sent once to each block that needs it, so larger blocks shuffle less.
 _SLICES_PER_BLOCK = 4
+# Shuffling a vector costs as much as reading it this many times, and opening a file as much as reading these bytes.
+_READS_PER_SHUFFLE = 8
+_OPEN_BYTES = 1 << 20
+# The most vectors that a block may read past to pick its own, in units of ``task_bytes``.
+_READ_BLOCKS = 16
 # Every wave reads the fixed vectors again and waits for its last task, so waves are few and keep each core busy.
 _MAX_WAVES = 6
 _MIN_BLOCKS_PER_CORE = 2
@@ -123,6 +140,7 @@ class _Blocks:
         for lang, rows, own_pairs, most in sorted(sizes, key=repr):
             self._stretches.append((lang, self.pairs, own_pairs))
             self.rows, self.pairs, longest = self.rows + rows, self.pairs + own_pairs, max(longest, most)
+        self.sizes = {lang: rows for lang, rows, _, _ in sizes}
         cores, needed = spark.sparkContext.defaultParallelism, math.ceil(self.pairs / (_SLICES_PER_BLOCK * limit))
         busy_cores, per_core = min(cores, self.pairs // _MIN_PAIRS_PER_TASK), math.ceil(needed / cores)
         self.count = cores * per_core if per_core > 1 else max(1, busy_cores, needed)
@@ -133,6 +151,10 @@ class _Blocks:
             slices = F.ceil(F.col("count") / limit).alias("slices")
             self._long_rows = spool(degrees.select("lang", row, slices).where("slices > 1"))
 
+    def per_language(self) -> dict[str, int]:
+        """About how many blocks each language takes."""
+        return {lang: math.ceil(self.count * length / self.pairs) for lang, _, length in self._stretches}
+
     def _first_block(self) -> Column:
         """The block of a row, or of its first slice: a repeatable random place in its language's stretch."""
         place = F.when(F.lit(False), 0)
@@ -187,18 +209,18 @@ class _BroadcastVectors:
         self._shared.destroy()
 
 
-class _ShuffledVectors:
-    """Stored vectors of any number, computed in ``parts``. Each block is sent those of its own partners, once each.
+class _StoredVectors:
+    """Spooled vectors of any number, ``sizes`` per language, computed in ``parts``. A block holds only its partners'.
 
-    They travel in parcels, as Spark takes longer over a row than over the bytes of one vector.
+    If they are shuffled, they travel in parcels, as Spark takes longer over a row than over the bytes of one vector.
     """
 
-    def __init__(self, vectors: DataFrame, element_type: str, parts: int):
+    def __init__(self, vectors: DataFrame, element_type: str, parts: int, sizes: Mapping[str, int]):
         def subtotal(some: pa.Table) -> pa.Table:
             first = some.select(["lang", "id"]).sort_by("id").slice(0, 1)
             return first.append_column("gram", pa.array([add_grams(some).tobytes()]))
 
-        self.table, self.element_type = vectors, element_type
+        self.table, self.element_type, self._sizes = vectors, element_type, sizes
         partial = self.table.where("gram IS NOT NULL").select("lang", "id", "gram")
         if parts > _GRAMS_COLLECTED:
             lanes = partial.withColumn("lane", F.pmod(F.hash("id"), _GRAMS_COLLECTED)).groupBy("lang", "lane")
@@ -206,6 +228,36 @@ class _ShuffledVectors:
         self.grams = {lang: add_grams(rows) for (lang,), rows in groups(partial.toArrow(), ["lang"])}
 
     def apply(self, rows: DataFrame, blocks: _Blocks, kernel: RowKernel, schema: str) -> list[DataFrame]:
+        if folders := self._folders_to_read(blocks):
+            return [self._read(rows, folders, kernel, schema)]
+        return self._shuffle(rows, blocks, kernel, schema)
+
+    @property
+    def _width(self) -> int:
+        return max(map(len, self.grams.values()), default=0)
+
+    def _folders_to_read(self, blocks: _Blocks) -> list[str]:
+        """Where the blocks find the vectors; nowhere if a shuffle is cheaper or one block would read too much."""
+        spark, size = self.table.sparkSession, _vector_bytes(self._width, self.element_type)
+        if max(self._sizes.values(), default=0) * size > _READ_BLOCKS * task_bytes(spark):
+            return []
+        files = self.table.inputFiles()
+        read = sum(count * self._sizes.get(lang, 0) for lang, count in blocks.per_language().items())
+        shuffled = blocks.pairs + (0 if "needed_by" in self.table.columns else sum(self._sizes.values()))
+        is_cheaper = read * size + blocks.count * len(files) * _OPEN_BYTES <= _READS_PER_SHUFFLE * shuffled * size
+        return arrow_folders(spark, files) if is_cheaper else []
+
+    def _read(self, rows: DataFrame, folders: Sequence[str], kernel: RowKernel, schema: str) -> DataFrame:
+        width, dtype = self._width, _DTYPES[self.element_type]
+
+        def run(key: tuple, part: pa.Table) -> pa.Table:
+            partners = np.sort(ragged(part["partners"])[1])
+            ids = partners[np.append(True, partners[1:] != partners[:-1])]
+            return kernel(key[0], part, ids, stored_vectors(folders, key[0], ids, width, dtype))
+
+        return map_blocks(rows, ["lang"], run, schema)
+
+    def _shuffle(self, rows: DataFrame, blocks: _Blocks, kernel: RowKernel, schema: str) -> list[DataFrame]:
         dtype = _DTYPES[self.element_type]
 
         def run(key: tuple, part: pa.Table, received: pa.Table) -> pa.Table:
@@ -338,11 +390,12 @@ class FactorModel:
 
     @cached_property
     def _fixed_items(self) -> FixedVectors:
-        vectors, count = self.items.selectExpr("lang", "item_id AS id", "vector"), self.items.count()
-        element_type = _element_type(vectors)
+        vectors = self.items.selectExpr("lang", "item_id AS id", "vector")
+        sizes = dict(self.items.groupBy("lang").count().collect())
+        element_type, count = _element_type(vectors), sum(sizes.values())
         if count * _vector_bytes(self.settings.factors, element_type) <= broadcast_bytes(vectors.sparkSession):
             return _BroadcastVectors(_packed(vectors), element_type)
-        return _ShuffledVectors(spool(_packed(vectors)), element_type, parts=count)
+        return _StoredVectors(spool(_packed(vectors)), element_type, parts=count, sizes=sizes)
 
     def prepare_fold_in(self) -> FixedVectors:
         """Arrange the item vectors for folding in now, rather than at the first ``fold_in``."""
@@ -403,7 +456,7 @@ class _Alternation:
             self.items, self._items_are_stored = self._item_files.enter_context(temporary_spool(self.items)), True
         return self.items
 
-    def iterate(self) -> _ShuffledVectors:
+    def iterate(self) -> _StoredVectors:
         """Solve the sessions against the ``items`` and return them, and set up the items' solution against those.
 
         Both can be read only until the next iteration.
@@ -412,13 +465,13 @@ class _Alternation:
         if self._broadcasts_items:
             fixed = _BroadcastVectors(self.items, self.element_type)
         else:
-            fixed = _ShuffledVectors(self.stored_items(), self.element_type, items.blocks.count)
+            fixed = _StoredVectors(self.stored_items(), self.element_type, items.blocks.count, items.blocks.sizes)
         self._free_step(self._session_files)
 
         vectors = self._solve(sessions, fixed, self._session_files)
         if not sessions.in_parts:
             vectors = self._session_files.enter_context(temporary_spool(vectors))
-        solved = _ShuffledVectors(vectors, self.element_type, sessions.blocks.count)
+        solved = _StoredVectors(vectors, self.element_type, sessions.blocks.count, sessions.blocks.sizes)
         fixed.release()
         self._free_step(self._item_files)
 
